@@ -1,0 +1,17 @@
+"""Every job whose result SQL can state gives the same rows as DuckDB."""
+
+import pytest
+
+from tests.support import assert_same_rows, sql_result
+from tidemark import catalog
+
+JOBS = catalog.jobs()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if catalog.has_sql(name)])
+def test_job_matches_its_sql(spark, data_dir, name):
+    expected = sql_result(data_dir, name)
+    actual = JOBS[name](spark, data_dir)
+    assert expected.num_rows > 0
+    assert actual.columns == expected.column_names
+    assert_same_rows(actual, expected)
