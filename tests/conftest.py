@@ -6,6 +6,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import INPUT_TABLES, write_tables
 from tidemark.session import build_session
+from tidemark.sources.files import Folder
 from tidemark.sources.store import Store
 
 
@@ -46,6 +47,23 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def crash_before(monkeypatch):
+    """Make the next write to a table fail once, with its files written but not yet complete."""
+    mark_complete = Folder.write_note
+
+    def arm(table):
+        def fail_once(folder, child, text=""):
+            if not child.startswith(f"{table.name}/"):
+                return mark_complete(folder, child, text)
+            monkeypatch.setattr(Folder, "write_note", mark_complete)
+            raise OSError("simulated crash")
+
+        monkeypatch.setattr(Folder, "write_note", fail_once)
+
+    return arm
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -2,7 +2,8 @@
 
 import json
 import math
-from datetime import UTC, datetime
+from collections import defaultdict, namedtuple
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,8 @@ INPUT_TABLES = {
     table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)
 }
 
+NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -87,6 +90,36 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def records(result):
+    """A DataFrame or Arrow table as a list of named tuples."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    record = namedtuple("Record", table.column_names)
+    return [record(*row) for row in rows_of(table)]
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def candle(market_id, time_open, volume=100, close=10, fetched_at=NOON):
+    end = time_open + timedelta(days=1)
+    return market_id, time_open, end, volume, 7, close, close, close, close, fetched_at
+
+
+def payload(payload_id, kind, body, fetched_at=NOON, status=200, exchange="x.example", **request):
+    asked = {} if kind == "config" else {"base": "a", "quote": "b"}
+    asked |= {"period": "24h"} if kind == "candles" else {}
+    pair_and_period = [(asked | request).get(name) for name in ("base", "quote", "period")]
+    return payload_id, exchange, kind, *pair_and_period, fetched_at, status, body
+
+
 def config_body(*markets, factor=100):
     """A configuration of ``(name, base, quote, lot size)`` markets."""
     symbols = sorted({symbol for market in markets for symbol in market[1:3]})

@@ -67,6 +67,7 @@ def magnitude_band(amount: ColumnOrName) -> Column:
 
     There are fewer than 44,000 bands on each side of zero for 64-bit amounts.
     """
+    amount = as_column(amount).cast("double")
     return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BANDS_PER_LOG_UNIT)
 
 

@@ -52,14 +52,18 @@ def is_empty_list(value: Column) -> Column:
 def _with_single_value(
     text: ColumnOrName, schema: str, result: Callable[[Column], Column]
 ) -> Column:
-    # Inside a larger document, leftovers after the value become syntax errors or extra items.
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    parsed = F.from_json(framed, f"items array<{schema}>, closed boolean, corrupt string", _STRICT)
-
-    def unframe(frame: Column) -> Column:
-        items = frame["items"]
-        whole = F.isnull(frame["corrupt"]) & frame["closed"] & (F.array_size(items) == 2)
-        return F.when(whole, result(F.get(items, 0)))
+    # Inside a list, leftovers after the value become syntax errors or extra items. The keys on
+    # both sides are the text's own hash, so the text can't close or reopen the frame unnoticed.
+    seal = F.xxhash64(text).cast("string")
+    opening, closing = (F.lit('{"frame":{"'), seal, F.lit('":[')), (F.lit('],"'), seal, F.lit('":[]}}'))
+    frame_schema = f"frame map<string, array<{schema}>>, corrupt string"
+    parsed = F.from_json(F.concat(*opening, text, *closing), frame_schema, _STRICT)
+
+    def unframe(document: Column) -> Column:
+        frame = document["frame"]
+        items = F.get(F.map_values(frame), 0)
+        sealed = F.isnull(document["corrupt"]) & (F.map_keys(frame) == F.array(seal, seal))
+        return F.when(sealed & (F.array_size(items) == 1), result(F.get(items, 0)))
 
     # As a lambda argument the document is parsed once, however often its fields are used.
     return F.get(F.transform(F.array(parsed), unframe), 0)

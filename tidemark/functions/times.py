@@ -18,9 +18,10 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_PLAIN_TIME = rf"\A{_DATE} {_CLOCK}(\.\d{{1,6}})?\z"
-_ZONED_TIME = rf"\A{_DATE}T{_CLOCK}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:[0-5]\d)\z"
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_CLOCK = rf"{_HOURS_MINUTES}:[0-5]\d"
+_PLAIN_TIME = rf"\A *({_DATE} {_CLOCK}(?:\.\d{{1,6}})?) *\z"
+_ZONED_TIME = rf"\A *({_DATE}T{_CLOCK}(?:\.\d{{1,9}})?)(?:Z|[+-]{_HOURS_MINUTES}) *\z"
 
 
 def micros(span: timedelta) -> int:
@@ -75,11 +76,16 @@ def midnight(day: ColumnOrName) -> Column:
 
 def parse_utc_timestamp(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as UTC; anything else, or no real time, is null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_PLAIN_TIME), F.concat(trimmed, F.lit("Z")).try_cast("timestamp"))
+    return _clock_time_as_utc(text, _PLAIN_TIME)
 
 
 def parse_zoned_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO-8601 time that ends in ``Z`` or an offset; anything else is null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_ZONED_TIME), trimmed.try_cast("timestamp"))
+    # The offset is applied separately, because a cast refuses those beyond 18 hours.
+    zone = F.right(F.rtrim(text), F.lit(len("+00:00")))
+    offset = F.when(zone.endswith("Z"), "00:00").otherwise(zone).try_cast("interval hour to minute")
+    return _clock_time_as_utc(text, _ZONED_TIME) - offset
+
+
+def _clock_time_as_utc(text: ColumnOrName, pattern: str) -> Column:
+    return F.concat(F.regexp_extract(text, pattern, 1), F.lit("Z")).try_cast("timestamp")

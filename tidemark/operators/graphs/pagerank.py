@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.hot_keys import by_group_size
 from tidemark.scratch import materialize
 
 # A graph with up to this many edges is solved inside one task, at a few megabytes of memory.
@@ -29,17 +30,18 @@ def pagerank(
     """
     keys = list(keys)
     edges = materialize(edges)
-    large = edges.groupBy(*keys).count().where(F.col("count") > task_edges)
     schema = edges.selectExpr(*keys, "source AS node", "0L AS neighbours", "0D AS score").schema
 
     def solve(graph: pa.Table) -> pa.Table:
         return _solve_in_task(graph, keys, damping, tolerance)
 
-    scores = edges.join(large, keys, "left_anti").groupBy(*keys).applyInArrow(solve, schema)
-    if large.isEmpty():
-        return scores
-    large_edges = edges.join(large, keys, "left_semi")
-    return scores.unionByName(_solve_by_joins(large_edges, keys, damping, tolerance))
+    return by_group_size(
+        edges,
+        keys,
+        task_edges,
+        ordinary=lambda small: small.groupBy(*keys).applyInArrow(solve, schema),
+        oversized=lambda large: _solve_by_joins(large, keys, damping, tolerance),
+    )
 
 
 def _solve_in_task(graph: pa.Table, keys: list[str], damping: float, tolerance: float) -> pa.Table:

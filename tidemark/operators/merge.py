@@ -34,9 +34,12 @@ def insert_if_absent(
     """
     key = list(key or target.table.key)
     rows = map_columns(rows, mapping, keep=order) if mapping else rows
-    stored = target.read(_periods_to_match(target, rows, key))
+    periods = _periods_to_match(target, rows, key)
+    stored = target.read(periods)
+    if not periods:
+        return stored
     firsts = first_per_key(rows, key, order or key)
-    return target.append(firsts.join(stored, key, "left_anti"))
+    return target.append(firsts.join(stored, key, "left_anti"), periods)
 
 
 def upsert(

@@ -38,12 +38,11 @@ def nearest_neighbours(
     the share ``recall`` of the true neighbours is found.
     """
     vectors = materialize(vectors)
-    cells = min(math.ceil(vectors.count() / cell_vectors), _MAX_CELLS)
-    if cells > 1:
+    if vectors.count() > cell_vectors:
         # Of identical vectors only the first few ids can ever be anyone's neighbours.
-        members = top_per_key(vectors, ["vector"], [F.asc("id")], count + 1).drop("place")
-        members = materialize(members)
-        centres = _centres(members, cells)
+        copies = materialize(top_per_key(vectors, ["vector"], [F.asc("id")], count + 1))
+        members = copies.drop("place")
+        centres = _centres(copies.where("place = 1"), cell_vectors)
         probes = _probes_needed(vectors, members, centres, count, recall)
         roles = _roles(_in_cells(members, centres, 1), _in_cells(vectors, centres, probes))
         tiles = _split_cells(materialize(roles), cell_vectors)
@@ -61,9 +60,13 @@ def _roles(members: DataFrame, seekers: DataFrame) -> DataFrame:
     return members.withColumn("seeks", F.lit(False)).union(seekers.withColumn("seeks", F.lit(True)))
 
 
-def _centres(members: DataFrame, cells: int) -> np.ndarray:
-    features = members.select(array_to_vector(F.col("vector")).alias("features"))
-    return np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features).clusterCenters())
+def _centres(distinct: DataFrame, cell_vectors: int) -> np.ndarray:
+    cells = min(math.ceil(distinct.count() / cell_vectors), _MAX_CELLS)
+    if cells == 1:
+        return np.array([distinct.first().vector])
+    features = distinct.select(array_to_vector(F.col("vector")).alias("features"))
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features)
+    return np.array(model.clusterCenters())
 
 
 def _cells_by_distance(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

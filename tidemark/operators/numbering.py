@@ -2,21 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.series import Series, with_running
 from tidemark.scratch import materialize
 
-_RANGE = "_range"
-
 
 def with_consecutive_ids(
     rows: DataFrame, order: Sequence[str], id_column: str, taken: DataFrame
 ) -> DataFrame:
     """Number ``rows`` by ``order``, continuing after the highest ``id_column`` in ``taken``."""
-    # Range bounds come from a sample, so they are fixed by writing before they are used twice.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    numbered = with_running(ranges, Series([], order, F.col(_RANGE)), sums={id_column: F.lit(1)})
-    highest = taken.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    # A sort splits the rows into ranges by a sample, so they are written before being used twice.
+    place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(place))
+    # One row per range, and one in front of them for the ids that are taken.
+    sizes = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+        .union(taken.agg(F.lit(-1), F.coalesce(F.max(id_column), F.lit(0)), F.lit(None)))
+    )
+    last_id = F.sum("size").over(Window.orderBy("_range"))
+    offsets = sizes.select("_range", (last_id - F.col("last")).alias("_offset"))
+    return ranges.join(offsets, "_range").selectExpr(
+        *rows.columns, f"_serial + _offset AS {id_column}"
+    )

@@ -1,13 +1,13 @@
-"""As-of and interval joins, expressed as equi-joins on time slots.
+"""Interval and as-of joins, expressed as equi-joins on time slots.
 
-The large side is never sorted or passed through a window: each of its rows looks up the one slot
-that it falls into. Choose ``slot`` close to the spacing of the looked-up rows.
+The side with the points is never sorted or passed through a window: each of its rows looks up the
+one slot that it falls into. Choose ``slot`` close to the usual length of an interval.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY, TICK, shifted, time_slot
@@ -16,12 +16,47 @@ from tidemark.operators.series import Series, with_neighbours
 _SLOTS_PER_PIECE = 32
 
 
+def interval_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    how: str = "inner",
+    slot: timedelta = DAY,
+) -> DataFrame:
+    """Pair each point with every interval of its key for which ``start <= time < end``."""
+    slots = F.sequence(time_slot(start, slot), time_slot(shifted(end, -TICK), slot))
+    spans = intervals.withColumn("_slot", F.explode(F.when(F.col(start) < F.col(end), slots)))
+    copies = {key: f"_interval_{key}" for key in (*keys, "_slot")}
+    conditions = [
+        *(F.col(key) == F.col(copy) for key, copy in copies.items()),
+        F.col(start) <= F.col(time),
+        F.col(time) < F.col(end),
+    ]
+    return (
+        points.withColumn("_slot", time_slot(time, slot))
+        .join(spans.withColumnsRenamed(copies), conditions, how)
+        .drop("_slot", *copies.values())
+    )
+
+
+def clip_to_points(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], time: str, start: str, end: str
+) -> DataFrame:
+    """Cut intervals to the time that their key's points cover, so an absurd end costs nothing."""
+    extent = points.groupBy(*keys).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
+    clipped = {start: F.greatest(start, "_from"), end: F.least(end, shifted("_to", TICK))}
+    return intervals.join(extent, list(keys)).withColumns(clipped).drop("_from", "_to")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
+    keys: Sequence[str],
     left_time: str,
     right_time: str,
-    keys: Sequence[str] = (),
     tolerance: timedelta | None = None,
     slot: timedelta = DAY,
 ) -> DataFrame:
@@ -31,57 +66,16 @@ def asof_join(
     found at most ``tolerance`` earlier. ``right`` must have one row per key and time.
     """
     series = Series.by_time(keys, right_time, width=slot * _SLOTS_PER_PIECE)
-    spans = with_neighbours(right, series, following={"_until": right_time})
-    own_slot = time_slot(left_time, slot)
+    versions = with_neighbours(right, series, following={"_until": right_time})
     if tolerance is None:
-        # A key's last row stands for ever, so later left rows look in that row's slot.
-        last_slot = F.max(time_slot(right_time, slot)).alias("_last")
-        if keys:
-            left = left.join(right.groupBy(*keys).agg(last_slot), list(keys), "left")
-        else:
-            left = left.withColumn("_last", right.agg(last_slot).scalar())
-        left = left.withColumn("_slot", F.least(own_slot, "_last")).drop("_last")
+        # A key's last row stands for ever, so later left rows look it up at its own time.
+        last = right.groupBy(*keys).agg(F.max(right_time).alias("_time"))
+        left = left.join(last, list(keys), "left").withColumn("_time", F.least(left_time, "_time"))
+        until = F.coalesce("_until", shifted(right_time, TICK))
     else:
-        spans = spans.withColumn("_until", F.least("_until", shifted(right_time, tolerance + TICK)))
-        left = left.withColumn("_slot", own_slot)
-
-    last_instant = F.coalesce(shifted("_until", -TICK), right_time)
-    slots = F.sequence(time_slot(right_time, slot), time_slot(last_instant, slot))
-    spans = spans.withColumn("_slot", F.explode(slots))
-    time = F.col(left_time)
-    covers = (time >= F.col(right_time)) & (F.isnull("_until") | (time < F.col("_until")))
-    return _join_on(left, spans, [*keys, "_slot"], covers, "left").drop("_slot", "_until")
-
-
-def interval_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    start: str,
-    end: str,
-    slot: timedelta = DAY,
-) -> DataFrame:
-    """Pair each point with every interval of its key for which ``start <= time < end``."""
-    points = points.withColumn("_slot", time_slot(time, slot))
-    # Cutting intervals to the range of their key's points keeps an absurd end time harmless.
-    extent = points.groupBy(*keys).agg(F.min("_slot").alias("_from"), F.max("_slot").alias("_to"))
-    first = F.greatest(time_slot(start, slot), "_from")
-    last = F.least(time_slot(shifted(end, -TICK), slot), "_to")
-    spans = (
-        intervals.join(extent, list(keys))
-        .withColumn("_slot", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .drop("_from", "_to")
-    )
-    covers = (F.col(start) <= F.col(time)) & (F.col(time) < F.col(end))
-    return _join_on(points, spans, [*keys, "_slot"], covers, "inner").drop("_slot")
-
-
-def _join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str
-) -> DataFrame:
-    """Join on equally named ``keys`` and a further condition, keeping the left copy of the keys."""
-    copies = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key) == F.col(copy) for key, copy in copies.items()]
-    joined = left.join(right.withColumnsRenamed(copies), [*equal, condition], how)
-    return joined.drop(*copies.values())
+        left = left.withColumn("_time", F.col(left_time))
+        until = F.least("_until", shifted(right_time, tolerance + TICK))
+    left = left.withColumn("_time", F.when(F.isnotnull(left_time), F.col("_time")))
+    versions = versions.withColumn("_until", until)
+    joined = interval_join(left, versions, keys, "_time", right_time, "_until", "left", slot)
+    return joined.drop("_time", "_until")

@@ -1,6 +1,7 @@
 """Questions that a caller puts to the five stored tables directly."""
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame
 from tidemark.schemas import STORED_TABLES
 from tidemark.sources.store import Store
 
+# Held until a statement is resolved, so that no other thread points the views at another store.
+_VIEW_NAMES = Lock()
+
 # How active each exchange is, overall and since the parameter :since.
 EXCHANGE_ACTIVITY = """
 WITH trading AS (
@@ -48,6 +52,7 @@ def scan_table(
 
 def run_sql(store: Store, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL with ``:named`` parameters. The five tables become temporary views."""
-    for table in STORED_TABLES:
-        store.read(table).createOrReplaceTempView(table.name)
-    return store.spark.sql(statement, args=dict(parameters or {}))
+    with _VIEW_NAMES:
+        for table in STORED_TABLES:
+            store.read(table).createOrReplaceTempView(table.name)
+        return store.spark.sql(statement, args=dict(parameters or {}))

@@ -1,11 +1,12 @@
 """How much can be traded behind the best rate, and at what cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import RATE_SCALE, exact, exact_sum, positive
 from tidemark.functions.labels import BUY, SELL
 from tidemark.functions.times import utc_day
+from tidemark.operators.hot_keys import by_group_size
 from tidemark.operators.series import Series, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
@@ -19,6 +20,9 @@ from tidemark.plans.valuation.pricing import with_last_known_price
 from tidemark.schemas import SNAPSHOT
 from tidemark.scratch import materialize
 
+# A snapshot of up to this many rows may be sorted by one task.
+SNAPSHOT_TASK_ROWS = 100_000
+
 _LARGEST_RATE = 2**63 - 1
 
 
@@ -96,18 +100,27 @@ def depth_in_usd(
     return priced.select(*depth.columns, *values)
 
 
-def slippage(books: DataFrame, config: DataFrame, lots: int) -> DataFrame:
+def slippage(
+    books: DataFrame, config: DataFrame, lots: int, task_rows: int = SNAPSHOT_TASK_ROWS
+) -> DataFrame:
     """What an order of ``lots`` lots would get from each side of each snapshot."""
     side = [*SNAPSHOT, "side"]
-    orders = config.where("lot_size > 0").select("market_id", (exact("lot_size") * lots).alias("size"))
-    queue = with_running(
-        live_rows(books).withColumn("outwards", outwards()),
-        Series.by_amount(side, "outwards", "qty"),
-        sums={"ahead": exact("qty")},
-        inclusive=False,
-    )
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        in_line = Window.partitionBy(*side).orderBy("outwards", "qty")
+        ahead = F.sum(exact("qty")).over(in_line.rowsBetween(Window.unboundedPreceding, -1))
+        queue = live_rows(rows.repartition(*SNAPSHOT)).withColumn("outwards", outwards())
+        return queue.withColumn("ahead", ahead)
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        queue = live_rows(rows).withColumn("outwards", outwards())
+        series = Series.by_amount(side, "outwards", "qty")
+        return with_running(queue, series, sums={"ahead": exact("qty")}, inclusive=False)
+
+    size = (exact("lot_size") * lots).alias("size")
     return (
-        queue.join(orders, "market_id")
+        by_group_size(books, SNAPSHOT, task_rows, in_one_shuffle, in_pieces)
+        .join(config.where("lot_size > 0").select("market_id", size), "market_id")
         .withColumn("taken", F.expr("least(qty, size - coalesce(ahead, 0))"))
         .where("taken > 0")
         .groupBy(*side)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.functions.times import DAY
+from tidemark.functions.times import utc_day
 from tidemark.operators.series import Series, collapse_runs, with_running
-from tidemark.plans.books.levels import LEVEL, live_rows, price_levels, snapshot_series, timeline
+from tidemark.plans.books.levels import LEVEL, live_rows, snapshot_series, timeline
 from tidemark.schemas import BOOKS, SNAPSHOT, Table
 from tidemark.scratch import materialize
 from tidemark.session import run_together
@@ -26,7 +26,7 @@ RUN_TIMES = Table("book_run_times", {**_RUN, "snapshot_ts": "timestamp"}, key=tu
 def level_changes(books: DataFrame) -> DataFrame:
     """The levels that each snapshot adds, resizes or removes; a market's first adds them all."""
     return (
-        _beside_successor(live_rows(books), books)
+        _beside_successor(live_rows(_with_next_ts(books)))
         .groupBy(*LEVEL)
         .agg(
             exact_sum(F.expr("if(carried, qty, 0)")).alias("qty_before"),
@@ -45,20 +45,23 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
     """Each unbroken stay of a side and rate in a market's consecutive snapshots."""
     level = ["market_id", "side", "rate"]
     sightings = (
-        price_levels(books)
-        .join(timeline(books), SNAPSHOT)
+        live_rows(_with_next_ts(books))
+        .withColumn("day", utc_day("snapshot_ts"))
+        # This one shuffle serves both the level totals and the runs within a day.
+        .repartition(*level, "day")
+        .groupBy(*level, "day", "snapshot_ts", "next_ts")
+        .agg(exact_sum("qty").alias("max_qty"))
         .selectExpr(
-            *level,
+            *(*level, "day", "max_qty"),
             "snapshot_ts AS first_seen",
             "snapshot_ts AS last_seen",
             "next_ts AS gone_at",
             "1L AS snapshots",
-            "qty AS max_qty",
         )
     )
     return collapse_runs(
         sightings,
-        Series.by_time(level, "first_seen", width=DAY),
+        Series(level, ["first_seen"], F.col("day")),
         continues=lambda previous: previous("gone_at") == F.col("first_seen"),
         merges={
             "last_seen": F.max,
@@ -73,7 +76,7 @@ def compact_books(books: DataFrame, store: Store) -> None:
     """Write each run of equal snapshots once. Rows are compared, not hashes of them."""
     # A row in only one of two consecutive snapshots shows that the later one starts a run.
     starts = materialize(
-        _beside_successor(books, books)
+        _beside_successor(_with_next_ts(books))
         .groupBy(*BOOKS.columns)
         .agg(F.expr("min(carried) = max(carried) AS differs"))
         .groupBy(*SNAPSHOT)
@@ -103,16 +106,16 @@ def compacted_runs(store: Store) -> DataFrame:
     return extents.join(sizes, list(_RUN))
 
 
-def _beside_successor(rows: DataFrame, books: DataFrame) -> DataFrame:
+def _with_next_ts(books: DataFrame) -> DataFrame:
+    return books.join(timeline(books), SNAPSHOT)
+
+
+def _beside_successor(rows: DataFrame) -> DataFrame:
     """Each row at its own snapshot and once more, as ``carried``, at the next one.
 
     Two consecutive snapshots can then be compared by grouping, with no sort of a market's rows.
     """
-    return (
-        rows.join(timeline(books), SNAPSHOT)
-        .selectExpr(
-            *("market_id", "side", "rate", "qty"),
-            "stack(2, snapshot_ts, false, next_ts, true) AS (snapshot_ts, carried)",
-        )
-        .where("snapshot_ts IS NOT NULL")
-    )
+    return rows.selectExpr(
+        *("market_id", "side", "rate", "qty"),
+        "stack(2, snapshot_ts, false, next_ts, true) AS (snapshot_ts, carried)",
+    ).where("snapshot_ts IS NOT NULL")

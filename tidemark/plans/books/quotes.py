@@ -7,7 +7,7 @@ from tidemark.functions.amounts import exact
 from tidemark.functions.labels import BUY, SELL, first_that_applies
 from tidemark.functions.times import TICK, micros_between, midnight, shifted, utc_day, utc_hour
 from tidemark.operators.series import with_neighbours
-from tidemark.operators.temporal import interval_join
+from tidemark.operators.temporal import clip_to_points, interval_join
 from tidemark.plans.books.levels import (
     IS_LIVE,
     IS_QUOTED,
@@ -88,9 +88,9 @@ def time_weighted_spread(books: DataFrame) -> DataFrame:
 
 def candle_quotes(candles: DataFrame, books: DataFrame) -> DataFrame:
     """Each candle beside the quotes captured during its period."""
-    covered = interval_join(
-        quoted_snapshots(books), candles, ["market_id"], "snapshot_ts", "time_open", "time_close"
-    )
+    on = (["market_id"], "snapshot_ts", "start", "time_close")
+    periods = clip_to_points(candles.withColumn("start", F.col("time_open")), books, *on)
+    covered = interval_join(quoted_snapshots(books), periods, *on)
     twice_mid = exact("bid") + exact("ask")
     inside = twice_mid.between(exact("low") * 2, exact("high") * 2)
     return covered.groupBy("market_id", "time_open").agg(

@@ -20,9 +20,10 @@ def append_books(store: Store, books: DataFrame) -> DataFrame:
     """
     target = store[BOOKS]
     books = books.selectExpr("market_id", "fetched_at AS snapshot_ts", "payload_id", ORDERBOOK)
-    stored = target.read(target.periods_of(books)).select(*SNAPSHOT).distinct()
+    periods = target.periods_of(books)
+    stored = target.read(periods).select(*SNAPSHOT).distinct()
     new = first_per_key(books, SNAPSHOT, ["payload_id"]).join(stored, SNAPSHOT, "left_anti")
-    return target.append(book_levels(new.where(~_has_oversized_level()), SNAPSHOT))
+    return target.append(book_levels(new.where(~_has_oversized_level()), SNAPSHOT), periods)
 
 
 def refuse_oversized_books(responses: DataFrame) -> DataFrame:

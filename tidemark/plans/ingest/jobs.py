@@ -80,7 +80,7 @@ def route_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
     refused = routed.where("stage IS NOT NULL").select(*routing.REJECTS.columns)
     routing.quarantine(store, materialize(refused))
-    return store.read(routing.REJECTS).drop("period", "status", "body")
+    return store[routing.REJECTS].read().drop("period", "status", "body")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

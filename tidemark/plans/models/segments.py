@@ -4,14 +4,13 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.scratch import materialize
 from tidemark.session import run_together
 
 _FEATURES = ("activity", "unevenness", "price_range")
-_SCALED = [f"scaled_{name}" for name in _FEATURES]
 
 # k-means settles in a local optimum, so the best of several starts is kept.
 _STARTS = 8
@@ -45,9 +44,11 @@ def cluster_markets(profiles: DataFrame, clusters: int) -> DataFrame:
     Features are standardised first, so that each has the same say.
     """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    scaled = _standardised_features(profiles)
+    if not scaled:
         return profiles.selectExpr("*", "0 AS cluster", "0D AS distance")
-    points = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(_standardise(profiles))
+    assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
+    points = assembler.transform(profiles.withColumns(scaled))
     starts = [
         KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=0.01, predictionCol="cluster")
         for seed in range(_STARTS)
@@ -55,18 +56,18 @@ def cluster_markets(profiles: DataFrame, clusters: int) -> DataFrame:
     models = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in _SCALED))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _SCALED)
+    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in scaled))
+    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in scaled)
     return assigned.join(means, "cluster").selectExpr(
         *profiles.columns, "cluster", f"sqrt({squares}) AS distance"
     )
 
 
-def _standardise(profiles: DataFrame) -> DataFrame:
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
-    return profiles.withColumns(
-        {
-            scaled: (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
-            for name, scaled, (mean, spread) in zip(_FEATURES, _SCALED, moments)
-        }
-    )
+def _standardised_features(profiles: DataFrame) -> dict[str, Column]:
+    """Each feature that varies at all, scaled to a mean of 0 and a variance of 1."""
+    moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]
+    return {
+        f"scaled_{name}": (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(_FEATURES, profiles.agg(*moments).first())
+        if spread is not None and spread > _NO_SPREAD
+    }

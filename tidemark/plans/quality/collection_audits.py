@@ -8,7 +8,7 @@ from tidemark.functions.times import micros_between
 from tidemark.operators.medians import lower_median
 from tidemark.operators.picking import last_per_key
 from tidemark.operators.series import Series, collapse_runs, with_neighbours
-from tidemark.operators.temporal import interval_join
+from tidemark.operators.temporal import clip_to_points, interval_join
 from tidemark.plans.books.levels import timeline
 from tidemark.plans.responses.flatten import ARRIVAL, PAIR, candle_entries
 from tidemark.plans.responses.history import market_listings
@@ -113,9 +113,10 @@ def reconcile_candle_periods(responses: DataFrame) -> DataFrame:
     hourly = newest.where(F.col("period") == HOURLY).selectExpr(
         *PAIR, "time_open AS hour", "struct(base_volume, high, low) AS part"
     )
-    daily = newest.where(F.col("period") == DAILY)
+    daily = newest.where(F.col("period") == DAILY).withColumn("start", F.col("time_open"))
+    on = (PAIR, "hour", "start", "time_close")
     return (
-        interval_join(hourly, daily, PAIR, "hour", "time_open", "time_close")
+        interval_join(hourly, clip_to_points(daily, hourly, *on), *on)
         .groupBy(*PAIR, "time_open")
         .agg(
             F.count("*").alias("hours"),

@@ -10,13 +10,13 @@ and rows are.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import is_usable_price, nan_to_null
 from tidemark.functions.labels import root_symbol
-from tidemark.functions.times import midnight, utc_day
-from tidemark.operators.temporal import asof_join
+from tidemark.functions.times import TICK, midnight, shifted, utc_day
+from tidemark.operators.temporal import asof_join, interval_join
 from tidemark.scratch import materialize
 
 
@@ -28,16 +28,34 @@ def assets_to_price(rows: DataFrame, time: str, asset: str) -> DataFrame:
 
 
 def price_calendar(rows: DataFrame, metrics: DataFrame, time: str, asset: str) -> DataFrame:
-    """Each ``price_time`` of any of the rows' assets, from the day of the earliest row on."""
-    needed = assets_to_price(rows, time, asset)
-    first_day = needed.agg(midnight(utc_day(F.min("first_time")))).scalar()
-    deliveries = metrics.join(needed, "asset", "left_semi").selectExpr("time AS price_time")
-    return materialize(deliveries.distinct().where(F.col("price_time") >= first_day))
+    """Each ``price_time`` of any of the rows' assets, from the day of the earliest row on.
+
+    It stands until ``next_time``; the last does so until just after the latest row.
+    """
+    deliveries = (
+        assets_to_price(rows, time, asset)
+        .join(metrics.selectExpr("asset", "time AS price_time"), "asset", "left")
+        .groupBy("price_time")
+        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    )
+    # The vendor delivers once a day, so this window holds a row per day whatever the input's size.
+    in_order = Window.orderBy("price_time")
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    end = shifted(F.max("last_time").over(overall), TICK)
+    calendar = deliveries.select(
+        "price_time",
+        F.least(F.lead("price_time").over(in_order), end).alias("next_time"),
+        F.min("first_time").over(overall).alias("start"),
+    )
+    in_use = F.col("price_time").between(midnight(utc_day("start")), shifted("next_time", -TICK))
+    return materialize(calendar.where(in_use).drop("start"))
 
 
 def with_price_time(rows: DataFrame, calendar: DataFrame, time: str) -> DataFrame:
     """Add the latest ``price_time`` of the calendar at or before each row's time."""
-    return asof_join(rows, calendar, time, "price_time")
+    spans = calendar.withColumnRenamed("next_time", "_next_time")
+    dated = interval_join(rows, spans, [], time, "price_time", "_next_time", "left")
+    return dated.drop("_next_time")
 
 
 def with_calendar_price(
@@ -99,4 +117,4 @@ def with_last_known_price(
     """Add the ``price_time`` and ``price_usd`` of the latest usable price of each row's asset."""
     prices = usable_prices(metrics).withColumnRenamed("asset", "_root")
     rooted = rows.withColumn("_root", root_symbol(asset))
-    return asof_join(rooted, prices, time, "price_time", ["_root"], max_age).drop("_root")
+    return asof_join(rooted, prices, ["_root"], time, "price_time", max_age).drop("_root")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import utc_day
+from tidemark.functions.times import TICK, shifted, utc_day
 from tidemark.operators.merge import merged, upsert
 from tidemark.plans.access.views import scaled_candles
 from tidemark.plans.ingest.staging import candle_versions
-from tidemark.plans.valuation.pricing import price_calendar, with_price_time
+from tidemark.plans.valuation.pricing import price_calendar
 from tidemark.plans.valuation.volume import daily_usd_volume, stored_scaled_candles, value_candles
 from tidemark.schemas import CANDLE_VERSION, CANDLES, MARKET_CONFIG, MARKETS, Table
 from tidemark.scratch import materialize
@@ -50,21 +50,17 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
     every_version = candles.read(lineage=True).unionByName(changes)
     calendar = price_calendar(scaled(every_version), metrics, "time_open", "base_asset")
     new_times = calendar.join(store[REPORT_CALENDAR].read(), "price_time", "left_anti")
-    calendar_grew = not new_times.isEmpty()
-    affected = changes.select("time_open")
-    if calendar_grew:
-        dated = with_price_time(candles.read().select("time_open").distinct(), calendar, "time_open")
-        repriced = dated.join(new_times, "price_time", "left_semi").select("time_open")
-        affected = materialize(affected.union(repriced).distinct())
+    days_in_force = F.sequence(utc_day("price_time"), utc_day(shifted("next_time", -TICK)))
+    affected = changes.select(utc_day("time_open")).union(new_times.select(F.explode(days_in_force)))
+    days = [day for (day,) in affected.distinct().collect()]
 
-    day = utc_day("time_open")
-    stored = candles.read(candles.periods_of(affected), lineage=True)
-    days = affected.select(day.alias("affected_day")).distinct()
-    on_those_days = stored.join(days, day == F.col("affected_day"), "left_semi")
-    valued = value_candles(scaled(merged(on_those_days, changes, CANDLES.key)), metrics, calendar)
-    upsert(store[DAILY_VOLUME], materialize(daily_usd_volume(valued)))
-    if calendar_grew:
-        store[REPORT_CALENDAR].replace(calendar)
+    stored = candles.read(candles.periods_of_days(days)).where(utc_day("time_open").isin(days))
+    valued = value_candles(scaled(merged(stored, changes, CANDLES.key)), metrics, calendar)
+    report = store[DAILY_VOLUME]
+    periods = report.periods_of_days(days)
+    unaffected = report.read(periods).where(~F.col("day").isin(days))
+    report.replace(unaffected.unionByName(daily_usd_volume(valued)), periods)
+    store[REPORT_CALENDAR].replace(calendar)
     upsert(candles, changes)
 
 

@@ -22,19 +22,23 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Settings that can only be chosen when a session starts.
+# Settings for the sessions that the library starts itself.
 STARTUP_DEFAULTS = {
     "spark.app.name": "tidemark",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch uses more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one, with ``settings`` on top of the defaults."""
-    spark = SparkSession.builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
+    defaults = {} if SparkSession.getActiveSession() else STARTUP_DEFAULTS
+    spark = SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tidemark.functions.documents import first_if_list, is_empty_list, lacks_key, member
 

@@ -1,6 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +29,21 @@ class Folder:
         """Create the folder ``child``, or the folder itself, unless it exists."""
         self._files.mkdirs(self._child(child))
 
-    def touch(self, child: str) -> None:
-        """Create the empty file ``child``; it is an error if it exists."""
-        self._files.create(self._child(child), False).close()
+    def write_note(self, child: str, text: str = "") -> None:
+        """Create the small file ``child``; it is an error if it exists."""
+        with closing(self._files.create(self._child(child), False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, child: str) -> str | None:
+        """The text of the small file ``child``, or None if there is none."""
+        if not self.has(child):
+            return None
+        with closing(self._files.open(self._child(child))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def address(self) -> str:
+        """The absolute path with its file system, which is the same however it was spelled."""
+        return self._files.makeQualified(self._child("")).toString()
 
     def _child(self, child: str):
         return self._to_hadoop(f"{self.path}/{child}")

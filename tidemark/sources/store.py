@@ -15,7 +15,8 @@ table as it was when it was read.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +30,21 @@ from tidemark.sources.files import Folder
 _PERIOD = "_period"
 _WHOLE_TABLE = "all"
 _COMPLETE = "_COMPLETE"
+_ORIGIN = "_ORIGIN"
+
+# Each task writes a file per period. Beyond this many periods, rows are regrouped first.
+_FILES_PER_TASK = 8
 
 
 class Store:
-    """A folder of tables. With an ``origin``, each table starts as it stands there."""
+    """A folder of tables."""
 
-    def __init__(self, spark: SparkSession, location: str, origin: Store | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.origin = origin
+        origin = self.folder.read_note(_ORIGIN)
+        self.origin = Store(spark, origin) if origin else None
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Store:
@@ -46,10 +52,20 @@ class Store:
         return cls(spark, location or scratch_path(spark, "store"))
 
     def branch(self, location: str | None = None) -> Store:
-        """A store that starts out like this one, without a copy, and is written elsewhere."""
-        if location and location.rstrip("/") == self.folder.path:
+        """A store that starts out like this one, without a copy, and is written elsewhere.
+
+        It keeps reading from here whatever it hasn't replaced, so this store should stay as it is
+        while the branch is in use. Given this store's own location, the result is this store.
+        """
+        branch, here = Store.at(self.spark, location), self.folder.address()
+        if branch.folder.address() == here:
             return self
-        return Store(self.spark, location or scratch_path(self.spark, "store"), origin=self)
+        if branch.origin is None and not branch.folder.names():
+            branch.folder.write_note(_ORIGIN, here)
+            branch.origin = self
+        if branch.origin is None or branch.origin.folder.address() != here:
+            raise ValueError(f"{location} is neither empty nor a branch of {here}")
+        return branch
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` was created or exported, here or in the origin."""
@@ -106,14 +122,22 @@ class StoredTable:
             return [_WHOLE_TABLE]
         return sorted(period for (period,) in rows.select(self._period()).distinct().collect())
 
+    def periods_of_days(self, days: Iterable[date]) -> list[str]:
+        """The periods that the given days fall into."""
+        _, length = self.table.partition
+        return sorted({str(day if length == "day" else day.replace(day=1)) for day in days})
+
     def written_periods(self) -> list[str]:
         """The periods that have been written to in this store."""
         return sorted(self._current_folders()[0])
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, all or nothing, and return them as written."""
-        write = self._write(rows, "append")
-        self.store.folder.touch(f"{write}/{_COMPLETE}")
+    def append(self, rows: DataFrame, periods: Collection[str] = ()) -> DataFrame:
+        """Add ``rows``, all or nothing, and return them as written.
+
+        Naming the ``periods`` that they fall into, if they are known, can save a shuffle.
+        """
+        write = self._write(rows, "append", periods)
+        self.store.folder.write_note(f"{write}/{_COMPLETE}")
         paths = [path for _, path in self._period_folders(write)]
         return self._scan(paths).drop(*self.table.lineage)
 
@@ -122,10 +146,10 @@ class StoredTable:
 
         A table without periods is replaced whole.
         """
-        write = self._write(rows, "replace")
+        write = self._write(rows, "replace", periods)
         for period in periods if self.table.partition else [_WHOLE_TABLE]:
             self.store.folder.make(f"{write}/{_PERIOD}={period}")
-        self.store.folder.touch(f"{write}/{_COMPLETE}")
+        self.store.folder.write_note(f"{write}/{_COMPLETE}")
 
     def compact(self) -> None:
         """Rewrite each period that is spread over several writes into well-sized files."""
@@ -144,7 +168,7 @@ class StoredTable:
             if path not in current
         ]
 
-    def _write(self, rows: DataFrame, mode: str) -> str:
+    def _write(self, rows: DataFrame, mode: str, periods: Collection[str]) -> str:
         earlier = self.store.folder.names(self.table.name)
         number = max((int(name.partition("-")[0]) for name in earlier), default=0) + 1
         write = f"{self.table.name}/{number:08d}-{mode}"
@@ -153,15 +177,12 @@ class StoredTable:
             f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
             for name, kind in self.table.stored_columns.items()
         ]
-        (
-            rows.selectExpr(*columns)
-            .withColumn(_PERIOD, self._period())
+        rows = rows.selectExpr(*columns).withColumn(_PERIOD, self._period())
+        if self.table.partition and not 0 < len(periods) <= _FILES_PER_TASK:
             # Unlike a repartition, this spreads a large period over as many tasks as it needs.
-            .hint("rebalance", *([_PERIOD] if self.table.partition else []))
-            .sortWithinPartitions(_PERIOD, *(self.table.sort or self.table.key))
-            .write.partitionBy(_PERIOD)
-            .parquet(f"{self.store.folder.path}/{write}")
-        )
+            rows = rows.hint("rebalance", _PERIOD)
+        rows = rows.sortWithinPartitions(_PERIOD, *(self.table.sort or self.table.key))
+        rows.write.partitionBy(_PERIOD).parquet(f"{self.store.folder.path}/{write}")
         return write
 
     def _writes(self) -> list[str]:
@@ -203,10 +224,11 @@ class StoredTable:
         return rows.where(self._period().isin(*periods))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = ddl(self.table.stored_columns)
-        if not paths:
-            return self.store.spark.createDataFrame([], schema).limit(0)
-        return self.store.spark.read.schema(schema).parquet(*paths)
+        spark, columns = self.store.spark, self.table.stored_columns
+        if paths:
+            return spark.read.schema(ddl(columns)).parquet(*paths)
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+        return spark.range(0).selectExpr(*nulls).limit(0)
 
     def _period(self) -> Column:
         if self.table.partition is None:
