@@ -71,7 +71,8 @@ def test_smoothing_over_many_blocks(spark):
     assert_same_rows(found, list(zip(range(len(values)), values, slow, fast)))
 
 
-def test_weighted_medians_are_exact(spark):
+@pytest.mark.parametrize("task_rows", [0, 4, 100])
+def test_weighted_medians_are_exact(spark, task_rows):
     choices = [-4, 0, 3, 1000, 1001, 2**62, 2**62 + 1, 2**62 + 2]
     rows = [(str(i % 40), RANDOM.choice((1, 2, 3)), RANDOM.choice(choices)) for i in range(170)]
     expected = []
@@ -79,7 +80,8 @@ def test_weighted_medians_are_exact(spark):
         values = sorted(value for _, weight, value in group for _ in range(weight))
         expected.append((key, values[(len(values) - 1) // 2]))
     table = frame(spark, "key string, times bigint, value bigint", rows)
-    assert_same_rows(lower_median(table, ["key"], "value", "median", F.col("times")), expected)
+    found = lower_median(table, ["key"], "value", "median", F.col("times"), task_rows)
+    assert_same_rows(found, expected)
 
 
 def test_each_group_goes_whole_to_one_method(spark):

@@ -83,6 +83,6 @@ def test_compacting_keeps_the_rows_and_names_what_is_unused(spark, store):
         table.append(frame(spark, CANDLES, [row]))
     table.compact()
     assert_same_rows(table.read(), rows)
-    assert [Path(path).name for path in table.superseded_paths()] == ["_period=2024-02-01"] * 2
-    in_use = " ".join(table.read().inputFiles())
-    assert not any(Path(path).parent.name in in_use for path in table.superseded_paths())
+    unused = [Path(path).name for path in table.superseded_paths()]
+    assert unused == ["00000002-append", "00000003-append"]
+    assert not any(name in file for name in unused for file in table.read().inputFiles())

@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tidemark.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from tidemark.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from tidemark.session import run_together
 
 
 def session_without_shared_folder(master):
@@ -16,7 +18,18 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in rows.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster.example", "local-cluster[2,1,1024]"])
+def test_a_scope_removes_only_the_copies_made_inside_it(spark):
+    def files():
+        return [Path(file.removeprefix("file:")) for file in materialize(spark.range(1)).inputFiles()]
+
+    before = files()
+    with scratch_scope():
+        inside = files() + run_together(spark, files)[0]
+    assert all(file.exists() for file in before + files())
+    assert not any(file.exists() for file in inside)
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster.example", "spark://cluster.example"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(session_without_shared_folder(master), "store")

@@ -9,19 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.hot_keys import by_group_size
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
 from tidemark.scratch import materialize
 
-# A graph with up to this many edges is solved inside one task, at a few megabytes of memory.
-TASK_EDGES = 200_000
-
 
 def pagerank(
     edges: DataFrame,
     keys: Sequence[str],
     damping: float = 0.85,
     tolerance: float = 1e-13,
-    task_edges: int = TASK_EDGES,
+    task_edges: int = TASK_ROWS,
 ) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``; a graph's scores sum to 1.
 

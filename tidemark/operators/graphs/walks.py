@@ -18,21 +18,15 @@ def spread_values(edges: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> Da
     """
     node = [*keys, "node"]
     rings = [materialize(seeds.selectExpr(*node, "0 AS hops", "value"))]
-    outward = edges.withColumnRenamed("target", "node")
+    outward = materialize(edges.withColumnRenamed("target", "node").join(rings[0], node, "left_anti"))
     while not rings[-1].isEmpty():
         arrivals = outward.join(rings[-1].withColumnRenamed("node", "source"), [*keys, "source"])
         # With edges both ways, a step can only lead back into the last two rings.
-        recent = reduce(DataFrame.union, rings[-2:])
-        rings.append(
-            materialize(
-                arrivals.join(recent, node, "left_anti")
-                .groupBy(*node)
-                .agg(
-                    F.lit(len(rings)).alias("hops"),
-                    F.expr("exp(avg(ln(value) + ln(multiplier))) AS value"),
-                )
-            )
-        )
+        for visited in rings[1:][-2:]:
+            arrivals = arrivals.join(visited, node, "left_anti")
+        hops = F.lit(len(rings)).alias("hops")
+        mean = F.expr("exp(avg(ln(value) + ln(multiplier))) AS value")
+        rings.append(materialize(arrivals.groupBy(*node).agg(hops, mean)))
     return reduce(DataFrame.union, rings)
 
 

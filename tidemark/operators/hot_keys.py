@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.scratch import materialize
 
+# A group of up to this many rows is a few megabytes, which one task handles at ease.
+TASK_ROWS = 100_000
+
 Method = Callable[[DataFrame], DataFrame]
 
 

@@ -2,41 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import magnitude_band
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
 
 
 def lower_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    weight: Column | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Per key, as ``name``, the lowest ``value`` at or below which half of the weight lies.
 
     Values are whole numbers and weights are positive; without ``weight`` each row counts once.
-    A histogram finds the narrow band that holds the median, and only that band's distinct values
-    are sorted, so a hot key never gathers in one task.
+    A group of more than ``task_rows`` rows is never sorted: a histogram finds the narrow band that
+    holds its median, and only that band's distinct values are put in order.
     """
-    weights = (
-        rows.groupBy(*keys, value)
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-        .withColumn("band", magnitude_band(value))
-    )
-    group = Window.partitionBy(*keys)
-    histogram = (
-        weights.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns({"total": F.sum("weight").over(group), "below": F.lit(0)})
-    )
-    middle_band = _middle_row(histogram, group.orderBy("band")).drop("weight")
-    in_band = weights.join(middle_band, [*keys, "band"])
-    middle = _middle_row(in_band, Window.partitionBy(*keys, "band").orderBy(value))
-    return middle.select(*keys, F.col(value).alias(name))
+
+    def middle_of_group(items: DataFrame, order: str) -> DataFrame:
+        start = {"total": F.sum("weight").over(Window.partitionBy(*keys)), "below": F.lit(0)}
+        return _middle_row(items.withColumns(start), keys, order)
+
+    def by_sorting(items: DataFrame) -> DataFrame:
+        return middle_of_group(items, name).select(*keys, name)
+
+    def by_histogram(items: DataFrame) -> DataFrame:
+        banded = items.withColumn("band", magnitude_band(name))
+        histogram = banded.groupBy(*keys, "band").agg(F.sum("weight").alias("weight"))
+        in_band = (
+            banded.join(middle_of_group(histogram, "band").drop("weight"), [*keys, "band"])
+            .groupBy(*keys, "total", "below", name)
+            .agg(F.sum("weight").alias("weight"))
+        )
+        return _middle_row(in_band, keys, name).select(*keys, name)
+
+    weight = F.lit(1) if weight is None else weight
+    weighted = rows.select(*keys, F.col(value).alias(name), weight.alias("weight"))
+    return by_group_size(weighted, keys, task_rows, by_sorting, by_histogram)
 
 
-def _middle_row(rows: DataFrame, window: WindowSpec) -> DataFrame:
+def _middle_row(items: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row at which the running weight, starting from ``below``, reaches half of ``total``."""
-    running = F.sum("weight").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn("below", F.col("below") + running - F.col("weight")).where(
-        "below < total - below AND below + weight >= total - below - weight"
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    below = F.col("below") + F.sum("weight").over(so_far) - F.col("weight")
+    return items.withColumn("below", below).where(
+        "2 * below < total AND 2 * (below + weight) >= total"
     )

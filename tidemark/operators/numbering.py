@@ -15,6 +15,8 @@ def with_consecutive_ids(
     # A sort splits the rows into ranges by a sample, so they are written before being used twice.
     place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(place))
+    if ranges.isEmpty():
+        return ranges.selectExpr(*rows.columns, f"_serial AS {id_column}")
     # One row per range, and one in front of them for the ids that are taken.
     sizes = (
         ranges.groupBy("_range")

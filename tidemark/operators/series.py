@@ -21,6 +21,7 @@ from tidemark.functions.times import HOUR, time_slot
 _PIECE = "_piece"
 _FIRST = "_first_in_piece"
 _LAST = "_last_in_piece"
+_STARTS = "_starts_run"
 _RUN = "_run"
 
 Columns = Mapping[str, ColumnOrName]
@@ -65,14 +66,14 @@ def with_neighbours(
         **{name: (F.lag(value), _FIRST) for name, value in (previous or {}).items()},
         **{name: (F.lead(value), _LAST) for name, value in (following or {}).items()},
     }
-    inside, across = _window(series, _PIECE), _window(series)
-    local = {name: look.over(inside) for name, (look, _) in looks.items()}
+    in_piece = _in_piece(series)
+    local = {name: look.over(in_piece) for name, (look, _) in looks.items()}
     mended = {
-        name: F.when(F.col(edge), look.over(across)).otherwise(F.col(name))
-        for name, (look, edge) in looks.items()
+        name: F.when(F.col(edge), local[name]).otherwise(F.col(name))
+        for name, (_, edge) in looks.items()
     }
     pieces = rows.withColumn(_PIECE, series.piece).withColumns(local)
-    return _mend_edges(pieces, series, lambda edges: edges.withColumns(mended))
+    return _gather_edges(pieces, series).withColumns(mended).drop(_PIECE, _FIRST, _LAST)
 
 
 def with_running(
@@ -103,7 +104,7 @@ def with_running(
     )
     return (
         pieces.unionByName(carried, allowMissingColumns=True)
-        .withColumns(running(_window(series, _PIECE), 0 if inclusive else -1))
+        .withColumns(running(_in_piece(series), 0 if inclusive else -1))
         .where(F.isnotnull(series.order[0]))
         .drop(_PIECE)
     )
@@ -124,38 +125,33 @@ def collapse_runs(
             current row continues its run. It must hold for merged rows just as for single ones.
         merges: An aggregate that can be applied in stages, such as ``F.sum``, by column.
     """
+    in_piece = _in_piece(series)
+    joins = continues(lambda name: F.lag(name).over(in_piece))
+    run = F.sum(_STARTS).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    merged = [
+        *(F.max_by(name, _STARTS).alias(name) for name in series.order),
+        *(merge(name).alias(name) for name, merge in merges.items()),
+    ]
 
-    def collapse(parts: DataFrame, may_continue: Column, *within: str) -> DataFrame:
-        window = _window(series, *within)
-        joins = may_continue & continues(lambda name: F.lag(name).over(window))
-        starts = F.when(joins, 0).otherwise(1)
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        return (
-            parts.withColumn("_starts", starts)
-            .withColumn(_RUN, F.sum("_starts").over(so_far))
-            .groupBy(*series.keys, *within, _RUN)
-            .agg(
-                *(F.max_by(name, "_starts").alias(name) for name in series.order),
-                *(merge(name).alias(name) for name, merge in merges.items()),
-            )
-            .drop(_RUN)
-        )
+    def collapse(parts: DataFrame, is_joined: Column) -> DataFrame:
+        numbered = parts.withColumn(_STARTS, F.when(is_joined, 0).otherwise(1)).withColumn(_RUN, run)
+        return numbered.groupBy(*series.keys, _PIECE, _RUN).agg(*merged).drop(_RUN)
 
-    local = collapse(rows.withColumn(_PIECE, series.piece), F.lit(True), _PIECE)
-    return _mend_edges(local, series, lambda edges: collapse(edges, F.col(_FIRST)))
+    local_runs = collapse(rows.withColumn(_PIECE, series.piece), joins)
+    return collapse(_gather_edges(local_runs, series), F.col(_FIRST) & joins).drop(_PIECE)
 
 
-def _window(series: Series, *within: str) -> WindowSpec:
-    return Window.partitionBy(*series.keys, *within).orderBy(*series.order)
+def _in_piece(series: Series) -> WindowSpec:
+    return Window.partitionBy(*series.keys, _PIECE).orderBy(*series.order)
 
 
-def _mend_edges(
-    pieces: DataFrame, series: Series, mend: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Pass the first and last row of every piece through ``mend``; the others are final."""
-    window, order = _window(series, _PIECE), series.order[0]
-    marked = pieces.withColumns(
-        {_FIRST: F.isnull(F.lag(order).over(window)), _LAST: F.isnull(F.lead(order).over(window))}
-    )
-    inner = marked.where(f"NOT ({_FIRST} OR {_LAST})").drop(_PIECE, _FIRST, _LAST)
-    return inner.union(mend(marked.where(f"{_FIRST} OR {_LAST}")).select(*inner.columns))
+def _gather_edges(pieces: DataFrame, series: Series) -> DataFrame:
+    """Mark the first and last row of every piece, and move them to one more piece of their own.
+
+    There, each piece's first row directly follows the last row of the piece before it.
+    """
+    in_piece, order = _in_piece(series), series.order[0]
+    edges = {_FIRST: F.lag(order), _LAST: F.lead(order)}
+    return pieces.withColumns(
+        {edge: F.isnull(neighbour.over(in_piece)) for edge, neighbour in edges.items()}
+    ).withColumn(_PIECE, F.expr(f"if({_FIRST} OR {_LAST}, NULL, {_PIECE})"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import RATE_SCALE, exact, exact_sum, positive
 from tidemark.functions.labels import BUY, SELL
 from tidemark.functions.times import utc_day
-from tidemark.operators.hot_keys import by_group_size
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
 from tidemark.operators.series import Series, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
@@ -20,9 +20,6 @@ from tidemark.plans.valuation.pricing import with_last_known_price
 from tidemark.schemas import SNAPSHOT
 from tidemark.scratch import materialize
 
-# A snapshot of up to this many rows may be sorted by one task.
-SNAPSHOT_TASK_ROWS = 100_000
-
 _LARGEST_RATE = 2**63 - 1
 
 
@@ -101,7 +98,7 @@ def depth_in_usd(
 
 
 def slippage(
-    books: DataFrame, config: DataFrame, lots: int, task_rows: int = SNAPSHOT_TASK_ROWS
+    books: DataFrame, config: DataFrame, lots: int, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """What an order of ``lots`` lots would get from each side of each snapshot."""
     side = [*SNAPSHOT, "side"]

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from tidemark.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach. It is not created yet."""
@@ -25,15 +30,25 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, _scratch_root(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so streams don't pile up copies."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_root()
 

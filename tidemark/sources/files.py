@@ -50,9 +50,14 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder with a fresh name below ``parent``, removed when the application ends."""
+    """A folder with a fresh name below ``parent``, gone at the latest when Spark stops."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/stage-{uuid.uuid4().hex}")
         self.make()
         self._files.deleteOnExit(self._child(""))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._child(""), True)
+        self._files.cancelDeleteOnExit(self._child(""))

@@ -17,11 +17,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import midnight, utc_day
+from tidemark.functions.times import utc_day
 from tidemark.schemas import Table, ddl
 from tidemark.scratch import scratch_path
 from tidemark.session import apply_defaults
@@ -102,25 +103,21 @@ class StoredTable:
 
     def read(self, periods: Collection[str] | None = None, lineage: bool = False) -> DataFrame:
         """The current rows, of all periods or only of the given ones; none if never written."""
-        folders, replaced = self._current_folders()
-        paths = [
-            path
-            for period, listed in folders.items()
-            if periods is None or period in periods
-            for path in listed
-        ]
-        rows = self._inherited(periods) if _WHOLE_TABLE not in replaced else None
+        periods = periods if self.table.partition or periods is not None else [_WHOLE_TABLE]
+        folders, replaced = self._current_folders(periods)
+        paths = [path for listed in folders.values() for path in listed]
+        rows = self._inherited(None if periods is None else set(periods) - replaced)
         if rows is None:
             rows = self._scan(paths)
         elif paths:
-            rows = rows.where(~self._period().isin(*replaced)).unionByName(self._scan(paths))
+            rows = rows.where(~self._period.isin(*replaced)).unionByName(self._scan(paths))
         return rows if lineage else rows.drop(*self.table.lineage)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into: at most one per calendar day."""
         if self.table.partition is None:
             return [_WHOLE_TABLE]
-        return sorted(period for (period,) in rows.select(self._period()).distinct().collect())
+        return sorted(period for (period,) in rows.select(self._period).distinct().collect())
 
     def periods_of_days(self, days: Iterable[date]) -> list[str]:
         """The periods that the given days fall into."""
@@ -161,12 +158,14 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """Folders that no new read uses. A retention job may remove them once old reads end."""
         current = {path for paths in self._current_folders()[0].values() for path in paths}
-        return [
-            path
-            for write in self._writes()
-            for _, path in self._period_folders(write)
-            if path not in current
-        ]
+        unused = []
+        # The newest write is either current or still under way.
+        for write in self._writes()[:-1]:
+            paths = [path for _, path in self._period_folders(write)]
+            if current.isdisjoint(paths):
+                paths = [f"{self.store.folder.path}/{write}"]
+            unused += [path for path in paths if path not in current]
+        return unused
 
     def _write(self, rows: DataFrame, mode: str, periods: Collection[str]) -> str:
         earlier = self.store.folder.names(self.table.name)
@@ -177,7 +176,7 @@ class StoredTable:
             f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
             for name, kind in self.table.stored_columns.items()
         ]
-        rows = rows.selectExpr(*columns).withColumn(_PERIOD, self._period())
+        rows = rows.selectExpr(*columns).withColumn(_PERIOD, self._period)
         if self.table.partition and not 0 < len(periods) <= _FILES_PER_TASK:
             # Unlike a repartition, this spreads a large period over as many tasks as it needs.
             rows = rows.hint("rebalance", _PERIOD)
@@ -196,19 +195,25 @@ class StoredTable:
             if column == _PERIOD:
                 yield period, f"{self.store.folder.path}/{write}/{name}"
 
-    def _current_folders(self) -> tuple[dict[str, list[str]], set[str]]:
+    def _current_folders(
+        self, periods: Collection[str] | None = None
+    ) -> tuple[dict[str, list[str]], set[str]]:
         """The paths that make up each period now, and the periods that were ever replaced."""
         folders, replaced = defaultdict(list), set()
-        for write in self._writes():
+        for write in reversed(self._writes()):
+            if periods is not None and replaced.issuperset(periods):
+                break
             for period, path in self._period_folders(write):
-                if write.endswith("replace"):
-                    folders[period].clear()
-                    replaced.add(period)
-                folders[period].append(path)
+                if period not in replaced and (periods is None or period in periods):
+                    folders[period].append(path)
+                    if write.endswith("replace"):
+                        replaced.add(period)
         return folders, replaced
 
     def _inherited(self, periods: Collection[str] | None) -> DataFrame | None:
-        """The rows that the table had before its first write in this store."""
+        """The rows that the table had before its first write in this store, if it had any."""
+        if periods is not None and not periods:
+            return None
         if self.store.origin is not None:
             return self.store.origin[self.table].read(periods, lineage=True)
         export = f"{self.table.name}.parquet"
@@ -218,10 +223,10 @@ class StoredTable:
         if periods is None or self.table.partition is None:
             return rows
         column, _ = self.table.partition
-        if periods and self.table.columns[column] == "timestamp":
+        if self.table.columns[column] == "timestamp":
             # A plain bound reaches the Parquet reader, which the period expression can't.
-            rows = rows.where(F.col(column) >= midnight(F.lit(min(periods)).cast("date")))
-        return rows.where(self._period().isin(*periods))
+            rows = rows.where(f"{column} >= TIMESTAMP '{min(periods)} 00:00:00Z'")
+        return rows.where(self._period.isin(*periods))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         spark, columns = self.store.spark, self.table.stored_columns
@@ -230,6 +235,7 @@ class StoredTable:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
+    @cached_property
     def _period(self) -> Column:
         if self.table.partition is None:
             return F.lit(_WHOLE_TABLE)

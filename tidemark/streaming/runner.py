@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import Table, ddl
-from tidemark.scratch import materialize
+from tidemark.scratch import materialize, scratch_scope
 from tidemark.sources.store import Store
 
 REPLAY_BATCHES = 3
@@ -84,10 +84,14 @@ def _start(
     apply: Callable[[DataFrame], None],
     interval: str | None,
 ) -> StreamingQuery:
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{store.folder.path}/_progress/{name}")
         .trigger(**trigger)
         .start()
