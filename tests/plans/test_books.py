@@ -1,7 +1,7 @@
 from bisect import bisect_left, bisect_right
 
 from tests.support import assert_same_rows, duck, grouped, records, rows_of, sql_result
-from tidemark.plans.books import depth, history, jobs
+from tidemark.plans.books import depth, history, jobs, quotes
 from tidemark.schemas import BOOKS, MARKET_CONFIG
 from tidemark.sources.store import read_tables
 
@@ -13,10 +13,11 @@ def test_compacted_books_restore_every_snapshot(spark, awkward_dir, store):
     assert store.read(history.RUN_LEVELS).count() < distinct_rows.num_rows
 
 
-def test_oversized_snapshots_slip_like_ordinary_ones(spark, awkward_dir):
+def test_oversized_snapshots_give_the_same_results(spark, awkward_dir):
     books, config = read_tables(spark, awkward_dir, BOOKS, MARKET_CONFIG)
     found = depth.slippage(books, config, 25, task_rows=7)
     assert_same_rows(found, sql_result(awkward_dir, "slippage"))
+    assert_same_rows(quotes.top_of_book(books, task_rows=7), sql_result(awkward_dir, "top_of_book"))
 
 
 def test_depth_curves_come_in_order_of_rate(spark, awkward_dir):

@@ -1,9 +1,9 @@
 from tests.support import assert_same_rows, at, frame, payload
 from tidemark.schemas import PAYLOADS
-from tidemark.sources.landing import land_payloads, parse_lines, read_lines
+from tidemark.sources import landing
 
 
-def test_payloads_survive_the_files_and_bad_lines_are_set_aside(spark, tmp_path):
+def test_payloads_survive_the_files_and_bad_lines_are_set_aside(spark, store, tmp_path):
     # Both the odd body and the damaged lines are made up for the test.
     rows = [
         payload(1, "config", 'a\r\n"b"\\ ü\u2028😀\0', at("2024-03-10 05:30:00.000001")),
@@ -11,11 +11,13 @@ def test_payloads_survive_the_files_and_bad_lines_are_set_aside(spark, tmp_path)
         payload(3, "orderbook", None),
     ]
     damaged = ['{"payload_id": 4, "exch', "no json", "{}", "null", '{"payload_id": "five"}']
-    land_payloads(frame(spark, PAYLOADS, rows), str(tmp_path))
+    landing.land_payloads(frame(spark, PAYLOADS, rows), str(tmp_path))
     (tmp_path / "later").mkdir()
     (tmp_path / "later" / "cut.json").write_text("\n\n".join(damaged))
 
-    payloads, unreadable = parse_lines(read_lines(spark, str(tmp_path)))
-    assert_same_rows(payloads, rows)
+    envelopes = landing.parse_lines(landing.read_lines(spark, str(tmp_path)))
+    landing.set_aside_unreadable(store, envelopes)
+    unreadable = store.read(landing.UNREADABLE_LINES)
+    assert_same_rows(landing.readable(envelopes), rows)
     assert_same_rows(unreadable.select("line"), [(line,) for line in damaged])
     assert unreadable.first().file.endswith("later/cut.json")

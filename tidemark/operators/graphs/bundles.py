@@ -1,0 +1,58 @@
+"""Solving small graphs with one shuffle, where iterating across the cluster would take many."""
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.hot_keys import Method, by_group_size
+from tidemark.scratch import materialize
+
+
+class Bundle:
+    """Some whole graphs inside a task, taken as one graph with numbered nodes.
+
+    Attributes:
+        edges: The edge rows.
+        nodes: The keys and ``node`` of each number, in sorted order.
+        source, target: The node numbers of each edge.
+        graph: For each node, a number that stands for its graph.
+    """
+
+    def __init__(self, edges: pd.DataFrame, keys: list[str]):
+        ends = [edges[keys].assign(node=edges[end]) for end in ("source", "target")]
+        by_node = pd.concat(ends).groupby([*keys, "node"])
+        self.edges = edges
+        self.nodes = by_node.size().index.to_frame(index=False)
+        self.source, self.target = np.split(by_node.ngroup().to_numpy(), 2)
+        self.graph = self.nodes.groupby(keys).ngroup().to_numpy()
+
+
+def solve_graphs(
+    edges: DataFrame,
+    keys: Sequence[str],
+    task_edges: int,
+    in_task: Callable[[Bundle], pd.DataFrame],
+    by_joins: Method,
+    columns: str,
+) -> DataFrame:
+    """Give graphs of up to ``task_edges`` edges to ``in_task``, and the others to ``by_joins``.
+
+    Both return the keys, a ``node``, and the further ``columns``, which are given as a schema.
+    """
+    keys, edges = list(keys), materialize(edges)
+    types = dict(edges.dtypes)
+    schema = ", ".join([*(f"{key} {types[key]}" for key in keys), f"node {types['source']}", columns])
+
+    def solve(bundle: pd.DataFrame) -> pd.DataFrame:
+        return in_task(Bundle(bundle, keys))
+
+    def in_bundles(small: DataFrame) -> DataFrame:
+        count = max(math.ceil(edges.count() / task_edges), 1)
+        bundled = small.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(count)))
+        return bundled.groupBy("_bundle").applyInPandas(solve, schema)
+
+    return by_group_size(edges, keys, task_edges, in_bundles, by_joins)

@@ -1,21 +1,53 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.graphs.bundles import Bundle, solve_graphs
+from tidemark.operators.hot_keys import TASK_ROWS
 from tidemark.scratch import materialize
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_ROWS
+) -> DataFrame:
     """Each ``node`` with its ``component``, named by the smallest member, and ``component_size``.
 
-    Edges work both ways. Each step merges every node into one of its neighbours, chosen by a fresh
-    hash. That shrinks any graph by a constant factor, so even a long chain takes few steps.
+    Edges work both ways.
     """
-    keys = list(keys)
-    remaining = materialize(_both_ways(edges, keys))
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    return solve_graphs(
+        edges.selectExpr(*keys, both_ways).distinct(),
+        keys,
+        task_edges,
+        _in_task,
+        partial(_by_joins, keys=list(keys)),
+        f"component {dict(edges.dtypes)['source']}, component_size bigint",
+    )
+
+
+def _in_task(bundle: Bundle) -> pd.DataFrame:
+    smallest = np.arange(len(bundle.nodes))
+    while (smallest[bundle.source] != smallest[bundle.target]).any():
+        np.minimum.at(smallest, smallest[bundle.source], smallest[bundle.target])
+        smallest = smallest[smallest]
+    names = bundle.nodes["node"].to_numpy()
+    sizes = np.bincount(smallest)
+    return bundle.nodes.assign(component=names[smallest], component_size=sizes[smallest])
+
+
+def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+    Each step merges every node into one of its neighbours, chosen by a fresh hash. That shrinks
+    any graph by a constant factor, so even a long chain takes few steps.
+    """
+    remaining = materialize(edges)
     mergers = []
     while not mergers or not remaining.isEmpty():
         mergers.append(_choose_leaders(remaining, keys, seed=len(mergers)))
@@ -34,11 +66,6 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return labels.join(components, [*keys, "leader"]).drop("leader")
 
 
-def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
-    directions = "stack(2, source, target, target, source) AS (source, target)"
-    return edges.selectExpr(*keys, directions).distinct()
-
-
 def _choose_leaders(edges: DataFrame, keys: list[str], seed: int) -> DataFrame:
     """For each ``node``, the ``leader`` with the lowest hash among itself and its neighbours."""
     source, target = (

@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
+from tidemark.operators.graphs.bundles import Bundle, solve_graphs
+from tidemark.operators.hot_keys import TASK_ROWS
 from tidemark.scratch import materialize
 
 
@@ -22,40 +23,28 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``; a graph's scores sum to 1.
 
-    ``edges`` holds every link once in each direction, with a positive ``weight``. Graphs are
-    counted first: small ones converge inside a task, and the others by steps across the cluster.
+    ``edges`` holds every link once in each direction, with a positive ``weight``.
     """
-    keys = list(keys)
-    edges = materialize(edges)
-    schema = edges.selectExpr(*keys, "source AS node", "0L AS neighbours", "0D AS score").schema
-
-    def solve(graph: pa.Table) -> pa.Table:
-        return _solve_in_task(graph, keys, damping, tolerance)
-
-    return by_group_size(
+    return solve_graphs(
         edges,
         keys,
         task_edges,
-        ordinary=lambda small: small.groupBy(*keys).applyInArrow(solve, schema),
-        oversized=lambda large: _solve_by_joins(large, keys, damping, tolerance),
+        partial(_in_task, damping=damping, tolerance=tolerance),
+        partial(_by_joins, keys=list(keys), damping=damping, tolerance=tolerance),
+        "neighbours bigint, score double",
     )
 
 
-def _solve_in_task(graph: pa.Table, keys: list[str], damping: float, tolerance: float) -> pa.Table:
-    nodes = graph["source"].unique()
-    source, target = (pc.index_in(graph[end], nodes).to_numpy() for end in ("source", "target"))
-    weight = graph["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight)[source]
-    score = np.full(len(nodes), 1 / len(nodes))
+def _in_task(bundle: Bundle, damping: float, tolerance: float) -> pd.DataFrame:
+    weight = bundle.edges["weight"].to_numpy()
+    share = damping * weight / np.bincount(bundle.source, weight)[bundle.source]
+    score = even = 1 / np.bincount(bundle.graph)[bundle.graph]
     for _ in range(math.ceil(math.log(tolerance, damping))):
-        score = (1 - damping) / len(nodes) + np.bincount(target, score[source] * share)
-    labels = {key: graph[key].slice(0, len(nodes)) for key in keys}
-    return pa.table({**labels, "node": nodes, "neighbours": np.bincount(source), "score": score})
+        score = (1 - damping) * even + np.bincount(bundle.target, score[bundle.source] * share)
+    return bundle.nodes.assign(neighbours=np.bincount(bundle.source), score=score)
 
 
-def _solve_by_joins(
-    edges: DataFrame, keys: list[str], damping: float, tolerance: float
-) -> DataFrame:
+def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
     """Chebyshev iteration, which on undirected graphs needs a third of the plain steps."""
     node = [*keys, "node"]
     edges = materialize(edges.withColumnRenamed("source", "node"))

@@ -1,35 +1,19 @@
 """Walks along edges that each multiply an amount by a positive ``multiplier``."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.picking import top_per_key
+from tidemark.operators.graphs.bundles import Bundle, solve_graphs
+from tidemark.operators.hot_keys import TASK_ROWS
 from tidemark.scratch import materialize
 
 
-def spread_values(edges: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Carry the positive ``value`` of each seed ``node`` outwards, breadth first.
-
-    Every edge needs a counterpart in the other direction. Returns each reachable ``node`` with its
-    ``hops`` from the nearest seed and the geometric mean of the values that arrive in that many.
-    """
-    node = [*keys, "node"]
-    rings = [materialize(seeds.selectExpr(*node, "0 AS hops", "value"))]
-    outward = materialize(edges.withColumnRenamed("target", "node").join(rings[0], node, "left_anti"))
-    while not rings[-1].isEmpty():
-        arrivals = outward.join(rings[-1].withColumnRenamed("node", "source"), [*keys, "source"])
-        # With edges both ways, a step can only lead back into the last two rings.
-        for visited in rings[1:][-2:]:
-            arrivals = arrivals.join(visited, node, "left_anti")
-        hops = F.lit(len(rings)).alias("hops")
-        mean = F.expr("exp(avg(ln(value) + ln(multiplier))) AS value")
-        rings.append(materialize(arrivals.groupBy(*node).agg(hops, mean)))
-    return reduce(DataFrame.union, rings)
-
-
 def best_routes(edges: DataFrame, keys: Sequence[str], goal: str, max_steps: int) -> DataFrame:
     """Each ``source`` with the largest ``product`` over walks to ``goal``, and that ``route``.
 
@@ -50,14 +34,49 @@ def best_routes(edges: DataFrame, keys: Sequence[str], goal: str, max_steps: int
     return best
 
 
-def gainful_cycles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each graph that has one, the ``start`` and ``route`` of a cycle with a product above 1.
+def gainful_cycles(edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_ROWS) -> DataFrame:
+    """For each graph that has a cycle with a product above 1, one such: its ``node`` and ``route``.
 
-    This is Bellman and Ford's method from all nodes at once, with each node remembering its best
-    path. A path that improves on a node which it already visited has closed such a cycle, and its
-    graph stops there. All other paths are free of repeats, so the search ends by itself.
+    This is Bellman and Ford's method on logarithms, started from all nodes at once. Either no
+    node's best gain can be improved any more, or the best paths close a cycle, which must gain.
     """
-    keys = list(keys)
+    by_joins = partial(_cycles_by_joins, keys=list(keys))
+    route = f"route array<{dict(edges.dtypes)['label']}>"
+    return solve_graphs(edges, keys, task_edges, _cycles_in_task, by_joins, route)
+
+
+def _cycles_in_task(bundle: Bundle) -> pd.DataFrame:
+    source, target, size = bundle.source, bundle.target, len(bundle.nodes)
+    step, label = np.log(bundle.edges["multiplier"].to_numpy()), bundle.edges["label"].to_numpy()
+    gain, last_edge = np.zeros(size), np.full(size, -1)
+    searching, routes = np.ones(size, bool), {}
+    while (better := np.flatnonzero(searching[source] & (gain[source] + step > gain[target]))).size:
+        offered = gain[source] + step
+        better = better[np.lexsort((label[better], -offered[better]))]
+        improved, best = np.unique(target[better], return_index=True)
+        gain[improved], last_edge[improved] = offered[better[best]], better[best]
+
+        on_cycle = _nodes_on_cycles(np.where(last_edge < 0, -1, source[last_edge]))
+        solved, first = np.unique(bundle.graph[on_cycle], return_index=True)
+        searching &= ~np.isin(bundle.graph, solved)
+        for start in on_cycle[first]:
+            backwards = [last_edge[start]]
+            while source[backwards[-1]] != start:
+                backwards.append(last_edge[source[backwards[-1]]])
+            routes[start] = label[backwards[::-1]]
+    return bundle.nodes.loc[list(routes)].assign(route=pd.Series(routes, dtype=object))
+
+
+def _nodes_on_cycles(parent: np.ndarray) -> np.ndarray:
+    """Where following ``parent`` for more steps than there are nodes leads; -1 ends a path."""
+    ancestor = np.append(parent, -1)
+    for _ in range(len(parent).bit_length()):
+        ancestor = ancestor[ancestor]
+    return np.unique(ancestor[ancestor >= 0])
+
+
+def _cycles_by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Each node carries its whole best path, so a cycle shows in the step that closes it."""
     node = [*keys, "node"]
     steps = edges.selectExpr(*keys, "source AS node", "target", "ln(multiplier) AS step", "label")
     paths = steps.selectExpr(
@@ -85,7 +104,7 @@ def gainful_cycles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             break
         paths = state.join(searching, keys, "left_semi")
     return _best(reduce(DataFrame.union, found), keys, "gain").selectExpr(
-        *keys, "node AS start", "slice(route, array_position(visited, node), size(route)) AS route"
+        *keys, "node", "slice(route, array_position(visited, node), size(route)) AS route"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import exact
 from tidemark.functions.labels import BUY, SELL, first_that_applies
 from tidemark.functions.times import TICK, micros_between, midnight, shifted, utc_day, utc_hour
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
 from tidemark.operators.series import with_neighbours
 from tidemark.operators.temporal import clip_to_points, interval_join
 from tidemark.plans.books.levels import (
@@ -20,17 +21,22 @@ from tidemark.plans.books.levels import (
 from tidemark.schemas import SNAPSHOT
 
 
-def top_of_book(books: DataFrame) -> DataFrame:
+def top_of_book(books: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each snapshot's best bid and ask with their sizes, its ``state``, mid and spread."""
     # A dead row is blanked rather than dropped, so that its snapshot still appears.
     blanked = [f"if({IS_LIVE}, {name}, NULL) AS {name}" for name in ("side", "rate", "qty")]
-    side = Window.partitionBy(*SNAPSHOT, "side").orderBy(outwards())
-    # Spark applies a limit on rank before the shuffle too, so only the best rows travel twice.
-    best_rows = (
-        books.selectExpr(*SNAPSHOT, *blanked)
-        .distinct()
-        .withColumn("place", F.rank().over(side))
-        .where("place = 1")
+    place = F.rank().over(Window.partitionBy(*SNAPSHOT, "side").orderBy(outwards()))
+
+    def at_best_rate(rows: DataFrame) -> DataFrame:
+        # Spark applies a limit on rank before the shuffle too, so only the best rows travel.
+        return rows.withColumn("place", place).where("place = 1").distinct()
+
+    best_rows = by_group_size(
+        books.selectExpr(*SNAPSHOT, *blanked),
+        SNAPSHOT,
+        task_rows,
+        ordinary=at_best_rate,
+        oversized=lambda rows: at_best_rate(rows.distinct()),
     )
     is_buy, is_sell = F.col("side") == BUY, F.col("side") == SELL
     tops = best_rows.groupBy(*SNAPSHOT).agg(

@@ -12,6 +12,7 @@ from tidemark.operators.series import with_neighbours, with_running
 from tidemark.operators.smoothing import smoothed_again, with_smoothed
 from tidemark.operators.trailing import trailing_lower_median, with_trailing_moments
 from tidemark.plans.candles.bars import candle_series
+from tidemark.scratch import materialize
 
 # Crypto markets trade every day of the year.
 _DAYS_PER_YEAR = 365
@@ -89,7 +90,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
             "time_open AS trough_at",
         )
     )
-    deepest = first_per_key(falls, ["market_id"], ["remaining", "trough_at"])
+    deepest = materialize(first_per_key(falls, ["market_id"], ["remaining", "trough_at"]))
     recovered = "time_open > trough_at AND close >= peak_close"
     return (
         closes.join(deepest, "market_id", "left")

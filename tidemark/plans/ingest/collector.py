@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.operators.merge import insert_if_absent
 from tidemark.plans.ingest import dimensions, facts, routing
 from tidemark.schemas import BOOKS, CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS, STORED_TABLES
 from tidemark.scratch import materialize
 from tidemark.session import run_together
 from tidemark.sources.bodies import CANDLE_LISTS, CONFIG, ORDERBOOK
-from tidemark.sources.landing import UNREADABLE_LINES, parse_lines, read_lines
-from tidemark.sources.responses import KINDS, accepted, decode
+from tidemark.sources.landing import parse_lines, read_lines, readable, set_aside_unreadable
+from tidemark.sources.responses import KINDS, decode, sound_responses
 from tidemark.sources.store import Store
 
 _FACT_WRITERS = {ORDERBOOK: facts.append_books, CANDLE_LISTS: facts.merge_candles}
@@ -34,35 +33,39 @@ def collect(
             every exchange that sent a sound configuration is registered.
         kinds: The kinds of response to apply; must include configurations.
     """
-    spark = store.spark
     store.create(*STORED_TABLES)
-    payloads, unreadable = parse_lines(read_lines(spark, landing))
-    skipped = [kind for kind in KINDS if kind not in kinds]
-    first_steps = [
-        lambda: materialize(decode(payloads.where(~F.col("kind").isin(skipped)), kinds)),
-        lambda: insert_if_absent(store[UNREADABLE_LINES], unreadable),
-    ]
     if settings is not None:
-        first_steps.append(lambda: dimensions.register_exchanges(store, settings))
-    responses, *_ = run_together(spark, *first_steps)
+        dimensions.register_exchanges(store, settings)
+    envelopes = parse_lines(read_lines(store.spark, landing))
+    apply_dimensions(store, envelopes, register_senders=settings is None)
+
+    skipped = [kind for kind in KINDS if kind not in kinds]
+    routed = route_payloads(store, readable(envelopes).where(~F.col("kind").isin(skipped)), kinds)
+    writers = [routing.quarantine, *(_FACT_WRITERS[kind] for kind in kinds if kind != CONFIG)]
+    run_together(store.spark, *(partial(write, store, routed) for write in writers))
+
 
-    configs = accepted(responses, CONFIG)
-    if settings is None:
+def apply_dimensions(store: Store, envelopes: DataFrame, register_senders: bool) -> None:
+    """The first pass over landed lines: apply the configurations and keep the unreadable lines."""
+    is_wanted = F.isnotnull("line") | (F.col("kind") == CONFIG)
+    wanted = materialize(envelopes.where(is_wanted), store.spark)
+    set_aside_unreadable(store, wanted)
+    configs = materialize(sound_responses(readable(wanted), CONFIG))
+    if register_senders:
         dimensions.register_answering_exchanges(store, configs)
     dimensions.refresh_markets(store, configs)
-    apply_facts(store, responses, [kind for kind in kinds if kind != CONFIG])
 
 
-def apply_facts(store: Store, responses: DataFrame, kinds: Sequence[str]) -> DataFrame | None:
-    """Write the decoded books and candles among ``kinds``, and quarantine all that is refused.
+def route_payloads(store: Store, payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The second pass: decode and place each payload once, for all writers to share.
 
-    Returns the appended levels if books are among ``kinds``.
+    Only a refused payload keeps its raw body.
     """
-    routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
-    judged = facts.refuse_oversized_books(routed) if ORDERBOOK in kinds else routed
-    writes = [partial(_FACT_WRITERS[kind], store, accepted(routed, kind)) for kind in kinds]
-    written = run_together(store.spark, *writes, partial(routing.quarantine, store, judged))
-    return dict(zip(kinds, written)).get(ORDERBOOK)
+    routed = routing.route(decode(payloads, kinds), store.read(EXCHANGES), store.read(MARKETS))
+    if ORDERBOOK in kinds:
+        routed = facts.refuse_oversized_books(routed)
+    slim = routed.withColumn("body", F.expr("if(stage IS NULL, NULL, body)")).drop(CONFIG)
+    return materialize(slim, store.spark)
 
 
 def holdings_by_exchange(store: Store) -> DataFrame:

@@ -46,20 +46,23 @@ def listed_markets(configs: DataFrame, exchanges: DataFrame) -> DataFrame:
     return market_entries(with_exchange_ids(configs, exchanges).where("exchange_id IS NOT NULL"))
 
 
-def refresh_markets(store: Store, configs: DataFrame) -> DataFrame:
-    """Store new markets and the newest rules of all listed ones; return those as stored."""
+def refresh_markets(store: Store, configs: DataFrame) -> None:
+    """Store the new markets of registered exchanges, and the newest rules of all listed ones."""
     key = list(MARKETS.key)
     entries = listed_markets(configs, store[EXCHANGES].read())
     _register(store[MARKETS], entries, ARRIVAL)
-
-    markets = store[MARKETS].read()
     upsert(
         store[MARKET_CONFIG],
-        last_per_key(entries, key, ARRIVAL).join(markets, key),
+        last_per_key(entries, key, ARRIVAL).join(store[MARKETS].read(), key),
         mapping=_CONFIG_FROM_ENTRY,
         version=["last_updated", *MARKET_CONFIG.lineage],
     )
-    listed = markets.join(entries.select(*key).distinct(), key, "left_semi")
+
+
+def stored_listings(store: Store, configs: DataFrame) -> DataFrame:
+    """The stored id and rules of each market that one of the configurations lists."""
+    keys = listed_markets(configs, store[EXCHANGES].read()).select(*MARKETS.key).distinct()
+    listed = store[MARKETS].read().join(keys, keys.columns, "left_semi")
     return listed.join(store[MARKET_CONFIG].read(), "market_id")
 
 

@@ -1,4 +1,4 @@
-"""Order books and candles: from accepted responses, with their ``market_id``, to the store."""
+"""Order books and candles: from routed responses to the store."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +8,42 @@ from tidemark.operators.picking import first_per_key
 from tidemark.plans.ingest.routing import refuse
 from tidemark.plans.responses.flatten import book_levels, candle_entries
 from tidemark.schemas import BOOKS, CANDLE_VERSION, CANDLES, SNAPSHOT
-from tidemark.sources.bodies import DAILY, ORDERBOOK
+from tidemark.sources.bodies import CANDLE_LISTS, DAILY, ORDERBOOK
+from tidemark.sources.responses import accepted
 from tidemark.sources.store import Store
 
+OVERSIZED_LEVEL = "level"
 
-def append_books(store: Store, books: DataFrame) -> DataFrame:
+
+def placed_books(responses: DataFrame) -> DataFrame:
+    """The sound books that have a market. Even one that doesn't fit takes up its instant."""
+    is_placed = F.isnull("stage") | (F.col("stage") == OVERSIZED_LEVEL)
+    return responses.where(is_placed & (F.col("kind") == ORDERBOOK))
+
+
+def append_books(store: Store, responses: DataFrame) -> DataFrame:
     """Append each book as a snapshot at its fetch time, and return the new levels.
 
     Of several books for one market and instant the first request counts, and only if that
     snapshot isn't stored yet. That makes a replay harmless.
     """
     target = store[BOOKS]
-    books = books.selectExpr("market_id", "fetched_at AS snapshot_ts", "payload_id", ORDERBOOK)
+    books = placed_books(responses).withColumnRenamed("fetched_at", "snapshot_ts")
     periods = target.periods_of(books)
     stored = target.read(periods).select(*SNAPSHOT).distinct()
     new = first_per_key(books, SNAPSHOT, ["payload_id"]).join(stored, SNAPSHOT, "left_anti")
-    return target.append(book_levels(new.where(~_has_oversized_level()), SNAPSHOT), periods)
+    return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT), periods)
 
 
 def refuse_oversized_books(responses: DataFrame) -> DataFrame:
-    """Refuse the books that :func:`append_books` leaves out because a level wouldn't fit."""
-    return refuse(responses, _has_oversized_level(), "level", "a level's total exceeds 64 bits")
+    """Refuse the books with a level that can't be stored; a partial book would mislead."""
+    reason = "a level's total exceeds 64 bits"
+    return refuse(responses, _has_oversized_level(), OVERSIZED_LEVEL, reason)
 
 
 def merge_candles(store: Store, responses: DataFrame, period: str = DAILY) -> None:
     """Keep the newest version of each candle. The table has room for one ``period`` only."""
-    entries = candle_entries(responses.where(F.col("period") == period))
+    entries = candle_entries(accepted(responses, CANDLE_LISTS).where(F.col("period") == period))
     versions = entries.selectExpr(*CANDLES.columns, "payload_id AS source_id", "pos")
     upsert(store[CANDLES], versions, version=CANDLE_VERSION, order=["pos"])
 

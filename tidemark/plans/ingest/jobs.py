@@ -1,9 +1,12 @@
 """Jobs that write to the store."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.ingest import collector, dimensions, metric_feed, routing, staging
+from tidemark.plans.ingest import collector, dimensions, facts, metric_feed, routing, staging
 from tidemark.plans.valuation.volume import stored_daily_usd_volume
 from tidemark.schemas import (
     ASSET_METRICS,
@@ -50,26 +53,27 @@ def register_exchanges(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the configuration responses, and return the listed markets with their rules."""
     store = Store(spark, data_dir).branch(out_dir)
-    responses = _decode_kind(store, CONFIG)
+    responses = materialize(decode(_payloads_of_kind(store, CONFIG), [CONFIG]))
     routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
-    listed, _ = run_together(
+    configs = accepted(responses, CONFIG)
+    run_together(
         spark,
-        lambda: dimensions.refresh_markets(store, accepted(responses, CONFIG)),
+        lambda: dimensions.refresh_markets(store, configs),
         lambda: routing.quarantine(store, routed),
     )
-    return listed
+    return dimensions.stored_listings(store, configs)
 
 
 def ingest_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the order book responses as price levels, and return the new levels."""
     store = Store(spark, data_dir).branch(out_dir)
-    return collector.apply_facts(store, _decode_kind(store, ORDERBOOK), [ORDERBOOK])
+    return _apply_facts(store, ORDERBOOK, facts.append_books)
 
 
 def ingest_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the daily candle responses, and return all stored candles."""
     store = Store(spark, data_dir).branch(out_dir)
-    collector.apply_facts(store, _decode_kind(store, CANDLE_LISTS), [CANDLE_LISTS])
+    _apply_facts(store, CANDLE_LISTS, facts.merge_candles)
     return store.read(CANDLES)
 
 
@@ -115,5 +119,13 @@ def load_metric_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read(ASSET_METRICS)
 
 
-def _decode_kind(store: Store, kind: str) -> DataFrame:
-    return materialize(decode(store.read(PAYLOADS).where(F.col("kind") == kind), [kind]))
+def _payloads_of_kind(store: Store, kind: str) -> DataFrame:
+    return store.read(PAYLOADS).where(F.col("kind") == kind)
+
+
+def _apply_facts(store: Store, kind: str, write: Callable[[Store, DataFrame], Any]) -> Any:
+    routed = collector.route_payloads(store, _payloads_of_kind(store, kind), [kind])
+    written, _ = run_together(
+        store.spark, lambda: write(store, routed), lambda: routing.quarantine(store, routed)
+    )
+    return written

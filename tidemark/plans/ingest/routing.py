@@ -11,7 +11,7 @@ from tidemark.sources.store import Store
 REJECTS = Table(
     "rejected_payloads",
     {**PAYLOADS.columns, "stage": "string", "reason": "string"},
-    key=("payload_id",),
+    key=("payload_id", "stage"),
     partition=("fetched_at", "day"),
 )
 

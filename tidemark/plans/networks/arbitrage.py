@@ -98,8 +98,8 @@ def arbitrage_cycles(books: DataFrame, markets: DataFrame, fee: float) -> DataFr
         .join(gainful_cycles(edges, ["exchange_id"]), "exchange_id", "left")
         .select(
             "exchange_id",
-            F.isnotnull("start").alias("has_cycle"),
-            F.col("start").alias("start_symbol"),
+            F.isnotnull("node").alias("has_cycle"),
+            F.col("node").alias("start_symbol"),
             _route_text(),
         )
     )

@@ -7,9 +7,8 @@ from tidemark.functions.labels import root_symbol
 from tidemark.functions.times import utc_day, utc_month
 from tidemark.operators.graphs.components import connected_components
 from tidemark.operators.graphs.pagerank import pagerank
-from tidemark.operators.graphs.walks import spread_values
+from tidemark.operators.graphs.spreading import spread_values
 from tidemark.plans.valuation.pricing import midnight_prices
-from tidemark.scratch import materialize
 
 
 def propagate_usd_prices(scaled: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -19,28 +18,20 @@ def propagate_usd_prices(scaled: DataFrame, metrics: DataFrame) -> DataFrame:
     and ``price_usd`` are null if there is no such chain.
     """
     keys = ["exchange_id", "day"]
-    links = materialize(
-        scaled.where("base_volume > 0 AND quote_volume > 0 AND base_factor > 0 AND quote_factor > 0")
-        .withColumns(
-            {
-                "day": utc_day("time_open"),
-                "base": root_symbol("base_asset"),
-                "quote": root_symbol("quote_asset"),
-            }
-        )
+    prices = midnight_prices(metrics).selectExpr("asset AS source", "day", "price_usd AS known")
+    links = (
+        scaled.where("base_vol > 0 AND quote_vol > 0 AND base_factor > 0 AND quote_factor > 0")
+        .withColumns({side: root_symbol(f"{side}_asset") for side in ("base", "quote")})
+        .withColumn("day", utc_day("time_open"))
         .where("base != quote")
         .selectExpr(
             *keys,
             """stack(2, quote, base, quote_vol / base_vol,
                         base, quote, base_vol / quote_vol) AS (source, target, multiplier)""",
         )
+        .join(prices, ["source", "day"], "left")
     )
-    assets = links.selectExpr(*keys, "source AS node").distinct()
-    prices = midnight_prices(metrics).selectExpr("asset AS node", "day", "price_usd AS value")
-    reached = spread_values(links, assets.join(prices, ["node", "day"]), keys)
-    return assets.join(reached, [*keys, "node"], "left").selectExpr(
-        *keys, "node AS asset", "hops", "value AS price_usd"
-    )
+    return spread_values(links, keys).withColumnsRenamed({"node": "asset", "value": "price_usd"})
 
 
 def asset_components(candles: DataFrame, markets: DataFrame) -> DataFrame:

@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.merge import insert_if_absent
 from tidemark.plans.responses import flatten, history, screening
 from tidemark.schemas import PAYLOADS
+from tidemark.sources import landing
 from tidemark.sources.bodies import CANDLE_FIELDS, CANDLE_LISTS, CONFIG, ORDERBOOK, RULE_FIELDS
-from tidemark.sources.landing import UNREADABLE_LINES, land_payloads, parse_lines, read_lines
 from tidemark.sources.responses import read_responses
 from tidemark.sources.store import Store, read_tables
 
 
 def payload_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the payloads as files, read them back and tell usable responses from failed ones."""
-    landing = land_payloads(*read_tables(spark, data_dir, PAYLOADS))
-    payloads, unreadable = parse_lines(read_lines(spark, landing))
-    insert_if_absent(Store.at(spark, out_dir)[UNREADABLE_LINES], unreadable)
-    return screening.scan_outcomes(payloads)
+    folder = landing.land_payloads(*read_tables(spark, data_dir, PAYLOADS))
+    envelopes = landing.parse_lines(landing.read_lines(spark, folder))
+    landing.set_aside_unreadable(Store.at(spark, out_dir), envelopes)
+    return screening.scan_outcomes(landing.readable(envelopes))
 
 
 def validate_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:

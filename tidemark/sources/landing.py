@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.columns import with_column_once
+from tidemark.operators.merge import insert_if_absent
 from tidemark.schemas import PAYLOADS, Table, ddl
 from tidemark.scratch import scratch_path
+from tidemark.sources.store import Store
 
 UNREADABLE_LINES = Table(
     "unreadable_lines", {"file": "string", "line": "string"}, key=("file", "line")
@@ -37,8 +39,8 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None =
     return _with_file(reader.text(folder, recursiveFileLookup=True))
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed lines into payloads and the lines that aren't a readable envelope."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Lines as *envelopes*: a payload's columns, and the ``file`` and ``line`` if unreadable."""
     envelope = F.from_json(
         "line",
         ddl({**PAYLOADS.columns, "corrupt": "string"}),
@@ -46,11 +48,21 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     parsed = with_column_once(lines.where("line != ''"), "envelope", envelope)
     identified = " AND ".join(f"envelope.{name} IS NOT NULL" for name in _IDENTIFYING)
-    readable = F.expr(f"envelope.corrupt IS NULL AND {identified}")
-    return (
-        parsed.where(readable).select("envelope.*").drop("corrupt"),
-        parsed.where(~readable).select("file", "line"),
-    )
+    is_whole = f"envelope.corrupt IS NULL AND {identified}"
+    evidence = [f"if({is_whole}, NULL, {name}) AS {name}" for name in UNREADABLE_LINES.columns]
+    return parsed.selectExpr("envelope.*", *evidence).drop("corrupt")
+
+
+def readable(envelopes: DataFrame) -> DataFrame:
+    """The payloads among the envelopes."""
+    return envelopes.where("line IS NULL").select(*PAYLOADS.columns)
+
+
+def set_aside_unreadable(store: Store, envelopes: DataFrame) -> None:
+    """Keep the lines that hold no payload, each once."""
+    unreadable = envelopes.where("line IS NOT NULL").select(*UNREADABLE_LINES.columns)
+    if not unreadable.isEmpty():
+        insert_if_absent(store[UNREADABLE_LINES], unreadable)
 
 
 def _with_file(text: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.amounts import exact_sum
 from tidemark.operators.merge import insert_if_absent, remove_rows
 from tidemark.operators.picking import last_per_key
-from tidemark.plans.ingest import dimensions, facts, routing
+from tidemark.plans.ingest import collector, facts, routing
 from tidemark.schemas import (
     BOOKS,
     CANDLE_VERSION,
@@ -22,11 +22,8 @@ from tidemark.schemas import (
     STORED_TABLES,
     Table,
 )
-from tidemark.scratch import materialize
 from tidemark.session import run_together
-from tidemark.sources.bodies import CANDLE_LISTS, CONFIG, ORDERBOOK
-from tidemark.sources.landing import UNREADABLE_LINES, parse_lines
-from tidemark.sources.responses import accepted, decode
+from tidemark.sources.landing import parse_lines, readable
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_on_rows
 
@@ -61,33 +58,22 @@ def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) ->
 
 def apply_lines(store: Store, lines: DataFrame) -> None:
     """Apply one batch of landed lines, dimensions first."""
-    spark = store.spark
-    payloads, unreadable = parse_lines(lines)
-    responses, _ = run_together(
-        spark,
-        lambda: materialize(decode(payloads), spark),
-        lambda: insert_if_absent(store[UNREADABLE_LINES], unreadable),
-    )
-    configs = accepted(responses, CONFIG)
-    dimensions.register_answering_exchanges(store, configs)
-    dimensions.refresh_markets(store, configs)
-
-    exchanges, markets = store.read(EXCHANGES), store.read(MARKETS)
-    placed = routing.with_market_ids(waiting_responses(store), exchanges, markets)
-    released = placed.where("market_id IS NOT NULL").select(*PAYLOADS.columns)
-    any_released = not released.isEmpty()
-    if any_released:
-        responses = responses.unionByName(materialize(decode(released)))
-
-    routed = routing.route(responses, exchanges, markets)
+    envelopes = parse_lines(lines)
+    collector.apply_dimensions(store, envelopes, register_senders=True)
+
+    dimensions = store.read(EXCHANGES), store.read(MARKETS)
+    waiting = routing.with_market_ids(waiting_responses(store), *dimensions)
+    released = waiting.where("market_id IS NOT NULL")
+    payloads = released.select(*PAYLOADS.columns).union(readable(envelopes))
+    routed = collector.route_payloads(store, payloads)
     run_together(
-        spark,
-        lambda: facts.append_books(store, _claim(store, accepted(routed, ORDERBOOK))),
-        lambda: facts.merge_candles(store, accepted(routed, CANDLE_LISTS)),
-        lambda: routing.quarantine(store, facts.refuse_oversized_books(routed)),
+        store.spark,
+        lambda: facts.append_books(store, _claim(store, facts.placed_books(routed))),
+        lambda: facts.merge_candles(store, routed),
+        lambda: routing.quarantine(store, routed),
     )
-    if any_released:
-        remove_rows(store[routing.REJECTS], released)
+    # Last, so that a batch which fails and is repeated releases the same responses again.
+    remove_rows(store[routing.REJECTS], released)
 
 
 def waiting_responses(store: Store) -> DataFrame:
