@@ -80,7 +80,8 @@ def _books(random, market_ids):
                 centre = random.choice((95, 100, 100, 105, 110))
                 levels = [_level(random, centre, unit) for _ in range(random.choice((1, 6, 9, 9)))]
             rows += [(market_id, time, *level) for level in levels]
-            time += _mostly(random, random.choice((HOUR / 3, HOUR)), TICK, DAY, 3 * DAY, chance=0.15)
+            usual_wait = random.choice((HOUR / 3, HOUR))
+            time += _mostly(random, usual_wait, TICK, DAY, 3 * DAY, chance=0.15)
     return rows
 
 
@@ -88,17 +89,20 @@ def _level(random, centre, unit):
     side, direction = random.choice((("buy", -1), ("sell", 1)))
     rate = (centre + direction * _mostly(random, random.randint(1, 3), 0, -2, chance=0.04)) * unit
     qty = _mostly(random, random.choice((5, 10, 20, 25, 200)), 0, -5, HUGE, 2**53 + 1)
-    return _mostly(random, side, "BUY", "", chance=0.03), _mostly(random, rate, 0, -1, rate + 1), qty
+    side = _mostly(random, side, "BUY", "", chance=0.03)
+    return side, _mostly(random, rate, 0, -1, rate + 1), qty
 
 
 def _candles(random, market_ids):
     rows = []
     for place, market_id in enumerate(market_ids):
         count, step = (900, HOUR) if place == 0 else (random.choice((1, 12, 50, 100)), DAY)
-        time, close = FIRST_DAY + random.choice((0, 0, 20)) * DAY + _mostly(random, 0, 5) * HOUR, 1000
+        time = FIRST_DAY + random.choice((0, 0, 20)) * DAY + _mostly(random, 0, 5) * HOUR
+        close = 1000
         for _ in range(100 if place == 3 else count):
             close = close if place == 3 else max(100, close + 100 * random.randint(-2, 2))
-            rows.append((market_id, time, *_candle_values(random, time, step, close, place % 4 == 1)))
+            values = _candle_values(random, time, step, close, extreme=place % 4 == 1)
+            rows.append((market_id, time, *values))
             time += _mostly(random, step, TICK, step / 2, 2 * step, 31 * step, chance=0.04)
     return rows
 
@@ -131,7 +135,8 @@ def _staged_candles(random, candles, market_ids):
 
 
 def _payloads(random, markets):
-    listings = [market[2:] for market in markets[2:8]] + [("new", "velk", "orun"), ("n", "ünq", "n")]
+    listings = [market[2:] for market in markets[2:8]]
+    listings += [("new", "velk", "orun"), ("n", "ünq", "n")]
     rows = []
     for payload_id in range(700):
         kind = _mostly(random, random.choice(("orderbook", "candles")), "config", chance=0.1)
@@ -149,12 +154,16 @@ def _payloads(random, markets):
                 period if kind == "candles" else None,
                 RECENT + timedelta(minutes=minutes) + _mostly(random, 0, -1, 1) * TICK,
                 _mostly(random, random.choice((200, 399)), None, 400, 503, chance=0.25),
-                _mostly(random, body, None, "", "null", "[]", "{}", body[:-1], body + "x", f"[{body}]"),
+                _mostly(random, body, None, "", "null", "[]", "{}", *_mangled(body)),
             )
         )
     return rows
 
 
+def _mangled(body):
+    return body[:-1], body + "x", f"[{body}]"
+
+
 def _body(random, kind, period, listings):
     count = random.randrange(5)
     if kind == "config":
@@ -179,10 +188,10 @@ def _collector_runs(random):
 
 def _staged_levels(random):
     texts = [
-        *("2024-02-29 23:59:59", " 2024-02-10 00:00:00.5  ", "1969-12-31 23:59:59.999999"),
-        *("2023-02-29 00:00:00", "2024-02-10 24:00:00", "2024-02-10 10:00:60", "2024-02-10", ""),
-        *("2024-02-10T10:00:00", "2024-02-10 10:00:00.1234567", "2024-02-10 10:00:00.", None),
-        *("2024-2-10 10:00:00", "2024-02-10 10:00:00Z", "2024-03-10 02:30:00"),
+        "2024-02-29 23:59:59", " 2024-02-10 00:00:00.5  ", "1969-12-31 23:59:59.999999",
+        "2023-02-29 00:00:00", "2024-02-10 24:00:00", "2024-02-10 10:00:60", "2024-02-10", "",
+        "2024-02-10T10:00:00", "2024-02-10 10:00:00.1234567", "2024-02-10 10:00:00.", None,
+        "2024-2-10 10:00:00", "2024-02-10 10:00:00Z", "2024-03-10 02:30:00",
     ]
     rows = [(1, random.choice(texts), "buy", random.choice((0, HUGE)), 5) for _ in range(80)]
     return [tuple(_mostly(random, value, None, chance=0.04) for value in row) for row in rows]
@@ -205,9 +214,9 @@ def _asset_metrics(random):
 
 def _metric_feed(random):
     times = [
-        *("2024-01-01T00:00:00Z", "2024-01-01T05:30:00+05:30", " 2023-12-31T19:00:00-05:00 "),
-        *("2024-01-01T00:00:00.000000999Z", "2024-06-01T00:00:00.1234567Z", "2024-01-02T00:00:00Z"),
-        *("2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "2024-01-01 00:00:00Z", None),
+        "2024-01-01T00:00:00Z", "2024-01-01T05:30:00+05:30", " 2023-12-31T19:00:00-05:00 ",
+        "2024-01-01T00:00:00.000000999Z", "2024-06-01T00:00:00.1234567Z", "2024-01-02T00:00:00Z",
+        "2024-01-01T00:00:00", "2024-02-30T00:00:00Z", "2024-01-01 00:00:00Z", None,
     ]
     values = ["1.5", " -2e3 ", "+.5", "7.", "0", "1,000", "NaN", "inf", "1e999", "1d", "0x10", None]
     return [

@@ -39,7 +39,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, task_edges):
 
 
 def test_pagerank_solves_its_equations(spark, task_edges):
-    graphs = {1: {("a", "b"): 2}, 2: {("hub", "a"): 1, ("hub", "b"): 5, ("b", "c"): 2, ("x", "y"): 1}}
+    graphs = {
+        1: {("a", "b"): 2},
+        2: {("hub", "a"): 1, ("hub", "b"): 5, ("b", "c"): 2, ("x", "y"): 1},
+    }
     rows = [
         (graph, *ends, weight)
         for graph, links in graphs.items()

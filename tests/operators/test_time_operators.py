@@ -56,24 +56,26 @@ def test_interval_join_includes_the_start_but_not_the_end(spark):
     assert_same_rows(found.select("key", "time", "number"), expected)
 
 
-def test_trailing_moments(spark):
+@pytest.mark.parametrize("task_rows", [6, 1000])
+def test_trailing_moments(spark, task_rows):
     readings = [row for row in READINGS if row[0] != "huge"]
     expected = []
     for key, time, value in readings:
         window = [v for k, then, v in readings if k == key and time - SPAN < then <= time]
         spread = statistics.stdev(window) if len(window) > 1 else None
         expected.append((key, time, value, len(window), statistics.fmean(window), spread))
-    found = with_trailing_moments(frame(spark, READING, readings), ["key"], "time", SPAN, ["value"])
+    table = frame(spark, READING, readings)
+    found = with_trailing_moments(table, ["key"], "time", SPAN, ["value"], task_rows)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("sparse_rows", [3, 20, 500])
-def test_trailing_median_is_the_same_for_sparse_and_dense_blocks(spark, sparse_rows):
+@pytest.mark.parametrize(("task_rows", "sparse_rows"), [(999, 3), (999, 20), (999, 500), (5, 9)])
+def test_trailing_median_is_the_same_however_blocks_are_handled(spark, task_rows, sparse_rows):
     expected = []
     for key, time, value in READINGS:
         window = [v for k, then, v in READINGS if k == key and time - SPAN <= then < time]
         if window:
             expected.append((key, time, value, len(window), statistics.median_low(window)))
     table = frame(spark, READING, READINGS)
-    found = trailing_lower_median(table, ["key"], "time", SPAN, "value", sparse_rows)
+    found = trailing_lower_median(table, ["key"], "time", SPAN, "value", task_rows, sparse_rows)
     assert_same_rows(found, expected)

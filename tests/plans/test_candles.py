@@ -21,7 +21,7 @@ def test_trend_indicators_follow_their_recurrences(spark, data_dir):
         macd = [a - b for a, b in zip(fast, slow)]
         gains = smooth([max(b - a, 0) for a, b in pairwise(closes)], 1 / 14)
         losses = smooth([max(a - b, 0) for a, b in pairwise(closes)], 1 / 14)
-        rsi = [None, *(100 * up / (up + down) if up + down else None for up, down in zip(gains, losses))]
+        rsi = [None] + [100 * a / (a + b) if a + b else None for a, b in zip(gains, losses)]
         for row, *wanted in zip(rows, fast, slow, rsi, macd, smooth(macd, 2 / 10)):
             ema_12, ema_26, *differences, strength = found.pop(row[:2])
             assert_same_rows([(ema_12, ema_26, strength)], [tuple(wanted[:3])])

@@ -55,7 +55,8 @@ def test_every_later_candle_gets_a_forecast_that_beats_the_baseline(spark, data_
 def test_forecasts_do_not_look_ahead(spark, sample_dir):
     candles, config = read_tables(spark, sample_dir, CANDLES, MARKET_CONFIG)
     cut = at("2024-02-10")
-    altered = candles.withColumn("base_volume", candles.base_volume * (candles.time_open < cut).cast("int"))
+    is_kept = (candles.time_open < cut).cast("int")
+    altered = candles.withColumn("base_volume", candles.base_volume * is_kept)
     forecasts = [
         backtest_volume_forecast(table, config, at("2024-02-01")).predictions.drop("actual")
         for table in (candles, altered)
@@ -66,7 +67,11 @@ def test_forecasts_do_not_look_ahead(spark, sample_dir):
 def test_every_later_move_gets_a_probability(spark, data_dir):
     quoted = [row for row in records(sql_result(data_dir, "top_of_book")) if row.state == "quoted"]
     expected = [
-        (*now[:2], then.bid + then.ask > now.bid + now.ask, float(now.bid_qty / (now.bid_qty + now.ask_qty)))
+        (
+            *now[:2],
+            then.bid + then.ask > now.bid + now.ask,
+            float(now.bid_qty / (now.bid_qty + now.ask_qty)),
+        )
         for now, then in pairwise(sorted(quoted))
         if now.market_id == then.market_id
         and now.snapshot_ts >= at("2024-02-27")
@@ -140,7 +145,8 @@ def test_factors_are_the_principal_components(spark, data_dir, store):
     matrix = return_matrix(returns)
     centred = matrix - matrix.mean(axis=0)
     found = sorted(rows_of(jobs.return_factors(spark, data_dir, store.folder.path)))
-    patterns = np.array([row[2] for row in sorted(rows_of(store.read(RETURN_PATTERNS)))]).reshape(3, -1)
+    by_factor_and_day = sorted(rows_of(store.read(RETURN_PATTERNS)))
+    patterns = np.array([value for *_, value in by_factor_and_day]).reshape(3, -1)
 
     assert [row[:2] for row in found] == [(m, len(series)) for m, series in returns.items()]
     assert [row[2] for row in found] == pytest.approx((centred**2).sum(axis=1))
@@ -185,7 +191,8 @@ def test_planted_breaks_are_dated_and_steady_markets_stay_whole(spark, tmp_path)
         volumes = np.repeat(levels, 60) * random.lognormal(sigma=0.5, size=180)
         closes = 1e8 * np.exp(np.cumsum(np.repeat(swings, 60) * random.normal(size=180)))
         volumes[33] *= 1000
-        return [candle(market_id, START + i * DAY, int(volumes[i]), int(closes[i])) for i in range(180)]
+        values = enumerate(zip(map(int, volumes), map(int, closes)))
+        return [candle(market_id, START + day * DAY, *value) for day, value in values]
 
     rows = market(1, [1e4, 1e5, 2e4], [0.02] * 3) + market(2, [1e4] * 3, [0.01, 0.01, 0.08])
     rows += [row for steady in range(3, 23) for row in market(steady, [1e4] * 3, [0.02] * 3)]

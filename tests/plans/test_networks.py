@@ -35,7 +35,12 @@ def test_routes_are_the_best_of_all_walks(spark, data_dir):
     for exchange, trades in by_exchange.items():
         walks = [("orun", 1.0)]
         for _ in range(4):
-            walks = [(a, m * p) for end, p in walks for a, b, m, _ in trades if b == end and a != "orun"]
+            walks = [
+                (source, multiplier * product)
+                for start, product in walks
+                for source, target, multiplier, _ in trades
+                if target == start and source != "orun"
+            ]
             for symbol, product in walks:
                 best[exchange, symbol] = max(best[exchange, symbol], product)
 

@@ -82,13 +82,14 @@ def test_the_first_stage_that_applies_refuses_a_payload(spark):
 
 
 def test_required_keys_are_checked_in_order(spark):
+    asset = '{"unitinfo": {"conventional": ""}}'
     market = '"markets": {"quote": "", "base": ""}'
     cases = [
         ("config", "{}", "assets"),
         ("config", '{"assets": ""}', "markets"),
         ("config", '{"assets": {}, "markets": {}}', "quote"),
         ("config", '{"assets": {}, "markets": [{"quote": 1}, {"base": 1}]}', "base"),
-        ("config", '{"assets": [{"unitinfo": {"conventional": ""}}], %s}' % market, "conversionFactor"),
+        ("config", f'{{"assets": [{asset}], {market}}}', "conversionFactor"),
         ("config", '{"assets": null, "markets": "{\\"quote\\": 1}"}', "quote"),
         ("config", f"[{CONFIG}, 1]", None),
         ("orderbook", "[]", "orders"),

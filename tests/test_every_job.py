@@ -21,7 +21,8 @@ def outcomes(spark, request):
         result = JOBS[name](spark, folder)
         return result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -20,7 +20,8 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 
 def test_a_scope_removes_only_the_copies_made_inside_it(spark):
     def files():
-        return [Path(file.removeprefix("file:")) for file in materialize(spark.range(1)).inputFiles()]
+        copy = materialize(spark.range(1))
+        return [Path(file.removeprefix("file:")) for file in copy.inputFiles()]
 
     before = files()
     with scratch_scope():

@@ -21,8 +21,8 @@ from tidemark.plans.valuation import jobs as valuation
 from tidemark.streaming import jobs as streaming
 
 _MODULES = (
-    *(ingest, responses, access, valuation, books, candles),
-    *(quality, networks, models, streaming, steps),
+    ingest, responses, access, valuation, books, candles,
+    quality, networks, models, streaming, steps,
 )
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)

@@ -55,7 +55,8 @@ def _with_single_value(
     # Inside a list, leftovers after the value become syntax errors or extra items. The keys on
     # both sides are the text's own hash, so the text can't close or reopen the frame unnoticed.
     seal = F.xxhash64(text).cast("string")
-    opening, closing = (F.lit('{"frame":{"'), seal, F.lit('":[')), (F.lit('],"'), seal, F.lit('":[]}}'))
+    opening = [F.lit('{"frame":{"'), seal, F.lit('":[')]
+    closing = [F.lit('],"'), seal, F.lit('":[]}}')]
     frame_schema = f"frame map<string, array<{schema}>>, corrupt string"
     parsed = F.from_json(F.concat(*opening, text, *closing), frame_schema, _STRICT)
 

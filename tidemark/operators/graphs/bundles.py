@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.hot_keys import Method, by_group_size
+from tidemark.schemas import ddl
 from tidemark.scratch import materialize
 
 
@@ -45,7 +46,7 @@ def solve_graphs(
     """
     keys, edges = list(keys), materialize(edges)
     types = dict(edges.dtypes)
-    schema = ", ".join([*(f"{key} {types[key]}" for key in keys), f"node {types['source']}", columns])
+    node = ddl({**{key: types[key] for key in keys}, "node": types["source"]})
 
     def solve(bundle: pd.DataFrame) -> pd.DataFrame:
         return in_task(Bundle(bundle, keys))
@@ -53,6 +54,6 @@ def solve_graphs(
     def in_bundles(small: DataFrame) -> DataFrame:
         count = max(math.ceil(edges.count() / task_edges), 1)
         bundled = small.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(count)))
-        return bundled.groupBy("_bundle").applyInPandas(solve, schema)
+        return bundled.groupBy("_bundle").applyInPandas(solve, f"{node}, {columns}")
 
     return by_group_size(edges, keys, task_edges, in_bundles, by_joins)

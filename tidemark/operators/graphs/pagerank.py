@@ -48,7 +48,9 @@ def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: floa
     """Chebyshev iteration, which on undirected graphs needs a third of the plain steps."""
     node = [*keys, "node"]
     edges = materialize(edges.withColumnRenamed("source", "node"))
-    nodes = edges.groupBy(*node).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+    nodes = edges.groupBy(*node).agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("total")
+    )
     state = materialize(
         nodes.join(nodes.groupBy(*keys).count(), keys).selectExpr(
             "*", "1 / count AS score", "1 / count AS previous"
@@ -63,7 +65,8 @@ def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: floa
             .agg(F.expr("sum(score * weight / total) AS inflow"))
         )
         plain = (1 - damping) / F.col("count") + damping * F.col("inflow")
-        update = {"score": boost * plain + (1 - boost) * F.col("previous"), "previous": F.col("score")}
+        score = boost * plain + (1 - boost) * F.col("previous")
+        update = {"score": score, "previous": F.col("score")}
         state = materialize(state.join(inflow, node).withColumns(update).drop("inflow"))
         boost = 1 / (1 - damping**2 * (boost / 4 if step else 1 / 2))
     return state.select(*node, "neighbours", "score")

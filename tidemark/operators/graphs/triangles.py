@@ -20,10 +20,15 @@ def triangle_products(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def leg(start: str, end: str) -> DataFrame:
         return links.selectExpr(
-            *keys, f"low AS {start}", f"high AS {end}", f"up AS {start}{end}", f"down AS {end}{start}"
+            *keys,
+            f"low AS {start}",
+            f"high AS {end}",
+            f"up AS {start}{end}",
+            f"down AS {end}{start}",
         )
 
-    triangles = leg("u", "v").join(leg("v", "w"), [*keys, "v"]).join(leg("u", "w"), [*keys, "u", "w"])
+    wedges = leg("u", "v").join(leg("v", "w"), [*keys, "v"])
+    triangles = wedges.join(leg("u", "w"), [*keys, "u", "w"])
     cycles = triangles.selectExpr(
         *keys,
         """stack(2, array(u, v, w, u, v), uv * vw * wu,

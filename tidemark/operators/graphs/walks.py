@@ -27,7 +27,8 @@ def best_routes(edges: DataFrame, keys: Sequence[str], goal: str, max_steps: int
     )
     best = _best(direct, source, "product")
     for _ in range(max_steps - 1):
-        longer = edges.join(best.withColumnRenamed("source", "target"), [*keys, "target"]).selectExpr(
+        onward = best.withColumnRenamed("source", "target")
+        longer = edges.join(onward, [*keys, "target"]).selectExpr(
             *source, "multiplier * product AS product", "array_prepend(route, label) AS route"
         )
         best = _best(direct.union(longer), source, "product")
@@ -80,7 +81,10 @@ def _cycles_by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
     node = [*keys, "node"]
     steps = edges.selectExpr(*keys, "source AS node", "target", "ln(multiplier) AS step", "label")
     paths = steps.selectExpr(
-        *node, "0D AS gain", "slice(array(node), 1, 0) AS visited", "slice(array(label), 1, 0) AS route"
+        *node,
+        "0D AS gain",
+        "slice(array(node), 1, 0) AS visited",
+        "slice(array(label), 1, 0) AS route",
     ).distinct()
     paths = paths.withColumn("improved", F.lit(True))
     closed = F.expr("array_contains(visited, node)")

@@ -13,6 +13,12 @@ TASK_ROWS = 100_000
 Method = Callable[[DataFrame], DataFrame]
 
 
+def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys and ``count`` of the groups with more than ``limit`` rows, if there are any."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    return None if large.isEmpty() else materialize(large)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], limit: int, ordinary: Method, oversized: Method
 ) -> DataFrame:
@@ -23,10 +29,9 @@ def by_group_size(
     ``keys`` must not be null.
     """
     keys = list(keys)
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    if large.isEmpty():
+    large = oversized_groups(rows, keys, limit)
+    if large is None:
         return ordinary(rows)
-    large = materialize(large)
     return ordinary(rows.join(large, keys, "left_anti")).unionByName(
         oversized(rows.join(large, keys, "left_semi"))
     )

@@ -88,13 +88,13 @@ def _probes_needed(
 ) -> int:
     """The number of cells within which a sample finds the share ``recall`` of its neighbours."""
     sample = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_VECTORS).toArrow()
-    sample_ids, sample_matrix = sample["id"].to_numpy(), from_dense(sample["vector"])
-    probe_of_cell = np.argsort(_cells_by_distance(sample_matrix, centres), axis=1) + 1
+    sample_ids, samples = sample["id"].to_numpy(), from_dense(sample["vector"])
+    probe_of_cell = np.argsort(_cells_by_distance(samples, centres), axis=1) + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, matrix = batch["id"].to_numpy(), from_dense(batch["vector"])
-            seeker, member, similarity = _most_similar(sample_ids, sample_matrix, ids, matrix, count)
+            seeker, member, similarity = _most_similar(sample_ids, samples, ids, matrix, count)
             probe = probe_of_cell[seeker, _cells_by_distance(matrix[member], centres)[:, 0]]
             yield pa.record_batch({"seeker": seeker, "similarity": similarity, "probe": probe})
 
@@ -104,7 +104,7 @@ def _probes_needed(
 
 
 def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
-    """Give rows a ``tile`` with about ``limit`` members and seekers at most, however full a cell."""
+    """Give rows a ``tile`` of at most about ``limit`` members and seekers, however full a cell."""
     placed = roles.withColumn("cell", F.explode("cells"))
     shards = placed.groupBy("cell").agg(
         F.ceil(F.count_if("seeks") / limit).alias("seeker_shards"),
@@ -118,7 +118,8 @@ def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
             "explode(sequence(0, if(seeks, member_shards, seeker_shards) - 1)) AS other",
         )
         .selectExpr(
-            "id", "vector", "seeks", "if(seeks, array(cell, own, other), array(cell, other, own)) AS tile"
+            "id", "vector", "seeks",
+            "if(seeks, array(cell, own, other), array(cell, other, own)) AS tile",
         )
     )
 
@@ -127,7 +128,8 @@ def _search_tile(tile: pa.Table, count: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, matrix, seeks = tile["id"].to_numpy(), from_dense(tile["vector"]), tile["seeks"].to_numpy()
     seekers, members = ids[seeks], ids[~seeks]
-    seeker, member, similarity = _most_similar(seekers, matrix[seeks], members, matrix[~seeks], count)
+    best = _most_similar(seekers, matrix[seeks], members, matrix[~seeks], count)
+    seeker, member, similarity = best
     return pa.table({"id": seekers[seeker], "neighbour": members[member], "similarity": similarity})
 
 

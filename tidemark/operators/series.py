@@ -134,7 +134,8 @@ def collapse_runs(
     ]
 
     def collapse(parts: DataFrame, is_joined: Column) -> DataFrame:
-        numbered = parts.withColumn(_STARTS, F.when(is_joined, 0).otherwise(1)).withColumn(_RUN, run)
+        marked = parts.withColumn(_STARTS, F.when(is_joined, 0).otherwise(1))
+        numbered = marked.withColumn(_RUN, run)
         return numbered.groupBy(*series.keys, _PIECE, _RUN).agg(*merged).drop(_RUN)
 
     local_runs = collapse(rows.withColumn(_PIECE, series.piece), joins)

@@ -83,5 +83,5 @@ def _leftover(total: str, block_decay: float, by_block: WindowSpec) -> Column:
     reach = math.ceil(math.log(sys.float_info.min) / math.log(block_decay)) + 1
     remains = F.lit(0.0)
     for back in range(reach, 0, -1):
-        remains = (remains + F.coalesce(F.lag(total, back).over(by_block), F.lit(0.0))) * block_decay
+        remains = (remains + F.lag(total, back, 0.0).over(by_block)) * block_decay
     return remains

@@ -1,7 +1,11 @@
 """Statistics over a trailing span of time.
 
 Time is cut into blocks as long as the span, and each row is also copied into the next block as
-history. A row's window then lies within its block, so blocks are independent tasks.
+history, at the *place* where it drops out of the window. A row's window is then the block's own
+rows before its place plus the copies after it, so blocks are independent of each other.
+
+A block with too many rows for one task is cut into pieces by place. The rows of other pieces are
+either in all windows of a piece or in none, so a short summary of this *core* stands in for them.
 """
 
 from collections.abc import Sequence
@@ -12,40 +16,56 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.functions.amounts import magnitude_band
 from tidemark.functions.times import micros, time_slot
+from tidemark.operators.hot_keys import TASK_ROWS, oversized_groups
+from tidemark.scratch import materialize
 
 # Up to this many rows in a block, sorting each row's window afresh is the fastest way.
-SPARSE_BLOCK_ROWS = 500
+SPARSE_ROWS = 500
+
+# Every piece's summary goes to all other pieces of its block, which limits their number.
+_MAX_PIECES = 1000
 
 
 def with_trailing_moments(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    values: Sequence[str],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add ``<value>_count``, ``<value>_mean`` and ``<value>_stddev`` over ``(time - span, time]``.
 
-    A sliding frame would be summed afresh for every row. Here the window is the head of the
-    row's block plus the tail of the block before, two growing frames that take one pass each.
-    Their moments are merged as by Chan, Golub and LeVeque (1979), which subtracts no large sums.
+    A sliding frame would be summed afresh for every row, whereas two growing frames take one pass
+    each. Their moments are merged as by Chan, Golub and LeVeque (1979), which subtracts no sums.
     """
-    blocks = _with_history(rows, time, span)
-    # A copy is placed at the instant at which it drops out of the window.
-    place = F.unix_micros(time) + F.when(F.col("_own"), 0).otherwise(micros(span))
-    block = Window.partitionBy(*keys, "_block")
-    head = block.orderBy("_place", "_own")
-    tail = block.orderBy(F.desc("_place"), F.desc("_own"))
-
-    parts, results = {}, {}
-    for value in values:
-        parts[f"_head_{value}"] = _moments(F.when(F.col("_own"), F.col(value)), head)
-        parts[f"_tail_{value}"] = _moments(F.when(~F.col("_own"), F.col(value)), tail)
-        results.update(_merge_moments(value, f"_head_{value}", f"_tail_{value}"))
-    return (
-        blocks.withColumn("_place", place)
-        .withColumns(parts)
-        .where("_own")
-        .withColumns(results)
-        .drop("_block", "_own", "_place", *parts)
+    pieces, is_split = _cut(rows, keys, time, span, task_rows, task_rows)
+    piece = [*keys, "_block", "_piece"]
+    onwards = Window.partitionBy(*piece).orderBy("_place", "_own")
+    backwards = Window.partitionBy(*piece).orderBy(F.desc("_place"), F.desc("_own"))
+    pieces = pieces.withColumns(
+        {f"_head_{v}": _moments(F.expr(f"if(_own, {v}, NULL)"), onwards) for v in values}
+        | {f"_tail_{v}": _moments(F.expr(f"if(_own, NULL, {v})"), backwards) for v in values}
     )
+    windows = pieces.where("_own").withColumns(
+        {f"_all_{v}": F.expr(_merged(f"_head_{v}", f"_tail_{v}")) for v in values}
+    )
+    if is_split:
+        summaries = _summarise(pieces, keys, [], *(_moments(F.col(v)).alias(v) for v in values))
+        core = _passed_on(summaries).groupBy(*piece)
+        core = core.agg(*(F.collect_list(v).alias(f"_core_{v}") for v in values))
+        fold = "aggregate(nvl(_core_{0}, array()), _all_{0}, (a, b) -> " + _merged("a", "b") + ")"
+        windows = windows.join(core, piece, "left").withColumns(
+            {f"_all_{v}": F.expr(fold.format(v)) for v in values}
+        )
+    statistics = (
+        "_all_{0}.n AS {0}_count",
+        "if(_all_{0}.n > 0, _all_{0}.mean, NULL) AS {0}_mean",
+        "if(_all_{0}.n > 1, sqrt(_all_{0}.squares / (_all_{0}.n - 1)), NULL) AS {0}_stddev",
+    )
+    return windows.selectExpr(*rows.columns, *(s.format(v) for v in values for s in statistics))
 
 
 def trailing_lower_median(
@@ -54,33 +74,30 @@ def trailing_lower_median(
     time: str,
     span: timedelta,
     value: str,
-    sparse_rows: int = SPARSE_BLOCK_ROWS,
+    task_rows: int = TASK_ROWS,
+    sparse_rows: int = SPARSE_ROWS,
 ) -> DataFrame:
     """The size (``history``) and lower ``median`` of the values in ``[time - span, time)``.
 
-    Returns the keys, time and value of each row with a history. Times must be unique within a
-    key and values whole numbers. Blocks of more than ``sparse_rows`` rows use a skip list, so that
-    the work doesn't grow with the square of their size.
+    Returns the keys, time and whole-number value of each row with a history. Blocks of more than
+    ``sparse_rows`` rows use a skip list, so that the work doesn't grow with their square.
     """
-    block = Window.partitionBy(*keys, "_block")
-    blocks = (
-        _with_history(rows.select(*keys, time, value), time, span)
-        .withColumn(time, F.unix_micros(time))
-        .withColumn("_sparse", F.count("*").over(block) <= sparse_rows)
-    )
-    window = block.orderBy(time).rangeBetween(-micros(span), -1)
+    rows = rows.select(*keys, time, value)
+    pieces, any_dense = _cut(rows, keys, time, span, sparse_rows, task_rows)
+    window = Window.partitionBy(*keys, "_block").orderBy(F.unix_micros(time))
     sparse = (
-        blocks.where("_sparse")
-        .withColumn("_values", F.collect_list(value).over(window))
+        pieces.where("_pieces IS NULL")
+        .withColumn("_values", F.collect_list(value).over(window.rangeBetween(-micros(span), -1)))
         .where("_own AND size(_values) > 0")
         .selectExpr(
-            *keys,
-            time,
-            value,
-            "CAST(size(_values) AS bigint) AS history",
+            *rows.columns,
+            "bigint(size(_values)) AS history",
             "sort_array(_values)[(size(_values) - 1) div 2] AS median",
         )
     )
+    if not any_dense:
+        return sparse
+
     columns = sparse.columns
 
     def slide(frame: pd.DataFrame) -> pd.DataFrame:
@@ -89,36 +106,113 @@ def trailing_lower_median(
         distinct, ranks = np.unique(frame[value], return_inverse=True)
         instants = frame[time].to_numpy().astype("datetime64[us]")
         windows = pd.Series(ranks, instants).rolling(span, closed="left")
-        frame["history"] = windows.count().fillna(0).to_numpy(np.int64)
+        frame["history"] = windows.count().fillna(0).to_numpy(np.int64) + frame["_left_out"].max()
         frame["median"] = distinct[windows.quantile(0.5, "lower").fillna(0).to_numpy(np.int64)]
         return frame.loc[frame["_own"] & (frame["history"] > 0), columns]
 
-    dense = blocks.where("NOT _sparse").groupBy(*keys, "_block").applyInPandas(slide, sparse.schema)
-    return sparse.unionByName(dense).withColumn(time, F.timestamp_micros(time))
+    # The instant before a block starts lies in the window of each of its rows.
+    core = _middle_of_core(pieces, keys, value)
+    core = core.withColumns({time: F.col("_block") * micros(span) - 1, "_own": F.lit(False)})
+    dense = (
+        pieces.where("_pieces IS NOT NULL")
+        .withColumns({time: F.unix_micros(time), "_left_out": F.lit(0)})
+        .unionByName(core, allowMissingColumns=True)
+        .groupBy(*keys, "_block", "_piece")
+        .applyInPandas(slide, sparse.withColumn(time, F.unix_micros(time)).schema)
+    )
+    return sparse.union(dense.withColumn(time, F.timestamp_micros(time)))
+
 
+def _cut(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, limit: int, task_rows: int
+) -> tuple[DataFrame, bool]:
+    """Each row and its copy with block, place and piece, and whether a block exceeds ``limit``.
 
-def _with_history(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
-    copies = rows.withColumn("_own", F.expr("explode(array(true, false))"))
-    return copies.withColumn("_block", time_slot(time, span) + F.expr("if(_own, 0, 1)"))
+    Those that do are cut into ``_pieces`` of about ``task_rows`` rows; for the others it is null.
+    """
+    blocks = rows.withColumn("_own", F.expr("explode(array(true, false))")).withColumns(
+        {
+            "_block": time_slot(time, span) + F.expr("if(_own, 0, 1)"),
+            "_place": F.pmod(F.unix_micros(time), F.lit(micros(span))),
+        }
+    )
+    large = oversized_groups(blocks, [*keys, "_block"], limit)
+    if large is None:
+        return blocks.selectExpr("*", "0 AS _piece", "bigint(NULL) AS _pieces"), False
+    needed = f"least(ceil(count / {task_rows}), {_MAX_PIECES}) AS _pieces"
+    blocks = blocks.join(large.selectExpr(*keys, "_block", needed), [*keys, "_block"], "left")
+    piece = F.expr(f"_place div ({micros(span)} div nvl(_pieces, 1) + 1)")
+    return materialize(blocks.withColumn("_piece", piece)), True
+
+
+def _summarise(
+    pieces: DataFrame, keys: Sequence[str], by: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    split = pieces.where("_pieces > 1")
+    return split.groupBy(*keys, "_block", "_piece", "_pieces", "_own", *by).agg(*aggregates)
+
+
+def _passed_on(summaries: DataFrame) -> DataFrame:
+    """Each summary at every piece whose core it is part of."""
+    others = "if(_own, sequence(_piece, _pieces - 1), sequence(0, _piece))"
+    return summaries.withColumn("_piece", F.expr(f"explode(array_remove({others}, _piece))"))
 
 
-def _moments(value: Column, order: WindowSpec) -> Column:
-    """The count, mean and sum of squared deviations up to the current row."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    count = F.count(value).over(so_far)
-    return F.struct(
-        count.alias("n"),
-        F.coalesce(F.avg(value).over(so_far), F.lit(0.0)).alias("mean"),
-        F.coalesce(F.var_pop(value).over(so_far) * count, F.lit(0.0)).alias("squares"),
+def _middle_of_core(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The middle values of each piece's core, and how many were ``_left_out`` around them.
+
+    A piece of n rows can move the median at most n / 2 ranks from the middle of its core, and
+    leaving out equally many values beyond that on both sides changes no median.
+    """
+    block = [*keys, "_block"]
+    piece = [*block, "_piece"]
+    banded = pieces.withColumn("_band", magnitude_band(value))
+    count, total = F.count("*").alias("_n"), F.sum("_n").alias("_n")
+    in_middle = F.expr("least(_below + _n, _total - _trim) - greatest(_below, _trim)")
+
+    bands = Window.partitionBy(*piece)
+    middle_bands = (
+        _passed_on(_summarise(banded, keys, ["_band"], count))
+        .groupBy(*piece, "_band")
+        .agg(total)
+        .withColumn("_total", F.sum("_n").over(bands))
+        .withColumn("_below", F.sum("_n").over(bands.orderBy("_band")) - F.col("_n"))
+        .join(pieces.where("_pieces > 1").groupBy(*piece).count(), piece)
+        .withColumn("_trim", F.expr("greatest((_total - count) div 2 - 1, 0)"))
+        .where(in_middle > 0)
+        .drop("_n")
     )
+    in_band = Window.partitionBy(*piece, "_band").orderBy(value)
+    return (
+        _summarise(banded, keys, ["_band", value], count)
+        .withColumnRenamed("_piece", "_from")
+        .join(middle_bands, [*block, "_band"])
+        .where("if(_own, _from < _piece, _from > _piece)")
+        .groupBy(*piece, "_band", "_total", "_trim", "_below", value)
+        .agg(total)
+        .withColumn("_below", F.col("_below") + F.sum("_n").over(in_band) - F.col("_n"))
+        .select(
+            *piece,
+            F.explode(F.array_repeat(value, in_middle.cast("int"))).alias(value),
+            F.expr("2 * _trim AS _left_out"),
+        )
+    )
+
+
+def _moments(value: Column, order: WindowSpec | None = None) -> Column:
+    """The count, mean and sum of squared deviations: of a group, or so far in ``order``."""
+    parts = F.count(value), F.avg(value), F.var_pop(value)
+    if order is not None:
+        parts = [part.over(order.rowsBetween(Window.unboundedPreceding, 0)) for part in parts]
+    count, mean, variance = (F.coalesce(part, F.lit(0)) for part in parts)
+    return F.struct(count.alias("n"), mean.alias("mean"), (variance * count).alias("squares"))
 
 
-def _merge_moments(name: str, a: str, b: str) -> dict[str, Column]:
-    count = f"({a}.n + {b}.n)"
+def _merged(a: str, b: str) -> str:
+    """SQL for the moments of two sets of values together."""
+    count = f"greatest({a}.n + {b}.n, 1)"
     between = f"pow({a}.mean - {b}.mean, 2) * {a}.n * {b}.n / {count}"
-    variance = f"({a}.squares + {b}.squares + {between}) / ({count} - 1)"
-    return {
-        f"{name}_count": F.expr(count),
-        f"{name}_mean": F.expr(f"try_divide({a}.mean * {a}.n + {b}.mean * {b}.n, {count})"),
-        f"{name}_stddev": F.expr(f"if({count} > 1, sqrt({variance}), NULL)"),
-    }
+    return f"""struct(
+        {a}.n + {b}.n AS n,
+        ({a}.mean * {a}.n + {b}.mean * {b}.n) / {count} AS mean,
+        {a}.squares + {b}.squares + {between} AS squares)"""

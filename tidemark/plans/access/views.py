@@ -43,14 +43,14 @@ def candle_view(
 ) -> DataFrame:
     """Candles with exchange and market names and volumes in units. Rates stay raw."""
     return with_exchange(scaled_candles(candles, markets, config), exchanges).select(
-        *("market_id", "exchange", "market", "time_open", "time_close"),
-        *("base_vol", "quote_vol", "high", "low", "open", "close", "base_asset"),
+        "market_id", "exchange", "market", "time_open", "time_close",
+        "base_vol", "quote_vol", "high", "low", "open", "close", "base_asset",
     )
 
 
 def book_view(books: DataFrame, markets: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Book levels with exchange, market and asset names. Rates and quantities stay raw."""
     return with_exchange(with_market(books, markets), exchanges).select(
-        *("market_id", "exchange", "market", "snapshot_ts"),
-        *("side", "rate", "qty", "base_asset", "quote_asset"),
+        "market_id", "exchange", "market", "snapshot_ts",
+        "side", "rate", "qty", "base_asset", "quote_asset",
     )

@@ -11,6 +11,7 @@ from tidemark.operators.series import Series, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
     IS_LIVE,
+    blanked_unless,
     live_rows,
     outwards,
     price_levels,
@@ -34,8 +35,8 @@ def depth_curve(books: DataFrame) -> DataFrame:
         sums={"place": F.lit(1), "cum_qty": "qty", "cum_quote": worth},
     )
     return curve.selectExpr(
-        *("market_id", "side", "rate", "snapshot_ts", "CAST(place AS int) AS place"),
-        *("qty", "cum_qty", "cum_quote"),
+        "market_id", "side", "rate", "snapshot_ts", "CAST(place AS int) AS place",
+        "qty", "cum_qty", "cum_quote",
     ).orderBy("market_id", "rate", "side")
 
 
@@ -68,12 +69,10 @@ def depth_near_mid(books: DataFrame, percent: int) -> DataFrame:
         f"CAST(ceil({both} * {100 - percent} / 200) AS bigint) AS lowest",
         f"CAST(least(floor({both} * {100 + percent} / 200), {_LARGEST_RATE}) AS bigint) AS highest",
     )
-    # A far row is blanked rather than dropped, so that a wide snapshot still appears.
-    near = [f"if(rate BETWEEN lowest AND highest, {c}, NULL) AS {c}" for c in ("side", "rate", "qty")]
     return (
         books.where(IS_LIVE)
         .join(limits, SNAPSHOT)
-        .selectExpr(*SNAPSHOT, *near)
+        .selectExpr(*blanked_unless("rate BETWEEN lowest AND highest"))
         .distinct()
         .groupBy(*SNAPSHOT)
         .agg(

@@ -52,7 +52,7 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
         .groupBy(*level, "day", "snapshot_ts", "next_ts")
         .agg(exact_sum("qty").alias("max_qty"))
         .selectExpr(
-            *(*level, "day", "max_qty"),
+            *level, "day", "max_qty",
             "snapshot_ts AS first_seen",
             "snapshot_ts AS last_seen",
             "next_ts AS gone_at",
@@ -116,6 +116,6 @@ def _beside_successor(rows: DataFrame) -> DataFrame:
     Two consecutive snapshots can then be compared by grouping, with no sort of a market's rows.
     """
     return rows.selectExpr(
-        *("market_id", "side", "rate", "qty"),
+        "market_id", "side", "rate", "qty",
         "stack(2, snapshot_ts, false, next_ts, true) AS (snapshot_ts, carried)",
     ).where("snapshot_ts IS NOT NULL")

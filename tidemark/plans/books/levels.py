@@ -27,6 +27,12 @@ def outwards() -> Column:
     return F.expr("if(side = 'buy', -rate, rate)")
 
 
+def blanked_unless(condition: str) -> list[str]:
+    """A book's columns as SQL, with nulls for a row that doesn't count. Its snapshot remains."""
+    blanked = [f"if({condition}, {name}, NULL) AS {name}" for name in ("side", "rate", "qty")]
+    return [*SNAPSHOT, *blanked]
+
+
 def live_rows(books: DataFrame) -> DataFrame:
     """The rows that can be traded against, each once."""
     return books.where(IS_LIVE).distinct()

@@ -13,6 +13,7 @@ from tidemark.plans.books.levels import (
     IS_LIVE,
     IS_QUOTED,
     best_quotes,
+    blanked_unless,
     outwards,
     quoted_snapshots,
     snapshot_series,
@@ -23,8 +24,6 @@ from tidemark.schemas import SNAPSHOT
 
 def top_of_book(books: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each snapshot's best bid and ask with their sizes, its ``state``, mid and spread."""
-    # A dead row is blanked rather than dropped, so that its snapshot still appears.
-    blanked = [f"if({IS_LIVE}, {name}, NULL) AS {name}" for name in ("side", "rate", "qty")]
     place = F.rank().over(Window.partitionBy(*SNAPSHOT, "side").orderBy(outwards()))
 
     def at_best_rate(rows: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def top_of_book(books: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         return rows.withColumn("place", place).where("place = 1").distinct()
 
     best_rows = by_group_size(
-        books.selectExpr(*SNAPSHOT, *blanked),
+        books.selectExpr(*blanked_unless(IS_LIVE)),
         SNAPSHOT,
         task_rows,
         ordinary=at_best_rate,

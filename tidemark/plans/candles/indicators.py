@@ -47,7 +47,7 @@ def trend_indicators(candles: DataFrame) -> DataFrame:
         maxima={"previous": F.struct("time_open", "close")},
         inclusive=False,
     ).selectExpr(
-        *("market_id", "time_open", "close"),
+        "market_id", "time_open", "close",
         "coalesce(position, 0) AS position",
         "close - previous.close AS move",
     )
@@ -67,7 +67,7 @@ def trend_indicators(candles: DataFrame) -> DataFrame:
         for name, weight in (("ema_12", _FAST), ("ema_26", _SLOW))
     )
     return smoothed.withColumn("macd_signal", fast - slow).selectExpr(
-        *("market_id", "time_open", "ema_12", "ema_26"),
+        "market_id", "time_open", "ema_12", "ema_26",
         "ema_12 - ema_26 AS macd",
         "macd_signal",
         "100 * try_divide(gain, gain + loss) AS rsi",
@@ -113,7 +113,7 @@ def volume_spikes(candles: DataFrame, span: timedelta, factor: int, min_history:
         & (F.col("base_volume") > exact("median") * factor)
     )
     return usual.where(is_spike).selectExpr(
-        *("market_id", "time_open", "base_volume"),
+        "market_id", "time_open", "base_volume",
         "median AS usual_volume",
         "history",
         "base_volume / median AS ratio",

@@ -15,6 +15,8 @@ REJECTS = Table(
     partition=("fetched_at", "day"),
 )
 
+STORED_PAIR = ["exchange_id", "base", "quote"]
+
 # The stages that refuse a sound response because the store doesn't know its subject yet.
 UNKNOWN_EXCHANGE = "exchange"
 UNKNOWN_MARKET = "market"
@@ -25,15 +27,18 @@ def with_exchange_ids(rows: DataFrame, exchanges: DataFrame) -> DataFrame:
     return rows.join(exchanges.withColumnRenamed("name", "exchange"), "exchange", "left")
 
 
-def with_market_ids(rows: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add the ``exchange_id`` and ``market_id`` of each row's exchange and pair; null if unknown.
+def live_markets(markets: DataFrame) -> DataFrame:
+    """The ``market_id`` that takes the responses for each ``exchange_id``, ``base`` and ``quote``.
 
     A request names a pair, not a market. If the pair was listed under several names, the market
     that was registered last is the live one.
     """
-    pair = ["exchange_id", "base", "quote"]
-    live = markets.groupBy(*pair).agg(F.max("market_id").alias("market_id"))
-    return with_exchange_ids(rows, exchanges).join(live, pair, "left")
+    return markets.groupBy(*STORED_PAIR).agg(F.max("market_id").alias("market_id"))
+
+
+def with_market_ids(rows: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add the ``exchange_id`` and ``market_id`` of a row's exchange and pair; null if unknown."""
+    return with_exchange_ids(rows, exchanges).join(live_markets(markets), STORED_PAIR, "left")
 
 
 def route(responses: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:

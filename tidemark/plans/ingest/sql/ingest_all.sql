@@ -8,7 +8,8 @@ listed AS (
     FROM markets
     UNION ALL
     SELECT (SELECT coalesce(max(market_id), 0) FROM markets)
-           + row_number() OVER (ORDER BY fetched_at, payload_id, pos), exchange_id, name, base, quote
+           + row_number() OVER (ORDER BY fetched_at, payload_id, pos),
+           exchange_id, name, base, quote
     FROM listed ANTI JOIN markets USING (exchange_id, name, base, quote)
 ), configured AS (
     SELECT market_id FROM market_config

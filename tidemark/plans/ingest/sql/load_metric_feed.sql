@@ -9,7 +9,8 @@ WITH usable AS (
                                ORDER BY received_at DESC, feed_id DESC) = 1
 ), stored AS (
     SELECT asset, time, if(isnan(price_usd), NULL, price_usd) AS price_usd,
-           if(isnan(supply), NULL, supply) AS supply, if(isnan(tx_count), NULL, tx_count) AS tx_count
+           if(isnan(supply), NULL, supply) AS supply,
+           if(isnan(tx_count), NULL, tx_count) AS tx_count
     FROM asset_metrics
 )
 SELECT asset, time,

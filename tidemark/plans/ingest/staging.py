@@ -90,7 +90,7 @@ def replace_staged(
 
 
 def check_batches(target: StoredTable, staged: DataFrame) -> DataFrame:
-    """Write complete and incomplete rows apart, and report what a write of each batch would lose."""
+    """Write complete and incomplete rows apart, and report what each batch would lose."""
     store, table = target.store, target.table
     run_together(
         store.spark,

@@ -31,7 +31,8 @@ def fit_garch(series: DataFrame) -> DataFrame:
         starts = range(0, len(squares), _MARKETS_AT_ONCE)
         return to_lists(np.vstack([_fit(squares[at : at + _MARKETS_AT_ONCE]) for at in starts]))
 
-    return series.withColumn("fit", fit(F.expr("sequence(1, size(returns))"), "returns")).selectExpr(
+    steps = F.sequence(F.lit(1), F.size("returns"))
+    return series.withColumn("fit", fit(steps, "returns")).selectExpr(
         "market_id",
         "bigint(size(returns)) AS return_count",
         *(f"fit[{index}] AS {name}" for index, name in enumerate(_FITTED)),

@@ -44,9 +44,9 @@ def inflated_volume_scores(valued: DataFrame, books: DataFrame, min_candles: int
         trading.join(_book_depth(books), "market_id", "left")
         .join(_peer_volume(trading), "asset", "left")
         .selectExpr(
-            *("market_id", "market", "usd_volume"),
+            "market_id", "market", "usd_volume",
             "typical_volume / depth AS turnover",
-            *("unevenness", "price_response"),
+            "unevenness", "price_response",
             "typical_usd / peer_usd AS peer_multiple",
         )
     )

@@ -21,7 +21,8 @@ def forecast_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime = FORECAST_SPLIT
 ) -> DataFrame:
     """Forecast each market's daily volume from ``split`` on, and record the error."""
-    backtest = backtest_volume_forecast(*read_tables(spark, data_dir, CANDLES, MARKET_CONFIG), split)
+    candles, config = read_tables(spark, data_dir, CANDLES, MARKET_CONFIG)
+    backtest = backtest_volume_forecast(candles, config, split)
     backtest.report(Store.at(spark, out_dir))
     return backtest.predictions
 
@@ -43,7 +44,8 @@ def cluster_markets(
 ) -> DataFrame:
     """Segment markets by trading size, steadiness and price range."""
     candles, config = read_tables(spark, data_dir, CANDLES, MARKET_CONFIG)
-    return segments.cluster_markets(segments.trading_profiles(candles, config, min_candles), clusters)
+    profiles = segments.trading_profiles(candles, config, min_candles)
+    return segments.cluster_markets(profiles, clusters)
 
 
 def similar_markets(

@@ -62,7 +62,8 @@ def _fit_log_odds(training: DataFrame) -> Column:
         return F.lit(0.0)
     labelled = training.withColumn("label", F.col("went_up").cast("double"))
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
-    model = LogisticRegression(family="binomial", fitIntercept=False, regParam=_RIDGE).fit(assembled)
+    regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=_RIDGE)
+    model = regression.fit(assembled)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return sum(terms, F.lit(0.0))
 

@@ -23,7 +23,7 @@ def market_regimes(candles: DataFrame, min_days: int) -> DataFrame:
     """Each market's regimes, numbered from 1, with their mean volume and daily volatility.
 
     ``first_day`` dates the break from the regime before, and ``volume_ratio`` and
-    ``volatility_ratio`` say how large it was. A split leaves ``min_days`` days or more on each side.
+    ``volatility_ratio`` say how large it was. A split leaves at least ``min_days`` on each side.
     """
 
     @F.pandas_udf("array<int>")

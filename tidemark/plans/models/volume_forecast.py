@@ -32,8 +32,9 @@ def backtest_volume_forecast(candles: DataFrame, config: DataFrame, split: datet
     features = _features()
     examples = history.withColumns(features)
     correction = _fit_correction(examples.where(F.col("time_open") < split), list(features))
+    forecast = F.col("level") + correction
     predictions = examples.where(F.col("time_open") >= split).select(
-        "market_id", "time_open", "actual", "baseline", (F.col("level") + correction).alias("forecast")
+        "market_id", "time_open", "actual", "baseline", forecast.alias("forecast")
     )
     errors = [F.expr(f"sqrt(avg(pow({p} - actual, 2))) AS {p}") for p in ("forecast", "baseline")]
     quality = predictions.agg(*errors).unpivot([], None, "predictor", "value")
@@ -55,17 +56,21 @@ def _with_history(candles: DataFrame, config: DataFrame) -> DataFrame:
         inclusive=False,
     )
     followers = earlier.where("count > 0").selectExpr(
-        *targets.columns, "count - 1 AS position", "previous.actual AS baseline", "total / count AS mean"
+        *targets.columns,
+        "count - 1 AS position",
+        "previous.actual AS baseline",
+        "total / count AS mean",
     )
     averages = {name: (F.col("baseline"), weight) for name, weight in _SMOOTHING_WEIGHTS.items()}
     return with_smoothed(followers, ["market_id"], "position", averages)
 
 
 def _features() -> dict[str, Column]:
-    """Distances from the current level, which mean the same in markets of any size, and weekdays."""
+    """Weekdays, and distances from the level, which mean the same in markets of any size."""
+    averages = ("baseline", "fast", "slow", "mean")
     weekday = F.weekday(utc_day("time_open"))
     return {
-        **{f"{name}_gap": F.expr(f"{name} - level") for name in ("baseline", "fast", "slow", "mean")},
+        **{f"{name}_gap": F.expr(f"{name} - level") for name in averages},
         **{f"weekday_{day}": (weekday == day).cast("double") for day in range(1, 7)},
     }
 

@@ -80,7 +80,9 @@ def triangular_arbitrage(books: DataFrame, markets: DataFrame, min_gain: float)
     )
 
 
-def conversion_routes(books: DataFrame, markets: DataFrame, goal: str, max_trades: int) -> DataFrame:
+def conversion_routes(
+    books: DataFrame, markets: DataFrame, goal: str, max_trades: int
+) -> DataFrame:
     """The markets through which each symbol of an exchange turns into the most of ``goal``."""
     edges = trades(latest_offers(books, markets), "exchange_id")
     return best_routes(edges, ["exchange_id"], goal, max_trades).select(

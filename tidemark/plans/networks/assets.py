@@ -53,7 +53,7 @@ def asset_centrality(candles: DataFrame, markets: DataFrame) -> DataFrame:
         .groupBy("market_id")
         .count()
         .join(markets.where("base != quote"), "market_id")
-        .selectExpr("exchange_id", "count", "stack(2, base, quote, quote, base) AS (source, target)")
+        .selectExpr("*", "stack(2, base, quote, quote, base) AS (source, target)")
         .groupBy("exchange_id", "source", "target")
         .agg(F.sum("count").alias("weight"))
     )

@@ -40,7 +40,7 @@ def exchange_outages(payloads: DataFrame, min_failures: int) -> DataFrame:
         merges={"failures": F.sum, "last": F.max},
     )
     return outages.where(F.col("failures") >= min_failures).selectExpr(
-        *("exchange", "first_payload_id", "started_at"),
+        "exchange", "first_payload_id", "started_at",
         "last.started_at AS last_failed_at",
         "failures",
         "last.recovered_at",

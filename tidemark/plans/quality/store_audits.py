@@ -9,6 +9,7 @@ from tidemark.functions.amounts import RATE_SCALE
 from tidemark.functions.times import utc_day
 from tidemark.operators.series import with_neighbours
 from tidemark.plans.candles.bars import candle_series
+from tidemark.plans.ingest.routing import live_markets
 from tidemark.schemas import BOOKS
 from tidemark.scratch import materialize
 
@@ -46,8 +47,7 @@ def integrity_audit(
         .join(exchanges, "exchange_id", "left_anti")
         .selectExpr("'markets_without_exchange'", "exchange_id", "count")
     )
-    live = markets.groupBy("exchange_id", "base", "quote").agg(F.expr("max(market_id) AS market_id"))
-    shadowed = markets.join(live, "market_id", "left_anti").selectExpr(
+    shadowed = markets.join(live_markets(markets), "market_id", "left_anti").selectExpr(
         "'shadowed_market'", "market_id", "1L"
     )
     return by_market.union(homeless).union(shadowed)
@@ -67,7 +67,7 @@ def candle_audit(candles: DataFrame) -> DataFrame:
             AND (floor({paid} / 99) < {at_low} OR ceil({paid} / 101) > {at_high})""",
     }
     checked = candles.select(
-        *("market_id", "time_open", "time_close"),
+        "market_id", "time_open", "time_close",
         *(F.expr(test).alias(name) for name, test in own_faults.items()),
     )
     joined_up = with_neighbours(checked, candle_series(), previous={"due": "time_close"})
@@ -81,9 +81,10 @@ def candle_audit(candles: DataFrame) -> DataFrame:
 
 def book_rule_audit(books: DataFrame, config: DataFrame) -> DataFrame:
     """Per market and day, the rows that are repeated, not positive, or off the market's grid."""
+    grids = {"off_step": ("rate", "rate_step"), "off_lot": ("qty", "lot_size")}
     off_grid = [
         F.expr(f"sum(if({size} > 0, int({amount} % {size} != 0), NULL)) AS {name}")
-        for name, amount, size in (("off_step", "rate", "rate_step"), ("off_lot", "qty", "lot_size"))
+        for name, (amount, size) in grids.items()
     ]
     return (
         books.groupBy(*BOOKS.columns)

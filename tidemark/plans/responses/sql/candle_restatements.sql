@@ -7,7 +7,8 @@ WITH sent AS (
     SELECT *, row_number() OVER in_time AS number, content != lag(content) OVER in_time AS changed,
            lag(fetched_at >= time_close) OVER in_time AS was_closed
     FROM sent
-    WINDOW in_time AS (PARTITION BY exchange, base, quote, time_open ORDER BY fetched_at, payload_id)
+    WINDOW in_time AS (PARTITION BY exchange, base, quote, time_open
+                       ORDER BY fetched_at, payload_id)
 )
 SELECT exchange, base, quote, time_open, count(*) AS versions,
        count(*) FILTER (changed) AS changes,

@@ -10,6 +10,7 @@ WITH sightings AS (
             lag(rules) OVER (PARTITION BY exchange, name, base, quote ORDER BY fetched_at)
 )
 SELECT exchange, name, base, quote, fetched_at AS valid_from,
-       lead(fetched_at) OVER (PARTITION BY exchange, name, base, quote ORDER BY fetched_at) AS valid_to,
+       lead(fetched_at) OVER (PARTITION BY exchange, name, base, quote ORDER BY fetched_at)
+           AS valid_to,
        epoch_len, lot_size, parcel_size, rate_step, base_factor, quote_factor
 FROM changes

@@ -2,7 +2,8 @@
 -- uses: parsed_payloads
 WITH raw AS (
     SELECT *, json_extract(doc, ['$.startStamps', '$.endStamps', '$.matchVolumes', '$.quoteVolumes',
-                                 '$.highRates', '$.lowRates', '$.startRates', '$.endRates']) AS found
+                                 '$.highRates', '$.lowRates', '$.startRates', '$.endRates'])
+              AS found
     FROM parsed_payloads WHERE kind = 'candles' AND base IS NOT NULL AND quote IS NOT NULL
 ), typed AS (
     SELECT *, [[CASE WHEN TRY_CAST(n AS BIGINT)::VARCHAR = n::VARCHAR THEN TRY_CAST(n AS BIGINT) END

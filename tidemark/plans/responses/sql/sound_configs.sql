@@ -6,7 +6,8 @@ WITH lists AS (
 ), parts AS (
     SELECT *,
            [(a -> 'id')::VARCHAR FOR a IN asset_list] AS ids,
-           flatten([[(m -> 'base')::VARCHAR, (m -> 'quote')::VARCHAR] FOR m IN market_list]) AS used,
+           flatten([[(m -> 'base')::VARCHAR, (m -> 'quote')::VARCHAR]
+                    FOR m IN market_list]) AS used,
            [(a -> 'symbol') FOR a IN asset_list] || [(m -> 'name') FOR m IN market_list] AS texts,
            flatten([[(a -> 'id'), (a -> '$.unitinfo.conventional.conversionFactor')]
                     FOR a IN asset_list])

@@ -124,7 +124,7 @@ def root_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def atoms_to_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's volumes in atoms and in units, with the factors between them."""
-    amounts = [f"{side}_{part}" for side in ("base", "quote") for part in ("volume", "factor", "vol")]
+    amounts = [f"{s}_{part}" for s in ("base", "quote") for part in ("volume", "factor", "vol")]
     scaled = volume.stored_scaled_candles(Store(spark, data_dir))
     return scaled.select("market_id", "time_open", *amounts)
 

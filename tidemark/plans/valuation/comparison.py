@@ -34,8 +34,8 @@ def price_coverage(candles: DataFrame, markets: DataFrame, metrics: DataFrame) -
         )
     )
     return coverage.join(market_counts, "asset").select(
-        *("asset", "first_day", "last_day", "market_count"),
-        *("needed_days", "priced_days", "first_unpriced"),
+        "asset", "first_day", "last_day", "market_count",
+        "needed_days", "priced_days", "first_unpriced",
     )
 
 

@@ -35,7 +35,7 @@ def last_known_price_valuation(
         timedelta(days=max_age_days),
     )
     return priced.selectExpr(
-        *("market_id", "time_open", "quote_asset", "quote_vol", "price_time"),
+        "market_id", "time_open", "quote_asset", "quote_vol", "price_time",
         "quote_vol * price_usd AS quote_vol_usd",
     )
 

@@ -51,7 +51,8 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
     calendar = price_calendar(scaled(every_version), metrics, "time_open", "base_asset")
     new_times = calendar.join(store[REPORT_CALENDAR].read(), "price_time", "left_anti")
     days_in_force = F.sequence(utc_day("price_time"), utc_day(shifted("next_time", -TICK)))
-    affected = changes.select(utc_day("time_open")).union(new_times.select(F.explode(days_in_force)))
+    repriced = new_times.select(F.explode(days_in_force))
+    affected = changes.select(utc_day("time_open")).union(repriced)
     days = [day for (day,) in affected.distinct().collect()]
 
     stored = candles.read(candles.periods_of_days(days)).where(utc_day("time_open").isin(days))

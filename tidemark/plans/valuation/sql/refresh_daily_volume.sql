@@ -10,7 +10,8 @@ WITH merged AS (
       AND time >= (SELECT date_trunc('day', min(time_open)) FROM stream_candle_upserts)
 ), rebuilt AS (
     SELECT time_open::DATE AS day, market,
-           coalesce(sum(if(isnan(base_vol * price_usd), NULL, base_vol * price_usd)), 0) AS usd_volume
+           coalesce(sum(base_vol * price_usd) FILTER (NOT isnan(base_vol * price_usd)), 0)
+               AS usd_volume
     FROM merged ASOF LEFT JOIN calendar c ON c.time <= time_open
     LEFT JOIN asset_metrics p ON p.asset = root AND p.time = c.time
     GROUP BY ALL

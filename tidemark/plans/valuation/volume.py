@@ -117,7 +117,8 @@ def asset_turnover(scaled: DataFrame) -> DataFrame:
                     false, quote_asset, quote_vol, quote_factor)
            AS (is_base, symbol, units, factor)""",
     ).where("units > 0 AND factor > 0")
-    daily = legs.groupBy(root_symbol("symbol").alias("asset"), utc_day("time_open").alias("day")).agg(
+    asset_day = [root_symbol("symbol").alias("asset"), utc_day("time_open").alias("day")]
+    daily = legs.groupBy(*asset_day).agg(
         F.expr("sum(if(is_base, units, 0)) AS as_base"),
         F.expr("sum(if(is_base, 0, units)) AS as_quote"),
         F.count_distinct("market_id").alias("market_count"),

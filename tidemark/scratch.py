@@ -38,7 +38,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, so streams don't pile up copies."""
+    """On leaving the block, remove what was materialized in it, so that streams pile nothing up."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

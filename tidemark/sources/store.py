@@ -103,21 +103,22 @@ class StoredTable:
 
     def read(self, periods: Collection[str] | None = None, lineage: bool = False) -> DataFrame:
         """The current rows, of all periods or only of the given ones; none if never written."""
-        periods = periods if self.table.partition or periods is not None else [_WHOLE_TABLE]
+        if periods is None and self.table.partition is None:
+            periods = [_WHOLE_TABLE]
         folders, replaced = self._current_folders(periods)
         paths = [path for listed in folders.values() for path in listed]
         rows = self._inherited(None if periods is None else set(periods) - replaced)
         if rows is None:
             rows = self._scan(paths)
         elif paths:
-            rows = rows.where(~self._period.isin(*replaced)).unionByName(self._scan(paths))
+            rows = rows.where(~self._falls_in(replaced)).unionByName(self._scan(paths))
         return rows if lineage else rows.drop(*self.table.lineage)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into: at most one per calendar day."""
         if self.table.partition is None:
             return [_WHOLE_TABLE]
-        return sorted(period for (period,) in rows.select(self._period).distinct().collect())
+        return sorted(str(day) for (day,) in rows.select(self._period).distinct().collect())
 
     def periods_of_days(self, days: Iterable[date]) -> list[str]:
         """The periods that the given days fall into."""
@@ -144,7 +145,9 @@ class StoredTable:
         A table without periods is replaced whole.
         """
         write = self._write(rows, "replace", periods)
-        for period in periods if self.table.partition else [_WHOLE_TABLE]:
+        # A period that is left without rows still needs a folder, to supersede the earlier ones.
+        replaced = periods if self.table.partition else [_WHOLE_TABLE]
+        for period in replaced:
             self.store.folder.make(f"{write}/{_PERIOD}={period}")
         self.store.folder.write_note(f"{write}/{_COMPLETE}")
 
@@ -190,7 +193,9 @@ class StoredTable:
     def _period_folders(self, write: str) -> Iterator[tuple[str, str]]:
         """The periods of a write with their paths; none unless the write is complete."""
         names = self.store.folder.names(write)
-        for name in names if _COMPLETE in names else []:
+        if _COMPLETE not in names:
+            return
+        for name in names:
             column, _, period = name.partition("=")
             if column == _PERIOD:
                 yield period, f"{self.store.folder.path}/{write}/{name}"
@@ -226,7 +231,7 @@ class StoredTable:
         if self.table.columns[column] == "timestamp":
             # A plain bound reaches the Parquet reader, which the period expression can't.
             rows = rows.where(f"{column} >= TIMESTAMP '{min(periods)} 00:00:00Z'")
-        return rows.where(self._period.isin(*periods))
+        return rows.where(self._falls_in(periods))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         spark, columns = self.store.spark, self.table.stored_columns
@@ -235,10 +240,13 @@ class StoredTable:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _falls_in(self, periods: Collection[str]) -> Column:
+        return self._period.isin(*map(date.fromisoformat, periods))
+
     @cached_property
     def _period(self) -> Column:
         if self.table.partition is None:
             return F.lit(_WHOLE_TABLE)
         column, length = self.table.partition
         day = F.col(column) if self.table.columns[column] == "date" else utc_day(column)
-        return (day if length == "day" else F.trunc(day, length)).cast("string")
+        return day if length == "day" else F.trunc(day, length)

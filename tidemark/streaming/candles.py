@@ -57,6 +57,7 @@ def start_daily_usd_volume(
     """
     key = list(LIVE_DAILY_VOLUME.key)
     day = {"day": utc_day("time_open")}
+    worth = F.expr("if(base_factor > 0, base_vol * price_usd, NULL)")
 
     def apply(batch: DataFrame) -> None:
         merge_staged(store, batch)
@@ -70,7 +71,7 @@ def start_daily_usd_volume(
             .groupBy(*key)
             .agg(
                 F.count("*").alias("candle_count"),
-                sum_or_zero(F.expr("if(base_factor > 0, base_vol * price_usd, 0)")).alias("usd_volume"),
+                sum_or_zero(worth).alias("usd_volume"),
             )
         )
         upsert(store[LIVE_DAILY_VOLUME], materialize(rows))

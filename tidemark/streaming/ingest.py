@@ -10,6 +10,7 @@ from tidemark.functions.amounts import exact_sum
 from tidemark.operators.merge import insert_if_absent, remove_rows
 from tidemark.operators.picking import last_per_key
 from tidemark.plans.ingest import collector, facts, routing
+from tidemark.plans.ingest.routing import STORED_PAIR
 from tidemark.schemas import (
     BOOKS,
     CANDLE_VERSION,
@@ -27,8 +28,6 @@ from tidemark.sources.landing import parse_lines, readable
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_on_rows
 
-_PAIR = ["exchange_id", "base", "quote"]
-
 # Which request is the book of a pair and instant, and which market it went to. The books can't
 # tell: an empty book leaves no rows, and a renamed pair continues under a new market id.
 BOOK_CLAIMS = Table(
@@ -41,7 +40,7 @@ BOOK_CLAIMS = Table(
         "payload_id": "bigint",
         "market_id": "bigint",
     },
-    key=(*_PAIR, "fetched_at"),
+    key=(*STORED_PAIR, "fetched_at"),
     partition=("fetched_at", "day"),
 )
 
@@ -88,30 +87,33 @@ def holdings_by_pair(store: Store) -> DataFrame:
     newest_entry = F.struct("last_updated", *MARKET_CONFIG.lineage)
     listed = (
         markets.join(store[MARKET_CONFIG].read(lineage=True), "market_id")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("market_names"), F.max_by("lot_size", newest_entry).alias("lot_size"))
+        .groupBy(*STORED_PAIR)
+        .agg(
+            F.count("*").alias("market_names"),
+            F.max_by("lot_size", newest_entry).alias("lot_size"),
+        )
     )
     books = (
         store.read(BOOKS)
         .groupBy(*SNAPSHOT)
         .count()
         .join(markets, "market_id")
-        .groupBy(*_PAIR)
+        .groupBy(*STORED_PAIR)
         .agg(F.count("*").alias("snapshots"), F.sum("count").alias("levels"))
     )
     versions = store[CANDLES].read(lineage=True).join(markets, "market_id")
     candles = (
-        last_per_key(versions, [*_PAIR, "time_open"], CANDLE_VERSION)
-        .groupBy(*_PAIR)
+        last_per_key(versions, [*STORED_PAIR, "time_open"], CANDLE_VERSION)
+        .groupBy(*STORED_PAIR)
         .agg(F.count("*").alias("candle_count"), exact_sum("base_volume").alias("base_volume"))
     )
     totals = ("snapshots", "levels", "candle_count", "base_volume")
     return (
-        listed.join(books, _PAIR, "left")
-        .join(candles, _PAIR, "left")
+        listed.join(books, STORED_PAIR, "left")
+        .join(candles, STORED_PAIR, "left")
         .join(store.read(EXCHANGES), "exchange_id")
         .selectExpr(
-            *("name AS exchange", "base", "quote", "market_names", "lot_size"),
+            "name AS exchange", "base", "quote", "market_names", "lot_size",
             *(f"coalesce({name}, 0) AS {name}" for name in totals),
         )
     )

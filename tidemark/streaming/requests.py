@@ -56,7 +56,10 @@ SESSIONS = Table(
 
 _FETCH = {"payload_id": "bigint", **dict.fromkeys(PAIR, "string"), "fetched_at": "timestamp"}
 FETCHES = Table(
-    "fetches", {**_FETCH, "is_book": "boolean"}, key=("payload_id",), partition=("fetched_at", "day")
+    "fetches",
+    {**_FETCH, "is_book": "boolean"},
+    key=("payload_id",),
+    partition=("fetched_at", "day"),
 )
 BOOK_CANDLE_PAIRS = Table(
     "book_candle_pairs",
@@ -85,7 +88,9 @@ def start_failure_rates(
     return start_on_updates(rates, store, "failure_rates", publish, interval)
 
 
-def start_sessions(payloads: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_sessions(
+    payloads: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep a table of each exchange's bursts of requests, in which a late one can join two up.
 
     Spark's session windows would either drop late requests or emit all sessions in every batch.
@@ -107,11 +112,12 @@ def start_sessions(payloads: DataFrame, store: Store, interval: str | None = Non
 
 
 def update_sessions(store: Store, changed: DataFrame) -> None:
-    """Store the ``changed`` slots, and rebuild each exchange's sessions from the first they reach."""
+    """Store the ``changed`` slots, and redo each exchange's sessions from the first they reach."""
     slots, sessions = store[REQUEST_SLOTS], store[SESSIONS]
     upsert(slots, changed)
 
-    reach = changed.groupBy("exchange").agg(shifted(F.min("started_at"), -SESSION_GAP).alias("since"))
+    earliest_reached = shifted(F.min("started_at"), -SESSION_GAP)
+    reach = changed.groupBy("exchange").agg(earliest_reached.alias("since"))
     periods = _periods_since(sessions, reach)
     recent = sessions.read(periods).join(reach, "exchange", "left")
     is_reopened = F.expr("coalesce(ended_at >= since, false)")
@@ -120,10 +126,11 @@ def update_sessions(store: Store, changed: DataFrame) -> None:
         .groupBy("exchange")
         .agg(F.min("since").alias("since"))
     )
+    parts = slots.read(_periods_since(slots, starts)).join(starts, "exchange")
     rebuilt = collapse_runs(
-        slots.read(_periods_since(slots, starts)).join(starts, "exchange").where("ended_at >= since"),
+        parts.where("ended_at >= since"),
         Series(["exchange"], ["started_at"], utc_day("started_at")),
-        continues=lambda previous: F.col("started_at") <= shifted(previous("ended_at"), SESSION_GAP),
+        continues=lambda before: F.col("started_at") <= shifted(before("ended_at"), SESSION_GAP),
         merges={"ended_at": F.max, "requests": F.sum, "failures": F.sum},
     )
     sessions.replace(recent.where(~is_reopened).drop("since").unionByName(rebuilt), periods)
@@ -138,7 +145,8 @@ def start_book_candle_pairs(
     couldn't withdraw a pair when a better book lands late, so the fetches are kept in a table.
     """
     fetches = _fetches(books, ORDERBOOK).union(_fetches(candles, CANDLE_LISTS))
-    return start_on_rows(fetches, store, "book_candle_pairs", partial(update_pairs, store), interval)
+    apply = partial(update_pairs, store)
+    return start_on_rows(fetches, store, "book_candle_pairs", apply, interval)
 
 
 def update_pairs(store: Store, fetches: DataFrame) -> None:
@@ -159,7 +167,9 @@ def update_pairs(store: Store, fetches: DataFrame) -> None:
         .withColumn("book", book)
         .where("NOT is_book")
         .withColumn("book", F.when(is_recent, F.col("book")))
-        .selectExpr(*_FETCH, "book.payload_id AS book_payload_id", "book.fetched_at AS book_fetched_at")
+        .selectExpr(
+            *_FETCH, "book.payload_id AS book_payload_id", "book.fetched_at AS book_fetched_at"
+        )
     )
     upsert(store[BOOK_CANDLE_PAIRS], materialize(pairs))
 
@@ -182,4 +192,5 @@ def _fetches(payloads: DataFrame, kind: str) -> DataFrame:
 def _in_slots(fetches: DataFrame) -> DataFrame:
     """Each fetch in its own ``slot``, and a book also in the next, which it can still serve."""
     own = time_slot("fetched_at", BOOK_MAX_AGE)
-    return fetches.withColumn("slot", F.explode(F.sequence(own, own + F.col("is_book").cast("int"))))
+    last = own + F.col("is_book").cast("int")
+    return fetches.withColumn("slot", F.explode(F.sequence(own, last)))

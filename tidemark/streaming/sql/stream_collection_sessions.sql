@@ -4,7 +4,8 @@ WITH marked AS (
                            + INTERVAL 10 MINUTE AS after_pause
     FROM distinct_requests
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY exchange ORDER BY fetched_at) AS burst
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY exchange ORDER BY fetched_at)
+              AS burst
     FROM marked
 )
 SELECT exchange, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS requests,
