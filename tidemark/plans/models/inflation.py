@@ -27,7 +27,10 @@ _DOUBT_FROM, _DOUBT_FULL = 1.0, 2.5
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# A median of fewer peers, or a correlation over fewer candles, would be mostly noise.
 _MIN_PEERS = 3
+_MIN_CORRELATED = 25
+
 SUSPECT_SCORE = 0.6
 
 
@@ -59,6 +62,7 @@ def inflated_volume_scores(valued: DataFrame, books: DataFrame, min_candles: int
 
 
 def _trading(valued: DataFrame, min_candles: int) -> DataFrame:
+    correlation = F.expr("try_divide(covar_pop(size, swing), stddev_pop(size) * stddev_pop(swing))")
     return (
         valued.where("base_volume > 0 AND low > 0 AND low <= high AND market IS NOT NULL")
         .withColumns({"size": F.ln("base_volume"), "swing": F.expr("ln(high / low)")})
@@ -69,8 +73,7 @@ def _trading(valued: DataFrame, min_candles: int) -> DataFrame:
             F.expr("exp(avg(size)) AS typical_volume"),
             F.expr("exp(avg(ln(base_vol_usd))) AS typical_usd"),
             F.stddev_pop("size").alias("unevenness"),
-            F.expr("""try_divide(covar_pop(size, swing), stddev_pop(size) * stddev_pop(swing))
-                AS price_response"""),
+            F.when(F.count("*") >= _MIN_CORRELATED, correlation).alias("price_response"),
         )
         .where(F.col("candles") >= min_candles)
     )

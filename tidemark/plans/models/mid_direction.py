@@ -57,9 +57,9 @@ def _examples(books: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(training: DataFrame) -> Column:
-    """The log odds of a rise; even odds if there is too little to learn from."""
+    """The log odds of a rise; a mild lean with the book if there is too little to learn from."""
     if training.count() < _MIN_TRAINING_ROWS:
-        return F.lit(0.0)
+        return F.col("top_pressure")
     labelled = training.withColumn("label", F.col("went_up").cast("double"))
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
     regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=_RIDGE)

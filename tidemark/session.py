@@ -16,7 +16,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows an object to repeat a key.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Keep streaming state on disk rather than on the executors' heaps.
+}
+
+# The same for streams with state: keep it on disk rather than on the executors' heaps.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,9 +47,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give every runtime setting that is still unset its default."""
-    for name, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
+    """Give each setting that is still unset its default."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.schemas import Table, ddl
 from tidemark.scratch import materialize, scratch_scope
+from tidemark.session import STATE_DEFAULTS, apply_defaults
 from tidemark.sources.store import Store
 
 REPLAY_BATCHES = 3
@@ -47,6 +48,7 @@ def start_on_updates(
         # Every action on the batch itself would load and commit the stream's state again.
         apply(materialize(changed, store.spark))
 
+    apply_defaults(aggregation.sparkSession, STATE_DEFAULTS)
     return _start(aggregation, "update", store, name, apply_once, interval)
 
 
