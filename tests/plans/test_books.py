@@ -1,6 +1,16 @@
 from bisect import bisect_left, bisect_right
 
-from tests.support import assert_same_rows, duck, grouped, records, rows_of, sql_result
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    duck,
+    grouped,
+    records,
+    rows_of,
+    sql_result,
+    write_tables,
+)
+from tidemark.functions.times import HOUR
 from tidemark.plans.books import depth, history, jobs, quotes
 from tidemark.schemas import BOOKS, MARKET_CONFIG
 from tidemark.sources.store import read_tables
@@ -13,6 +23,14 @@ def test_compacted_books_restore_every_snapshot(spark, awkward_dir, store):
     assert store.read(history.RUN_LEVELS).count() < distinct_rows.num_rows
 
 
+def test_a_small_change_in_a_deep_book_starts_a_run(spark, tmp_path):
+    deep = [("buy", rate, 5) for rate in range(300)]
+    contents = [deep, deep[::-1] * 2, deep[1:], deep[1:], deep]
+    rows = [(1, NOON + i * HOUR, *level) for i, levels in enumerate(contents) for level in levels]
+    runs = jobs.compact_books(spark, write_tables(tmp_path, books=rows)).orderBy("first_ts")
+    assert rows_of(runs.select("snapshots", "levels")) == [(2, 300), (2, 299), (1, 300)]
+
+
 def test_oversized_snapshots_give_the_same_results(spark, awkward_dir):
     books, config = read_tables(spark, awkward_dir, BOOKS, MARKET_CONFIG)
     found = depth.slippage(books, config, 25, task_rows=7)

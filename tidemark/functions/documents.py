@@ -1,8 +1,8 @@
 """Strict JSON parsing.
 
 Spark's JSON functions are forgiving: they accept single quotes and NaN, ignore whatever follows
-the first value and turn numbers into text on request. Responses that need such forgiveness are
-damaged, so these expressions take it away.
+the first value, and read a value of the wrong type as null. Responses that need such forgiveness
+are damaged, so these expressions take it away.
 """
 
 from collections.abc import Callable
@@ -29,19 +29,16 @@ def holds_json_value(text: ColumnOrName) -> Column:
     return _with_single_value(text, "string", F.isnotnull)
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a dotted ``path`` of object keys below ``value``, or null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def lookup(document: ColumnOrName, path: str) -> Column:
+    """The part of a variant at ``path``; null if it is absent, but not if it is JSON ``null``.
 
-
-def first_if_list(value: Column) -> Column:
-    """The first element of a variant that is a non-empty list, else the variant itself."""
-    return F.coalesce(F.try_variant_get(value, "$[0]", "variant"), value)
-
-
-def lacks_key(value: Column, key: str) -> Column:
-    """Whether a variant is anything but an object with ``key``. A key holding null is present."""
-    return F.isnull(member(value, key))
+    In the path, ``[]`` steps into the first element if there is a list, and else stays in place.
+    """
+    first, *rest = path.split("[]")
+    paths = [first]
+    for part in rest:
+        paths = [start + step + part for start in paths for step in ("", "[0]")]
+    return F.coalesce(*(F.try_variant_get(document, option, "variant") for option in paths))
 
 
 def is_empty_list(value: Column) -> Column:

@@ -47,7 +47,7 @@ def consolidated_book(books: DataFrame, markets: DataFrame) -> DataFrame:
     )
     side = ["day", "base", "quote", "side"]
     levels = materialize(
-        live_rows(books.join(closing, SNAPSHOT))
+        live_rows(books.join(materialize(closing), SNAPSHOT))
         .join(markets, "market_id")
         .groupBy(*side, "rate")
         .agg(exact_sum("qty").alias("qty"), F.count_distinct("exchange_id").alias("exchange_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
 from tidemark.functions.times import utc_day
-from tidemark.operators.series import Series, collapse_runs, with_running
+from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
 from tidemark.plans.books.levels import LEVEL, live_rows, snapshot_series, timeline
 from tidemark.schemas import BOOKS, SNAPSHOT, Table
 from tidemark.scratch import materialize
@@ -73,15 +73,8 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
 
 
 def compact_books(books: DataFrame, store: Store) -> None:
-    """Write each run of equal snapshots once. Rows are compared, not hashes of them."""
-    # A row in only one of two consecutive snapshots shows that the later one starts a run.
-    starts = materialize(
-        _beside_successor(_with_next_ts(books))
-        .groupBy(*BOOKS.columns)
-        .agg(F.expr("min(carried) = max(carried) AS differs"))
-        .groupBy(*SNAPSHOT)
-        .agg(F.bool_or("differs").alias("starts_run"))
-    )
+    """Write the levels of each run of equal snapshots once, and the times of all its snapshots."""
+    starts = materialize(_run_starts(books))
     times = with_running(
         starts, snapshot_series(), maxima={"first_ts": F.expr("if(starts_run, snapshot_ts, NULL)")}
     )
@@ -106,6 +99,35 @@ def compacted_runs(store: Store) -> DataFrame:
     return extents.join(sizes, list(_RUN))
 
 
+def _run_starts(books: DataFrame) -> DataFrame:
+    """Every snapshot, and as ``starts_run`` whether its rows differ from those of the one before.
+
+    A fingerprint that repeats can't change tells most snapshots apart. Neighbours with the same
+    fingerprint are compared row by row, so no hash collision can lose a change.
+    """
+    row_hash = F.xxhash64("side", "rate", "qty")
+    prints = books.groupBy(*SNAPSHOT).agg(F.array(F.min(row_hash), F.max(row_hash)).alias("print"))
+    neighbours = {"earlier": "print"}, {"later": "print", "next_ts": "snapshot_ts"}
+    snapshots = materialize(
+        with_neighbours(prints, snapshot_series(), *neighbours).selectExpr(
+            *SNAPSHOT,
+            "if(print = earlier, snapshot_ts, NULL) AS own_ts",
+            "if(print = later, next_ts, NULL) AS next_ts",
+        )
+    )
+    alike = books.join(snapshots.where("coalesce(own_ts, next_ts) IS NOT NULL"), SNAPSHOT)
+    verdicts = (
+        _beside_successor(alike.withColumn("snapshot_ts", F.col("own_ts")))
+        .groupBy(*BOOKS.columns)
+        .agg(F.expr("min(carried) = max(carried) AS on_one_side"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.bool_or("on_one_side").alias("differs"))
+    )
+    return snapshots.join(verdicts, SNAPSHOT, "left").selectExpr(
+        *SNAPSHOT, "coalesce(differs, true) AS starts_run"
+    )
+
+
 def _with_next_ts(books: DataFrame) -> DataFrame:
     return books.join(timeline(books), SNAPSHOT)
 

@@ -27,12 +27,11 @@ PAIR = ("exchange", "base", "quote")
 def asset_catalog(configs: DataFrame) -> DataFrame:
     """The assets in each exchange's newest configuration, used by a market or not."""
     newest = last_per_key(configs, ["exchange"], ["fetched_at", "payload_id"])
-    symbol = F.col("symbol").cast("string")
     return newest.select("exchange", "fetched_at", F.inline("config.assets")).select(
         "exchange",
         F.col("id").alias("asset_id"),
-        symbol.alias("symbol"),
-        root_symbol(symbol).alias("root"),
+        "symbol",
+        root_symbol("symbol").alias("root"),
         F.col("unitinfo.conventional.conversionFactor").alias("factor"),
         "fetched_at",
     )
@@ -43,12 +42,12 @@ def resolved_markets() -> Column:
 
     Asset ids mean nothing outside their own response, so this is a lookup within the row.
     """
-    fields = ["CAST(m.name AS string) AS name"]
+    fields = ["m.name"]
     for side in ("base", "quote"):
         asset = f"get(config.assets, int(array_position(ids, m.{side})) - 1)"
         fields += [
             f"m.{side} AS {side}_id",
-            f"CAST({asset}.symbol AS string) AS {side}",
+            f"{asset}.symbol AS {side}",
             f"{asset}.unitinfo.conventional.conversionFactor AS {side}_factor",
         ]
     fields += [f"m.{field} AS {column}" for field, column in RULE_FIELDS.items()]

@@ -1,12 +1,7 @@
 """The three kinds of response body: their schemas, and the rules that a sound one follows."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-
-from tidemark.functions.documents import first_if_list, is_empty_list, lacks_key, member
-
 CONFIG = "config"
 ORDERBOOK = "orderbook"
 CANDLE_LISTS = "candles"
@@ -36,7 +31,6 @@ CANDLE_FIELDS = {
 }
 
 STAMP_FIELDS = ("startStamps", "endStamps")
-ORDER_FIELDS = ("rate", "qty", "side")
 LATEST_STAMP_MS = 9 * 10**12
 
 
@@ -45,41 +39,26 @@ class BodyLayout:
     """How to read and check one kind of body.
 
     Attributes:
-        schema: The Spark type of the body. Other keys are ignored.
+        schema: The Spark type of the body. Other keys are ignored. Text is read as a variant,
+            because a string field would also accept a number or an object.
         faults: SQL conditions that make a response unsound, by reason. They see the envelope
             and the parsed body, in a column named after the kind, and are tried in order.
-        missing_keys: Given the untyped body, whether each required key is missing, in order.
+        required_keys: The keys whose absence is reported by name, in order. ``[]`` stands for
+            the first element of a list.
+        may_be_empty: A list whose keys aren't required when it has no elements.
     """
 
     schema: str
     faults: dict[str, str]
-    missing_keys: Callable[[Column], dict[str, Column]]
-
-
-def _config_keys(body: Column) -> dict[str, Column]:
-    market = first_if_list(member(body, "markets"))
-    units = member(first_if_list(member(body, "assets")), "unitinfo.conventional")
-    return {
-        **{key: lacks_key(body, key) for key in ("assets", "markets")},
-        **{key: lacks_key(market, key) for key in ("quote", "base")},
-        "conversionFactor": lacks_key(units, "conversionFactor"),
-    }
-
-
-def _orderbook_keys(body: Column) -> dict[str, Column]:
-    orders = member(body, "orders")
-    order, has_orders = first_if_list(orders), ~is_empty_list(orders)
-    return {
-        "orders": lacks_key(body, "orders"),
-        **{key: lacks_key(order, key) & has_orders for key in ORDER_FIELDS},
-    }
-
+    required_keys: tuple[str, ...]
+    may_be_empty: str | None = None
 
-def _candle_keys(body: Column) -> dict[str, Column]:
-    return {key: lacks_key(body, key) for key in STAMP_FIELDS}
+    @property
+    def checked_schema(self) -> str:
+        """The type of a body once it has been checked, with its text as plain strings."""
+        return self.schema.replace("variant", "string")
 
 
-# Names are read as variants, because a string field would also accept a number or an object.
 _CONFIG = BodyLayout(
     schema="""struct<
         assets: array<struct<
@@ -104,7 +83,13 @@ _CONFIG = BodyLayout(
         "a market uses an unknown asset id": """array_size(array_except(
             concat(config.markets.base, config.markets.quote), config.assets.id)) > 0""",
     },
-    missing_keys=_config_keys,
+    required_keys=(
+        "assets",
+        "markets",
+        "markets[].quote",
+        "markets[].base",
+        "assets[].unitinfo.conventional.conversionFactor",
+    ),
 )
 
 _NO_PAIR = {"the request names no pair": "base IS NULL OR quote IS NULL"}
@@ -122,7 +107,8 @@ _ORDERBOOK = BodyLayout(
             THEN array_size(array_except(array('rate', 'qty', 'side'),
                 json_object_keys(get_json_object(body, '$.orders[0]')))) > 0 END""",
     },
-    missing_keys=_orderbook_keys,
+    required_keys=("orders", "orders[].rate", "orders[].qty", "orders[].side"),
+    may_be_empty="orders",
 )
 
 _LISTS = "array({})".format(", ".join(f"candles.{name}" for name in CANDLE_FIELDS))
@@ -141,7 +127,7 @@ _CANDLE_LISTS = BodyLayout(
             f"array_min({_STAMPS}) < 0 OR array_max({_STAMPS}) > {LATEST_STAMP_MS}"
         ),
     },
-    missing_keys=_candle_keys,
+    required_keys=STAMP_FIELDS,
 )
 
 LAYOUTS = {CONFIG: _CONFIG, ORDERBOOK: _ORDERBOOK, CANDLE_LISTS: _CANDLE_LISTS}

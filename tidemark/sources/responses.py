@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.documents import first_if_list, holds_json_value, parse_strictly
+from tidemark.functions.documents import holds_json_value, is_empty_list, lookup, parse_strictly
 from tidemark.functions.labels import first_that_applies
 from tidemark.operators.columns import with_column_once
 from tidemark.schemas import PAYLOADS
@@ -43,7 +43,8 @@ def once_each(payloads: DataFrame) -> DataFrame:
 def sound_responses(payloads: DataFrame, kind: str) -> DataFrame:
     """The sound responses of one kind, each once."""
     answered = payloads.where((F.col("kind") == kind) & ~request_failed())
-    return _with_body(once_each(answered), kind).where(F.isnull(_fault(kind))).drop("body")
+    sound = _with_body(once_each(answered), kind).where(F.isnull(_fault(kind)))
+    return _as_checked(sound, [kind]).drop("body")
 
 
 def read_responses(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -70,7 +71,7 @@ def decode(payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     stage = first_that_applies({"response": ~has_data, "kind": ~known, "body": has_data})
     reason = F.coalesce(F.nullif("outcome", F.lit(OK)), "missing_key", "fault")
     return (
-        with_missing_key(responses, has_data, kinds)
+        with_missing_key(_as_checked(responses, kinds), has_data, kinds)
         .withColumns({"stage": stage, "reason": reason})
         .drop("fault", "outcome", "missing_key")
     )
@@ -90,11 +91,7 @@ def with_missing_key(
     only the first element.
     """
     untyped = with_column_once(payloads, "document", F.when(wanted, F.try_parse_json("body")))
-    body = first_if_list(F.col("document"))
-    keys = [
-        F.when(F.col("kind") == kind, first_that_applies(LAYOUTS[kind].missing_keys(body)))
-        for kind in kinds
-    ]
+    keys = [F.when(F.col("kind") == kind, _first_missing_key(kind)) for kind in kinds]
     message = F.when(wanted, F.concat(F.coalesce(*keys), F.lit(" key not found")))
     return untyped.withColumn("missing_key", message).drop("document")
 
@@ -106,6 +103,21 @@ def _with_body(payloads: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _as_checked(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    plain = {kind: F.col(kind).cast(LAYOUTS[kind].checked_schema) for kind in kinds}
+    return responses.withColumns(plain)
+
+
+def _first_missing_key(kind: str) -> Column:
+    layout, missing = LAYOUTS[kind], {}
+    for path in layout.required_keys:
+        absent = F.isnull(lookup("document", f"$[].{path}"))
+        if path.startswith(f"{layout.may_be_empty}[]"):
+            absent &= ~is_empty_list(lookup("document", f"$[].{layout.may_be_empty}"))
+        missing[path.rpartition(".")[2]] = absent
+    return first_that_applies(missing)
+
+
 def _fault(kind: str) -> Column:
     faults = {"a value has the wrong type": f"{kind} IS NULL", **LAYOUTS[kind].faults}
     return first_that_applies({reason: F.expr(test) for reason, test in faults.items()})
