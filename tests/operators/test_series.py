@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, grouped
+from tests.support import assert_same_rows, frame, grouped, rows_of
 from tidemark.operators.hot_keys import by_group_size
 from tidemark.operators.medians import lower_median
 from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
@@ -60,6 +60,19 @@ def test_runs_of_equal_values(spark, series):
     assert_same_rows(found, [(*run[0], len(run)) for run in runs])
 
 
+def test_a_single_key_is_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(40_000).selectExpr("id < 0 AS key", "timestamp_seconds(id * 20) AS at")
+    series = Series.by_time(["key"], "at")
+    for result in (
+        with_neighbours(rows, series, previous={"seen": "at"}),
+        with_running(rows, series, maxima={"seen": "at"}),
+    ):
+        per_task = rows_of(result.groupBy(F.spark_partition_id()).agg(F.count("seen")))
+        assert max(count for _, count in per_task) < 40_000 / 4
+
+
 def test_smoothing_over_many_blocks(spark):
     values = [1e18] * 3 + [0.0] * 2500 + [RANDOM.random() for _ in range(1500)]
     averages = {"slow": (F.col("value"), 0.01), "fast": (F.col("value"), 0.6)}

@@ -22,6 +22,7 @@ from tidemark.schemas import (
     ASSET_METRICS,
     BOOKS,
     CANDLES,
+    EXCHANGES,
     MARKET_CONFIG,
     MARKETS,
     PAYLOADS,
@@ -30,7 +31,7 @@ from tidemark.schemas import (
 from tidemark.sources.landing import land_payloads, stream_lines
 from tidemark.sources.store import Store, read_tables
 from tidemark.streaming import candles, ingest, quotes, requests
-from tidemark.streaming.runner import stream_table
+from tidemark.streaming.runner import replay, start_on_rows, stream_table
 
 
 @pytest.fixture
@@ -56,6 +57,19 @@ def feed(spark, awkward_dir, tmp_path, crash_before):
     return run
 
 
+def test_a_restarted_stream_reads_only_new_files(spark, store, tmp_path):
+    rows = [(number, f"{number}.example") for number in range(9)]
+    batches = []
+
+    def start(folder):
+        stream = stream_table(spark, folder, EXCHANGES)
+        return start_on_rows(stream, store, "watch", lambda new: batches.append(rows_of(new)))
+
+    table = frame(spark, EXCHANGES, rows)
+    replay(table, table.exchange_id, str(tmp_path / "landing"), start)
+    assert [sorted(batch) for batch in batches] == [rows[:3], rows[3:6], rows[6:]]
+
+
 def test_candle_upserts(spark, awkward_dir, feed):
     store = Store(spark, awkward_dir).branch()
     feed(STAGED_CANDLES, lambda rows: candles.start_candle_upserts(rows, store), CANDLES)

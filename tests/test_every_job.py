@@ -23,7 +23,7 @@ def outcomes(spark, request):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["data"]): pool.submit(
             run, case["name"], request.getfixturevalue(f"{case['data']}_dir")

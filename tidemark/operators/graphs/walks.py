@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.picking import top_per_key
 from tidemark.operators.graphs.bundles import Bundle, solve_graphs
 from tidemark.operators.hot_keys import TASK_ROWS
+from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
 
 
@@ -51,8 +51,12 @@ def _cycles_in_task(bundle: Bundle) -> pd.DataFrame:
     step, label = np.log(bundle.edges["multiplier"].to_numpy()), bundle.edges["label"].to_numpy()
     gain, last_edge = np.zeros(size), np.full(size, -1)
     searching, routes = np.ones(size, bool), {}
-    while (better := np.flatnonzero(searching[source] & (gain[source] + step > gain[target]))).size:
+    while True:
         offered = gain[source] + step
+        better = np.flatnonzero(searching[source] & (offered > gain[target]))
+        if not better.size:
+            break
+        # With the best offers in front, each improved node takes the first that it gets.
         better = better[np.lexsort((label[better], -offered[better]))]
         improved, best = np.unique(target[better], return_index=True)
         gain[improved], last_edge[improved] = offered[better[best]], better[best]
@@ -80,6 +84,7 @@ def _cycles_by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Each node carries its whole best path, so a cycle shows in the step that closes it."""
     node = [*keys, "node"]
     steps = edges.selectExpr(*keys, "source AS node", "target", "ln(multiplier) AS step", "label")
+    # The slices are empty lists of the right types.
     paths = steps.selectExpr(
         *node,
         "0D AS gain",

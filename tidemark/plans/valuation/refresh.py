@@ -1,5 +1,7 @@
 """The daily US dollar report as a stored table that is kept current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +51,7 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
 
     every_version = candles.read(lineage=True).unionByName(changes)
     calendar = price_calendar(scaled(every_version), metrics, "time_open", "base_asset")
-    new_times = calendar.join(store[REPORT_CALENDAR].read(), "price_time", "left_anti")
-    days_in_force = F.sequence(utc_day("price_time"), utc_day(shifted("next_time", -TICK)))
-    repriced = new_times.select(F.explode(days_in_force))
-    affected = changes.select(utc_day("time_open")).union(repriced)
-    days = [day for (day,) in affected.distinct().collect()]
+    days = _affected_days(store, changes, calendar)
 
     stored = candles.read(candles.periods_of_days(days)).where(utc_day("time_open").isin(days))
     valued = value_candles(scaled(merged(stored, changes, CANDLES.key)), metrics, calendar)
@@ -65,6 +63,16 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
     upsert(candles, changes)
 
 
+def _affected_days(store: Store, changes: DataFrame, calendar: DataFrame) -> list[date]:
+    """The days of the changes, and the reported days on which a new price time is in force."""
+    in_force = F.sequence(utc_day("price_time"), utc_day(shifted("next_time", -TICK)))
+    new_times = calendar.join(store[REPORT_CALENDAR].read(), "price_time", "left_anti")
+    repriced = new_times.select(F.explode(in_force).alias("day"))
+    reported = store[DAILY_VOLUME].read().join(repriced, "day", "left_semi").select("day")
+    affected = changes.select(utc_day("time_open")).union(reported).distinct()
+    return [day for (day,) in affected.collect()]
+
+
 def _changes(store: Store, versions: DataFrame) -> DataFrame:
     """The incoming versions that win over what is stored and aren't stored already."""
     stored = store[CANDLES].read(store[CANDLES].periods_of(versions), lineage=True)

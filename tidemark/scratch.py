@@ -21,19 +21,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """Make a new shared folder that is removed when Spark stops, or its scratch scope ends."""
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage and continue from there.
+    """Compute ``rows`` once into a temporary shared folder and continue from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
-    true size of the result, so a later join broadcasts it only if it really is small. The copy
-    is removed when the application ends. It is read through ``spark``, if given.
+    true size of the result, so a later join broadcasts it only if it really is small. A stream's
+    batch has a session of its own; pass ``spark`` to continue in the main one.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, _scratch_root(spark))
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = temporary_path(spark)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

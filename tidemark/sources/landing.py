@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.columns import with_column_once
 from tidemark.operators.merge import insert_if_absent
 from tidemark.schemas import PAYLOADS, Table, ddl
-from tidemark.scratch import scratch_path
+from tidemark.scratch import temporary_path
 from tidemark.sources.store import Store
 
 UNREADABLE_LINES = Table(
@@ -18,8 +18,8 @@ _IDENTIFYING = ("payload_id", "exchange", "kind", "fetched_at")
 
 
 def land_payloads(payloads: DataFrame, folder: str | None = None) -> str:
-    """Add ``payloads`` to a landing folder, by default a new one in the scratch space."""
-    folder = folder or scratch_path(payloads.sparkSession, "landing")
+    """Add ``payloads`` to a landing folder, by default a temporary one, and return its path."""
+    folder = folder or temporary_path(payloads.sparkSession)
     payloads.select(*PAYLOADS.columns).write.mode("append").options(
         timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).json(folder)

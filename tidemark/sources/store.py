@@ -14,6 +14,7 @@ table as it was when it was read.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date
@@ -28,6 +29,8 @@ from tidemark.scratch import scratch_path
 from tidemark.session import apply_defaults
 from tidemark.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _PERIOD = "_period"
 _WHOLE_TABLE = "all"
 _COMPLETE = "_COMPLETE"
@@ -50,7 +53,10 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Store:
         """The store at ``location``, or a new one in the scratch space."""
-        return cls(spark, location or scratch_path(spark, "store"))
+        if location is None:
+            location = scratch_path(spark, "store")
+            logger.info("writing tables to %s", location)
+        return cls(spark, location)
 
     def branch(self, location: str | None = None) -> Store:
         """A store that starts out like this one, without a copy, and is written elsewhere.
