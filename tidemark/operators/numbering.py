@@ -15,8 +15,6 @@ def with_consecutive_ids(
     # A sort splits the rows into ranges by a sample, so they are written before being used twice.
     place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(place))
-    if ranges.isEmpty():
-        return ranges.selectExpr(*rows.columns, f"_serial AS {id_column}")
     # One row per range, and one in front of them for the ids that are taken.
     sizes = (
         ranges.groupBy("_range")
@@ -24,7 +22,7 @@ def with_consecutive_ids(
         .union(taken.agg(F.lit(-1), F.coalesce(F.max(id_column), F.lit(0)), F.lit(None)))
     )
     last_id = F.sum("size").over(Window.orderBy("_range"))
-    offsets = sizes.select("_range", (last_id - F.col("last")).alias("_offset"))
-    return ranges.join(offsets, "_range").selectExpr(
-        *rows.columns, f"_serial + _offset AS {id_column}"
-    )
+    entries = sizes.select(F.struct("_range", last_id - F.col("last")).alias("entry"))
+    offsets = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    number = F.col("_serial") + F.element_at(offsets, F.col("_range"))
+    return ranges.select(*rows.columns, number.alias(id_column))

@@ -51,6 +51,8 @@ def apply_dimensions(store: Store, envelopes: DataFrame, register_senders: bool)
     wanted = materialize(envelopes.where(is_wanted), store.spark)
     set_aside_unreadable(store, wanted)
     configs = materialize(sound_responses(readable(wanted), CONFIG))
+    if configs.isEmpty():
+        return
     if register_senders:
         dimensions.register_answering_exchanges(store, configs)
     dimensions.refresh_markets(store, configs)

@@ -77,4 +77,5 @@ def number_newcomers(
 
 
 def _register(target: StoredTable, sightings: DataFrame, order: Sequence[str]) -> DataFrame:
-    return target.append(number_newcomers(sightings, target.read(), target.table.key, order))
+    newcomers = number_newcomers(sightings, target.read(), target.table.key, order)
+    return newcomers if newcomers.isEmpty() else target.append(newcomers)
