@@ -81,6 +81,13 @@ def test_the_first_stage_that_applies_refuses_a_payload(spark):
     assert rows_of(decoded.select("stage", "reason")) == [verdict for _, verdict in cases]
 
 
+def test_monstrous_bodies_are_refused_without_failing_the_job(spark):
+    bodies = ["[" * depth + "]" * depth for depth in (900, 50_000)]
+    bodies += ["9" * 5000, '{"' + "k" * 100_000 + '": 1}', '"\\ud800"']
+    decoded = decode(as_payloads(spark, [(kind, body) for kind in KINDS for body in bodies]))
+    assert decoded.where("reason IS NOT NULL").count() == len(KINDS) * len(bodies)
+
+
 def test_required_keys_are_checked_in_order(spark):
     asset = '{"unitinfo": {"conventional": ""}}'
     market = '"markets": {"quote": "", "base": ""}'

@@ -1,10 +1,12 @@
 """Where collecting went wrong: failed requests, missed markets, holes and mismatched candles."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.functions.times import micros_between
+from tidemark.functions.times import micros_between, shifted
 from tidemark.operators.medians import lower_median
 from tidemark.operators.picking import last_per_key
 from tidemark.operators.series import Series, collapse_runs, with_neighbours
@@ -126,3 +128,26 @@ def reconcile_candle_periods(responses: DataFrame) -> DataFrame:
             F.expr("max(part.high) = max(high) AND min(part.low) = min(low) AS range_matches"),
         )
     )
+
+
+def data_freshness(
+    markets: DataFrame, config: DataFrame, books: DataFrame, candles: DataFrame, max_age: timedelta
+) -> DataFrame:
+    """When each market last got rules, a book and candles, and which of the three are ``stale``.
+
+    Each table is measured against its own newest row, so a market that the collector lost shows
+    up, but a collector that is switched off doesn't mark every market.
+    """
+    arrivals = {
+        "config": (config, "last_updated"),
+        "book": (books, "snapshot_ts"),
+        "candles": (candles, "fetched_at"),
+    }
+    report, stale = markets.selectExpr("market_id", "exchange_id", "name AS market"), []
+    for name, (rows, time) in arrivals.items():
+        last = f"last_{name}"
+        latest = materialize(rows.groupBy("market_id").agg(F.max(time).alias(last)))
+        oldest_allowed = latest.agg(shifted(F.max(last), -max_age)).scalar()
+        report = report.join(latest, "market_id", "left")
+        stale.append(F.when(F.isnull(last) | (F.col(last) < oldest_allowed), name))
+    return report.withColumn("stale", F.concat_ws(",", *stale))

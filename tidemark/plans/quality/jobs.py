@@ -1,5 +1,7 @@
 """Audit jobs. They report faults and repair nothing."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.quality import collection_audits, store_audits
@@ -48,3 +50,9 @@ def snapshot_gaps(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFr
 def reconcile_candle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exchange's hourly candles checked against its own daily candles."""
     return collection_audits.reconcile_candle_periods(read_responses(spark, data_dir, CANDLE_LISTS))
+
+
+def data_freshness(spark: SparkSession, data_dir: str, max_age_hours: int = 48) -> DataFrame:
+    """When each market last got rules, a book and candles, and which have stopped arriving."""
+    tables = read_tables(spark, data_dir, MARKETS, MARKET_CONFIG, BOOKS, CANDLES)
+    return collection_audits.data_freshness(*tables, timedelta(hours=max_age_hours))

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.amounts import atoms_to_units
 from tidemark.functions.times import DAY
 from tidemark.operators.picking import last_per_key
-from tidemark.operators.series import Series, with_neighbours
-from tidemark.plans.responses.flatten import PAIR, candle_entries, market_entries, resolved_markets
+from tidemark.operators.series import Series, with_neighbours, with_running
+from tidemark.plans.responses.flatten import (
+    ARRIVAL,
+    PAIR,
+    candle_entries,
+    market_entries,
+    resolved_markets,
+)
 from tidemark.schemas import CANDLE_AMOUNTS, TRADING_RULES, Table
+from tidemark.scratch import materialize
 from tidemark.sources.bodies import DAILY
 
 _MARKET = ("exchange", "name", "base", "quote")
@@ -94,3 +102,28 @@ def candle_restatements(responses: DataFrame) -> DataFrame:
             F.expr("max(fetched_at) FILTER (WHERE changed) AS last_changed_at"),
         )
     )
+
+
+def point_in_time_volumes(responses: DataFrame, configs: DataFrame) -> DataFrame:
+    """The newest version of each daily candle, in units by the factors listed when it was fetched.
+
+    The store scales all candles by today's factors, which misstates those sent before an exchange
+    changed one. Factors and volumes are null for a candle fetched before its pair was listed.
+    """
+    entries = candle_entries(responses.where(F.col("period") == DAILY))
+    candles = materialize(last_per_key(entries, [*PAIR, "time_open"], ARRIVAL))
+    fetch = [*PAIR, "fetched_at"]
+    listings = last_per_key(market_entries(configs), fetch, ARRIVAL).select(
+        *fetch, F.struct("fetched_at", "base_factor", "quote_factor").alias("listed")
+    )
+    instants = listings.unionByName(candles.select(*fetch), allowMissingColumns=True)
+    in_force = with_running(
+        materialize(instants.groupBy(*fetch).agg(F.max("listed").alias("listed"))),
+        Series.by_time(PAIR, "fetched_at"),
+        maxima={"rules": "listed"},
+    )
+    return candles.join(in_force, fetch).select(
+        *PAIR, "time_open", "fetched_at", "rules.base_factor", "rules.quote_factor",
+        atoms_to_units("base_volume", "rules.base_factor").alias("base_vol"),
+        atoms_to_units("quote_volume", "rules.quote_factor").alias("quote_vol"),
+    )

@@ -64,3 +64,9 @@ def market_listing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often exchanges restate daily candles, above all closed ones."""
     return history.candle_restatements(read_responses(spark, data_dir, CANDLE_LISTS))
+
+
+def point_in_time_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candle volumes in units, by the factors that were in force when they were sent."""
+    candles, configs = (read_responses(spark, data_dir, kind) for kind in (CANDLE_LISTS, CONFIG))
+    return history.point_in_time_volumes(candles, configs)
