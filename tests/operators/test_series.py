@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, grouped, rows_of
-from tidemark.operators.hot_keys import by_group_size
+from tidemark.operators.hot_keys import by_group_size, join_summary
 from tidemark.operators.medians import lower_median
 from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
 from tidemark.operators.smoothing import with_smoothed
@@ -107,3 +107,14 @@ def test_each_group_goes_whole_to_one_method(spark):
         oversized=lambda large: large.withColumn("split", F.lit(True)),
     )
     assert_same_rows(found, [(*row, row[0] == "hot") for row in rows])
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(40_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 1) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert max(map(tasks.count, set(tasks))) < 40_000 / 4

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.matrices import to_matrix
 from tidemark.scratch import materialize
 
@@ -34,7 +35,7 @@ def pairwise_correlation(
     series = materialize(series)
     sizes = series.groupBy("group").agg(F.ceil(F.count("*") / block_series).alias("blocks"))
     tiles = (
-        series.join(sizes, "group")
+        join_summary(series, sizes, ["group"])
         .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .selectExpr("*", "least(block, other) AS row", "greatest(block, other) AS column")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS
+from tidemark.operators.hot_keys import TASK_ROWS, join_summary
 from tidemark.scratch import materialize
 
 
@@ -56,14 +56,14 @@ def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
     labels = mergers.pop()
     for earlier in reversed(mergers):
         onward = labels.selectExpr(*keys, "node AS leader", "leader AS final")
-        labels = earlier.join(onward, [*keys, "leader"], "left").selectExpr(
+        labels = join_summary(earlier, onward, [*keys, "leader"], "left").selectExpr(
             *keys, "node", "coalesce(final, leader) AS leader"
         )
     labels = materialize(labels)
     components = labels.groupBy(*keys, "leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return labels.join(components, [*keys, "leader"]).drop("leader")
+    return join_summary(labels, components, [*keys, "leader"]).drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, keys: list[str], seed: int) -> DataFrame:
@@ -78,6 +78,6 @@ def _choose_leaders(edges: DataFrame, keys: list[str], seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame, keys: list[str]) -> DataFrame:
     for end in ("source", "target"):
-        edges = edges.join(leaders.withColumnRenamed("node", end), [*keys, end])
+        edges = join_summary(edges, leaders.withColumnRenamed("node", end), [*keys, end])
         edges = edges.drop(end).withColumnRenamed("leader", end)
     return edges.where("source != target").distinct()

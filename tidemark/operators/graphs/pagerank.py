@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS
+from tidemark.operators.hot_keys import TASK_ROWS, join_summary
 from tidemark.scratch import materialize
 
 
@@ -52,7 +52,7 @@ def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: floa
         F.count("*").alias("neighbours"), F.sum("weight").alias("total")
     )
     state = materialize(
-        nodes.join(nodes.groupBy(*keys).count(), keys).selectExpr(
+        join_summary(nodes, nodes.groupBy(*keys).count(), keys).selectExpr(
             "*", "1 / count AS score", "1 / count AS previous"
         )
     )

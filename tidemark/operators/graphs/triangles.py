@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.hot_keys import join_summary
 from tidemark.scratch import materialize
 
 
@@ -63,7 +64,7 @@ def _towards_hubs(links: DataFrame, keys: list[str]) -> DataFrame:
     )
     for end in ("low", "high"):
         named = degrees.withColumnsRenamed({"node": end, "count": f"{end}_degree"})
-        links = links.join(named, [*keys, end])
+        links = join_summary(links, named, [*keys, end])
     swaps = (("low", "high"), ("high", "low"), ("up", "down"), ("down", "up"))
     return links.selectExpr(
         *keys, *(f"if(low_degree <= high_degree, {own}, {other}) AS {own}" for own, other in swaps)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS
+from tidemark.operators.hot_keys import TASK_ROWS, join_summary
 from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
 
@@ -28,7 +28,7 @@ def best_routes(edges: DataFrame, keys: Sequence[str], goal: str, max_steps: int
     best = _best(direct, source, "product")
     for _ in range(max_steps - 1):
         onward = best.withColumnRenamed("source", "target")
-        longer = edges.join(onward, [*keys, "target"]).selectExpr(
+        longer = join_summary(edges, onward, [*keys, "target"]).selectExpr(
             *source, "multiplier * product AS product", "array_prepend(route, label) AS route"
         )
         best = _best(direct.union(longer), source, "product")
@@ -111,7 +111,7 @@ def _cycles_by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
         searching = searching.where("NOT done")
         if searching.isEmpty():
             break
-        paths = state.join(searching, keys, "left_semi")
+        paths = join_summary(state, searching, keys, "left_semi")
     return _best(reduce(DataFrame.union, found), keys, "gain").selectExpr(
         *keys, "node", "slice(route, array_position(visited, node), size(route)) AS route"
     )

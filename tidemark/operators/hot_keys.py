@@ -1,4 +1,4 @@
-"""Telling the few oversized groups of a table from the many ordinary ones."""
+"""Keeping the few oversized groups of a table from overloading single tasks."""
 
 from collections.abc import Callable, Sequence
 
@@ -35,3 +35,14 @@ def by_group_size(
     return ordinary(rows.join(large, keys, "left_anti")).unionByName(
         oversized(rows.join(large, keys, "left_semi"))
     )
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that was aggregated by the same ``keys``, hot keys being split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Left alone, it
+    would finish the aggregation inside the join's stage, and a hot key would stay in one task.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

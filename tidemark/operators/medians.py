@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import magnitude_band
-from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size, join_summary
 
 
 def lower_median(
@@ -34,8 +34,9 @@ def lower_median(
     def by_histogram(items: DataFrame) -> DataFrame:
         banded = items.withColumn("band", magnitude_band(name))
         histogram = banded.groupBy(*keys, "band").agg(F.sum("weight").alias("weight"))
+        middle_band = middle_of_group(histogram, "band").drop("weight")
         in_band = (
-            banded.join(middle_of_group(histogram, "band").drop("weight"), [*keys, "band"])
+            join_summary(banded, middle_band, [*keys, "band"])
             .groupBy(*keys, "total", "below", name)
             .agg(F.sum("weight").alias("weight"))
         )

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.matrices import from_dense, to_lists
 from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
@@ -111,7 +112,7 @@ def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
         F.ceil(F.count_if(~F.col("seeks")) / limit).alias("member_shards"),
     )
     return (
-        placed.join(shards.where("seeker_shards > 0 AND member_shards > 0"), "cell")
+        join_summary(placed, shards.where("seeker_shards > 0 AND member_shards > 0"), ["cell"])
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(seeks, seeker_shards, member_shards)) AS own",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY, TICK, shifted, time_slot
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.series import Series, with_neighbours
 
 _SLOTS_PER_PIECE = 32
@@ -48,7 +49,7 @@ def clip_to_points(
     """Cut intervals to the time that their key's points cover, so an absurd end costs nothing."""
     extent = points.groupBy(*keys).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
     clipped = {start: F.greatest(start, "_from"), end: F.least(end, shifted("_to", TICK))}
-    return intervals.join(extent, list(keys)).withColumns(clipped).drop("_from", "_to")
+    return join_summary(intervals, extent, keys).withColumns(clipped).drop("_from", "_to")
 
 
 def asof_join(
@@ -70,12 +71,12 @@ def asof_join(
     if tolerance is None:
         # A key's last row stands for ever, so later left rows look it up at its own time.
         last = right.groupBy(*keys).agg(F.max(right_time).alias("_time"))
-        left = left.join(last, list(keys), "left").withColumn("_time", F.least(left_time, "_time"))
+        left = join_summary(left, last, keys, "left")
+        time = F.when(F.isnotnull(left_time), F.least(left_time, "_time"))
         until = F.coalesce("_until", shifted(right_time, TICK))
     else:
-        left = left.withColumn("_time", F.col(left_time))
+        time = F.col(left_time)
         until = F.least("_until", shifted(right_time, tolerance + TICK))
-    left = left.withColumn("_time", F.when(F.isnotnull(left_time), F.col("_time")))
-    versions = versions.withColumn("_until", until)
+    left, versions = left.withColumn("_time", time), versions.withColumn("_until", until)
     joined = interval_join(left, versions, keys, "_time", right_time, "_until", "left", slot)
     return joined.drop("_time", "_until")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import RATE_SCALE, exact, exact_sum, positive
 from tidemark.functions.labels import BUY, SELL
 from tidemark.functions.times import utc_day
-from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size, join_summary
 from tidemark.operators.series import Series, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
@@ -70,8 +70,7 @@ def depth_near_mid(books: DataFrame, percent: int) -> DataFrame:
         f"CAST(least(floor({both} * {100 + percent} / 200), {_LARGEST_RATE}) AS bigint) AS highest",
     )
     return (
-        books.where(IS_LIVE)
-        .join(limits, SNAPSHOT)
+        join_summary(books.where(IS_LIVE), limits, SNAPSHOT)
         .selectExpr(*blanked_unless("rate BETWEEN lowest AND highest"))
         .distinct()
         .groupBy(*SNAPSHOT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import utc_day
+from tidemark.operators.hot_keys import join_summary
 from tidemark.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -61,6 +62,6 @@ def frequent_order_sizes(orders: DataFrame, percent: int) -> DataFrame:
         orders.where("qty > 0").groupBy(*pair, "qty").agg(F.count("*").alias("order_count"))
     )
     totals = counts.groupBy(*pair).agg(F.sum("order_count").alias("pair_orders"))
-    return counts.join(totals, pair).where(
+    return join_summary(counts, totals, pair).where(
         F.col("order_count") * 100 >= F.col("pair_orders") * percent
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.merge import insert_if_absent
 from tidemark.schemas import PAYLOADS, Table
 from tidemark.sources.bodies import CONFIG
@@ -38,7 +39,8 @@ def live_markets(markets: DataFrame) -> DataFrame:
 
 def with_market_ids(rows: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:
     """Add the ``exchange_id`` and ``market_id`` of a row's exchange and pair; null if unknown."""
-    return with_exchange_ids(rows, exchanges).join(live_markets(markets), STORED_PAIR, "left")
+    named = with_exchange_ids(rows, exchanges)
+    return join_summary(named, live_markets(markets), STORED_PAIR, "left")
 
 
 def route(responses: DataFrame, exchanges: DataFrame, markets: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.labels import null_column_names
 from tidemark.functions.times import parse_utc_timestamp
 from tidemark.operators.columns import any_null, map_columns
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.schemas import BOOKS, CANDLES, STAGED_LEVELS, Table
 from tidemark.session import run_together
@@ -79,8 +80,8 @@ def replace_staged(
     store, table = target.store, target.table
     rows = _as_stored(staged, table, mapping)
     spoiled = rows.where(any_null(table.columns)).select("batch_id").distinct()
-    whole = rows.join(spoiled, "batch_id", "left_anti")
-    refused = rows.join(spoiled, "batch_id", "left_semi")
+    whole = join_summary(rows, spoiled, ["batch_id"], "left_anti")
+    refused = join_summary(rows, spoiled, ["batch_id"], "left_semi")
     refused = refused.withColumn("reason", F.lit("its batch holds a null"))
     run_together(
         store.spark,

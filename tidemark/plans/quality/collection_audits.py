@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
 from tidemark.functions.times import micros_between, shifted
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.medians import lower_median
 from tidemark.operators.picking import last_per_key
 from tidemark.operators.series import Series, collapse_runs, with_neighbours
@@ -100,7 +101,8 @@ def snapshot_gaps(books: DataFrame, factor: int) -> DataFrame:
         )
     )
     usual = lower_median(waits, ["market_id"], "gap_us", "usual_us")
-    return waits.join(usual, "market_id").where(F.col("gap_us") > F.col("usual_us") * factor)
+    compared = join_summary(waits, usual, ["market_id"])
+    return compared.where(F.col("gap_us") > F.col("usual_us") * factor)
 
 
 def reconcile_candle_periods(responses: DataFrame) -> DataFrame:

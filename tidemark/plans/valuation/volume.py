@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import sum_or_zero
 from tidemark.functions.labels import root_symbol
 from tidemark.functions.times import utc_day, utc_month, utc_week
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.picking import top_per_key
 from tidemark.plans.access.views import scaled_candles, with_exchange
 from tidemark.plans.valuation.pricing import convert_value_usd
@@ -103,7 +104,7 @@ def exchange_share(scaled: DataFrame) -> DataFrame:
     totals = volumes.groupBy(*pair_month).agg(
         F.sum("base_vol").alias("total"), F.expr("sum(base_vol * base_vol) AS squares")
     )
-    return volumes.join(totals, pair_month).selectExpr(
+    return join_summary(volumes, totals, pair_month).selectExpr(
         *volumes.columns, "base_vol / total AS share", "squares / (total * total) AS concentration"
     )
 

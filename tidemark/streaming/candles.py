@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.amounts import sum_or_zero
 from tidemark.functions.times import utc_day
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.merge import upsert
 from tidemark.plans.access.views import scaled_candles, with_market
 from tidemark.plans.ingest.staging import candle_versions, quarantine_incomplete_rows
@@ -65,9 +66,9 @@ def start_daily_usd_volume(
         touched = with_market(versions, markets).withColumns(day).select(*key).distinct()
         newest = store[CANDLES].read(store[CANDLES].periods_of(versions))
         scaled = scaled_candles(newest, markets, config).withColumns(day)
+        priced = with_last_known_price(scaled, metrics, "time_open", "base_asset")
         rows = (
-            with_last_known_price(scaled, metrics, "time_open", "base_asset")
-            .join(touched, key, "left_semi")
+            join_summary(priced, touched, key, "left_semi")
             .groupBy(*key)
             .agg(
                 F.count("*").alias("candle_count"),
