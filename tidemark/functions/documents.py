@@ -49,7 +49,8 @@ def is_empty_list(value: Column) -> Column:
 def _with_single_value(
     text: ColumnOrName, schema: str, result: Callable[[Column], Column]
 ) -> Column:
-    # Inside a list, leftovers after the value become syntax errors or extra items. The keys on
+    # The text is parsed as {"frame": {"<hash>": [<text>], "<hash>": []}}.
+    # Inside the list, leftovers after the value become syntax errors or extra items. The keys on
     # both sides are the text's own hash, so the text can't close or reopen the frame unnoticed.
     seal = F.xxhash64(text).cast("string")
     opening = [F.lit('{"frame":{"'), seal, F.lit('":[')]

@@ -58,6 +58,7 @@ def nearest_neighbours(
 
 
 def _roles(members: DataFrame, seekers: DataFrame) -> DataFrame:
+    """The vectors that can be found and those that search, told apart by ``seeks``."""
     return members.withColumn("seeks", F.lit(False)).union(seekers.withColumn("seeks", F.lit(True)))
 
 
@@ -129,8 +130,9 @@ def _search_tile(tile: pa.Table, count: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, matrix, seeks = tile["id"].to_numpy(), from_dense(tile["vector"]), tile["seeks"].to_numpy()
     seekers, members = ids[seeks], ids[~seeks]
-    best = _most_similar(seekers, matrix[seeks], members, matrix[~seeks], count)
-    seeker, member, similarity = best
+    seeker, member, similarity = _most_similar(
+        seekers, matrix[seeks], members, matrix[~seeks], count
+    )
     return pa.table({"id": seekers[seeker], "neighbour": members[member], "similarity": similarity})
 
 

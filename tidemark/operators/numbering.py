@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.scratch import materialize
@@ -15,14 +15,15 @@ def with_consecutive_ids(
     # A sort splits the rows into ranges by a sample, so they are written before being used twice.
     place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(place))
-    # One row per range, and one in front of them for the ids that are taken.
-    sizes = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-        .union(taken.agg(F.lit(-1), F.coalesce(F.max(id_column), F.lit(0)), F.lit(None)))
-    )
-    last_id = F.sum("size").over(Window.orderBy("_range"))
-    entries = sizes.select(F.struct("_range", last_id - F.col("last")).alias("entry"))
-    offsets = entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
-    number = F.col("_serial") + F.element_at(offsets, F.col("_range"))
-    return ranges.select(*rows.columns, number.alias(id_column))
+    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    if not sizes:
+        return ranges.selectExpr(*rows.columns, f"_serial AS {id_column}")
+
+    # Serials are consecutive within a range, so one offset per range turns them into ids.
+    (last_id,) = taken.agg(F.coalesce(F.max(id_column), F.lit(0))).first()
+    offsets = []
+    for number, size, last_serial in sizes:
+        last_id += size
+        offsets.append(f"{number}, {last_id - last_serial}L")
+    offset = f"map({', '.join(offsets)})[_range]"
+    return ranges.selectExpr(*rows.columns, f"_serial + {offset} AS {id_column}")

@@ -10,7 +10,7 @@ and rows are.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import is_usable_price, nan_to_null
@@ -38,17 +38,17 @@ def price_calendar(rows: DataFrame, metrics: DataFrame, time: str, asset: str) -
         .groupBy("price_time")
         .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
     )
-    # The vendor delivers once a day, so this window holds a row per day whatever the input's size.
-    in_order = Window.orderBy("price_time")
-    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    end = shifted(F.max("last_time").over(overall), TICK)
-    calendar = deliveries.select(
-        "price_time",
-        F.least(F.lead("price_time").over(in_order), end).alias("next_time"),
-        F.min("first_time").over(overall).alias("start"),
+    # The vendor delivers once a day, so this list has an entry per day whatever the input's size.
+    summary = deliveries.agg(
+        F.sort_array(F.collect_list("price_time")).alias("times"),
+        midnight(utc_day(F.min("first_time"))).alias("start"),
+        shifted(F.max("last_time"), TICK).alias("stop"),
+    )
+    return materialize(
+        summary.selectExpr("*", "posexplode(times) AS (pos, price_time)")
+        .where("price_time >= start AND price_time < stop")
+        .selectExpr("price_time", "least(get(times, pos + 1), stop) AS next_time")
     )
-    in_use = F.col("price_time").between(midnight(utc_day("start")), shifted("next_time", -TICK))
-    return materialize(calendar.where(in_use).drop("start"))
 
 
 def with_price_time(rows: DataFrame, calendar: DataFrame, time: str) -> DataFrame:
