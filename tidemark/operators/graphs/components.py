@@ -1,65 +1,38 @@
-"""Connected components."""
+"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+Each step merges every node into one of its neighbours, chosen by a fresh hash. That shrinks any
+graph by a constant factor, so even a long chain takes few steps.
+"""
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS, join_summary
-from tidemark.scratch import materialize
+from tidemark.operators.hot_keys import join_summary
+from tidemark.scratch import Relay, materialize
 
 
-def connected_components(
-    edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_ROWS
-) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``component``, named by the smallest member, and ``component_size``.
 
     Edges work both ways.
     """
+    keys, relay = list(keys), Relay()
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    return solve_graphs(
-        edges.selectExpr(*keys, both_ways).distinct(),
-        keys,
-        task_edges,
-        _in_task,
-        partial(_by_joins, keys=list(keys)),
-        f"component {dict(edges.dtypes)['source']}, component_size bigint",
-    )
-
-
-def _in_task(bundle: Bundle) -> pd.DataFrame:
-    smallest = np.arange(len(bundle.nodes))
-    while (smallest[bundle.source] != smallest[bundle.target]).any():
-        np.minimum.at(smallest, smallest[bundle.source], smallest[bundle.target])
-        smallest = smallest[smallest]
-    names = bundle.nodes["node"].to_numpy()
-    sizes = np.bincount(smallest)
-    return bundle.nodes.assign(component=names[smallest], component_size=sizes[smallest])
-
-
-def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
-
-    Each step merges every node into one of its neighbours, chosen by a fresh hash. That shrinks
-    any graph by a constant factor, so even a long chain takes few steps.
-    """
-    remaining = materialize(edges)
+    remaining = relay.save(edges.selectExpr(*keys, both_ways).distinct())
     mergers = []
     while not mergers or not remaining.isEmpty():
         mergers.append(_choose_leaders(remaining, keys, seed=len(mergers)))
-        remaining = materialize(_contract(remaining, mergers[-1], keys))
+        remaining = relay.save(_contract(remaining, mergers[-1], keys))
 
     labels = mergers.pop()
     for earlier in reversed(mergers):
         onward = labels.selectExpr(*keys, "node AS leader", "leader AS final")
-        labels = join_summary(earlier, onward, [*keys, "leader"], "left").selectExpr(
+        labels = earlier.join(onward, [*keys, "leader"], "left").selectExpr(
             *keys, "node", "coalesce(final, leader) AS leader"
         )
-    labels = materialize(labels)
+    labels = relay.save(labels)
     components = labels.groupBy(*keys, "leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -71,13 +44,12 @@ def _choose_leaders(edges: DataFrame, keys: list[str], seed: int) -> DataFrame:
     source, target = (
         f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("source", "target")
     )
-    return edges.groupBy(*keys, F.col("source").alias("node")).agg(
-        F.expr(f"min(least({source}, {target})).node AS leader")
-    )
+    leader = F.expr(f"min(least({source}, {target})).node AS leader")
+    return materialize(edges.groupBy(*keys, F.col("source").alias("node")).agg(leader))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, keys: list[str]) -> DataFrame:
     for end in ("source", "target"):
-        edges = join_summary(edges, leaders.withColumnRenamed("node", end), [*keys, end])
+        edges = edges.join(leaders.withColumnRenamed("node", end), [*keys, end])
         edges = edges.drop(end).withColumnRenamed("leader", end)
     return edges.where("source != target").distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -23,10 +24,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """Make a new shared folder that is removed when Spark stops, or its scratch scope ends."""
-    folder = TemporaryFolder(spark, _scratch_root(spark))
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove)
-    return folder.path
+    return _temporary_folder(spark).path
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -42,6 +40,27 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """The state of a computation in steps, of which only the latest stays on disk.
+
+    Disk use then follows the size of one step rather than the number of steps.
+    """
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``; then free the shuffle files and the state that was saved before."""
+        spark = rows.sparkSession
+        folder = _temporary_folder(spark)
+        with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(folder.path, mode="append", compression="zstd")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove what was materialized in it, so that streams pile nothing up."""
@@ -50,6 +69,25 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # Of several threads, only the one that changed the setting changes it back.
+        if before != value:
+            spark.conf.set(name, before)
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
