@@ -1,5 +1,6 @@
 """Shaping and checking the columns of a table."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ def map_columns(rows: DataFrame, mapping: Mapping[str, str], keep: Iterable[str]
     return rows.select(*renamed, *(name for name in keep if name not in mapping.values()))
 
 
+def private_name() -> str:
+    """A column name that no table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def any_null(names: Iterable[str]) -> Column:
     """Whether at least one of the named columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
