@@ -64,10 +64,10 @@ def repeated_spans(pieces: DataFrame, min_length: int, spacing: int) -> DataFram
     stretches = _sorted(state.mapInArrow(pairing.flanked, _PAIRS))
     settle = partial(_settle_windows, spacing=spacing)
     windows = Relay().save(stretches.mapInArrow(settle, f"{_PAIRS}, windows int"))
-    undecided = windows.where("rank IS NOT NULL")
-    shared = undecided.groupBy(*_KEY).agg(F.expr("count(*) > 1 OR bool_or(copied) AS repeated"))
+    at_ends = windows.where("rank IS NOT NULL")
+    shared = at_ends.groupBy(*_KEY).count().where("count > 1")
     repeated = windows.where("rank IS NULL").unionByName(
-        join_summary(undecided, shared.where("repeated"), _KEY, "left_semi")
+        join_summary(at_ends.where("NOT copied"), shared, _KEY, "left_semi")
     )
     end = f"position + windows + {min_length - 1} AS end"
     spans = merge_spans(repeated.selectExpr("piece", "position AS start", end), ["piece"])
