@@ -1,22 +1,18 @@
 """Adding results to a caller's table, whatever its columns are called."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.columns import private_name
+
 
 def text_of(column: str) -> Column:
     """The column as valid UTF-8, null being empty."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def private_name() -> str:
-    """A column name that no table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def row_key(id_column: str, text: str) -> dict[str, Column]:
     """Two numbers, never null, that stand for a row's id and text.
 

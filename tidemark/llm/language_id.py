@@ -27,9 +27,10 @@ from tidemark.llm.batches import (
     split_words,
     to_buffer,
 )
-from tidemark.llm.columns import private_name, text_of
+from tidemark.llm.columns import text_of
 from tidemark.llm.scripts import NO_LETTER, OTHER_LETTER, SCRIPT_COUNT, script_table
 from tidemark.llm.viterbi import best_labels
+from tidemark.operators.columns import private_name
 
 UNDETERMINED = "und"
 

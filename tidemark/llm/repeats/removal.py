@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import look_up, private_name, row_key, text_of
+from tidemark.llm.columns import look_up, row_key, text_of
 from tidemark.llm.repeats.candidates import candidate_pieces
 from tidemark.llm.repeats.doubling import repeated_spans
 from tidemark.llm.repeats.spans import merge_spans
+from tidemark.operators.columns import private_name
 from tidemark.operators.hot_keys import join_summary
 from tidemark.scratch import scratch_scope, temporary_path
 

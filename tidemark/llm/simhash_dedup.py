@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.batches import bounds_of, sliced_udf, split_words, to_buffer, unroll
-from tidemark.llm.columns import look_up, private_name, row_key, text_of
+from tidemark.llm.columns import look_up, row_key, text_of
 from tidemark.llm.votes import vote
+from tidemark.operators.columns import private_name
 from tidemark.operators.graphs.components import connected_components
 from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.picking import top_per_key
