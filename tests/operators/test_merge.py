@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, candle, frame, rows_of
@@ -47,6 +50,23 @@ def test_an_older_version_never_replaces_a_newer_one(spark, store):
     assert_same_rows(store.read(CANDLES), [newer])
 
 
+def test_an_upsert_writes_only_what_changes_and_a_replay_nothing(spark, store):
+    def written():
+        files = Path(store.folder.path).rglob("*")
+        return {f: pq.read_metadata(f).num_rows if f.suffix == ".parquet" else 0 for f in files}
+
+    month = [candle(market, at(f"2024-01-{day}")) for market in range(50) for day in (10, 20)]
+    store[CANDLES].append(frame(spark, CANDLES, month))
+    restated = candle(0, at("2024-01-10"), volume=1)
+    upsert(store[CANDLES], frame(spark, CANDLES, [restated, month[7]]))
+    after_first = written()
+    assert sum(after_first.values()) == len(month) + 1
+
+    upsert(store[CANDLES], frame(spark, CANDLES, [restated, month[7]]))
+    assert written() == after_first
+    assert_same_rows(store.read(CANDLES), [restated, *month[1:]])
+
+
 def test_a_key_of_the_callers_choice_matches_across_periods(spark, store):
     store[CANDLES].append(frame(spark, CANDLES, [candle(1, at("2024-01-01"))]))
     moved = candle(1, at("2024-02-01"))

@@ -1,11 +1,14 @@
 import math
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tests.support import at, duck, physical_plan, rows_of, write_tables
+from tests.support import arrow_table, at, duck, physical_plan, rows_of, write_tables
 from tidemark.plans.access import jobs
+from tidemark.plans.ingest.jobs import load_metric_feed, vendor_metric_series
+from tidemark.plans.steps.jobs import metric_pivot
 
 
 def test_metrics_come_back_by_date_with_assets_in_alphabetical_order(spark, tmp_path):
@@ -28,6 +31,30 @@ def test_metrics_come_back_by_date_with_assets_in_alphabetical_order(spark, tmp_
     ]
 
 
+def test_a_pivot_leaves_out_the_dates_of_other_assets(spark, tmp_path):
+    rows = [("a", at("2024-01-01"), 1.0, 2.0, 3.0), ("other", at("2024-01-02"), 1.0, 2.0, 3.0)]
+    table = metric_pivot(spark, write_tables(tmp_path, asset_metrics=rows), assets=["a"])
+    assert rows_of(table) == [(at("2024-01-01"), 2.0)]
+
+
+def test_a_new_metric_is_served_whether_it_comes_as_a_column_or_by_feed(spark, tmp_path):
+    day, stamp = at("2024-01-01"), "2024-01-01T02:00:00+02:00"
+    feed = [(1, "a", "Fees", stamp, "7", day), (2, "a", "hash.rate", stamp, "9", day)]
+    folder = write_tables(tmp_path, metric_feed=feed)
+    wide = arrow_table("asset string, time timestamp, hash.rate bigint", [("a", day, 5)])
+    pq.write_table(wide, tmp_path / "asset_metrics.parquet")
+
+    def served(metric, **options):
+        return rows_of(jobs.metric_table(spark, folder, metric, ["a"], **options))
+
+    with pytest.raises(ValueError, match="unknown metric"):
+        served("Fees")
+    load_metric_feed(spark, folder, folder)
+    vendor_metric_series(spark, folder, folder)
+    assert served("hash.rate") == [(day, 5.0)] and served("Fees") == [(day, 7.0)]
+    assert served("hash.rate", from_series=True) == [(day, 9.0)] and served("fees") == []
+
+
 def test_two_rows_for_one_cell_are_an_error(spark, tmp_path):
     folder = write_tables(tmp_path, asset_metrics=[("velk", at("2024-01-01"), None, 1.0, 1.0)] * 2)
     with pytest.raises(SparkRuntimeException, match="several rows"):
@@ -35,7 +62,7 @@ def test_two_rows_for_one_cell_are_an_error(spark, tmp_path):
 
 
 def test_a_scan_without_options_returns_the_whole_table(spark, sample_dir):
-    scanned = jobs.table_scan(spark, sample_dir, "market_config", None, None)
+    scanned = jobs.table_scan(spark, sample_dir, "market_config")
     assert sorted(rows_of(scanned)) == sorted(rows_of(duck(sample_dir, "FROM market_config")))
 
 

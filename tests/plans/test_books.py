@@ -35,7 +35,8 @@ def test_oversized_snapshots_give_the_same_results(spark, awkward_dir):
     books, config = read_tables(spark, awkward_dir, BOOKS, MARKET_CONFIG)
     found = depth.slippage(books, config, 25, task_rows=7)
     assert_same_rows(found, sql_result(awkward_dir, "slippage"))
-    assert_same_rows(quotes.top_of_book(books, task_rows=7), sql_result(awkward_dir, "top_of_book"))
+    scattered = books.repartition(7)
+    assert_same_rows(quotes.top_of_book(scattered), sql_result(awkward_dir, "top_of_book"))
 
 
 def test_depth_curves_come_in_order_of_rate(spark, awkward_dir):

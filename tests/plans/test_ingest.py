@@ -7,17 +7,20 @@ from tests.support import (
     assert_same_rows,
     at,
     book_body,
+    candle,
     candle_body,
     config_body,
     duck,
     frame,
     payload,
+    rows_of,
     sql_result,
     write_tables,
 )
-from tidemark.functions.times import HOUR
-from tidemark.plans.ingest import jobs, staging
-from tidemark.plans.ingest.collector import collect
+from tidemark.functions.times import DAY, HOUR
+from tidemark.plans.ingest import facts, jobs, staging
+from tidemark.plans.ingest.archive import ARCHIVED_BOOKS
+from tidemark.plans.ingest.collector import collect, route_payloads
 from tidemark.plans.ingest.metric_feed import UNUSABLE_FEED_ROWS
 from tidemark.plans.ingest.routing import REJECTS
 from tidemark.schemas import (
@@ -28,9 +31,11 @@ from tidemark.schemas import (
     MARKET_CONFIG,
     MARKETS,
     PAYLOADS,
+    STAGED_CANDLES,
 )
 from tidemark.sources.landing import UNREADABLE_LINES, land_payloads
 from tidemark.sources.store import Store
+from tidemark.streaming.candles import merge_staged
 
 DAY_START = at("2024-03-01")
 RESPONSES = [
@@ -69,6 +74,7 @@ def assert_collected(store):
     refused = [(5, "response"), (6, "level"), (11, "market"), (12, "exchange")]
     assert_same_rows(store.read(REJECTS).select("payload_id", "stage"), refused)
     assert store.read(UNREADABLE_LINES).count() == 1
+    assert_same_rows(store.read(facts.OVERSIZED_BOOKS).select("rate", "qty"), [(1, 2**63), (2, 1)])
 
 
 def test_collecting_twice_changes_nothing(store, run_collection):
@@ -77,8 +83,9 @@ def test_collecting_twice_changes_nothing(store, run_collection):
         assert_collected(store)
 
 
-def test_a_collection_survives_a_crash_at_each_write(store, run_collection, crash_before):
-    for table in (EXCHANGES, MARKETS, MARKET_CONFIG, BOOKS, CANDLES):
+@pytest.mark.parametrize("tables", [(EXCHANGES, MARKETS, MARKET_CONFIG, BOOKS), (CANDLES,)])
+def test_a_collection_survives_a_crash_at_each_write(store, run_collection, crash_before, tables):
+    for table in tables:
         crash_before(table)
         with pytest.raises(OSError):
             run_collection()
@@ -130,3 +137,65 @@ def test_unusable_feed_rows_are_kept_with_their_reason(spark, awkward_dir, store
     reasons = ["no asset", "unknown metric", "invalid time", "invalid value"]
     assert_same_rows(unusable.select("reason").distinct(), [(reason,) for reason in reasons])
     assert unusable.count() == unusable.select("feed_id").distinct().count()
+
+
+def test_a_reused_store_holds_each_refusal_once_and_only_while_it_stands(spark, tmp_path):
+    responses = [RESPONSES[number - 1] for number in (1, 2, 5, 11)] * 2
+    tables = {"exchanges": [], "markets": [], "market_config": [], "payloads": responses}
+    folder = write_tables(tmp_path, collector_runs=[(1, NOON, "x.example")], **tables)
+
+    def assert_refused(*expected):
+        returned = jobs.route_rejects(spark, folder, folder)
+        for rejects in (returned, Store(spark, folder).read(REJECTS)):
+            assert_same_rows(rejects.select("payload_id", "stage"), [(5, "response"), *expected])
+
+    assert_refused((1, "exchange"), (2, "exchange"), (11, "exchange"))
+    jobs.register_exchanges(spark, folder, folder)
+    assert_refused((2, "market"), (11, "market"))
+    jobs.refresh_markets(spark, folder, folder)
+    assert_refused((11, "market"))
+
+
+@pytest.mark.parametrize("kinds", [("staged", "payload"), ("payload", "staged")])
+def test_ids_settle_a_tie_only_within_one_kind_of_source(spark, tmp_path, kinds):
+    listed = {"exchanges": [(1, "x.example")], "markets": [(1, 1, "a_b", "a", "b")]}
+    store = Store(spark, write_tables(tmp_path, **listed))
+
+    def volume_after(kind, number):
+        if kind == "staged":
+            row = (number, 1, *candle(1, NOON, number))
+            merge_staged(store, frame(spark, STAGED_CANDLES, [row]))
+        else:
+            sent = frame(spark, PAYLOADS, [payload(number, "candles", candle_body((NOON, number)))])
+            facts.merge_candles(store, route_payloads(store, sent, ["candles"]))
+        return store.read(CANDLES).first().base_volume
+
+    first, second = kinds
+    assert volume_after(first, 900) == 900
+    assert volume_after(second, 5) == volume_after(second, 4) == 5
+
+
+def test_a_rebuild_reports_faulty_books_though_it_stores_none(spark, tmp_path, store):
+    folder = write_tables(tmp_path / "input", payloads=RESPONSES[:5], asset_metrics=[])
+    jobs.collect_and_report(spark, folder, store.folder.path)
+    assert rows_of(store.read(REJECTS).select("payload_id", "kind")) == [(5, "orderbook")]
+    assert store.read(BOOKS).isEmpty()
+
+
+def test_archiving_survives_a_crash_at_each_write_and_then_changes_nothing(
+    spark, tmp_path, crash_before
+):
+    old = [(1, NOON - 3 * DAY - HOUR, "buy", 5, 6)] * 2
+    times = [NOON - 3 * DAY, NOON - 2 * DAY - HOUR, NOON - 2 * DAY, NOON]
+    staying = [(1, time, "buy", 5, 6) for time in times] + [(2, *old[0][1:])]
+    folder = write_tables(tmp_path, books=old + staying)
+    for table in (ARCHIVED_BOOKS, BOOKS):
+        crash_before(table)
+        with pytest.raises(OSError):
+            jobs.archive_old_books(spark, folder, folder)
+    jobs.archive_old_books(spark, folder, folder)
+    files = set(tmp_path.rglob("*"))
+    jobs.archive_old_books(spark, folder, folder)
+    assert set(tmp_path.rglob("*")) == files
+    assert_same_rows(Store(spark, folder).read(BOOKS), staying)
+    assert_same_rows(Store(spark, folder).read(ARCHIVED_BOOKS), old)

@@ -1,9 +1,11 @@
+from datetime import timedelta
+
 import pytest
 
 from tests.support import assert_same_rows, at, candle, frame, rows_of, write_tables
 from tidemark.plans.valuation import jobs
 from tidemark.plans.valuation.pricing import convert_value_usd
-from tidemark.plans.valuation.refresh import DAILY_VOLUME, REPORT_CALENDAR
+from tidemark.plans.valuation.refresh import DAILY_VOLUME, REPORT_CALENDAR, build_report
 from tidemark.schemas import ASSET_METRICS, CANDLES
 from tidemark.sources.store import Store
 
@@ -39,6 +41,34 @@ def test_prices_before_the_first_day_are_not_used(spark):
     assert dollars(spark, [(SECOND, "a", 1.0)], [("a", FIRST, 100.0)]) == [None]
 
 
+def test_prices_within_a_day_are_told_apart(spark):
+    times = [FIRST + timedelta(seconds=number**2) for number in range(1, 400)]
+    prices = [("a", time, float(number)) for number, time in enumerate(times)]
+    holdings = [(time + timedelta(seconds=2), "a", 1.0 + n) for n, time in enumerate(times)]
+    assert dollars(spark, holdings, prices) == [n * (n + 1) for n in range(len(times))]
+
+
+def test_a_valued_table_can_be_valued_again_and_keeps_every_column(spark):
+    columns = "_time timestamp, _root string, _price double, asset string, _slot double"
+    rows = frame(spark, columns, [(FIRST, "a", 1.0, "a", 1.0), (SECOND, "a", 2.0, "b", 3.0)])
+    metrics = frame(spark, ASSET_METRICS, [("a", FIRST, 10.0, 0, 0), ("b", SECOND, 7.0, 0, 0)])
+    once = convert_value_usd(rows, metrics, "_time", "_root", "_price")
+    twice = convert_value_usd(once, metrics, "_time", "asset", "_slot", into="fee")
+    assert twice.columns == [*rows.columns, "price_time", "_price_usd", "_slot_price_time", "fee"]
+    assert sorted(rows_of(twice))[1] == (SECOND, "a", 2.0, "b", 3.0, FIRST, 20.0, SECOND, 21.0)
+
+
+@pytest.mark.parametrize(
+    "time", ["DATE '2018-01-01'", "TIMESTAMP_NTZ '2018-01-01 23:59:59'", "'2018-01-01 23:59:59'"]
+)
+def test_a_time_without_a_zone_is_utc_whatever_the_session(spark, time):
+    rows = spark.sql(f"SELECT {time} AS held, 'a' AS coin, 2 AS amount")
+    metrics = frame(spark, ASSET_METRICS, [("a", FIRST, 10.0, 0, 0), ("a", SECOND, 7.0, 0, 0)])
+    valued = convert_value_usd(rows, metrics, "held", "coin", "amount")
+    assert valued.dtypes[0] == rows.dtypes[0]
+    assert rows_of(valued.select("price_time", "amount_usd")) == [(FIRST, 20.0)]
+
+
 def test_the_daily_report_is_ordered(spark, sample_dir):
     keys = rows_of(jobs.daily_usd_volume(spark, sample_dir).select("day", "market"))
     assert keys == sorted(keys)
@@ -80,3 +110,11 @@ def test_a_stopped_refresh_can_be_repeated(spark, newcomer_dir, crash_before):
         with pytest.raises(OSError):
             jobs.refresh_daily_volume(spark, newcomer_dir, newcomer_dir)
     assert_refreshed(jobs.refresh_daily_volume(spark, newcomer_dir, newcomer_dir))
+
+
+def test_a_rebuild_drops_a_month_that_has_become_empty(spark, newcomer_dir):
+    store = Store(spark, newcomer_dir)
+    build_report(store, store.read(ASSET_METRICS))
+    store[CANDLES].replace(frame(spark, CANDLES, []), ["2023-12-01"])
+    build_report(store, store.read(ASSET_METRICS))
+    assert sorted(day.month for day, *_ in rows_of(store.read(DAILY_VOLUME))) == [1, 2]

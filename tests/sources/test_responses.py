@@ -59,7 +59,9 @@ def as_payloads(spark, cases):
 
 def test_only_bodies_that_follow_every_rule_are_sound(spark):
     payloads = as_payloads(spark, SOUND + UNSOUND)
-    verdicts = rows_of(decode(payloads).orderBy("payload_id").select("stage", "reason"))
+    of_both_copies = rows_of(decode(payloads).orderBy("payload_id").select("stage", "reason"))
+    verdicts = of_both_copies[::2]
+    assert verdicts == of_both_copies[1::2]
     assert verdicts[: len(SOUND)] == [(None, None)] * len(SOUND)
     assert [stage for stage, reason in verdicts if reason] == ["body"] * len(UNSOUND)
 
@@ -85,7 +87,7 @@ def test_monstrous_bodies_are_refused_without_failing_the_job(spark):
     bodies = ["[" * depth + "]" * depth for depth in (900, 50_000)]
     bodies += ["9" * 5000, '{"' + "k" * 100_000 + '": 1}', '"\\ud800"']
     decoded = decode(as_payloads(spark, [(kind, body) for kind in KINDS for body in bodies]))
-    assert decoded.where("reason IS NOT NULL").count() == len(KINDS) * len(bodies)
+    assert decoded.where("reason IS NOT NULL").count() == 2 * len(KINDS) * len(bodies)
 
 
 def test_required_keys_are_checked_in_order(spark):
@@ -118,3 +120,10 @@ def test_a_body_is_parsed_once_and_other_kinds_are_not_read(spark, sample_dir):
     plan = physical_plan(read_responses(spark, sample_dir, "orderbook"))
     assert plan.count("from_json") == 1
     assert "EqualTo(kind,orderbook)" in plan
+
+
+def test_no_raw_body_is_shuffled(spark, sample_dir):
+    plan = physical_plan(read_responses(spark, sample_dir, "candles"))
+    above_the_shuffle, _ = plan.split("Exchange")
+    assert "body" not in above_the_shuffle
+    assert "Exchange" not in physical_plan(decode(frame(spark, PAYLOADS, [payload(1, "x", "")])))

@@ -2,8 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, candle, frame, write_tables
+from tests.support import assert_same_rows, at, candle, frame, physical_plan, write_tables
 from tidemark.schemas import CANDLES, EXCHANGES
+from tidemark.sources.files import Folder
 from tidemark.sources.store import Store
 
 JANUARY, FEBRUARY = candle(1, at("2024-01-31 23:00")), candle(1, at("2024-02-01"))
@@ -86,3 +87,38 @@ def test_compacting_keeps_the_rows_and_names_what_is_unused(spark, store):
     unused = [Path(path).name for path in table.superseded_paths()]
     assert unused == ["00000002-append", "00000003-append"]
     assert not any(name in file for name in unused for file in table.read().inputFiles())
+
+
+def test_updates_supersede_rows_until_compacting_folds_them_in(spark, tmp_path):
+    store = Store(spark, write_tables(tmp_path / "export", candles=[JANUARY, FEBRUARY])).branch()
+    newcomer, table = candle(2, at("2024-02-03")), store[CANDLES]
+    table.update(frame(spark, CANDLES, [candle(1, at("2024-02-01"), volume=5), newcomer]))
+    table.update(frame(spark, CANDLES, [RESTATED]))
+    assert_same_rows(table.read(), [JANUARY, RESTATED, newcomer])
+    assert_same_rows(table.read_days([newcomer[1].date(), JANUARY[1].date()]), [JANUARY, newcomer])
+
+    (described,) = store.written_tables()
+    store[described].compact()
+    assert_same_rows(table.read(), [JANUARY, RESTATED, newcomer])
+    assert "Join" not in physical_plan(table.read()) and len(table.superseded_paths()) == 2
+
+
+def test_a_read_does_not_list_the_earlier_writes(spark, store, monkeypatch):
+    for market_id in range(3):
+        store[CANDLES].append(frame(spark, CANDLES, [candle(market_id, at("2024-02-01"))]))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *a: listed.append(a[1]) or names(*a))
+    assert store.read(CANDLES).count() == 3 and set(listed) == {"candles"}
+
+
+def test_both_bounds_of_a_period_reach_the_files_of_an_export(spark, tmp_path):
+    table = Store(spark, write_tables(tmp_path, candles=[JANUARY, FEBRUARY]))[CANDLES]
+    scan = table.read(["2024-01-01"])._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(time_open" in pushed and "LessThan(time_open" in pushed
+
+
+def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, store):
+    frame(spark, CANDLES, [JANUARY]).write.parquet(f"{store.folder.path}/candles")
+    with pytest.raises(ValueError, match="candles.parquet"):
+        store.read(CANDLES)

@@ -18,6 +18,7 @@ from tests.support import (
     sql_result,
 )
 from tidemark.functions.times import HOUR
+from tidemark.plans.ingest.routing import REJECTS
 from tidemark.schemas import (
     ASSET_METRICS,
     BOOKS,
@@ -122,6 +123,31 @@ def test_a_replayed_part_of_a_snapshot_raises_no_false_alert(spark, store):
     assert rows_of(store.read(quotes.PRICE_JUMPS).select("mid", "previous_mid")) == [(200.0, 105.0)]
 
 
+def test_a_lagging_market_gets_its_alert_and_late_rows_are_kept(spark, store):
+    def book(market_id, hours, mid):
+        time = NOON + hours * HOUR
+        return [(market_id, time, "buy", mid - 1, 1), (market_id, time, "sell", mid + 1, 1)]
+
+    alerts = quotes.PriceJumpAlerts(store)
+    alerts.apply(frame(spark, BOOKS, book(1, 0, 100) + book(2, 5, 100)))
+    alerts.apply(frame(spark, BOOKS, book(1, 1, 200) + book(2, 4, 300)))
+    alerts.finish()
+    assert rows_of(store.read(quotes.PRICE_JUMPS).select("market_id", "change")) == [(1, 1.0)]
+    assert_same_rows(store.read(quotes.LATE_LEVELS), book(2, 4, 300))
+
+
+def test_a_book_with_an_overflowing_level_is_reported_and_still_counted(spark, store):
+    # The responses are made up for the test.
+    responses = [
+        payload(1, "config", config_body(("a_b", "a", "b", 10))),
+        payload(2, "orderbook", book_body((1, 2**62, 1), (2, 1, 2), (1, 2**62, 1))),
+    ]
+    landing = land_payloads(frame(spark, PAYLOADS, responses))
+    ingest.start_ingest(stream_lines(spark, landing), store).awaitTermination()
+    assert rows_of(ingest.holdings_by_pair(store).select("snapshots", "levels")) == [(1, 2)]
+    assert rows_of(store.read(REJECTS).select("payload_id", "stage")) == [(2, "level")]
+
+
 def test_ingest_lets_facts_wait_and_follows_a_renamed_pair(spark, store, tmp_path, crash_before):
     # The responses are made up for the test.
     early_book = payload(1, "orderbook", book_body((5, 1, 1), (6, 1, 2)))

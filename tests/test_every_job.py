@@ -9,8 +9,8 @@ from tidemark import catalog
 
 JOBS = catalog.jobs()
 
-# Summaries of a whole table have a row even if the table has none.
-ALWAYS_ONE_ROW = {"time_bounds", "day_bounds"}
+# Summaries of a whole table, or of each column, have their rows even if the table has none.
+FIXED_ROWS = {"time_bounds": 1, "day_bounds": 1, "profile_store": 30}
 
 
 @pytest.fixture(scope="module")
@@ -49,4 +49,4 @@ def test_job_matches_its_sql(outcomes, request, name, data):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_accepts_empty_tables(outcomes, name, data):
     actual, _ = outcomes[name, data].result()
-    assert actual.num_rows == (name in ALWAYS_ONE_ROW)
+    assert actual.num_rows == FIXED_ROWS.get(name, 0)

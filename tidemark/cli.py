@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidemark import catalog
 from tidemark.plans.access.adhoc import run_sql
 from tidemark.plans.ingest.collector import collect
-from tidemark.schemas import STORED_TABLES
 from tidemark.session import build_session
 from tidemark.sources.landing import stream_lines
 from tidemark.sources.store import Store
@@ -64,9 +63,9 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the stored tables' small files, and list the folders that are no longer used."""
+    """Merge every table's small files and updates, and list the folders no longer used."""
     store = Store(build_session(), options.store)
-    for table in STORED_TABLES:
+    for table in store.written_tables():
         store[table].compact()
         for path in store[table].superseded_paths():
             print(path)

@@ -27,7 +27,7 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
-def floor_divide(amount: Column, divisor: int) -> Column:
+def floor_divide(amount: Column, divisor: int | Column) -> Column:
     """Whole-number division towards minus infinity, without a detour through floating point."""
     by = F.lit(divisor)
     return F.call_function("div", amount - F.pmod(amount, by), by)

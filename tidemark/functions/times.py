@@ -74,6 +74,19 @@ def midnight(day: ColumnOrName) -> Column:
     return slot_start(F.unix_date(day), DAY)
 
 
+def as_instant(time: ColumnOrName, kind: str) -> Column:
+    """A value of the Spark type ``kind`` as an instant. Whatever has no zone is read as UTC."""
+    time = as_column(time)
+    if kind == "date":
+        return midnight(time)
+    if kind == "timestamp_ntz":
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        return F.timestamp_micros(F.timestamp_diff("microsecond", epoch, time))
+    if kind == "string":
+        return F.coalesce(parse_utc_timestamp(time), parse_zoned_timestamp(time))
+    return time
+
+
 def parse_utc_timestamp(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as UTC; anything else, or no real time, is null."""
     return _clock_time_as_utc(text, _PLAIN_TIME)

@@ -15,8 +15,8 @@ Method = Callable[[DataFrame], DataFrame]
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and ``count`` of the groups with more than ``limit`` rows, if there are any."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    return None if large.isEmpty() else materialize(large)
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    return None if large.isEmpty() else large
 
 
 def by_group_size(

@@ -1,8 +1,8 @@
 """Keyed writes to a stored table.
 
-Each is a single all-or-nothing write that reads and rewrites only the periods which the incoming
-rows fall into, and each can be repeated without changing the outcome. The incoming rows are
-evaluated twice, so materialize them first if they are costly.
+Each is a single all-or-nothing write that can be repeated without changing the outcome. Inserts and
+upserts read only the days that the incoming rows fall into, and write only the rows that change.
+The incoming rows are evaluated more than once, so materialize them first if they are costly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.columns import map_columns
 from tidemark.operators.picking import first_per_key, last_per_key
+from tidemark.scratch import materialize
 from tidemark.sources.store import StoredTable
 
-_INCOMING = "_incoming"
-
 
 def insert_if_absent(
     target: StoredTable,
@@ -34,10 +33,9 @@ def insert_if_absent(
     """
     key = list(key or target.table.key)
     rows = map_columns(rows, mapping, keep=order) if mapping else rows
-    periods = _periods_to_match(target, rows, key)
-    stored = target.read(periods)
+    stored, periods = _stored_near(target, rows, key)
     if not periods:
-        return stored
+        return target.read(periods)
     firsts = first_per_key(rows, key, order or key)
     return target.append(firsts.join(stored, key, "left_anti"), periods)
 
@@ -54,43 +52,67 @@ def upsert(
     """Add rows, replacing whole any stored row with the same key that isn't newer.
 
     Args:
-        key: Stored columns that identify a row; the table's own key by default.
+        key: Stored columns that identify a row; the table's own key by default. Any other makes it
+            necessary to rewrite the periods concerned.
         mapping: Stored column name by input column name, if they differ.
-        version: Stored columns that say which row is newer. Without them the input always wins.
+        version: Stored columns that say, one after the other, which row is newer. A null on either
+            side is a tie, and if all tie, the input wins.
         order: Input columns by which the last of several equally new rows is chosen.
     """
     key = list(key or target.table.key)
     rows = map_columns(rows, mapping, keep=order) if mapping else rows
-    periods = _periods_to_match(target, rows, key)
-    if periods:
-        stored = target.read(periods, lineage=True)
-        target.replace(merged(stored, rows, key, version, order), periods)
+    changes, periods = find_changes(target, rows, key, version, order)
+    if not periods:
+        return
+    if key == list(target.table.key):
+        target.update(changes, periods)
+    else:
+        unchanged = target.read(periods, lineage=True).join(changes, key, "left_anti")
+        target.replace(unchanged.unionByName(changes), periods)
 
 
-def merged(
-    stored: DataFrame,
+def find_changes(
+    target: StoredTable,
     rows: DataFrame,
     key: Sequence[str],
     version: Sequence[str] = (),
     order: Sequence[str] = (),
-) -> DataFrame:
-    """What :func:`upsert` makes of ``stored`` and ``rows``, without writing it."""
-    both = stored.unionByName(rows.withColumn(_INCOMING, F.lit(True)), allowMissingColumns=True)
-    return last_per_key(both, key, [*version, _INCOMING, *order]).select(*stored.columns)
+) -> tuple[DataFrame, list[str]]:
+    """The rows that :func:`upsert` would write, and the periods concerned: none if no row is."""
+    key = list(key)
+    stored, periods = _stored_near(target, rows, key)
+    if not periods:
+        return target.read(periods, lineage=True), periods
+    ranking = [name for name in (*version, *order) if name in rows.columns]
+    incoming = target.conform(last_per_key(rows, key, ranking or key))
+    whole = F.struct(*(f"`{name}`" for name in incoming.columns))
+    # This way round, a small batch is broadcast and the stored rows needn't be shuffled.
+    rivals = stored.join(rows, key, "left_semi").select(*key, whole.alias("_stored"))
+    verdicts = [f"if(_stored.{name} = {name}, NULL, _stored.{name} < {name})" for name in version]
+    wins = F.coalesce(*map(F.expr, verdicts), F.lit(True)) & ~whole.eqNullSafe(F.col("_stored"))
+    changes = incoming.join(rivals, key, "left").where(wins).select(*incoming.columns)
+    changes = materialize(changes, target.store.spark)
+    return changes, [] if changes.isEmpty() else periods
 
 
 def remove_rows(target: StoredTable, rows: DataFrame) -> None:
-    """Take the stored rows that have the keys of ``rows`` out of the table."""
+    """Take the stored rows that have the keys of ``rows`` out, by rewriting their periods."""
     periods = target.periods_of(rows)
     if periods:
         stored = target.read(periods, lineage=True)
         target.replace(stored.join(rows, list(target.table.key), "left_anti"), periods)
 
 
-def _periods_to_match(target: StoredTable, rows: DataFrame, key: list[str]) -> list[str]:
-    """The periods of ``rows``, and of stored rows that could share a key with them."""
+def _stored_near(
+    target: StoredTable, rows: DataFrame, key: list[str]
+) -> tuple[DataFrame, list[str]]:
+    """The stored rows that could share a key with ``rows``, and the periods of both."""
     table = target.table
-    if table.partition is None or table.partition[0] in key or key == list(table.key):
-        return target.periods_of(rows)
-    matched = target.read().join(rows, key, "left_semi")
-    return target.periods_of(matched.unionByName(rows, allowMissingColumns=True))
+    if table.partition and table.partition[0] in key:
+        days = target.days_of(rows)
+        return target.read_days(days, lineage=True), target.periods_of_days(days)
+    if table.partition and key != list(table.key):
+        matched = target.read().join(rows, key, "left_semi")
+        rows = matched.unionByName(rows, allowMissingColumns=True)
+    periods = target.periods_of(rows)
+    return target.read(periods, lineage=True), periods

@@ -1,20 +1,27 @@
 """Interval and as-of joins, expressed as equi-joins on time slots.
 
 The side with the points is never sorted or passed through a window: each of its rows looks up the
-one slot that it falls into. Choose ``slot`` close to the usual length of an interval.
+slot that it falls into. Every interval is filed under slots of about its own length, so a point
+meets only a few that don't hold it, however dense they are. The widths are ``slot`` times powers of
+64; choose ``slot`` close to the usual length, and most points need a single lookup.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY, TICK, shifted, time_slot
+from tidemark.functions.amounts import floor_divide
+from tidemark.functions.times import DAY, TICK, micros, micros_between, shifted
+from tidemark.operators.columns import private_name
 from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.series import Series, with_neighbours
+from tidemark.scratch import materialize
 
 _SLOTS_PER_PIECE = 32
+_WIDTH_STEP = 64
+_SLOTS_PER_INTERVAL = 4
 
 
 def interval_join(
@@ -24,32 +31,47 @@ def interval_join(
     time: str,
     start: str,
     end: str,
-    how: str = "inner",
     slot: timedelta = DAY,
 ) -> DataFrame:
     """Pair each point with every interval of its key for which ``start <= time < end``."""
-    slots = F.sequence(time_slot(start, slot), time_slot(shifted(end, -TICK), slot))
-    spans = intervals.withColumn("_slot", F.explode(F.when(F.col(start) < F.col(end), slots)))
-    copies = {key: f"_interval_{key}" for key in (*keys, "_slot")}
-    conditions = [
-        *(F.col(key) == F.col(copy) for key, copy in copies.items()),
-        F.col(start) <= F.col(time),
-        F.col(time) < F.col(end),
-    ]
+    sized = _with_width(intervals, start, end, slot, wider=4)
+    widths = sized.groupBy(*keys).agg(F.collect_set("_width").alias("_width"))
+    probes = join_summary(points, widths, keys).withColumn("_width", F.explode("_width"))
     return (
-        points.withColumn("_slot", time_slot(time, slot))
-        .join(spans.withColumnsRenamed(copies), conditions, how)
-        .drop("_slot", *copies.values())
+        probes.withColumn("_slot", _slot_of(F.col(time), F.col("_width")))
+        .join(_in_slots(sized, start, end), [*keys, "_width", "_slot"])
+        .where((F.col(start) <= F.col(time)) & (F.col(time) < F.col(end)))
+        .drop("_width", "_slot")
     )
 
 
-def clip_to_points(
-    intervals: DataFrame, points: DataFrame, keys: Sequence[str], time: str, start: str, end: str
+def look_up_interval(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    start: str,
+    end: str,
+    into: str,
+    slot: timedelta = DAY,
 ) -> DataFrame:
-    """Cut intervals to the time that their key's points cover, so an absurd end costs nothing."""
-    extent = points.groupBy(*keys).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
-    clipped = {start: F.greatest(start, "_from"), end: F.least(end, shifted("_to", TICK))}
-    return join_summary(intervals, extent, keys).withColumns(clipped).drop("_from", "_to")
+    """Give every point, as the struct ``into``, the interval of its key that holds it, or null.
+
+    A key's intervals must not overlap. They are read once more for each width in use.
+    """
+    sized = _with_width(intervals, start, end, slot, wider=0)
+    widths = [width for (width,) in sized.select("_width").distinct().collect()] or [micros(slot)]
+    found = [private_name() for _ in widths]
+    for name, width in zip(found, widths):
+        filed = _in_slots(sized.where(F.col("_width") == width), start, end)
+        interval = F.col(name)
+        conditions = [
+            *(F.col(key) == interval[key] for key in keys),
+            _slot_of(time, F.lit(width)) == interval["_slot"],
+            (interval[start] <= time) & (time < interval[end]),
+        ]
+        points = points.join(filed.select(F.struct("*").alias(name)), conditions, "left")
+    return points.withColumn(into, F.coalesce(*found)).drop(*found)
 
 
 def asof_join(
@@ -67,16 +89,38 @@ def asof_join(
     found at most ``tolerance`` earlier. ``right`` must have one row per key and time.
     """
     series = Series.by_time(keys, right_time, width=slot * _SLOTS_PER_PIECE)
-    versions = with_neighbours(right, series, following={"_until": right_time})
+    versions = materialize(with_neighbours(right, series, following={"_until": right_time}))
+    time, last, match = F.col(left_time), private_name(), private_name()
     if tolerance is None:
         # A key's last row stands for ever, so later left rows look it up at its own time.
-        last = right.groupBy(*keys).agg(F.max(right_time).alias("_time"))
-        left = join_summary(left, last, keys, "left")
-        time = F.when(F.isnotnull(left_time), F.least(left_time, "_time"))
-        until = F.coalesce("_until", shifted(right_time, TICK))
+        lasts = versions.where("_until IS NULL").select(*keys, F.col(right_time).alias(last))
+        left = left.join(lasts, list(keys), "left")
+        time = F.when(time.isNotNull(), F.least(time, last))
+        until = F.coalesce("_until", shifted(right_time, slot))
     else:
-        time = F.col(left_time)
         until = F.least("_until", shifted(right_time, tolerance + TICK))
-    left, versions = left.withColumn("_time", time), versions.withColumn("_until", until)
-    joined = interval_join(left, versions, keys, "_time", right_time, "_until", "left", slot)
-    return joined.drop("_time", "_until")
+    versions = versions.withColumn("_until", until)
+    matched = look_up_interval(left, versions, keys, time, right_time, "_until", match, slot)
+    added = {name: F.col(match)[name] for name in right.drop(*keys).columns}
+    return matched.withColumns(added).drop(last, match)
+
+
+def _with_width(
+    intervals: DataFrame, start: str, end: str, slot: timedelta, wider: int
+) -> DataFrame:
+    """The intervals that aren't empty, each with the narrowest ``_width`` that needs few slots."""
+    widths = [micros(slot) * _WIDTH_STEP**wider]
+    while widths[0] > 1:
+        widths.insert(0, max(widths[0] // _WIDTH_STEP, 1))
+    needed = micros_between(start, end) / _SLOTS_PER_INTERVAL
+    width = F.coalesce(*(F.when(needed <= width, width) for width in widths), F.lit(widths[-1]))
+    return intervals.where(F.col(start) < F.col(end)).withColumn("_width", width.cast("bigint"))
+
+
+def _in_slots(sized: DataFrame, start: str, end: str) -> DataFrame:
+    first, last = (_slot_of(time, F.col("_width")) for time in (F.col(start), shifted(end, -TICK)))
+    return sized.withColumn("_slot", F.explode(F.sequence(first, last)))
+
+
+def _slot_of(time: Column, width: Column) -> Column:
+    return floor_divide(F.unix_micros(time), width)

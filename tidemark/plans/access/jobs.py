@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.access import adhoc, metrics, views
-from tidemark.schemas import ASSET_METRICS, BOOKS, CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS
+from tidemark.schemas import BOOKS, CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS
 from tidemark.sources.store import Store, read_tables
 
 # What the jobs ask for unless they are told otherwise.
@@ -35,13 +35,19 @@ def table_scan(
     spark: SparkSession,
     data_dir: str,
     table: str = "books",
-    columns: Sequence[str] | None = ("market_id", "snapshot_ts", "rate", "qty"),
-    predicate: str | None = RECENT_SELLS,
+    columns: Sequence[str] | None = None,
+    predicate: str | None = None,
 ) -> DataFrame:
     """Read a stored table with an optional column list and an optional SQL predicate."""
     return adhoc.scan_table(Store(spark, data_dir), table, columns, predicate)
 
 
+def recent_sell_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scan with both options: the sell levels of two days, without their side."""
+    columns = ["market_id", "snapshot_ts", "rate", "qty"]
+    return table_scan(spark, data_dir, "books", columns, RECENT_SELLS)
+
+
 def sql_query(
     spark: SparkSession,
     data_dir: str,
@@ -59,10 +65,11 @@ def metric_scan(
     assets: Sequence[str] = MAIN_ASSETS,
     start: date | str = FIRST_METRIC_DAY,
     end: date | str = LAST_METRIC_DAY,
+    from_series: bool = False,
 ) -> DataFrame:
     """One vendor metric for chosen assets and days, one value per row."""
-    daily = Store(spark, data_dir).read(ASSET_METRICS)
-    return metrics.metric_scan(daily, metric, assets, start, end)
+    long = metrics.stored_metric(Store(spark, data_dir), metric, from_series)
+    return metrics.metric_scan(long, assets, start, end)
 
 
 def metric_table(
@@ -72,6 +79,8 @@ def metric_table(
     assets: Sequence[str] = MAIN_ASSETS,
     start: date | str = FIRST_METRIC_DAY,
     end: date | str = LAST_METRIC_DAY,
+    from_series: bool = False,
 ) -> DataFrame:
     """One vendor metric for chosen assets and days, one column per asset."""
-    return metrics.metric_pivot(metric_scan(spark, data_dir, metric, assets, start, end), assets)
+    long = metric_scan(spark, data_dir, metric, assets, start, end, from_series)
+    return metrics.metric_pivot(long, assets)

@@ -8,30 +8,61 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import nan_to_null
 from tidemark.functions.times import DAY
+from tidemark.schemas import ASSET_METRICS, Table
+from tidemark.sources.store import Store
+
+# One value per row, so that a metric of a new name needs no new column.
+METRIC_SERIES = Table(
+    "metric_series",
+    {
+        "metric": "string",
+        "asset": "string",
+        "time": "timestamp",
+        "value": "double",
+        "source": "string",
+    },
+    key=("metric", "asset", "time"),
+    lineage={"fed": "boolean", "received_at": "timestamp", "feed_id": "bigint"},
+)
+
+
+def stored_metric(store: Store, metric: str, from_series: bool = False) -> DataFrame:
+    """A metric of any name as rows of ``asset``, ``date`` and ``value``.
+
+    It is that column of the daily metrics. If there is none, or ``from_series`` is set, it is taken
+    from ``METRIC_SERIES``, which also holds what has come by feed.
+    """
+    table = ASSET_METRICS if metric in ASSET_METRICS.columns else store.widened(ASSET_METRICS)
+    if metric in table.columns and not from_series:
+        rows, value = store.read(table), nan_to_null(F.col(f"`{metric}`").try_cast("double"))
+    elif store.has(METRIC_SERIES):
+        rows, value = store.read(METRIC_SERIES).where(F.col("metric") == metric), F.col("value")
+    else:
+        raise ValueError(f"unknown metric {metric!r}: no series has been loaded from the feed")
+    return rows.select("asset", F.col("time").alias("date"), value.alias("value"))
 
 
 def metric_scan(
-    metrics: DataFrame, metric: str, assets: Iterable[str], start: date | str, end: date | str
+    long: DataFrame, assets: Iterable[str], start: date | str, end: date | str
 ) -> DataFrame:
-    """One metric as rows of ``asset``, ``date`` and ``value``.
+    """The rows of :func:`stored_metric` for some assets and days.
 
     ``start`` and ``end`` are dates, times or ISO text; both of their UTC days are included.
     """
-    wanted = (
+    return long.where(
         F.col("asset").isin(*assets)
-        & (F.col("time") >= _day_start(start))
-        & (F.col("time") < _day_start(end) + DAY)
-    )
-    return metrics.where(wanted).select(
-        "asset", F.col("time").alias("date"), nan_to_null(metric).alias("value")
+        & (F.col("date") >= _day_start(start))
+        & (F.col("date") < _day_start(end) + DAY)
     )
 
 
 def metric_pivot(long: DataFrame, assets: Iterable[str]) -> DataFrame:
     """Long rows as one row per ``date``, in order, with a column per asset in alphabetical order.
 
-    The query fails if an asset has two rows for one date.
+    Dates that only other assets have are left out. The query fails if an asset has two rows for
+    one date.
     """
+    assets = sorted(set(assets))
 
     def cell(asset: str) -> Column:
         is_own = F.col("asset") == asset
@@ -39,7 +70,8 @@ def metric_pivot(long: DataFrame, assets: Iterable[str]) -> DataFrame:
         value = F.max(F.when(is_own, F.col("value")))
         return F.when(F.count_if(is_own) > 1, ambiguous).otherwise(value).alias(asset)
 
-    return long.groupBy("date").agg(*map(cell, sorted(set(assets)))).orderBy("date")
+    chosen = long.where(F.col("asset").isin(assets))
+    return chosen.groupBy("date").agg(*map(cell, assets)).orderBy("date")
 
 
 def _day_start(moment: date | str) -> datetime:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import exact
 from tidemark.functions.labels import BUY, SELL, first_that_applies
 from tidemark.functions.times import TICK, micros_between, midnight, shifted, utc_day, utc_hour
-from tidemark.operators.hot_keys import TASK_ROWS, by_group_size
 from tidemark.operators.series import with_neighbours
-from tidemark.operators.temporal import clip_to_points, interval_join
+from tidemark.operators.temporal import interval_join
 from tidemark.plans.books.levels import (
     IS_LIVE,
     IS_QUOTED,
+    LEVEL,
     best_quotes,
     blanked_unless,
     outwards,
@@ -22,27 +22,20 @@ from tidemark.plans.books.levels import (
 from tidemark.schemas import SNAPSHOT
 
 
-def top_of_book(books: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def top_of_book(books: DataFrame) -> DataFrame:
     """Each snapshot's best bid and ask with their sizes, its ``state``, mid and spread."""
-    place = F.rank().over(Window.partitionBy(*SNAPSHOT, "side").orderBy(outwards()))
-
-    def at_best_rate(rows: DataFrame) -> DataFrame:
-        # Spark applies a limit on rank before the shuffle too, so only the best rows travel.
-        return rows.withColumn("place", place).where("place = 1").distinct()
-
-    best_rows = by_group_size(
-        books.selectExpr(*blanked_unless(IS_LIVE)),
-        SNAPSHOT,
-        task_rows,
-        ordinary=at_best_rate,
-        oversized=lambda rows: at_best_rate(rows.distinct()),
-    )
-    is_buy, is_sell = F.col("side") == BUY, F.col("side") == SELL
-    tops = best_rows.groupBy(*SNAPSHOT).agg(
-        F.max(F.when(is_buy, F.col("rate"))).alias("bid"),
-        F.min(F.when(is_sell, F.col("rate"))).alias("ask"),
-        F.sum(F.when(is_buy, exact("qty"))).alias("bid_qty"),
-        F.sum(F.when(is_sell, exact("qty"))).alias("ask_qty"),
+    # Spark applies a limit on rank before the shuffle too, so only the best rows travel. They are
+    # ranked per input partition, which keeps a snapshot of any size spread out.
+    rows = books.selectExpr(*blanked_unless(IS_LIVE), "spark_partition_id() AS origin")
+    place = F.rank().over(Window.partitionBy(*SNAPSHOT, "side", "origin").orderBy(outwards()))
+    finalists = rows.withColumn("place", place).where("place = 1").drop("origin").distinct()
+    levels = finalists.groupBy(*LEVEL).agg(F.sum(exact("qty")).alias("qty"))
+    buy_rate, sell_rate = (F.when(F.col("side") == side, F.col("rate")) for side in (BUY, SELL))
+    tops = levels.groupBy(*SNAPSHOT).agg(
+        F.max(buy_rate).alias("bid"),
+        F.min(sell_rate).alias("ask"),
+        F.max_by("qty", buy_rate).alias("bid_qty"),
+        F.min_by("qty", sell_rate).alias("ask_qty"),
     )
     states = {
         "quoted": F.expr(IS_QUOTED),
@@ -93,9 +86,8 @@ def time_weighted_spread(books: DataFrame) -> DataFrame:
 
 def candle_quotes(candles: DataFrame, books: DataFrame) -> DataFrame:
     """Each candle beside the quotes captured during its period."""
-    on = (["market_id"], "snapshot_ts", "start", "time_close")
-    periods = clip_to_points(candles.withColumn("start", F.col("time_open")), books, *on)
-    covered = interval_join(quoted_snapshots(books), periods, *on)
+    on = (["market_id"], "snapshot_ts", "time_open", "time_close")
+    covered = interval_join(quoted_snapshots(books), candles, *on)
     twice_mid = exact("bid") + exact("ask")
     inside = twice_mid.between(exact("low") * 2, exact("high") * 2)
     return covered.groupBy("market_id", "time_open").agg(

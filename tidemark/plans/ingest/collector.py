@@ -12,45 +12,54 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
 from tidemark.plans.ingest import dimensions, facts, routing
-from tidemark.schemas import BOOKS, CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS, STORED_TABLES
+from tidemark.schemas import CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS, STORED_TABLES
 from tidemark.scratch import materialize
 from tidemark.session import run_together
-from tidemark.sources.bodies import CANDLE_LISTS, CONFIG, ORDERBOOK
+from tidemark.sources.bodies import CONFIG, ORDERBOOK
 from tidemark.sources.landing import parse_lines, read_lines, readable, set_aside_unreadable
-from tidemark.sources.responses import KINDS, decode, sound_responses
+from tidemark.sources.responses import KINDS, accepted, decode
 from tidemark.sources.store import Store
 
-_FACT_WRITERS = {ORDERBOOK: facts.append_books, CANDLE_LISTS: facts.merge_candles}
-
 
 def collect(
-    settings: DataFrame | None, landing: str, store: Store, kinds: Sequence[str] = KINDS
+    settings: DataFrame | None, landing: str, store: Store, keep_books: bool = True
 ) -> None:
     """Apply the responses in the folder ``landing`` to ``store``.
 
     Args:
         settings: Collector runs, whose lists name the exchanges to register. Without settings,
             every exchange that sent a sound configuration is registered.
-        kinds: The kinds of response to apply; must include configurations.
+        keep_books: Whether to store the order books. Faulty ones are reported either way.
     """
     store.create(*STORED_TABLES)
+    first_steps = [lambda: unpack_lines(store, read_lines(store.spark, landing))]
     if settings is not None:
-        dimensions.register_exchanges(store, settings)
-    envelopes = parse_lines(read_lines(store.spark, landing))
-    apply_dimensions(store, envelopes, register_senders=settings is None)
-
-    skipped = [kind for kind in KINDS if kind not in kinds]
-    routed = route_payloads(store, readable(envelopes).where(~F.col("kind").isin(skipped)), kinds)
-    writers = [routing.quarantine, *(_FACT_WRITERS[kind] for kind in kinds if kind != CONFIG)]
+        first_steps.append(lambda: dimensions.register_exchanges(store, settings))
+    payloads, *_ = run_together(store.spark, *first_steps)
+    apply_dimensions(store, payloads, register_senders=settings is None)
+
+    routed = route_payloads(store, payloads)
+    writers = [routing.quarantine, facts.merge_candles]
+    if keep_books:
+        writers.append(facts.append_books)
     run_together(store.spark, *(partial(write, store, routed) for write in writers))
 
 
-def apply_dimensions(store: Store, envelopes: DataFrame, register_senders: bool) -> None:
-    """The first pass over landed lines: apply the configurations and keep the unreadable lines."""
-    is_wanted = F.isnotnull("line") | (F.col("kind") == CONFIG)
-    wanted = materialize(envelopes.where(is_wanted), store.spark)
-    set_aside_unreadable(store, wanted)
-    configs = materialize(sound_responses(readable(wanted), CONFIG))
+def unpack_lines(store: Store, lines: DataFrame) -> DataFrame:
+    """Parse landed lines once, keep the unreadable ones, and return the payloads.
+
+    Configurations are staged apart, so that applying them first reads nothing else.
+    """
+    envelopes = parse_lines(lines).withColumn("is_config", F.col("kind").eqNullSafe(CONFIG))
+    envelopes = materialize(envelopes, store.spark, split_by=["is_config"])
+    set_aside_unreadable(store, envelopes)
+    return readable(envelopes)
+
+
+def apply_dimensions(store: Store, payloads: DataFrame, register_senders: bool) -> None:
+    """Apply the configurations among the result of :func:`unpack_lines`."""
+    configs = accepted(decode(payloads.where("is_config"), [CONFIG]), CONFIG)
+    configs = materialize(configs.drop("body"))
     if configs.isEmpty():
         return
     if register_senders:
@@ -59,21 +68,20 @@ def apply_dimensions(store: Store, envelopes: DataFrame, register_senders: bool)
 
 
 def route_payloads(store: Store, payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The second pass: decode and place each payload once, for all writers to share.
+    """Decode and place each payload once, for all writers to share; copies do them no harm.
 
     Only a refused payload keeps its raw body.
     """
     routed = routing.route(decode(payloads, kinds), store.read(EXCHANGES), store.read(MARKETS))
     if ORDERBOOK in kinds:
         routed = facts.refuse_oversized_books(routed)
-    slim = routed.withColumn("body", F.expr("if(stage IS NULL, NULL, body)")).drop(CONFIG)
-    return materialize(slim, store.spark)
+    return materialize(routing.without_sound_bodies(routed).drop(CONFIG), store.spark)
 
 
 def holdings_by_exchange(store: Store) -> DataFrame:
     """How many rows, and how much quantity and volume, the store holds for each exchange."""
     configured = store.read(MARKET_CONFIG).selectExpr("market_id", "1 AS config_rows")
-    books = store.read(BOOKS).groupBy("market_id")
+    books = facts.exact_levels(store).groupBy("market_id")
     books = books.agg(F.count("*").alias("book_rows"), exact_sum("qty").alias("qty"))
     candles = store.read(CANDLES).groupBy("market_id")
     candles = candles.agg(F.count("*").alias("candle_rows"), exact_sum("base_volume").alias("vol"))

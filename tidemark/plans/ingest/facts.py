@@ -3,17 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import upsert
+from tidemark.functions.amounts import exact
+from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.operators.picking import first_per_key
+from tidemark.plans.ingest.archive import ARCHIVED_BOOKS
 from tidemark.plans.ingest.routing import refuse
 from tidemark.plans.responses.flatten import book_levels, candle_entries
-from tidemark.schemas import BOOKS, CANDLE_VERSION, CANDLES, SNAPSHOT
+from tidemark.schemas import BOOKS, CANDLE_VERSION, CANDLES, SNAPSHOT, Table
 from tidemark.sources.bodies import CANDLE_LISTS, DAILY, ORDERBOOK
 from tidemark.sources.responses import accepted
 from tidemark.sources.store import Store
 
 OVERSIZED_LEVEL = "level"
 
+# Whole books in which a level's total is too large for the books table, with exact quantities.
+OVERSIZED_BOOKS = Table(
+    "oversized_books", {**BOOKS.columns, "qty": "decimal(38,0)"}, key=(*SNAPSHOT, "rate")
+)
+
 
 def placed_books(responses: DataFrame) -> DataFrame:
     """The sound books that have a market. Even one that doesn't fit takes up its instant."""
@@ -25,18 +32,30 @@ def append_books(store: Store, responses: DataFrame) -> DataFrame:
     """Append each book as a snapshot at its fetch time, and return the new levels.
 
     Of several books for one market and instant the first request counts, and only if that
-    snapshot isn't stored yet. That makes a replay harmless.
+    snapshot isn't stored yet. That makes a replay harmless. A book that doesn't fit goes to
+    ``OVERSIZED_BOOKS`` instead.
     """
     target = store[BOOKS]
     books = placed_books(responses).withColumnRenamed("fetched_at", "snapshot_ts")
     periods = target.periods_of(books)
-    stored = target.read(periods).select(*SNAPSHOT).distinct()
+    if not periods:
+        return target.read(periods)
+    stored = target.read(periods).union(store[ARCHIVED_BOOKS].read(periods))
+    stored = stored.select(*SNAPSHOT).distinct()
     new = first_per_key(books, SNAPSHOT, ["payload_id"]).join(stored, SNAPSHOT, "left_anti")
+    is_oversized = F.col("stage") == OVERSIZED_LEVEL
+    if not books.where(is_oversized).isEmpty():
+        insert_if_absent(store[OVERSIZED_BOOKS], book_levels(new.where(is_oversized), SNAPSHOT))
     return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT), periods)
 
 
+def exact_levels(store: Store) -> DataFrame:
+    """The levels of the stored books and of the oversized ones."""
+    return store.read(BOOKS).withColumn("qty", exact("qty")).union(store[OVERSIZED_BOOKS].read())
+
+
 def refuse_oversized_books(responses: DataFrame) -> DataFrame:
-    """Refuse the books with a level that can't be stored; a partial book would mislead."""
+    """Report the books with a level too large for the table; a partial book would mislead."""
     reason = "a level's total exceeds 64 bits"
     return refuse(responses, _has_oversized_level(), OVERSIZED_LEVEL, reason)
 
@@ -44,7 +63,7 @@ def refuse_oversized_books(responses: DataFrame) -> DataFrame:
 def merge_candles(store: Store, responses: DataFrame, period: str = DAILY) -> None:
     """Keep the newest version of each candle. The table has room for one ``period`` only."""
     entries = candle_entries(accepted(responses, CANDLE_LISTS).where(F.col("period") == period))
-    versions = entries.selectExpr(*CANDLES.columns, "payload_id AS source_id", "pos")
+    versions = entries.selectExpr(*CANDLES.columns, "payload_id AS source_payload", "pos")
     upsert(store[CANDLES], versions, version=CANDLE_VERSION, order=["pos"])
 
 

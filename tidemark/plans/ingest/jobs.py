@@ -6,7 +6,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.ingest import collector, dimensions, facts, metric_feed, routing, staging
+from tidemark.plans.access.metrics import METRIC_SERIES
+from tidemark.plans.ingest import (
+    archive,
+    collector,
+    dimensions,
+    facts,
+    metric_feed,
+    routing,
+    staging,
+)
 from tidemark.plans.valuation.volume import stored_daily_usd_volume
 from tidemark.schemas import (
     ASSET_METRICS,
@@ -37,8 +46,7 @@ def ingest_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def collect_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild markets and candles from the payloads alone, and report the daily USD volume."""
     data, store = Store(spark, data_dir), Store.at(spark, out_dir)
-    landing = land_payloads(data.read(PAYLOADS).where(F.col("kind") != ORDERBOOK))
-    collector.collect(None, landing, store, kinds=[CONFIG, CANDLE_LISTS])
+    collector.collect(None, land_payloads(data.read(PAYLOADS)), store, keep_books=False)
     return stored_daily_usd_volume(store, data.read(ASSET_METRICS))
 
 
@@ -82,9 +90,9 @@ def route_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     store = Store(spark, data_dir).branch(out_dir)
     responses = decode(store.read(PAYLOADS))
     routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
-    refused = routed.where("stage IS NOT NULL").select(*routing.REJECTS.columns)
-    routing.quarantine(store, materialize(refused))
-    return store[routing.REJECTS].read().drop("period", "status", "body")
+    verdicts = materialize(routing.without_sound_bodies(routed).select(*routing.REJECTS.columns))
+    routing.quarantine(store, verdicts)
+    return verdicts.where("stage IS NOT NULL").drop("period", "status", "body").distinct()
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,6 +127,24 @@ def load_metric_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read(ASSET_METRICS)
 
 
+def vendor_metric_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep every metric that the vendor sends, whatever its name, and return all their values."""
+    store = Store(spark, data_dir).branch(out_dir)
+    metric_feed.load_series(store, store.read(METRIC_FEED))
+    return store[METRIC_SERIES].read()
+
+
+def archive_old_books(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_days: int = 3
+) -> DataFrame:
+    """Archive old snapshots but each market's last of a day, and sum up both tables by day."""
+    store = Store(spark, data_dir).branch(out_dir)
+    archive.archive_old_books(store, keep_days)
+    return archive.holdings_by_day(store)
+
+
 def _payloads_of_kind(store: Store, kind: str) -> DataFrame:
     return store.read(PAYLOADS).where(F.col("kind") == kind)
 

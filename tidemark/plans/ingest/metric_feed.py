@@ -1,5 +1,8 @@
 """The price vendor's feed: one text value per row, merged into the daily metrics."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from tidemark.functions.amounts import nan_to_null, parse_finite_number
 from tidemark.functions.labels import first_that_applies
 from tidemark.functions.times import parse_zoned_timestamp
 from tidemark.operators.columns import with_column_once
-from tidemark.operators.merge import insert_if_absent
+from tidemark.operators.merge import insert_if_absent, upsert
+from tidemark.plans.access.metrics import METRIC_SERIES
 from tidemark.schemas import ASSET_METRICS, METRIC_FEED, METRICS, Table
 from tidemark.session import run_together
 from tidemark.sources.store import Store
@@ -15,15 +19,20 @@ from tidemark.sources.store import Store
 UNUSABLE_FEED_ROWS = Table(
     "unusable_feed_rows", {**METRIC_FEED.columns, "reason": "string"}, key=("feed_id",)
 )
+UNUSABLE_SERIES_ROWS = replace(UNUSABLE_FEED_ROWS, name="unusable_series_rows")
+
 
+def parse_feed(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
+    """Add the UTC ``time`` and the ``value`` of each row, or the ``reason`` why it is unusable.
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add the UTC ``time`` and the ``value`` of each row, or the ``reason`` why it is unusable."""
+    Any metric will do, unless ``metrics`` lists those that may occur.
+    """
+    is_known = F.isnotnull("metric") if metrics is None else F.col("metric").isin(*metrics)
     parsed = with_column_once(feed, "time", parse_zoned_timestamp("time_text"))
     parsed = with_column_once(parsed, "value", parse_finite_number("value_text"))
     faults = {
         "no asset": F.isnull("asset"),
-        "unknown metric": F.isnull("metric") | ~F.col("metric").isin(*METRICS),
+        "unknown metric": ~is_known.eqNullSafe(True),
         "invalid time": F.isnull("time"),
         "invalid value": F.isnull("value"),
     }
@@ -32,8 +41,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 def load_feed(store: Store, feed: DataFrame) -> None:
     """Set each cell of the metrics that the feed has a usable value for to the latest one."""
-    parsed = parse_feed(feed)
-    target = store[ASSET_METRICS]
+    parsed = parse_feed(feed, METRICS)
+    target = store[store.widened(ASSET_METRICS)]
     run_together(
         store.spark,
         lambda: target.replace(_overlay(target.read(), parsed.where("reason IS NULL"))),
@@ -41,6 +50,26 @@ def load_feed(store: Store, feed: DataFrame) -> None:
     )
 
 
+def load_series(store: Store, feed: DataFrame) -> None:
+    """Merge every column of the metrics and every metric of the feed into ``METRIC_SERIES``.
+
+    A value from the feed beats a stored one, and of those the one received last wins.
+    """
+    parsed = parse_feed(feed)
+    fed = parsed.where("reason IS NULL").selectExpr("*", "'feed' AS source", "true AS fed")
+    wide = store.read(store.widened(ASSET_METRICS))
+    names = wide.drop(*ASSET_METRICS.key).columns
+    cells = [nan_to_null(F.col(f"`{name}`").try_cast("double")).alias(name) for name in names]
+    stored = wide.unpivot(list(ASSET_METRICS.key), cells, "metric", "value").dropna()
+    stored = stored.selectExpr("*", "'stored' AS source", "false AS fed")
+    values = fed.unionByName(stored, allowMissingColumns=True)
+    run_together(
+        store.spark,
+        lambda: upsert(store[METRIC_SERIES], values, version=list(METRIC_SERIES.lineage)),
+        lambda: insert_if_absent(store[UNUSABLE_SERIES_ROWS], parsed.where("reason IS NOT NULL")),
+    )
+
+
 def _overlay(stored: DataFrame, usable: DataFrame) -> DataFrame:
     key = list(ASSET_METRICS.key)
     arrival = F.struct("received_at", "feed_id")
@@ -48,5 +77,5 @@ def _overlay(stored: DataFrame, usable: DataFrame) -> DataFrame:
         F.max_by("value", F.when(F.col("metric") == metric, arrival)).alias(f"new_{metric}")
         for metric in METRICS
     ]
-    cells = [F.coalesce(f"new_{metric}", nan_to_null(metric)).alias(metric) for metric in METRICS]
-    return stored.join(usable.groupBy(*key).agg(*latest), key, "full").select(*key, *cells)
+    cells = {metric: F.coalesce(f"new_{metric}", nan_to_null(metric)) for metric in METRICS}
+    return stored.join(usable.groupBy(*key).agg(*latest), key, "full").withColumns(cells)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.hot_keys import join_summary
-from tidemark.operators.merge import insert_if_absent
+from tidemark.operators.merge import remove_rows, upsert
 from tidemark.schemas import PAYLOADS, Table
 from tidemark.sources.bodies import CONFIG
 from tidemark.sources.store import Store
@@ -12,7 +12,7 @@ from tidemark.sources.store import Store
 REJECTS = Table(
     "rejected_payloads",
     {**PAYLOADS.columns, "stage": "string", "reason": "string"},
-    key=("payload_id", "stage"),
+    key=("payload_id",),
     partition=("fetched_at", "day"),
 )
 
@@ -23,6 +23,11 @@ UNKNOWN_EXCHANGE = "exchange"
 UNKNOWN_MARKET = "market"
 
 
+def lacks_place() -> Column:
+    """Whether a routed response is sound, but the store doesn't know its exchange or market."""
+    return F.col("stage").isin(UNKNOWN_EXCHANGE, UNKNOWN_MARKET).eqNullSafe(True)
+
+
 def with_exchange_ids(rows: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Add the ``exchange_id`` of each row's ``exchange``; null if that name isn't stored."""
     return rows.join(exchanges.withColumnRenamed("name", "exchange"), "exchange", "left")
@@ -61,7 +66,19 @@ def refuse(responses: DataFrame, condition: Column, stage: str, reason: str) ->
     )
 
 
+def without_sound_bodies(responses: DataFrame) -> DataFrame:
+    """Blank the raw body of each response that wasn't refused."""
+    return responses.withColumn("body", F.expr("if(stage IS NULL, NULL, body)"))
+
+
 def quarantine(store: Store, responses: DataFrame) -> None:
-    """Keep the refused responses, bodies included, so that they can be examined or replayed."""
-    refused = responses.where("stage IS NOT NULL").select(*REJECTS.columns)
-    insert_if_absent(store[REJECTS], refused)
+    """Keep the refused responses, bodies included, so that they can be examined or replayed.
+
+    Each is there once, with its latest verdict. One that has now found its place is taken out.
+    """
+    rejects = store[REJECTS]
+    if store.has(REJECTS):
+        earlier = rejects.read(rejects.periods_of(responses)).where(lacks_place())
+        placed = earlier.join(responses.where("stage IS NULL"), "payload_id", "left_semi")
+        remove_rows(rejects, placed)
+    upsert(rejects, responses.where("stage IS NOT NULL").select(*REJECTS.columns))

@@ -42,7 +42,7 @@ def complete_rows(staged: DataFrame, table: Table) -> DataFrame:
 
 def candle_versions(staged: DataFrame) -> DataFrame:
     """Complete staged candles as stored rows that remember their ``row_id``."""
-    return complete_rows(staged, CANDLES).selectExpr(*CANDLES.columns, "row_id AS source_id")
+    return complete_rows(staged, CANDLES).selectExpr(*CANDLES.columns, "row_id AS source_row")
 
 
 def quarantine_incomplete_rows(target: StoredTable, staged: DataFrame) -> None:

@@ -1,14 +1,26 @@
 """Audit jobs. They report faults and repair nothing."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.quality import collection_audits, store_audits
+from tidemark.plans.access.adhoc import scan_table
+from tidemark.plans.quality import collection_audits, profiles, store_audits
 from tidemark.schemas import BOOKS, CANDLES, MARKET_CONFIG, MARKETS, PAYLOADS, STORED_TABLES
 from tidemark.sources.bodies import CANDLE_LISTS
 from tidemark.sources.responses import read_responses
-from tidemark.sources.store import read_tables
+from tidemark.sources.store import Store, read_tables
+
+STORED_NAMES = tuple(table.name for table in STORED_TABLES)
+
+
+def profile_store(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] | str = STORED_NAMES
+) -> DataFrame:
+    """Counts, range and most frequent value of every column of the named stored tables."""
+    store, names = Store(spark, data_dir), tables.split(",") if isinstance(tables, str) else tables
+    return profiles.profile_tables({name: scan_table(store, name) for name in names})
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.responses import flatten, history, screening
+from tidemark.plans.responses import drift, flatten, history, screening
 from tidemark.schemas import PAYLOADS
 from tidemark.sources import landing
 from tidemark.sources.bodies import CANDLE_FIELDS, CANDLE_LISTS, CONFIG, ORDERBOOK, RULE_FIELDS
@@ -14,8 +14,7 @@ def payload_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Land the payloads as files, read them back and tell usable responses from failed ones."""
     folder = landing.land_payloads(*read_tables(spark, data_dir, PAYLOADS))
     envelopes = landing.parse_lines(landing.read_lines(spark, folder))
-    landing.set_aside_unreadable(Store.at(spark, out_dir), envelopes)
-    return screening.scan_outcomes(landing.readable(envelopes))
+    return screening.scan_outcomes(envelopes, Store.at(spark, out_dir))
 
 
 def validate_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +22,11 @@ def validate_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.first_missing_keys(*read_tables(spark, data_dir, PAYLOADS))
 
 
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that each exchange really sends, and when it appeared or vanished."""
+    return drift.schema_drift(*read_tables(spark, data_dir, PAYLOADS))
+
+
 def asset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that each exchange lists now, with symbols and conversion factors."""
     return flatten.asset_catalog(read_responses(spark, data_dir, CONFIG))

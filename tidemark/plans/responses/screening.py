@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.columns import with_column_once
+from tidemark.scratch import materialize
+from tidemark.sources.landing import UNREADABLE_LINES, readable, set_aside_unreadable
 from tidemark.sources.responses import KINDS, OK, once_each, outcome, with_missing_key
+from tidemark.sources.store import Store
 
 
-def scan_outcomes(payloads: DataFrame) -> DataFrame:
-    """Each request once, with the size of its body and whether it returned data."""
-    # Copies are dropped last, so that no body is shuffled.
-    return once_each(
-        payloads.select(
-            "payload_id",
-            "exchange",
-            "kind",
-            "fetched_at",
-            "status",
-            F.octet_length("body").cast("bigint").alias("body_bytes"),
-            outcome().alias("outcome"),
-        )
+def scan_outcomes(envelopes: DataFrame, store: Store) -> DataFrame:
+    """Each landed request once, with the size of its body and whether it returned data.
+
+    The lines are parsed once, and the unreadable ones are set aside in ``store``.
+    """
+    screened = envelopes.select(
+        "payload_id", "exchange", "kind", "fetched_at", "status",
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+        outcome().alias("outcome"),
+        *UNREADABLE_LINES.columns,
     )
+    screened = materialize(screened)
+    set_aside_unreadable(store, screened)
+    return once_each(readable(screened))
 
 
 def first_missing_keys(payloads: DataFrame) -> DataFrame:

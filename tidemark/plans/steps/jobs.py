@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import labels, times
 from tidemark.functions.amounts import nan_to_null
 from tidemark.operators.columns import map_columns
-from tidemark.plans.access import metrics, views
+from tidemark.plans.access import metrics
 from tidemark.plans.access.jobs import MAIN_ASSETS, candle_view
 from tidemark.plans.ingest import dimensions, routing
 from tidemark.plans.responses import flatten
@@ -131,14 +131,14 @@ def atoms_to_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that valuing the candles needs prices for, and from when to when."""
-    return _assets_to_price(spark, data_dir).where("asset IS NOT NULL")
+    extents = volume.market_extents(*read_tables(spark, data_dir, CANDLES, MARKETS))
+    return pricing.assets_to_price(extents, "time_open", "base_asset").where("asset IS NOT NULL")
 
 
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest time that needs a price."""
-    return _assets_to_price(spark, data_dir).agg(
-        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-    )
+    (candles,) = read_tables(spark, data_dir, CANDLES)
+    return candles.selectExpr("min(time_open) AS first_time", "max(time_open) AS last_time")
 
 
 def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,16 +151,13 @@ def metric_pivot(
     spark: SparkSession, data_dir: str, metric: str = "supply", assets: Sequence[str] = MAIN_ASSETS
 ) -> DataFrame:
     """One metric over the vendor's whole history, with a column per chosen asset."""
-    (daily,) = read_tables(spark, data_dir, ASSET_METRICS)
-    long = daily.select("asset", F.col("time").alias("date"), nan_to_null(metric).alias("value"))
-    return metrics.metric_pivot(long, assets)
+    return metrics.metric_pivot(metrics.stored_metric(Store(spark, data_dir), metric), assets)
 
 
 def asof_price_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle with the time of the price delivery that it is valued by."""
-    store = Store(spark, data_dir)
-    candles = views.with_market(store.read(CANDLES), store.read(MARKETS))
-    calendar = pricing.price_calendar(candles, store.read(ASSET_METRICS), "time_open", "base_asset")
+    candles, markets, daily = read_tables(spark, data_dir, CANDLES, MARKETS, ASSET_METRICS)
+    calendar = volume.candle_calendar(candles, markets, daily)
     return pricing.with_price_time(candles.select("market_id", "time_open"), calendar, "time_open")
 
 
@@ -194,8 +191,3 @@ def daily_market_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     configs = read_responses(spark, data_dir, CONFIG)
     return dimensions.listed_markets(configs, *read_tables(spark, data_dir, EXCHANGES))
-
-
-def _assets_to_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    candles = views.with_market(*read_tables(spark, data_dir, CANDLES, MARKETS))
-    return pricing.assets_to_price(candles, "time_open", "base_asset")

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.valuation import comparison, pricing, refresh, volume
+from tidemark.plans.valuation import comparison, overview, pricing, refresh, volume
 from tidemark.schemas import ASSET_METRICS, CANDLES, EXCHANGES, MARKETS, STAGED_CANDLES
 from tidemark.sources.store import Store, read_tables
 
@@ -22,6 +22,19 @@ def convert_value_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_both_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle's base and quote volume in US dollars, and how far the two disagree."""
+    store = Store(spark, data_dir)
+    legs = {leg: (f"{leg}_asset", f"{leg}_vol") for leg in ("base", "quote")}
+    scaled = volume.stored_scaled_candles(store)
+    parts = ("asset", "vol", "price_time", "vol_usd")
+    return pricing.value_legs(scaled, store.read(ASSET_METRICS), "time_open", legs).selectExpr(
+        "market_id", "time_open",
+        *(f"{leg}_{part}" for part in parts for leg in legs),
+        "if(base_vol_usd > 0 AND quote_vol_usd > 0, quote_vol_usd / base_vol_usd, NULL) leg_ratio",
+    )
+
+
 def last_known_price_valuation(
     spark: SparkSession, data_dir: str, max_age_days: int = 7
 ) -> DataFrame:
@@ -53,6 +66,13 @@ def refresh_daily_volume(
     return store.read(refresh.DAILY_VOLUME).join(before, ["day", "market"], "left")
 
 
+def market_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every market's latest price, weekly change, recent US dollar volume and spread."""
+    store = Store(spark, data_dir).branch(out_dir)
+    overview.publish_overview(store, store.read(ASSET_METRICS))
+    return store.read(overview.MARKET_OVERVIEW)
+
+
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly US dollar volume by exchange and market, with subtotals and a grand total."""
     store = Store(spark, data_dir)
@@ -92,4 +112,4 @@ def implied_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valued_candles(store: Store) -> DataFrame:
-    return volume.value_candles(volume.stored_scaled_candles(store), store.read(ASSET_METRICS))
+    return volume.stored_valued_candles(store, store.read(ASSET_METRICS))

@@ -8,54 +8,56 @@ back to an earlier one, but an asset missing from a delivery stays unpriced.
 and rows are.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import is_usable_price, nan_to_null
 from tidemark.functions.labels import root_symbol
-from tidemark.functions.times import TICK, midnight, shifted, utc_day
-from tidemark.operators.temporal import asof_join, interval_join
+from tidemark.functions.times import DAY, TICK, as_instant, midnight, shifted, utc_day
+from tidemark.operators.columns import private_name
+from tidemark.operators.series import Series, with_neighbours
+from tidemark.operators.temporal import asof_join, look_up_interval
 from tidemark.scratch import materialize
 
 
 def assets_to_price(rows: DataFrame, time: str, asset: str) -> DataFrame:
     """Each root ``asset`` of the rows, null included, with its ``first_time`` and ``last_time``."""
+    instant = _instant(rows, time)
     return rows.groupBy(root_symbol(asset).alias("asset")).agg(
-        F.min(time).alias("first_time"), F.max(time).alias("last_time")
+        F.min(instant).alias("first_time"), F.max(instant).alias("last_time")
     )
 
 
 def price_calendar(rows: DataFrame, metrics: DataFrame, time: str, asset: str) -> DataFrame:
     """Each ``price_time`` of any of the rows' assets, from the day of the earliest row on.
 
-    It stands until ``next_time``; the last does so until just after the latest row.
+    It stands until ``next_time``; the last does so for a day at least, and beyond the latest row.
     """
-    deliveries = (
-        assets_to_price(rows, time, asset)
-        .join(metrics.selectExpr("asset", "time AS price_time"), "asset", "left")
-        .groupBy("price_time")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-    )
-    # The vendor delivers once a day, so this list has an entry per day whatever the input's size.
-    summary = deliveries.agg(
-        F.sort_array(F.collect_list("price_time")).alias("times"),
-        midnight(utc_day(F.min("first_time"))).alias("start"),
-        shifted(F.max("last_time"), TICK).alias("stop"),
-    )
-    return materialize(
-        summary.selectExpr("*", "posexplode(times) AS (pos, price_time)")
-        .where("price_time >= start AND price_time < stop")
-        .selectExpr("price_time", "least(get(times, pos + 1), stop) AS next_time")
+    assets = materialize(assets_to_price(rows, time, asset))
+    extent = assets.agg(F.unix_micros(F.min("first_time")), F.unix_micros(F.max("last_time")))
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in extent.first())
+    times = (
+        metrics.where(F.col("time").between(midnight(utc_day(first)), last))
+        .join(assets, "asset", "left_semi")
+        .select(F.col("time").alias("price_time"))
+        .distinct()
     )
+    series = Series.by_time([], "price_time", width=DAY)
+    spans = with_neighbours(times, series, following={"next_time": "price_time"})
+    open_end = F.greatest(shifted(last, TICK), shifted("price_time", DAY))
+    return materialize(spans.withColumn("next_time", F.coalesce("next_time", open_end)))
 
 
-def with_price_time(rows: DataFrame, calendar: DataFrame, time: str) -> DataFrame:
-    """Add the latest ``price_time`` of the calendar at or before each row's time."""
-    spans = calendar.withColumnRenamed("next_time", "_next_time")
-    dated = interval_join(rows, spans, [], time, "price_time", "_next_time", "left")
-    return dated.drop("_next_time")
+def with_price_time(
+    rows: DataFrame, calendar: DataFrame, time: str, name: str = "price_time"
+) -> DataFrame:
+    """Add, as ``name``, the latest price time of the calendar at or before each row's time."""
+    span, instant = private_name(), _instant(rows, time)
+    dated = look_up_interval(rows, calendar, [], instant, "price_time", "next_time", span)
+    return dated.withColumn(name, F.col(span)["price_time"]).drop(span)
 
 
 def with_calendar_price(
@@ -65,21 +67,19 @@ def with_calendar_price(
     asset: str,
     calendar: DataFrame | None = None,
     name: str = "price_usd",
+    price_time: str = "price_time",
 ) -> DataFrame:
-    """Add ``price_time`` and, as ``name``, the price of the row's asset at exactly that time.
+    """Add the ``price_time`` and, as ``name``, the price of the row's asset at exactly that time.
 
     The calendar depends on all rows. To price part of a table, pass the whole table's calendar.
     """
     if calendar is None:
         calendar = price_calendar(rows, metrics, time, asset)
-    prices = metrics.select(
-        F.col("asset").alias("_root"),
-        F.col("time").alias("price_time"),
-        nan_to_null("price_usd").alias(name),
-    )
-    dated = with_price_time(rows, calendar, time).withColumn("_root", root_symbol(asset))
-    priced = dated.join(prices, ["_root", "price_time"], "left")
-    return priced.select(*(f"`{column}`" for column in rows.columns), "price_time", name)
+    root, delivery, price = (private_name() for _ in range(3))
+    prices = metrics.select("asset", "time", nan_to_null("price_usd")).toDF(root, delivery, price)
+    matches = (root_symbol(asset) == F.col(root)) & (F.col(price_time) == F.col(delivery))
+    priced = with_price_time(rows, calendar, time, price_time).join(prices, matches, "left")
+    return priced.withColumn(name, F.col(price)).drop(root, delivery, price)
 
 
 def convert_value_usd(
@@ -89,14 +89,38 @@ def convert_value_usd(
     asset: str,
     value: str,
     calendar: DataFrame | None = None,
+    into: str | None = None,
+    price_time: str | None = None,
+) -> DataFrame:
+    """Add the time of the price and the worth in US dollars to any table, pricing by calendar.
+
+    ``time``, ``asset`` and ``value`` name its columns. Dates, and times without a zone, are UTC.
+    Every row and column is kept. The worth goes ``into`` the column ``<value>_usd`` by default, and
+    the time into ``price_time``, or into ``<value>_price_time`` if the table has that one already.
+    """
+    is_taken = "price_time" in map(str.lower, rows.columns)
+    price_time = price_time or (f"{value}_price_time" if is_taken else "price_time")
+    price = private_name()
+    priced = with_calendar_price(rows, metrics, time, asset, calendar, price, price_time)
+    worth = nan_to_null(F.col(value) * F.col(price))
+    return priced.withColumn(into or f"{value}_usd", worth).drop(price)
+
+
+def value_legs(
+    rows: DataFrame, metrics: DataFrame, time: str, legs: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Add ``price_time`` and ``<value>_usd`` to any table, pricing by calendar.
+    """Value several columns, each by a calendar of its own.
 
-    ``time``, ``asset`` and ``value`` name its columns. Every row and column is kept.
+    ``legs`` gives each leg's asset and value column, which add ``<leg>_price_time`` and
+    ``<value>_usd``.
     """
-    priced = with_calendar_price(rows, metrics, time, asset, calendar, name="_price")
-    worth = nan_to_null(F.col(value) * F.col("_price"))
-    return priced.withColumn(f"{value}_usd", worth).drop("_price")
+    valued = rows
+    for leg, (asset, value) in legs.items():
+        calendar = price_calendar(rows, metrics, time, asset)
+        valued = convert_value_usd(
+            valued, metrics, time, asset, value, calendar, price_time=f"{leg}_price_time"
+        )
+    return valued
 
 
 def usable_prices(metrics: DataFrame) -> DataFrame:
@@ -118,3 +142,8 @@ def with_last_known_price(
     prices = usable_prices(metrics).withColumnRenamed("asset", "_root")
     rooted = rows.withColumn("_root", root_symbol(asset))
     return asof_join(rooted, prices, ["_root"], time, "price_time", max_age).drop("_root")
+
+
+def _instant(rows: DataFrame, time: str) -> Column:
+    ((_, kind),) = rows.select(time).dtypes
+    return as_instant(time, kind)

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import TICK, shifted, utc_day
-from tidemark.operators.merge import merged, upsert
+from tidemark.operators.merge import find_changes
 from tidemark.plans.access.views import scaled_candles
 from tidemark.plans.ingest.staging import candle_versions
-from tidemark.plans.valuation.pricing import price_calendar
-from tidemark.plans.valuation.volume import daily_usd_volume, stored_scaled_candles, value_candles
+from tidemark.plans.valuation.volume import candle_calendar, daily_usd_volume, value_candles
 from tidemark.schemas import CANDLE_VERSION, CANDLES, MARKET_CONFIG, MARKETS, Table
-from tidemark.scratch import materialize
 from tidemark.sources.store import Store
 
 DAILY_VOLUME = Table(
@@ -28,9 +26,9 @@ REPORT_CALENDAR = Table("daily_usd_volume_calendar", {"price_time": "timestamp"}
 
 def build_report(store: Store, metrics: DataFrame) -> None:
     """Write the whole report. Do so again when markets, factors or past prices are revised."""
-    scaled = stored_scaled_candles(store)
-    calendar = price_calendar(scaled, metrics, "time_open", "base_asset")
-    store[DAILY_VOLUME].replace(daily_usd_volume(value_candles(scaled, metrics, calendar)))
+    candles, report = store.read(CANDLES), store[DAILY_VOLUME]
+    calendar = candle_calendar(candles, store.read(MARKETS), metrics)
+    report.replace(_report(store, candles, metrics, calendar), report.periods_of(report.read()))
     store[REPORT_CALENDAR].replace(calendar)
 
 
@@ -42,25 +40,28 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
     was stopped finds the same work when it is repeated.
     """
     candles = store[CANDLES]
-    changes = materialize(_changes(store, candle_versions(staged)))
-    if changes.isEmpty():
+    key = list(CANDLES.key)
+    changes, changed_periods = find_changes(candles, candle_versions(staged), key, CANDLE_VERSION)
+    if not changed_periods:
         return
 
-    def scaled(rows: DataFrame) -> DataFrame:
-        return scaled_candles(rows, store.read(MARKETS), store.read(MARKET_CONFIG))
-
     every_version = candles.read(lineage=True).unionByName(changes)
-    calendar = price_calendar(scaled(every_version), metrics, "time_open", "base_asset")
+    calendar = candle_calendar(every_version, store.read(MARKETS), metrics)
     days = _affected_days(store, changes, calendar)
 
-    stored = candles.read(candles.periods_of_days(days)).where(utc_day("time_open").isin(days))
-    valued = value_candles(scaled(merged(stored, changes, CANDLES.key)), metrics, calendar)
+    unchanged = candles.read_days(days, lineage=True).join(changes, key, "left_anti")
+    redone = _report(store, unchanged.unionByName(changes), metrics, calendar)
     report = store[DAILY_VOLUME]
     periods = report.periods_of_days(days)
     unaffected = report.read(periods).where(~F.col("day").isin(days))
-    report.replace(unaffected.unionByName(daily_usd_volume(valued)), periods)
+    report.replace(unaffected.unionByName(redone), periods)
     store[REPORT_CALENDAR].replace(calendar)
-    upsert(candles, changes)
+    candles.update(changes, changed_periods)
+
+
+def _report(store: Store, candles: DataFrame, metrics: DataFrame, calendar: DataFrame) -> DataFrame:
+    scaled = scaled_candles(candles, store.read(MARKETS), store.read(MARKET_CONFIG))
+    return daily_usd_volume(value_candles(scaled, metrics, calendar))
 
 
 def _affected_days(store: Store, changes: DataFrame, calendar: DataFrame) -> list[date]:
@@ -71,10 +72,3 @@ def _affected_days(store: Store, changes: DataFrame, calendar: DataFrame) -> lis
     reported = store[DAILY_VOLUME].read().join(repriced, "day", "left_semi").select("day")
     affected = changes.select(utc_day("time_open")).union(reported).distinct()
     return [day for (day,) in affected.collect()]
-
-
-def _changes(store: Store, versions: DataFrame) -> DataFrame:
-    """The incoming versions that win over what is stored and aren't stored already."""
-    stored = store[CANDLES].read(store[CANDLES].periods_of(versions), lineage=True)
-    winners = merged(stored, versions, CANDLES.key, CANDLE_VERSION).where("source_id IS NOT NULL")
-    return winners.join(stored, stored.columns, "left_anti")

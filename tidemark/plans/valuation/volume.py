@@ -8,8 +8,8 @@ from tidemark.functions.labels import root_symbol
 from tidemark.functions.times import utc_day, utc_month, utc_week
 from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.picking import top_per_key
-from tidemark.plans.access.views import scaled_candles, with_exchange
-from tidemark.plans.valuation.pricing import convert_value_usd
+from tidemark.plans.access.views import scaled_candles, with_exchange, with_market
+from tidemark.plans.valuation.pricing import convert_value_usd, price_calendar
 from tidemark.schemas import CANDLES, MARKET_CONFIG, MARKETS
 from tidemark.scratch import materialize
 from tidemark.sources.store import Store
@@ -20,6 +20,17 @@ def stored_scaled_candles(store: Store) -> DataFrame:
     return scaled_candles(store.read(CANDLES), store.read(MARKETS), store.read(MARKET_CONFIG))
 
 
+def market_extents(candles: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each market's first and last ``time_open``: all that pricing must know of its candles."""
+    ends = F.explode(F.array(F.min("time_open"), F.max("time_open"))).alias("time_open")
+    return with_market(candles.groupBy("market_id").agg(ends), markets)
+
+
+def candle_calendar(candles: DataFrame, markets: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The price calendar of the candles' base assets."""
+    return price_calendar(market_extents(candles, markets), metrics, "time_open", "base_asset")
+
+
 def value_candles(
     scaled: DataFrame, metrics: DataFrame, calendar: DataFrame | None = None
 ) -> DataFrame:
@@ -27,6 +38,12 @@ def value_candles(
     return convert_value_usd(scaled, metrics, "time_open", "base_asset", "base_vol", calendar)
 
 
+def stored_valued_candles(store: Store, metrics: DataFrame) -> DataFrame:
+    """A store's candles, scaled and valued."""
+    calendar = candle_calendar(store.read(CANDLES), store.read(MARKETS), metrics)
+    return value_candles(stored_scaled_candles(store), metrics, calendar)
+
+
 def daily_market_sum(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Total ``value`` per UTC day and market name, across exchanges; 0 if nothing has a value."""
     return (
@@ -43,8 +60,7 @@ def daily_usd_volume(valued: DataFrame) -> DataFrame:
 
 def stored_daily_usd_volume(store: Store, metrics: DataFrame) -> DataFrame:
     """The daily US dollar report of a store, ordered by day and market."""
-    valued = value_candles(stored_scaled_candles(store), metrics)
-    return daily_usd_volume(valued).orderBy("day", "market")
+    return daily_usd_volume(stored_valued_candles(store, metrics)).orderBy("day", "market")
 
 
 def volume_rollup(valued: DataFrame, exchanges: DataFrame) -> DataFrame:

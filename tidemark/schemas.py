@@ -93,11 +93,13 @@ CANDLES = Table(
     },
     key=("market_id", "time_open"),
     partition=("time_open", "month"),
-    lineage={"source_id": "bigint"},
+    sort=("time_open", "market_id"),
+    lineage={"source_payload": "bigint", "source_row": "bigint"},
 )
 
-# The columns that make one version of a candle newer than another.
-CANDLE_VERSION = ("fetched_at", "source_id")
+# The columns that make one version of a candle newer than another. Responses and staged rows are
+# numbered apart, so an id only settles a tie within its own kind of source.
+CANDLE_VERSION = ("fetched_at", *CANDLES.lineage)
 
 STORED_TABLES = (EXCHANGES, MARKETS, MARKET_CONFIG, BOOKS, CANDLES)
 

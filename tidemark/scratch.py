@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -27,16 +27,19 @@ def temporary_path(spark: SparkSession) -> str:
     return _temporary_folder(spark).path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into a temporary shared folder and continue from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
     true size of the result, so a later join broadcasts it only if it really is small. A stream's
-    batch has a session of its own; pass ``spark`` to continue in the main one.
+    batch has a session of its own; pass ``spark`` to continue in the main one. A later filter on
+    the columns ``split_by``, which must have few values, reads only its own rows.
     """
     spark = spark or rows.sparkSession
     path = temporary_path(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=list(split_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -94,9 +97,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tidemark-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)

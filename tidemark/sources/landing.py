@@ -54,8 +54,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def readable(envelopes: DataFrame) -> DataFrame:
-    """The payloads among the envelopes."""
-    return envelopes.where("line IS NULL").select(*PAYLOADS.columns)
+    """The envelopes that hold a payload, with whatever has been made of it."""
+    return envelopes.where("line IS NULL").drop(*UNREADABLE_LINES.columns)
 
 
 def set_aside_unreadable(store: Store, envelopes: DataFrame) -> None:

@@ -41,10 +41,10 @@ def once_each(payloads: DataFrame) -> DataFrame:
 
 
 def sound_responses(payloads: DataFrame, kind: str) -> DataFrame:
-    """The sound responses of one kind, each once."""
+    """The sound responses of one kind, each once. No raw body is shuffled."""
     answered = payloads.where((F.col("kind") == kind) & ~request_failed())
-    sound = _with_body(once_each(answered), kind).where(F.isnull(_fault(kind)))
-    return _as_checked(sound, [kind]).drop("body")
+    sound = _with_body(answered, kind).where(F.isnull(_fault(kind)))
+    return once_each(_as_checked(sound, [kind]).drop("body"))
 
 
 def read_responses(spark: SparkSession, location: str, kind: str) -> DataFrame:
@@ -53,12 +53,12 @@ def read_responses(spark: SparkSession, location: str, kind: str) -> DataFrame:
 
 
 def decode(payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Every payload once, as a response with the ``stage`` and ``reason`` of its refusal.
+    """Every payload, copies included, as a response with the ``stage`` and ``reason`` of refusal.
 
     Both are null for a sound response. The stages are ``response`` (no data), ``kind`` (not one
-    of ``kinds``) and ``body`` (the data breaks the rules of its kind).
+    of ``kinds``) and ``body`` (the data breaks the rules of its kind). Nothing is shuffled.
     """
-    responses = once_each(payloads)
+    responses = payloads
     for kind in kinds:
         responses = _with_body(responses, kind)
     known = F.col("kind").isin(*kinds)

@@ -6,24 +6,31 @@ which readers ignore until it has been marked complete::
 
     candles.parquet                                          an existing export, if there is one
     candles/00000001-append/_period=2024-02-01/part-...      adds rows to February
-    candles/00000002-replace/_period=2024-02-01/part-...     supersedes all of February so far
+    candles/00000002-update/_period=2024-02-01/part-...      supersedes the rows with these keys
+    candles/00000003-replace/_period=2024-02-01/part-...     supersedes all of February so far
 
+Each write also notes which folders make up the table after it, so a read opens only the newest.
 A table takes one writer at a time and any number of readers. A DataFrame keeps showing the
 table as it was when it was read.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+import re
+from collections import Counter
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, replace
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import utc_day
+from tidemark.functions.times import midnight, utc_day
+from tidemark.operators.picking import last_per_key
 from tidemark.schemas import Table, ddl
 from tidemark.scratch import scratch_path
 from tidemark.session import apply_defaults
@@ -34,11 +41,16 @@ logger = logging.getLogger(__name__)
 _PERIOD = "_period"
 _WHOLE_TABLE = "all"
 _COMPLETE = "_COMPLETE"
+_CONTENTS = "_CONTENTS"
 _ORIGIN = "_ORIGIN"
+_WRITE_NAME = re.compile(r"\d{8}-(append|update|replace)")
 
 # Each task writes a file per period. Beyond this many periods, rows are regrouped first.
 _FILES_PER_TASK = 8
 
+# An update that spreads a period over more writes than this compacts it, to keep reads quick.
+_WRITES_PER_PERIOD = 100
+
 
 class Store:
     """A folder of tables."""
@@ -90,6 +102,19 @@ class Store:
             raise FileNotFoundError(f"no table {table.name} in {self.folder.path}")
         return self[table].read()
 
+    def widened(self, table: Table) -> Table:
+        """``table`` with whatever further columns its files have."""
+        files = self[table].read().inputFiles()
+        found = self.spark.read.parquet(*files, mergeSchema=True).dtypes if files else []
+        further = {name: kind for name, kind in found if name not in table.stored_columns}
+        return replace(table, columns={**table.columns, **further})
+
+    def written_tables(self) -> list[Table]:
+        """Every table that has been written here, as its last write described it."""
+        folder = self.folder
+        notes = (_newest_note(folder, name, folder.names(name)) for name in folder.names())
+        return [Table(**note["table"]) for note in notes if note]
+
     def __getitem__(self, table: Table) -> StoredTable:
         return StoredTable(self, table)
 
@@ -111,20 +136,31 @@ class StoredTable:
         """The current rows, of all periods or only of the given ones; none if never written."""
         if periods is None and self.table.partition is None:
             periods = [_WHOLE_TABLE]
-        folders, replaced = self._current_folders(periods)
-        paths = [path for listed in folders.values() for path in listed]
-        rows = self._inherited(None if periods is None else set(periods) - replaced)
-        if rows is None:
-            rows = self._scan(paths)
-        elif paths:
-            rows = rows.where(~self._falls_in(replaced)).unionByName(self._scan(paths))
+        parts = [part for part in self._parts() if periods is None or part.period in periods]
+        updates = [part for part in parts if part.write.endswith("update")]
+        updated = {part.period for part in updates}
+        rows = self._before_updates(parts, periods, leaving_out=updated)
+        if updates:
+            key, newest = list(self.table.key), self._scan(map(self._path, updates))
+            unchanged = self._before_updates(parts, updated).join(newest, key, "left_anti")
+            if len(updates) > len(updated):
+                newest = newest.withColumn("_file", F.col("_metadata.file_path"))
+                newest = last_per_key(newest, key, ["_file"]).drop("_file")
+            rows = rows.unionByName(unchanged).unionByName(newest)
         return rows if lineage else rows.drop(*self.table.lineage)
 
+    def read_days(self, days: Collection[date], lineage: bool = False) -> DataFrame:
+        """The current rows of the given days, skipping what it can of a longer period."""
+        rows = self.read(self.periods_of_days(days), lineage)
+        return rows.where(self._falls_in([str(day) for day in days], "day"))
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that ``rows`` fall into, for a table with periods."""
+        return sorted(day for (day,) in rows.select(self._day).distinct().collect())
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into: at most one per calendar day."""
-        if self.table.partition is None:
-            return [_WHOLE_TABLE]
-        return sorted(str(day) for (day,) in rows.select(self._period).distinct().collect())
+        return self.periods_of_days(self.days_of(rows)) if self.table.partition else [_WHOLE_TABLE]
 
     def periods_of_days(self, days: Iterable[date]) -> list[str]:
         """The periods that the given days fall into."""
@@ -133,126 +169,180 @@ class StoredTable:
 
     def written_periods(self) -> list[str]:
         """The periods that have been written to in this store."""
-        return sorted(self._current_folders()[0])
+        return sorted({part.period for part in self._parts()})
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with just the stored columns in their types; missing lineage is null."""
+        absent = set(self.table.lineage) - set(rows.columns)
+        columns = [
+            f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
+            for name, kind in self.table.stored_columns.items()
+        ]
+        return rows.selectExpr(*columns)
 
     def append(self, rows: DataFrame, periods: Collection[str] = ()) -> DataFrame:
         """Add ``rows``, all or nothing, and return them as written.
 
         Naming the ``periods`` that they fall into, if they are known, can save a shuffle.
         """
-        write = self._write(rows, "append", periods)
-        self.store.folder.write_note(f"{write}/{_COMPLETE}")
-        paths = [path for _, path in self._period_folders(write)]
-        return self._scan(paths).drop(*self.table.lineage)
+        parts = self._write(rows, "append", periods)
+        return self._scan(map(self._path, parts)).drop(*self.table.lineage)
+
+    def update(self, rows: DataFrame, periods: Collection[str] = ()) -> None:
+        """Add ``rows`` in place of the stored ones with their keys, all or nothing.
+
+        Only they are written. Keys must be distinct and not null, and a key must keep its period.
+        """
+        self._write(rows, "update", periods)
+        self.compact(_WRITES_PER_PERIOD)
 
     def replace(self, rows: DataFrame, periods: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their periods and of ``periods``, all or nothing.
 
         A table without periods is replaced whole.
         """
-        write = self._write(rows, "replace", periods)
-        # A period that is left without rows still needs a folder, to supersede the earlier ones.
-        replaced = periods if self.table.partition else [_WHOLE_TABLE]
-        for period in replaced:
-            self.store.folder.make(f"{write}/{_PERIOD}={period}")
-        self.store.folder.write_note(f"{write}/{_COMPLETE}")
-
-    def compact(self) -> None:
-        """Rewrite each period that is spread over several writes into well-sized files."""
-        folders, _ = self._current_folders()
-        periods = [period for period, paths in folders.items() if len(paths) > 1]
-        if periods:
+        self._write(rows, "replace", periods if self.table.partition else [_WHOLE_TABLE])
+
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite each period that is spread over more than ``max_writes``, an export being one."""
+        parts = self._parts()
+        writes = Counter(part.period for part in parts)
+        first_writes = {part.period: part.write for part in reversed(parts)}
+        writes.update(period for period, write in first_writes.items() if write.endswith("update"))
+        if periods := [period for period, count in writes.items() if count > max_writes]:
             self.replace(self.read(periods, lineage=True), periods)
 
     def superseded_paths(self) -> list[str]:
         """Folders that no new read uses. A retention job may remove them once old reads end."""
-        current = {path for paths in self._current_folders()[0].values() for path in paths}
-        unused = []
-        # The newest write is either current or still under way.
-        for write in self._writes()[:-1]:
-            paths = [path for _, path in self._period_folders(write)]
-            if current.isdisjoint(paths):
-                paths = [f"{self.store.folder.path}/{write}"]
-            unused += [path for path in paths if path not in current]
+        current, unused = set(self._parts()), []
+        newest = max((part.write for part in current), default="")
+        for write in (write for write in self._writes() if write < newest):
+            parts = self._parts_in(write)
+            if current.isdisjoint(parts):
+                unused.append(f"{self.store.folder.path}/{self.table.name}/{write}")
+            else:
+                unused += [self._path(part) for part in parts if part not in current]
         return unused
 
-    def _write(self, rows: DataFrame, mode: str, periods: Collection[str]) -> str:
-        earlier = self.store.folder.names(self.table.name)
-        number = max((int(name.partition("-")[0]) for name in earlier), default=0) + 1
-        write = f"{self.table.name}/{number:08d}-{mode}"
-        absent = set(self.table.lineage) - set(rows.columns)
-        columns = [
-            f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
-            for name, kind in self.table.stored_columns.items()
-        ]
-        rows = rows.selectExpr(*columns).withColumn(_PERIOD, self._period)
+    def _write(self, rows: DataFrame, mode: str, periods: Collection[str]) -> list[_Part]:
+        folder = self.store.folder
+        number = max((int(name.partition("-")[0]) for name in self._writes()), default=0) + 1
+        write = f"{number:08d}-{mode}"
+        child = f"{self.table.name}/{write}"
+        rows = self.conform(rows).withColumn(_PERIOD, self._period)
         if self.table.partition and not 0 < len(periods) <= _FILES_PER_TASK:
             # Unlike a repartition, this spreads a large period over as many tasks as it needs.
             rows = rows.hint("rebalance", _PERIOD)
         rows = rows.sortWithinPartitions(_PERIOD, *(self.table.sort or self.table.key))
-        rows.write.partitionBy(_PERIOD).parquet(f"{self.store.folder.path}/{write}")
-        return write
+        rows.write.partitionBy(_PERIOD).parquet(f"{folder.path}/{child}")
+
+        # A period that is left without rows still needs a folder, to supersede the earlier ones.
+        for period in periods if mode == "replace" else ():
+            folder.make(f"{child}/{_PERIOD}={period}")
+        written = self._parts_in(write)
+        superseded = {part.period for part in written if mode == "replace"}
+        parts = [part for part in self._parts() if part.period not in superseded] + written
+        note = {"table": asdict(self.table), "parts": parts}
+        folder.write_note(f"{child}/{_CONTENTS}", json.dumps(note))
+        folder.write_note(f"{child}/{_COMPLETE}")
+        return written
 
     def _writes(self) -> list[str]:
-        return [f"{self.table.name}/{name}" for name in self.store.folder.names(self.table.name)]
-
-    def _period_folders(self, write: str) -> Iterator[tuple[str, str]]:
-        """The periods of a write with their paths; none unless the write is complete."""
-        names = self.store.folder.names(write)
-        if _COMPLETE not in names:
-            return
-        for name in names:
-            column, _, period = name.partition("=")
-            if column == _PERIOD:
-                yield period, f"{self.store.folder.path}/{write}/{name}"
-
-    def _current_folders(
-        self, periods: Collection[str] | None = None
-    ) -> tuple[dict[str, list[str]], set[str]]:
-        """The paths that make up each period now, and the periods that were ever replaced."""
-        folders, replaced = defaultdict(list), set()
-        for write in reversed(self._writes()):
-            if periods is not None and replaced.issuperset(periods):
-                break
-            for period, path in self._period_folders(write):
-                if period not in replaced and (periods is None or period in periods):
-                    folders[period].append(path)
-                    if write.endswith("replace"):
-                        replaced.add(period)
-        return folders, replaced
+        """The names of all writes, complete or not, the oldest first."""
+        names = [name for name in self.store.folder.names(self.table.name) if name[0] not in "_."]
+        if not all(map(_WRITE_NAME.fullmatch, names)):
+            path = f"{self.store.folder.path}/{self.table.name}"
+            raise ValueError(f"{path} holds other files; name it {path}.parquet if it is an export")
+        return names
+
+    def _parts(self) -> list[_Part]:
+        """What the table is made of in this store, the oldest first."""
+        note = _newest_note(self.store.folder, self.table.name, self._writes())
+        return [_Part(*part) for part in note["parts"]] if note else []
+
+    def _parts_in(self, write: str) -> list[_Part]:
+        names = self.store.folder.names(f"{self.table.name}/{write}")
+        split = (name.partition("=") for name in names)
+        return [_Part(write, period) for column, _, period in split if column == _PERIOD]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.store.folder.path}/{self.table.name}/{part.write}/{_PERIOD}={part.period}"
+
+    def _before_updates(
+        self, parts: list[_Part], periods: Collection[str] | None, leaving_out: Collection[str] = ()
+    ) -> DataFrame:
+        """The inherited, appended and replacing rows of ``periods``, or else of all."""
+        own = [
+            part
+            for part in parts
+            if (periods is None or part.period in periods)
+            and part.period not in leaving_out
+            and not part.write.endswith("update")
+        ]
+        gone = {*leaving_out, *(part.period for part in own if part.write.endswith("replace"))}
+        rows = self._inherited(None if periods is None else set(periods) - gone)
+        if rows is None:
+            return self._scan(map(self._path, own))
+        if periods is None and gone:
+            rows = rows.where(~self._falls_in(gone))
+        return rows.unionByName(self._scan(map(self._path, own))) if own else rows
 
     def _inherited(self, periods: Collection[str] | None) -> DataFrame | None:
         """The rows that the table had before its first write in this store, if it had any."""
         if periods is not None and not periods:
             return None
-        if self.store.origin is not None:
-            return self.store.origin[self.table].read(periods, lineage=True)
+        if (origin := self.store.origin) is not None:
+            return origin[self.table].read(periods, True) if origin.has(self.table) else None
         export = f"{self.table.name}.parquet"
         if not self.store.folder.has(export):
             return None
         rows = self._scan([f"{self.store.folder.path}/{export}"])
-        if periods is None or self.table.partition is None:
-            return rows
-        column, _ = self.table.partition
-        if self.table.columns[column] == "timestamp":
-            # A plain bound reaches the Parquet reader, which the period expression can't.
-            rows = rows.where(f"{column} >= TIMESTAMP '{min(periods)} 00:00:00Z'")
-        return rows.where(self._falls_in(periods))
+        is_whole = periods is None or self.table.partition is None
+        return rows if is_whole else rows.where(self._falls_in(periods))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         spark, columns = self.store.spark, self.table.stored_columns
-        if paths:
+        if paths := list(paths):
             return spark.read.schema(ddl(columns)).parquet(*paths)
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _falls_in(self, periods: Collection[str]) -> Column:
-        return self._period.isin(*map(date.fromisoformat, periods))
+    def _falls_in(self, starts: Collection[str], length: str | None = None) -> Column:
+        """Whether a row lies in one of the periods, or stretches of ``length``, that start so."""
+        if not starts:
+            return F.lit(False)
+        column, length = self.table.partition[0], length or self.table.partition[1]
+        first, stop = F.expr(f"DATE '{min(starts)}'"), F.expr(f"DATE '{max(starts)}'")
+        stop = F.date_add(stop, 1) if length == "day" else F.add_months(stop, 1)
+        if self.table.columns[column] == "timestamp":
+            first, stop = midnight(first), midnight(stop)
+        start = self._day if length == "day" else F.trunc(self._day, length)
+        listed = F.expr("array({})".format(", ".join(f"DATE '{day}'" for day in starts)))
+        # The plain bounds reach the Parquet reader, which the exact test can't.
+        return (F.col(column) >= first) & (F.col(column) < stop) & F.array_contains(listed, start)
+
+    @cached_property
+    def _day(self) -> Column:
+        column, _ = self.table.partition
+        return F.col(column) if self.table.columns[column] == "date" else utc_day(column)
 
     @cached_property
     def _period(self) -> Column:
         if self.table.partition is None:
             return F.lit(_WHOLE_TABLE)
-        column, length = self.table.partition
-        day = F.col(column) if self.table.columns[column] == "date" else utc_day(column)
-        return day if length == "day" else F.trunc(day, length)
+        _, length = self.table.partition
+        return self._day if length == "day" else F.trunc(self._day, length)
+
+
+class _Part(NamedTuple):
+    """The rows that one write holds for one period."""
+
+    write: str
+    period: str
+
+
+def _newest_note(folder: Folder, table: str, writes: list[str]) -> dict | None:
+    for name in filter(_WRITE_NAME.fullmatch, reversed(writes)):
+        if folder.has(f"{table}/{name}/{_COMPLETE}"):
+            return json.loads(folder.read_note(f"{table}/{name}/{_CONTENTS}"))
+    return None

@@ -64,16 +64,13 @@ def start_daily_usd_volume(
         merge_staged(store, batch)
         versions = candle_versions(batch)
         touched = with_market(versions, markets).withColumns(day).select(*key).distinct()
-        newest = store[CANDLES].read(store[CANDLES].periods_of(versions))
+        newest = store[CANDLES].read_days(store[CANDLES].days_of(versions))
         scaled = scaled_candles(newest, markets, config).withColumns(day)
-        priced = with_last_known_price(scaled, metrics, "time_open", "base_asset")
+        scaled = join_summary(scaled, touched, key, "left_semi")
         rows = (
-            join_summary(priced, touched, key, "left_semi")
+            with_last_known_price(scaled, metrics, "time_open", "base_asset")
             .groupBy(*key)
-            .agg(
-                F.count("*").alias("candle_count"),
-                sum_or_zero(worth).alias("usd_volume"),
-            )
+            .agg(F.count("*").alias("candle_count"), sum_or_zero(worth).alias("usd_volume"))
         )
         upsert(store[LIVE_DAILY_VOLUME], materialize(rows))
 

@@ -1,5 +1,6 @@
 """Keeping the five stored tables current as response files land."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.operators.merge import insert_if_absent, remove_rows
+from tidemark.operators.merge import insert_if_absent, remove_rows, upsert
 from tidemark.operators.picking import last_per_key
 from tidemark.plans.ingest import collector, facts, routing
 from tidemark.plans.ingest.routing import STORED_PAIR
 from tidemark.schemas import (
-    BOOKS,
     CANDLE_VERSION,
     CANDLES,
     EXCHANGES,
@@ -24,7 +24,6 @@ from tidemark.schemas import (
     Table,
 )
 from tidemark.session import run_together
-from tidemark.sources.landing import parse_lines, readable
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_on_rows
 
@@ -44,12 +43,15 @@ BOOK_CLAIMS = Table(
     partition=("fetched_at", "day"),
 )
 
+# Sound responses for a pair that isn't listed yet. Every batch reads these, but not the rejects.
+WAITING = replace(routing.REJECTS, name="waiting_payloads")
+
 
 def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Apply a stream of landed lines to ``store``.
 
     Configurations register their own exchange. A book or candle response for a pair that no
-    configuration has listed yet waits among the rejects, and is applied once one does.
+    configuration has listed yet waits in a table of its own, and is applied once one does.
     """
     store.create(*STORED_TABLES)
     return start_on_rows(lines, store, "ingest", partial(apply_lines, store), interval)
@@ -57,28 +59,27 @@ def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) ->
 
 def apply_lines(store: Store, lines: DataFrame) -> None:
     """Apply one batch of landed lines, dimensions first."""
-    envelopes = parse_lines(lines)
-    collector.apply_dimensions(store, envelopes, register_senders=True)
+    payloads = collector.unpack_lines(store, lines)
+    collector.apply_dimensions(store, payloads, register_senders=True)
 
     dimensions = store.read(EXCHANGES), store.read(MARKETS)
     waiting = routing.with_market_ids(waiting_responses(store), *dimensions)
-    released = waiting.where("market_id IS NOT NULL")
-    payloads = released.select(*PAYLOADS.columns).union(readable(envelopes))
-    routed = collector.route_payloads(store, payloads)
+    released = waiting.where("market_id IS NOT NULL").select(*PAYLOADS.columns)
+    routed = collector.route_payloads(store, released.union(payloads.select(*PAYLOADS.columns)))
     run_together(
         store.spark,
         lambda: facts.append_books(store, _claim(store, facts.placed_books(routed))),
         lambda: facts.merge_candles(store, routed),
-        lambda: routing.quarantine(store, routed),
+        lambda: routing.quarantine(store, routed.where(~routing.lacks_place())),
+        lambda: upsert(store[WAITING], routed.where(routing.lacks_place())),
     )
     # Last, so that a batch which fails and is repeated releases the same responses again.
-    remove_rows(store[routing.REJECTS], released)
+    remove_rows(store[WAITING], released)
 
 
 def waiting_responses(store: Store) -> DataFrame:
     """The sound responses that wait for a configuration to list their pair."""
-    stages = (routing.UNKNOWN_EXCHANGE, routing.UNKNOWN_MARKET)
-    return store[routing.REJECTS].read().where(F.col("stage").isin(*stages))
+    return store[WAITING].read()
 
 
 def holdings_by_pair(store: Store) -> DataFrame:
@@ -94,7 +95,7 @@ def holdings_by_pair(store: Store) -> DataFrame:
         )
     )
     books = (
-        store.read(BOOKS)
+        facts.exact_levels(store)
         .groupBy(*SNAPSHOT)
         .count()
         .join(markets, "market_id")

@@ -3,17 +3,18 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.amounts import exact
 from tidemark.functions.times import shifted
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.operators.picking import last_per_key
 from tidemark.operators.series import with_neighbours
 from tidemark.plans.books.levels import IS_QUOTED, best_of, side_rates, snapshot_series, with_mid
-from tidemark.schemas import SNAPSHOT, Table
+from tidemark.schemas import BOOKS, SNAPSHOT, Table
 from tidemark.scratch import materialize
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_on_rows, start_on_updates
@@ -39,6 +40,9 @@ PRICE_JUMPS = Table(
 # All that the alerts remember: the open snapshots, and each market's last closed one with a mid.
 RECENT_QUOTES = Table("price_jump_state", _QUOTE, key=tuple(SNAPSHOT))
 
+# Book rows that came, or came again, after their snapshot had been assessed.
+LATE_LEVELS = Table("price_jump_late_levels", BOOKS.columns, tuple(BOOKS.columns), BOOKS.partition)
+
 
 def start_latest_quotes(
     books: DataFrame, store: Store, interval: str | None = None
@@ -62,8 +66,8 @@ class PriceJumpAlerts:
     """Alerts for mid rates that move by more than ``percent`` between quoted snapshots.
 
     An alert can't be taken back, so a snapshot is assessed only once it is closed, which is when
-    the stream has moved more than ``grace`` past it. Rows must arrive in time order to within
-    ``grace``; one that comes after its snapshot has closed has no effect.
+    its own market has moved more than ``grace`` past it; markets may lag behind each other. A row
+    that comes after its snapshot has closed raises no alert, and is kept in ``LATE_LEVELS``.
     """
 
     def __init__(self, store: Store, percent: int = 5, grace: timedelta = timedelta(0)):
@@ -79,22 +83,27 @@ class PriceJumpAlerts:
         """Take in one batch, and write the alerts for the snapshots that it closes."""
         state = self.store[RECENT_QUOTES]
         remembered = state.read()
-        fresh = side_rates(books).where(~self._is_closed(remembered))
-        quotes = materialize(best_of(remembered.unionByName(fresh)))
-
-        is_closed = self._is_closed(quotes)
-        closed = quotes.where(is_closed).where(IS_QUOTED)
+        rows = self._with_closed(books, remembered)
+        late = materialize(rows.where("closed"))
+        if not late.isEmpty():
+            insert_if_absent(self.store[LATE_LEVELS], late)
+        quotes = materialize(best_of(remembered.unionByName(side_rates(rows.where("NOT closed")))))
+
+        quotes = self._with_closed(quotes, quotes)
+        closed = quotes.where("closed").where(IS_QUOTED)
         self._write_alerts(closed)
         last_closed = last_per_key(closed, ["market_id"], ["snapshot_ts"])
-        state.replace(quotes.where(~is_closed).unionByName(last_closed))
+        state.replace(quotes.where("NOT closed").unionByName(last_closed))
 
     def finish(self) -> None:
         """Assess the snapshots that are still open, when no more rows will come."""
         self._write_alerts(self.store[RECENT_QUOTES].read().where(IS_QUOTED))
 
-    def _is_closed(self, seen: DataFrame) -> Column:
-        (frontier,) = seen.agg(F.unix_micros(shifted(F.max("snapshot_ts"), -self.grace))).first()
-        return F.lit(False) if frontier is None else F.unix_micros("snapshot_ts") < frontier
+    def _with_closed(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        """Add whether each row's snapshot is ``closed`` by what has been ``seen`` of its market."""
+        frontier = shifted(F.max("snapshot_ts"), -self.grace).alias("frontier")
+        rows = join_summary(rows, seen.groupBy("market_id").agg(frontier), ["market_id"], "left")
+        return rows.selectExpr("* EXCEPT (frontier)", "(snapshot_ts < frontier) IS TRUE AS closed")
 
     def _write_alerts(self, quoted: DataFrame) -> None:
         compared = with_neighbours(
