@@ -2,8 +2,6 @@ import math
 from itertools import pairwise, permutations
 from random import Random
 
-import pytest
-
 from tests.brute_force import pagerank_scores
 from tests.support import assert_same_rows, frame, rows_of
 from tidemark.operators.graphs.components import connected_components
@@ -15,11 +13,6 @@ from tidemark.operators.graphs.walks import best_routes, gainful_cycles
 EDGE = "graph int, source string, target string, multiplier double, label int"
 
 
-@pytest.fixture(params=[4, 1000], ids=["across the cluster", "in a task"])
-def task_edges(request):
-    return request.param
-
-
 def edges_of(spark, *edges):
     return frame(spark, EDGE, [(*edge, label) for label, edge in enumerate(edges)])
 
@@ -28,17 +21,17 @@ def both_ways(*edges):
     return [*edges, *((graph, b, a, 1 / multiplier) for graph, a, b, multiplier in edges)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, task_edges):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [f"c{number:03}" for number in range(150)]
     edges = [(1, a, b, 1.0) for a, b in pairwise(chain)] + [(1, "z", "z", 1.0)]
     edges += [(2, leaf, "hub", 1.0) for leaf in chain[5:]] * 2
     expected = [(1, node, "c000", 150) for node in chain] + [(1, "z", "z", 1)]
     expected += [(2, node, "c005", 146) for node in [*chain[5:], "hub"]]
-    found = connected_components(edges_of(spark, *edges), ["graph"], task_edges)
+    found = connected_components(edges_of(spark, *edges), ["graph"])
     assert_same_rows(found, expected)
 
 
-def test_pagerank_solves_its_equations(spark, task_edges):
+def test_pagerank_solves_its_equations(spark):
     graphs = {
         1: {("a", "b"): 2},
         2: {("hub", "a"): 1, ("hub", "b"): 5, ("b", "c"): 2, ("x", "y"): 1},
@@ -50,7 +43,7 @@ def test_pagerank_solves_its_equations(spark, task_edges):
         for ends in (link, link[::-1])
     ]
     edges = frame(spark, "graph int, source string, target string, weight bigint", rows)
-    found = pagerank(edges, ["graph"], damping=0.4, tolerance=1e-11, task_edges=task_edges)
+    found = pagerank(edges, ["graph"], damping=0.4, tolerance=1e-11)
     expected = [(g, *row) for g, links in graphs.items() for row in pagerank_scores(links, 0.4)]
     assert_same_rows(found, expected)
 
@@ -69,13 +62,13 @@ def test_every_triangle_is_found_once_in_each_direction(spark):
     assert_same_rows(triangle_products(edges_of(spark, *edges), ["graph"]), expected)
 
 
-def test_values_spread_by_the_fewest_hops(spark, task_edges):
+def test_values_spread_by_the_fewest_hops(spark):
     links = [(1, "s", "a", 2.0), (1, "s", "a", 8.0), (1, "a", "b", 3.0), (1, "b", "c", 0.5)]
     edges = edges_of(spark, *both_ways(*links, (1, "x", "y", 1.0), (2, "s", "a", 1.0)))
     edges = edges.selectExpr("*", "if(graph = 1 AND source = 's', 10D, NULL) AS known")
     expected = [(1, "s", 0, 10.0), (1, "a", 1, 40.0), (1, "b", 2, 120.0), (1, "c", 3, 60.0)]
     expected += [(graph, node, None, None) for graph, node in zip((1, 1, 2, 2), "xysa")]
-    assert_same_rows(spread_values(edges, ["graph"], task_edges), expected)
+    assert_same_rows(spread_values(edges, ["graph"]), expected)
 
 
 def test_a_route_may_repeat_nodes_but_ends_at_the_goal(spark):
@@ -84,13 +77,13 @@ def test_a_route_may_repeat_nodes_but_ends_at_the_goal(spark):
     assert sorted(rows_of(found)) == [(1, "a", 3.0, [1, 2, 0]), (1, "b", 3.0, [2, 1, 2, 0])]
 
 
-def test_a_long_barely_gainful_cycle_is_found(spark, task_edges):
+def test_a_long_barely_gainful_cycle_is_found(spark):
     def ring(graph, last):
         return [(graph, a, b, last if b == "a" else 2.0) for a, b in pairwise("abcdefga")]
 
     edges = [*ring(1, (1 + 1e-9) / 64), *ring(2, (1 - 1e-9) / 64), (1, "tail", "c", 50.0)]
     edges.append((3, "a", "a", 1.5))
-    cycles = sorted(rows_of(gainful_cycles(edges_of(spark, *edges), ["graph"], task_edges)))
+    cycles = sorted(rows_of(gainful_cycles(edges_of(spark, *edges), ["graph"])))
     assert [(graph, len(route)) for graph, _, route in cycles] == [(1, 7), (3, 1)]
     for _, start, route in cycles:
         assert edges[route[0]][1] == start == edges[route[-1]][2]

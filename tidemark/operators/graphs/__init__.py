@@ -2,6 +2,5 @@
 
 Edges are rows with a ``source`` and a ``target``, and the columns ``keys`` say which graph they
 belong to. Steps are joins and aggregations on nodes, so a huge graph or a hub with most of the
-edges is spread over the cluster, and each step's state is written to shared storage. Where the
-number of steps is open, graphs that are counted as small take a short cut; see ``bundles``.
+edges is spread over the cluster, and the state between steps is written to shared storage.
 """

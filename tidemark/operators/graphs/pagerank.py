@@ -1,72 +1,72 @@
-"""Weighted PageRank on undirected graphs."""
+"""Weighted PageRank on undirected graphs.
 
-import math
-from collections.abc import Sequence
-from functools import partial
+There, Chebyshev iteration, which also looks at the scores of the step before, needs a third of the
+steps of the plain method.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS, join_summary
-from tidemark.scratch import materialize
+from tidemark.operators.hot_keys import join_summary
+from tidemark.scratch import Relay, materialize
+
+_STEPS_PER_SAVE = 6
 
 
 def pagerank(
-    edges: DataFrame,
-    keys: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    task_edges: int = TASK_ROWS,
+    edges: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``; a graph's scores sum to 1.
 
-    ``edges`` holds every link once in each direction, with a positive ``weight``.
+    ``edges`` holds every link once in each direction, with a positive ``weight``. The iteration
+    ends when no score changes by more than the share ``tolerance`` of itself.
     """
-    return solve_graphs(
-        edges,
-        keys,
-        task_edges,
-        partial(_in_task, damping=damping, tolerance=tolerance),
-        partial(_by_joins, keys=list(keys), damping=damping, tolerance=tolerance),
-        "neighbours bigint, score double",
+    keys, node = list(keys), [*keys, "node"]
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    nodes = edges.groupBy(*node).agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("total")
     )
+    nodes = materialize(join_summary(nodes, nodes.groupBy(*keys).count(), keys))
+    # A node's link to itself brings it its fixed part and its old score, so a step reads the
+    # scores only once and several steps fit into one plan.
+    shares = edges.join(nodes, node).selectExpr(*node, "target", "weight / total AS share")
+    loops = nodes.selectExpr(*node, "node AS target", f"{1 - damping}D / count AS fixed")
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
+    scores = nodes.selectExpr(*node, "1 / count AS score", "1 / count AS previous")
+    relay, boosts = Relay(), _boosts(damping)
+    while next_boosts := list(islice(boosts, _STEPS_PER_SAVE)):
+        for boost in next_boosts:
+            scores = _step(links, scores, keys, damping, boost)
+        scores = relay.save(scores)
+        if scores.where(f"abs(score - previous) > {tolerance}D * score").isEmpty():
+            break
+    return nodes.join(scores, node).select(*node, "neighbours", "score")
 
-def _in_task(bundle: Bundle, damping: float, tolerance: float) -> pd.DataFrame:
-    weight = bundle.edges["weight"].to_numpy()
-    share = damping * weight / np.bincount(bundle.source, weight)[bundle.source]
-    score = even = 1 / np.bincount(bundle.graph)[bundle.graph]
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        score = (1 - damping) * even + np.bincount(bundle.target, score[bundle.source] * share)
-    return bundle.nodes.assign(neighbours=np.bincount(bundle.source), score=score)
 
+def _boosts(damping: float) -> Iterator[float]:
+    """The weight of each step, up to the one after which only rounding errors are left."""
+    yield 1.0
+    boost, error = 2.0, damping
+    while error > 1e-20:
+        boost = 1 / (1 - damping**2 * boost / 4)
+        error *= damping * boost / 2
+        yield boost
 
-def _by_joins(edges: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
-    """Chebyshev iteration, which on undirected graphs needs a third of the plain steps."""
-    node = [*keys, "node"]
-    edges = materialize(edges.withColumnRenamed("source", "node"))
-    nodes = edges.groupBy(*node).agg(
-        F.count("*").alias("neighbours"), F.sum("weight").alias("total")
-    )
-    state = materialize(
-        join_summary(nodes, nodes.groupBy(*keys).count(), keys).selectExpr(
-            "*", "1 / count AS score", "1 / count AS previous"
+
+def _step(
+    links: DataFrame, scores: DataFrame, keys: list[str], damping: float, boost: float
+) -> DataFrame:
+    plain = f"sum(fixed) + {damping}D * sum(share * score)"
+    own = "FILTER (WHERE fixed IS NOT NULL)"
+    return (
+        join_summary(links, scores, [*keys, "node"])
+        .groupBy(*keys, F.col("target").alias("node"))
+        .agg(
+            F.expr(f"{boost}D * ({plain}) + {1 - boost}D * sum(previous) {own} AS score"),
+            F.expr(f"sum(score) {own} AS previous"),
         )
     )
-    rate = (1 - math.sqrt(1 - damping**2)) / damping
-    boost = 1.0
-    for step in range(math.ceil(math.log(tolerance / 2, rate))):
-        inflow = (
-            edges.join(state, node)
-            .groupBy(*keys, F.col("target").alias("node"))
-            .agg(F.expr("sum(score * weight / total) AS inflow"))
-        )
-        plain = (1 - damping) / F.col("count") + damping * F.col("inflow")
-        score = boost * plain + (1 - boost) * F.col("previous")
-        update = {"score": score, "previous": F.col("score")}
-        state = materialize(state.join(inflow, node).withColumns(update).drop("inflow"))
-        boost = 1 / (1 - damping**2 * (boost / 4 if step else 1 / 2))
-    return state.select(*node, "neighbours", "score")

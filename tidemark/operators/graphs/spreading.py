@@ -1,47 +1,22 @@
 """Carrying known values to the nodes that lack one."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS
 from tidemark.scratch import materialize
 
 
-def spread_values(edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_ROWS) -> DataFrame:
+def spread_values(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Carry values outwards, breadth first, each edge applying its positive ``multiplier``.
 
     Every edge needs a counterpart in the other direction, and holds as ``known`` its source's
     positive value, if it has one. Returns each ``node`` with its ``hops`` from the nearest known
     one and, as ``value``, the geometric mean of all that arrives in that many; nulls if nothing.
     """
-    by_joins = partial(_by_joins, keys=list(keys))
-    return solve_graphs(edges, keys, task_edges, _in_task, by_joins, "hops int, value double")
-
-
-def _in_task(bundle: Bundle) -> pd.DataFrame:
-    size, step = len(bundle.nodes), np.log(bundle.edges["multiplier"].to_numpy())
-    value = np.full(size, np.nan)
-    value[bundle.source] = bundle.edges["known"]
-    hops = np.where(np.isnan(value), np.nan, 0)
-    for ring in count():
-        used = (hops[bundle.source] == ring) & np.isnan(hops[bundle.target])
-        if not used.any():
-            break
-        reached, arrival = np.unique(bundle.target[used], return_inverse=True)
-        logs = np.log(value[bundle.source[used]]) + step[used]
-        value[reached] = np.exp(np.bincount(arrival, logs) / np.bincount(arrival))
-        hops[reached] = ring + 1
-    return bundle.nodes.assign(hops=pd.array(hops, "Int32"), value=value)
-
-
-def _by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
+    edges = materialize(edges)
     node = [*keys, "node"]
     nodes = materialize(edges.selectExpr(*keys, "source AS node", "known AS value").distinct())
     rings = [nodes.where("value IS NOT NULL").selectExpr(*node, "0 AS hops", "value")]

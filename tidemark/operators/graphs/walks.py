@@ -1,15 +1,12 @@
 """Walks along edges that each multiply an amount by a positive ``multiplier``."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.graphs.bundles import Bundle, solve_graphs
-from tidemark.operators.hot_keys import TASK_ROWS, join_summary
+from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
 
@@ -35,53 +32,14 @@ def best_routes(edges: DataFrame, keys: Sequence[str], goal: str, max_steps: int
     return best
 
 
-def gainful_cycles(edges: DataFrame, keys: Sequence[str], task_edges: int = TASK_ROWS) -> DataFrame:
+def gainful_cycles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each graph that has a cycle with a product above 1, one such: its ``node`` and ``route``.
 
     This is Bellman and Ford's method on logarithms, started from all nodes at once. Either no
     node's best gain can be improved any more, or the best paths close a cycle, which must gain.
+    Each node carries its whole best path, so a cycle shows in the step that closes it. ``edges`` is
+    read in every step.
     """
-    by_joins = partial(_cycles_by_joins, keys=list(keys))
-    route = f"route array<{dict(edges.dtypes)['label']}>"
-    return solve_graphs(edges, keys, task_edges, _cycles_in_task, by_joins, route)
-
-
-def _cycles_in_task(bundle: Bundle) -> pd.DataFrame:
-    source, target, size = bundle.source, bundle.target, len(bundle.nodes)
-    step, label = np.log(bundle.edges["multiplier"].to_numpy()), bundle.edges["label"].to_numpy()
-    gain, last_edge = np.zeros(size), np.full(size, -1)
-    searching, routes = np.ones(size, bool), {}
-    while True:
-        offered = gain[source] + step
-        better = np.flatnonzero(searching[source] & (offered > gain[target]))
-        if not better.size:
-            break
-        # With the best offers in front, each improved node takes the first that it gets.
-        better = better[np.lexsort((label[better], -offered[better]))]
-        improved, best = np.unique(target[better], return_index=True)
-        gain[improved], last_edge[improved] = offered[better[best]], better[best]
-
-        on_cycle = _nodes_on_cycles(np.where(last_edge < 0, -1, source[last_edge]))
-        solved, first = np.unique(bundle.graph[on_cycle], return_index=True)
-        searching &= ~np.isin(bundle.graph, solved)
-        for start in on_cycle[first]:
-            backwards = [last_edge[start]]
-            while source[backwards[-1]] != start:
-                backwards.append(last_edge[source[backwards[-1]]])
-            routes[start] = label[backwards[::-1]]
-    return bundle.nodes.loc[list(routes)].assign(route=pd.Series(routes, dtype=object))
-
-
-def _nodes_on_cycles(parent: np.ndarray) -> np.ndarray:
-    """Where following ``parent`` for more steps than there are nodes leads; -1 ends a path."""
-    ancestor = np.append(parent, -1)
-    for _ in range(len(parent).bit_length()):
-        ancestor = ancestor[ancestor]
-    return np.unique(ancestor[ancestor >= 0])
-
-
-def _cycles_by_joins(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Each node carries its whole best path, so a cycle shows in the step that closes it."""
     node = [*keys, "node"]
     steps = edges.selectExpr(*keys, "source AS node", "target", "ln(multiplier) AS step", "label")
     # The slices are empty lists of the right types.
