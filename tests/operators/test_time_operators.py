@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame
 from tidemark.functions.times import DAY, HOUR, TICK
-from tidemark.operators.temporal import asof_join, clip_to_points, interval_join
+from tidemark.operators.temporal import asof_join, interval_join
 from tidemark.operators.trailing import trailing_lower_median, with_trailing_moments
 
 RANDOM = Random(5)
@@ -45,8 +45,7 @@ def test_interval_join_includes_the_start_but_not_the_end(spark):
     intervals += [("b", 20, at("0001-01-01"), at("9999-01-01")), ("b", 21, *[INSTANTS[4]] * 2)]
     points = frame(spark, "key string, time timestamp", POINTS)
     spans = frame(spark, "key string, number int, start timestamp, end timestamp", intervals)
-    on = (["key"], "time", "start", "end")
-    found = interval_join(points, clip_to_points(spans, points, *on), *on)
+    found = interval_join(points, spans, ["key"], "time", "start", "end")
     expected = [
         (key, time, number)
         for key, time in POINTS
@@ -56,6 +55,17 @@ def test_interval_join_includes_the_start_but_not_the_end(spark):
     assert_same_rows(found.select("key", "time", "number"), expected)
 
 
+def test_interval_join_is_not_quadratic_within_a_dense_day(spark):
+    # Compared pair by pair, these would take ninety billion steps.
+    ticks = spark.range(300_000).selectExpr("'a' AS key", "id", "id * 250000 AS micros")
+    points = ticks.selectExpr("key", "id AS point", "timestamp_micros(micros + 7) AS time")
+    spans = ticks.selectExpr(
+        "key", "id", "timestamp_micros(micros) AS start", "timestamp_micros(micros + 250000) AS end"
+    )
+    found = interval_join(points, spans, ["key"], "time", "start", "end")
+    assert tuple(found.selectExpr("count(*)", "count_if(id = point)").first()) == (300_000,) * 2
+
+
 @pytest.mark.parametrize("task_rows", [6, 1000])
 def test_trailing_moments(spark, task_rows):
     readings = [row for row in READINGS if row[0] != "huge"]
@@ -69,13 +79,15 @@ def test_trailing_moments(spark, task_rows):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("task_rows", "sparse_rows"), [(999, 3), (999, 20), (999, 500), (5, 9)])
-def test_trailing_median_is_the_same_however_blocks_are_handled(spark, task_rows, sparse_rows):
+@pytest.mark.parametrize(("task_rows", "batch_rows"), [(999, 3), (999, 20), (999, 500), (5, 9)])
+def test_trailing_median_is_the_same_however_blocks_are_handled(spark, task_rows, batch_rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     expected = []
     for key, time, value in READINGS:
         window = [v for k, then, v in READINGS if k == key and time - SPAN <= then < time]
         if window:
             expected.append((key, time, value, len(window), statistics.median_low(window)))
     table = frame(spark, READING, READINGS)
-    found = trailing_lower_median(table, ["key"], "time", SPAN, "value", task_rows, sparse_rows)
+    found = trailing_lower_median(table, ["key"], "time", SPAN, "value", task_rows)
     assert_same_rows(found, expected)

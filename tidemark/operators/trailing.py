@@ -8,11 +8,14 @@ A block with too many rows for one task is cut into pieces by place. The rows of
 either in all windows of a piece or in none, so a short summary of this *core* stands in for them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pandas.api.indexers import BaseIndexer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,12 +24,6 @@ from tidemark.functions.times import micros, time_slot
 from tidemark.operators.hot_keys import TASK_ROWS, oversized_groups
 from tidemark.scratch import materialize
 
-# Up to this many rows in a block, sorting each row's window afresh is the fastest way.
-SPARSE_ROWS = 500
-
-# Every piece's summary goes to all other pieces of its block, which limits their number.
-_MAX_PIECES = 1000
-
 
 def with_trailing_moments(
     rows: DataFrame,
@@ -41,7 +38,7 @@ def with_trailing_moments(
     A sliding frame would be summed afresh for every row, whereas two growing frames take one pass
     each. Their moments are merged as by Chan, Golub and LeVeque (1979), which subtracts no sums.
     """
-    pieces, is_split = _cut(rows, keys, time, span, task_rows, task_rows)
+    pieces, is_split = _cut(rows, keys, time, span, task_rows)
     piece = [*keys, "_block", "_piece"]
     onwards = Window.partitionBy(*piece).orderBy("_place", "_own")
     backwards = Window.partitionBy(*piece).orderBy(F.desc("_place"), F.desc("_own"))
@@ -75,60 +72,77 @@ def trailing_lower_median(
     span: timedelta,
     value: str,
     task_rows: int = TASK_ROWS,
-    sparse_rows: int = SPARSE_ROWS,
 ) -> DataFrame:
     """The size (``history``) and lower ``median`` of the values in ``[time - span, time)``.
 
-    Returns the keys, time and whole-number value of each row with a history. Blocks of more than
-    ``sparse_rows`` rows use a skip list, so that the work doesn't grow with their square.
+    Returns the keys, time and whole-number value of each row with a history. Spark sorts the pieces
+    and a skip list slides over them, so the work doesn't grow with the square of a window's size.
     """
     rows = rows.select(*keys, time, value)
-    pieces, any_dense = _cut(rows, keys, time, span, sparse_rows, task_rows)
-    window = Window.partitionBy(*keys, "_block").orderBy(F.unix_micros(time))
-    sparse = (
-        pieces.where("_pieces IS NULL")
-        .withColumn("_values", F.collect_list(value).over(window.rangeBetween(-micros(span), -1)))
-        .where("_own AND size(_values) > 0")
-        .selectExpr(
-            *rows.columns,
-            "bigint(size(_values)) AS history",
-            "sort_array(_values)[(size(_values) - 1) div 2] AS median",
-        )
+    pieces, is_split = _cut(rows, keys, time, span, task_rows)
+    # Counted from the start of the block, a copy lies one span before its place.
+    instant = F.expr(f"_place - if(_own, 0, {micros(span)})")
+    pieces = pieces.withColumns({"_instant": instant, "_left_out": F.lit(0).cast("bigint")})
+    if is_split:
+        # The instant before a block starts lies in the window of each of its rows.
+        core = _middle_of_core(pieces, keys, value).selectExpr("*", "-1 _instant", "false _own")
+        pieces = pieces.unionByName(core, allowMissingColumns=True)
+    in_time = Window.partitionBy(*keys, "_block", "_piece").orderBy("_instant")
+    expired = F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
+    framed = pieces.select(
+        *rows.columns, "_own", "_left_out",
+        (F.row_number().over(in_time) - 1).alias("_row"),
+        expired.alias("_first"),
+        (F.rank().over(in_time) - 1).alias("_stop"),
     )
-    if not any_dense:
-        return sparse
+    result = rows.selectExpr("*", "bigint(NULL) AS history", f"{value} AS median").schema
+    return framed.mapInArrow(partial(_slide, value=value, kept=rows.columns), result)
+
+
+class _Frames(BaseIndexer):
+    """Windows whose bounds are known already."""
+
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        return self.first, self.stop
 
-    columns = sparse.columns
 
-    def slide(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(time)
+def _slide(
+    batches: Iterable[pa.RecordBatch], value: str, kept: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Each row's median of the rows from ``_first`` up to ``_stop`` of its piece."""
+    for table in _whole_pieces(batches):
+        origin = np.arange(len(table)) - table["_row"].to_numpy()
+        first, stop = (origin + table[bound].to_numpy() for bound in ("_first", "_stop"))
         # Ranks stand in for the values, which floating point couldn't hold exactly.
-        distinct, ranks = np.unique(frame[value], return_inverse=True)
-        instants = frame[time].to_numpy().astype("datetime64[us]")
-        windows = pd.Series(ranks, instants).rolling(span, closed="left")
-        frame["history"] = windows.count().fillna(0).to_numpy(np.int64) + frame["_left_out"].max()
-        frame["median"] = distinct[windows.quantile(0.5, "lower").fillna(0).to_numpy(np.int64)]
-        return frame.loc[frame["_own"] & (frame["history"] > 0), columns]
-
-    # The instant before a block starts lies in the window of each of its rows.
-    core = _middle_of_core(pieces, keys, value)
-    core = core.withColumns({time: F.col("_block") * micros(span) - 1, "_own": F.lit(False)})
-    dense = (
-        pieces.where("_pieces IS NOT NULL")
-        .withColumns({time: F.unix_micros(time), "_left_out": F.lit(0)})
-        .unionByName(core, allowMissingColumns=True)
-        .groupBy(*keys, "_block", "_piece")
-        .applyInPandas(slide, sparse.withColumn(time, F.unix_micros(time)).schema)
-    )
-    return sparse.union(dense.withColumn(time, F.timestamp_micros(time)))
+        distinct, ranks = np.unique(table[value].to_numpy(), return_inverse=True)
+        windows = pd.Series(ranks).rolling(_Frames(first=first, stop=stop), min_periods=1)
+        median = distinct[windows.quantile(0.5, "lower").fillna(0).to_numpy(np.int64)]
+        left_out = pd.Series(table["_left_out"].to_numpy()).groupby(origin).transform("max")
+        history = stop - first + left_out.to_numpy()
+        found = pa.table([*table.select(kept), history, median], [*kept, "history", "median"])
+        yield from found.filter(table["_own"].to_numpy() & (history > 0)).to_batches()
+
+
+def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a piece starts."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["_row"].to_numpy() == 0)
+        if len(starts):
+            if held or starts[-1]:
+                yield pa.Table.from_batches([*held, batch[: starts[-1]]])
+            held, batch = [], batch[starts[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _cut(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, limit: int, task_rows: int
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, task_rows: int
 ) -> tuple[DataFrame, bool]:
-    """Each row and its copy with block, place and piece, and whether a block exceeds ``limit``.
+    """Each row and its copy with block, place and piece, and whether any block had to be split.
 
-    Those that do are cut into ``_pieces`` of about ``task_rows`` rows; for the others it is null.
+    A block of more than ``task_rows`` rows is cut into as many ``_pieces`` as it needs.
     """
     blocks = rows.withColumn("_own", F.expr("explode(array(true, false))")).withColumns(
         {
@@ -136,10 +150,10 @@ def _cut(
             "_place": F.pmod(F.unix_micros(time), F.lit(micros(span))),
         }
     )
-    large = oversized_groups(blocks, [*keys, "_block"], limit)
+    large = oversized_groups(blocks, [*keys, "_block"], task_rows)
     if large is None:
-        return blocks.selectExpr("*", "0 AS _piece", "bigint(NULL) AS _pieces"), False
-    needed = f"least(ceil(count / {task_rows}), {_MAX_PIECES}) AS _pieces"
+        return blocks.selectExpr("*", "0 AS _piece"), False
+    needed = f"ceil(count / {task_rows}) AS _pieces"
     blocks = blocks.join(large.selectExpr(*keys, "_block", needed), [*keys, "_block"], "left")
     piece = F.expr(f"_place div ({micros(span)} div nvl(_pieces, 1) + 1)")
     return materialize(blocks.withColumn("_piece", piece)), True
@@ -158,6 +172,23 @@ def _passed_on(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("_piece", F.expr(f"explode(array_remove({others}, _piece))"))
 
 
+def _core_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """From each piece's own counts ``_n``, those of its core: earlier rows and later copies."""
+    blanks = counts.select(*by, "_pieces").distinct()
+    blanks = blanks.withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
+    earlier, later = (
+        Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("_piece"), F.desc("_piece"))
+    )
+    in_core = sum(map(F.zeroifnull, [F.sum("_rows").over(earlier), F.sum("_copies").over(later)]))
+    return (
+        counts.unionByName(blanks, allowMissingColumns=True)
+        .groupBy(*by, "_piece")
+        .agg(F.expr("sum(if(_own, _n, 0)) AS _rows"), F.expr("sum(if(_own, 0, _n)) AS _copies"))
+        .select(*by, "_piece", in_core.alias("_n"))
+    )
+
+
 def _middle_of_core(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The middle values of each piece's core, and how many were ``_left_out`` around them.
 
@@ -172,9 +203,7 @@ def _middle_of_core(pieces: DataFrame, keys: Sequence[str], value: str) -> DataF
 
     bands = Window.partitionBy(*piece)
     middle_bands = (
-        _passed_on(_summarise(banded, keys, ["_band"], count))
-        .groupBy(*piece, "_band")
-        .agg(total)
+        _core_counts(_summarise(banded, keys, ["_band"], count), [*block, "_band"])
         .withColumn("_total", F.sum("_n").over(bands))
         .withColumn("_below", F.sum("_n").over(bands.orderBy("_band")) - F.col("_n"))
         .join(pieces.where("_pieces > 1").groupBy(*piece).count(), piece)
