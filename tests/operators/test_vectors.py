@@ -7,7 +7,7 @@ import pytest
 from tests.brute_force import neighbour_recall
 from tests.support import assert_same_rows, rows_of
 from tidemark.operators.correlation import pairwise_correlation
-from tidemark.operators.neighbours import nearest_neighbours
+from tidemark.operators.neighbours import nearest_neighbours, search_extent
 
 
 @pytest.mark.parametrize("block_series", [4, 100])
@@ -47,6 +47,11 @@ def test_recall_holds_whatever_the_shape_of_the_data(spark, shape):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     table = spark.createDataFrame(pa.table({"id": range(900), "vector": list(vectors)}))
-    found = nearest_neighbours(table, 5, cell_vectors=60)
+    found = nearest_neighbours(table, 5, tile_vectors=200)
     rows = rows_of(found.select("id", "place", "neighbour", "similarity"))
     assert neighbour_recall(list(range(900)), vectors, rows, 5) >= 0.93
+
+
+def test_the_share_of_cells_searched_falls_as_the_data_grows():
+    extents = [search_extent(10**digits) for digits in (3, 6, 9)]
+    assert extents == [(32, 20), (1000, 111), (31623, 623)]

@@ -232,3 +232,36 @@ def test_made_up_volume_scores_above_honest_volume_of_any_size(spark, tmp_path):
     assert len(found) == 40 and all(0 <= row.score <= 1 for row in found)
     assert {row.market_id for row in found if row.suspect} == inflated
     assert all(row.discounted_usd_volume < row.usd_volume / 4 for row in found if row.suspect)
+
+
+def test_every_traded_market_is_scored_with_its_whole_volume(spark, data_dir):
+    valued = grouped(records(sql_result(data_dir, "valued_candles")), lambda row: row.market_id)
+    expected = [
+        (market_id, math.fsum(row.base_vol_usd or 0.0 for row in rows))
+        for market_id, rows in valued.items()
+        if rows[0].market is not None and any(row.base_volume > 0 for row in rows)
+    ]
+    found = records(jobs.inflated_volume_scores(spark, data_dir))
+    assert_same_rows([(row.market_id, row.usd_volume or 0.0) for row in found], expected)
+    assert all(0 <= row.score <= 1 for row in found)
+
+
+@pytest.mark.parametrize("examples", [0, 1, 4])
+def test_models_are_fitted_on_however_few_examples_and_record_how_many(
+    spark, tmp_path, store, examples
+):
+    days = [START + day * DAY for day in range(8)]
+    levels = (("buy", 100, 9), ("sell", 102, 1))
+    folder = write_tables(
+        tmp_path / "input",
+        candles=[candle(1, day, 10**number) for number, day in enumerate(days)],
+        market_config=[(1, 1, 1, 1, 1, 1, 1, START)],
+        books=[(1, d, side, r + n, q + n) for n, d in enumerate(days) for side, r, q in levels],
+    )
+    split = days[examples + 1]
+    forecasts = records(jobs.forecast_volume(spark, folder, store.folder.path, split))
+    moves = records(jobs.predict_mid_direction(spark, folder, store.folder.path, split))
+    assert forecasts and all(math.isfinite(row.forecast) for row in forecasts)
+    assert moves and all(0.5 <= row.p_up < 1 for row in moves)
+    assert examples < 2 or all(row.p_up > 0.5 for row in moves)
+    assert {row.training_rows for row in records(store.read(MODEL_QUALITY))} == {examples}

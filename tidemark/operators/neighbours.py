@@ -1,12 +1,10 @@
 """Nearest neighbours by cosine, without comparing every vector with every other.
 
-Vectors are clustered into cells, and each searches only the cells nearest to it. How many is
-measured rather than guessed: a sample's exact neighbours show how far a search has to go to find
-the wanted share of them. Data without structure thus costs more time, but no recall.
+The ``n`` vectors are clustered into about ``sqrt(n)`` cells, and each searches only the cells whose
+centres are nearest to it. The centres go to every task: 10,000 of them for 100 million vectors.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +18,39 @@ from tidemark.operators.matrices import from_dense, to_lists
 from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
 
-# The vectors that a cell should hold, and that a task compares on each side.
-CELL_VECTORS = 2000
+SEARCH_WIDTH = 3.5
 
-# These bound the two matrices that are sent to every task: the centres and the sample.
-_MAX_CELLS = 4096
-_SAMPLE_VECTORS = 500
+# The vectors that a task compares on each side.
+TILE_VECTORS = 2000
 
 _FOUND = "id bigint, neighbour bigint, similarity double"
 
 
+def search_extent(vectors: int, width: float = SEARCH_WIDTH) -> tuple[int, int]:
+    """The number of cells for so many distinct vectors, and how many of them each one searches."""
+    cells = math.ceil(math.sqrt(vectors))
+    return cells, min(math.ceil(width * math.sqrt(cells)), cells)
+
+
 def nearest_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.97, cell_vectors: int = CELL_VECTORS
+    vectors: DataFrame, count: int, width: float = SEARCH_WIDTH, tile_vectors: int = TILE_VECTORS
 ) -> DataFrame:
-    """For each ``id`` and its unit-length ``vector``, the ``count`` most similar other ones.
+    """For each ``id`` and its unit-length ``vector``, the ``count`` most similar other ones found.
 
-    Returns ``id``, ``neighbour``, their true ``similarity`` and the neighbour's ``place``. About
-    the share ``recall`` of the true neighbours is found.
+    Returns ``id``, ``neighbour``, their true ``similarity`` and the neighbour's ``place``. A vector
+    searches ``width * sqrt(cells)`` cells, so the share that it looks at falls as the data grows:
+    by default 63% of a thousand vectors, 11% of a million. Raise ``width`` to miss fewer
+    neighbours, above all in data that doesn't form clusters.
     """
     vectors = materialize(vectors)
-    if vectors.count() > cell_vectors:
-        # Of identical vectors only the first few ids can ever be anyone's neighbours.
-        copies = materialize(top_per_key(vectors, ["vector"], [F.asc("id")], count + 1))
-        members = copies.drop("place")
-        centres = _centres(copies.where("place = 1"), cell_vectors)
-        probes = _probes_needed(vectors, members, centres, count, recall)
-        roles = _roles(_in_cells(members, centres, 1), _in_cells(vectors, centres, probes))
-        tiles = _split_cells(materialize(roles), cell_vectors)
-    else:
-        tiles = _roles(vectors, vectors).withColumn("tile", F.lit(0))
+    # Of identical vectors only the first few ids can ever be anyone's neighbours.
+    copies = materialize(top_per_key(vectors, ["vector"], [F.asc("id")], count + 1))
+    distinct = copies.where("place = 1")
+    cells, probes = search_extent(distinct.count(), width)
+    centres = _centres(distinct, cells)
+    members = _in_cells(copies.drop("place"), centres, 1).withColumn("seeks", F.lit(False))
+    seekers = _in_cells(vectors, centres, probes).withColumn("seeks", F.lit(True))
+    tiles = _split_cells(materialize(members.union(seekers)), tile_vectors)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, count)
@@ -57,15 +59,9 @@ def nearest_neighbours(
     return top_per_key(found, ["id"], [F.desc("similarity"), F.asc("neighbour")], count)
 
 
-def _roles(members: DataFrame, seekers: DataFrame) -> DataFrame:
-    """The vectors that can be found and those that search, told apart by ``seeks``."""
-    return members.withColumn("seeks", F.lit(False)).union(seekers.withColumn("seeks", F.lit(True)))
-
-
-def _centres(distinct: DataFrame, cell_vectors: int) -> np.ndarray:
-    cells = min(math.ceil(distinct.count() / cell_vectors), _MAX_CELLS)
-    if cells == 1:
-        return np.array([distinct.first().vector])
+def _centres(distinct: DataFrame, cells: int) -> np.ndarray:
+    if cells < 2:
+        return np.array([row.vector for row in distinct.take(1)])
     features = distinct.select(array_to_vector(F.col("vector")).alias("features"))
     model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features)
     return np.array(model.clusterCenters())
@@ -80,31 +76,13 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(batch: pa.Array) -> pa.Array:
-        return to_lists(_cells_by_distance(from_dense(batch), centres)[:, :count])
+        parts = np.array_split(from_dense(batch), len(batch) // TILE_VECTORS + 1)
+        nearest = (_cells_by_distance(part, centres)[:, :count] for part in parts)
+        return pa.concat_arrays(list(map(to_lists, nearest)))
 
     return vectors.withColumn("cells", nearest_cells("vector"))
 
 
-def _probes_needed(
-    vectors: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """The number of cells within which a sample finds the share ``recall`` of its neighbours."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(_SAMPLE_VECTORS).toArrow()
-    sample_ids, samples = sample["id"].to_numpy(), from_dense(sample["vector"])
-    probe_of_cell = np.argsort(_cells_by_distance(samples, centres), axis=1) + 1
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, matrix = batch["id"].to_numpy(), from_dense(batch["vector"])
-            seeker, member, similarity = _most_similar(sample_ids, samples, ids, matrix, count)
-            probe = probe_of_cell[seeker, _cells_by_distance(matrix[member], centres)[:, 0]]
-            yield pa.record_batch({"seeker": seeker, "similarity": similarity, "probe": probe})
-
-    candidates = members.mapInArrow(scan, "seeker bigint, similarity double, probe bigint")
-    exact = top_per_key(candidates, ["seeker"], [F.desc("similarity"), F.asc("probe")], count)
-    return math.ceil(exact.agg(F.percentile("probe", recall)).first()[0])
-
-
 def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
     """Give rows a ``tile`` of at most about ``limit`` members and seekers, however full a cell."""
     placed = roles.withColumn("cell", F.explode("cells"))

@@ -20,7 +20,7 @@ RETURN_PATTERNS = Table(
 )
 
 
-def similar_markets(series: DataFrame, count: int) -> DataFrame:
+def similar_markets(series: DataFrame, count: int, width: float) -> DataFrame:
     """For each series of returns that aren't all 0, the ``count`` nearest others by cosine."""
     series = materialize(series)
     axis, _ = _day_totals(series)
@@ -31,7 +31,7 @@ def similar_markets(series: DataFrame, count: int) -> DataFrame:
         return to_lists(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
     vectors = series.select(F.expr("market_id AS id"), direction("days", "returns").alias("vector"))
-    return nearest_neighbours(vectors, count).selectExpr(
+    return nearest_neighbours(vectors, count, width).selectExpr(
         "id AS market_id", "place", "neighbour AS neighbour_id", "similarity"
     )
 

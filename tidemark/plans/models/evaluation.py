@@ -19,20 +19,31 @@ MODEL_QUALITY = Table(
         "predictor": "string",
         "measure": "string",
         "value": "double",
+        "training_rows": "bigint",
     },
 )
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Held-out ``predictions``, and their ``quality`` by ``predictor`` and ``measure``."""
+    """Held-out ``predictions``, and their ``quality`` by ``predictor`` and ``measure``.
+
+    With 0 ``training_rows`` nothing was fitted, and all of the model's weights are zero.
+    """
 
     model: str
+    training_rows: int
     predictions: DataFrame
     quality: DataFrame
 
     def report(self, store: Store) -> None:
         """Add the handful of quality figures to the store's record, and log them."""
-        stamp = {"model": F.lit(self.model), "evaluated_at": F.current_timestamp()}
+        if not self.training_rows:
+            logger.warning("%s: nothing lies before the split, so it is untrained", self.model)
+        stamp = {
+            "model": F.lit(self.model),
+            "evaluated_at": F.current_timestamp(),
+            "training_rows": F.lit(self.training_rows),
+        }
         for row in store[MODEL_QUALITY].append(self.quality.withColumns(stamp)).collect():
             logger.info("%s: %s of %s is %s", row.model, row.measure, row.predictor, row.value)

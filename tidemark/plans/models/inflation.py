@@ -2,7 +2,8 @@
 
 Real volume needs a book to trade against, varies from day to day, rises when the price moves, and
 resembles that of other markets in the same asset. Each of these four signs is measured against
-all markets, and only several together give a high score. A score is a lead, not proof.
+all markets and weighed by the evidence for it, and only several together give a high score. A score
+is a lead, not proof.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,13 @@ from tidemark.plans.books.levels import live_rows
 from tidemark.schemas import SNAPSHOT
 from tidemark.scratch import materialize
 
-# Each sign as a number that is high where volume is suspect.
+# Each sign as a number that is high where volume is suspect, the observations that it rests on, and
+# how many of them earn it half of its full weight.
 _SIGNS = {
-    "thin_book": "ln(turnover)",
-    "too_even": "-ln(unevenness + 0.01)",
-    "deaf_to_price": "-price_response",
-    "above_peers": "ln(peer_multiple)",
+    "thin_book": ("ln(turnover)", "candles", 3),
+    "too_even": ("-ln(unevenness + 0.01)", "candles - 1", 5),
+    "deaf_to_price": ("-price_response", "ranged_candles - 2", 20),
+    "above_peers": ("ln(peer_multiple)", "least(peers - 1, candles)", 3),
 }
 
 # A sign starts to count one robust standard deviation from the median, and counts fully at 2.5.
@@ -27,22 +29,20 @@ _DOUBT_FROM, _DOUBT_FULL = 1.0, 2.5
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# A median of fewer peers, or a correlation over fewer candles, would be mostly noise.
-_MIN_PEERS = 3
-_MIN_CORRELATED = 25
-
 SUSPECT_SCORE = 0.6
 
 
-def inflated_volume_scores(valued: DataFrame, books: DataFrame, min_candles: int) -> DataFrame:
-    """Score each market with ``min_candles`` traded candles from 0 (plausible) to 1 (made up).
+def inflated_volume_scores(valued: DataFrame, books: DataFrame) -> DataFrame:
+    """Score each stored market that has traded at all from 0 (plausible) to 1 (made up).
 
     Beside ``score`` and ``suspect``, a row shows the evidence: ``turnover`` (typical daily volume
     over book depth), ``unevenness`` (the spread of log volume), ``price_response`` (its correlation
     with the price range) and ``peer_multiple`` (typical US dollar volume over that of the base
-    asset's median market). ``discounted_usd_volume`` is ``usd_volume`` times one minus the score.
+    asset's median market). These rest on so many traded ``candles``, ``ranged_candles`` with a
+    sound price range, and priced ``peers``. ``usd_volume`` is the market's whole valued volume, and
+    ``discounted_usd_volume`` is that times one minus the score.
     """
-    trading = materialize(_trading(valued, min_candles))
+    trading = materialize(_trading(valued))
     evidence = materialize(
         trading.join(_book_depth(books), "market_id", "left")
         .join(_peer_volume(trading), "asset", "left")
@@ -51,6 +51,7 @@ def inflated_volume_scores(valued: DataFrame, books: DataFrame, min_candles: int
             "typical_volume / depth AS turnover",
             "unevenness", "price_response",
             "typical_usd / peer_usd AS peer_multiple",
+            "candles", "ranged_candles", "peers",
         )
     )
     return evidence.withColumn("score", _score(evidence)).withColumns(
@@ -61,21 +62,24 @@ def inflated_volume_scores(valued: DataFrame, books: DataFrame, min_candles: int
     )
 
 
-def _trading(valued: DataFrame, min_candles: int) -> DataFrame:
+def _trading(valued: DataFrame) -> DataFrame:
     correlation = F.expr("try_divide(covar_pop(size, swing), stddev_pop(size) * stddev_pop(swing))")
+    swing = F.expr("CASE WHEN base_volume > 0 AND low BETWEEN 1 AND high THEN ln(high / low) END")
+    ranged_size = F.when(swing.isNotNull(), F.ln("base_volume"))
     return (
-        valued.where("base_volume > 0 AND low > 0 AND low <= high AND market IS NOT NULL")
-        .withColumns({"size": F.ln("base_volume"), "swing": F.expr("ln(high / low)")})
+        valued.where("market IS NOT NULL")
+        .withColumns({"size": ranged_size, "swing": swing})
         .groupBy("market_id", "market", root_symbol("base_asset").alias("asset"))
         .agg(
-            F.count("*").alias("candles"),
+            F.expr("count_if(base_volume > 0) AS candles"),
+            F.count("swing").alias("ranged_candles"),
             F.sum("base_vol_usd").alias("usd_volume"),
-            F.expr("exp(avg(size)) AS typical_volume"),
+            F.expr("exp(avg(ln(base_volume))) AS typical_volume"),
             F.expr("exp(avg(ln(base_vol_usd))) AS typical_usd"),
-            F.stddev_pop("size").alias("unevenness"),
-            F.when(F.count("*") >= _MIN_CORRELATED, correlation).alias("price_response"),
+            F.expr("stddev_pop(ln(base_volume)) AS unevenness"),
+            correlation.alias("price_response"),
         )
-        .where(F.col("candles") >= min_candles)
+        .where("candles > 0")
     )
 
 
@@ -86,21 +90,23 @@ def _book_depth(books: DataFrame) -> DataFrame:
 
 
 def _peer_volume(trading: DataFrame) -> DataFrame:
-    enough = F.count("typical_usd") >= _MIN_PEERS
-    median = F.when(enough, F.percentile_approx("typical_usd", 0.5))
-    return trading.groupBy("asset").agg(median.alias("peer_usd"))
+    return trading.groupBy("asset").agg(
+        F.percentile_approx("typical_usd", 0.5).alias("peer_usd"),
+        F.count("typical_usd").alias("peers"),
+    )
 
 
 def _score(evidence: DataFrame) -> Column:
-    """The mean doubt over the signs that can be measured. One sign alone gives 0.5 at most."""
-    signs = [F.expr(formula) for formula in _SIGNS.values()]
+    """The weighted mean doubt over the signs that can be measured. One alone gives 0.5 at most."""
+    signs = [F.expr(formula) for formula, _, _ in _SIGNS.values()]
     quartiles = evidence.agg(*(F.percentile_approx(s, [0.25, 0.5, 0.75]) for s in signs)).first()
-    doubt, measured = F.lit(0.0), F.lit(0)
-    for sign, found in zip(signs, quartiles):
+    doubt, weights = F.lit(0.0), F.lit(0.0)
+    for sign, found, (_, observations, half) in zip(signs, quartiles, _SIGNS.values()):
         low, median, high = found or (0, 0, 0)
         if high > low:
             distance = (sign - median) * _NORMAL_IQR / (high - low)
             share = (distance - _DOUBT_FROM) / (_DOUBT_FULL - _DOUBT_FROM)
-            doubt += F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-            measured += F.isnotnull(sign).cast("int")
-    return doubt / F.greatest(measured, F.lit(2))
+            seen = F.greatest(F.when(sign.isNotNull(), F.expr(observations)), F.lit(0))
+            doubt += seen / (seen + half) * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+            weights += seen / (seen + half)
+    return doubt / F.greatest(weights, F.lit(2))

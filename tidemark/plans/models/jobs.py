@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.neighbours import SEARCH_WIDTH
 from tidemark.plans.candles.returns import moving_series, return_series
 from tidemark.plans.models import comovement, garch, inflation, regimes, segments
 from tidemark.plans.models.mid_direction import backtest_mid_direction
 from tidemark.plans.models.volume_forecast import backtest_volume_forecast
-from tidemark.plans.valuation.volume import stored_scaled_candles, value_candles
+from tidemark.plans.valuation.volume import stored_valued_candles
 from tidemark.schemas import ASSET_METRICS, BOOKS, CANDLES, MARKET_CONFIG
 from tidemark.sources.store import Store, read_tables
 
@@ -49,11 +50,18 @@ def cluster_markets(
 
 
 def similar_markets(
-    spark: SparkSession, data_dir: str, count: int = 5, min_returns: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 5,
+    min_returns: int = 30,
+    width: float = SEARCH_WIDTH,
 ) -> DataFrame:
-    """For each market, the markets on any exchange whose prices move most alike."""
+    """For each market, the markets on any exchange whose prices move most alike.
+
+    The search is approximate; a larger ``width`` misses fewer and costs as much more.
+    """
     series = moving_series(*read_tables(spark, data_dir, CANDLES), min_returns)
-    return comovement.similar_markets(series, count)
+    return comovement.similar_markets(series, count, width)
 
 
 def return_factors(
@@ -80,8 +88,8 @@ def regime_changes(spark: SparkSession, data_dir: str, min_days: int = 14) -> Da
     return regimes.market_regimes(*read_tables(spark, data_dir, CANDLES), min_days)
 
 
-def inflated_volume_scores(spark: SparkSession, data_dir: str, min_candles: int = 10) -> DataFrame:
+def inflated_volume_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score markets whose reported volume looks made up."""
     store = Store(spark, data_dir)
-    valued = value_candles(stored_scaled_candles(store), store.read(ASSET_METRICS))
-    return inflation.inflated_volume_scores(valued, store.read(BOOKS), min_candles)
+    valued = stored_valued_candles(store, store.read(ASSET_METRICS))
+    return inflation.inflated_volume_scores(valued, store.read(BOOKS))

@@ -15,8 +15,10 @@ from tidemark.scratch import materialize
 
 # Both are 0 for a balanced book. The model has no intercept, so it doesn't learn a past trend.
 _FEATURES = {"top_pressure": "imbalance - 0.5", "deep_pressure": "book_imbalance - 0.5"}
-_RIDGE = 0.01
-_MIN_TRAINING_ROWS = 20
+
+# The second part of the penalty fades with the number of examples. It keeps the weights finite and
+# modest when those are few or all went one way.
+_RIDGE, _PRIOR_ROWS = 0.01, 1
 
 # The ROC area is worked out from a histogram of the predictions with this many bins.
 _SCORE_BINS = 10_000
@@ -27,11 +29,13 @@ def backtest_mid_direction(books: DataFrame, split: datetime) -> Backtest:
     examples = materialize(_examples(books)).selectExpr(
         "*", *(f"{formula} AS {name}" for name, formula in _FEATURES.items())
     )
-    log_odds = _fit_log_odds(examples.where(F.col("next_ts") < split))
+    training = examples.where(F.col("next_ts") < split)
+    size = training.count()
+    log_odds = _fit_log_odds(training, size) if size else F.lit(0.0)
     predictions = examples.where(F.col("snapshot_ts") >= split).select(
         *SNAPSHOT, "went_up", "imbalance", (1 / (1 + F.exp(-log_odds))).alias("p_up")
     )
-    return Backtest("mid_direction", predictions, _quality(predictions))
+    return Backtest("mid_direction", size, predictions, _quality(predictions))
 
 
 def _examples(books: DataFrame) -> DataFrame:
@@ -56,13 +60,12 @@ def _examples(books: DataFrame) -> DataFrame:
     )
 
 
-def _fit_log_odds(training: DataFrame) -> Column:
-    """The log odds of a rise; a mild lean with the book if there is too little to learn from."""
-    if training.count() < _MIN_TRAINING_ROWS:
-        return F.col("top_pressure")
+def _fit_log_odds(training: DataFrame, size: int) -> Column:
+    """The log odds of a rise."""
     labelled = training.withColumn("label", F.col("went_up").cast("double"))
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
-    regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=_RIDGE)
+    penalty = _RIDGE + _PRIOR_ROWS / size
+    regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=penalty)
     model = regression.fit(assembled)
     terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return sum(terms, F.lit(0.0))

@@ -19,8 +19,9 @@ from tidemark.plans.models.evaluation import Backtest
 from tidemark.scratch import materialize
 
 _SMOOTHING_WEIGHTS = {"level": 0.2, "fast": 0.5, "slow": 0.05}
-_RIDGE = 0.01
-_MIN_TRAINING_ROWS = 50
+
+# The second part of the penalty fades with the number of examples, so that few can't mislead.
+_RIDGE, _PRIOR_ROWS = 0.01, 10
 
 
 def backtest_volume_forecast(candles: DataFrame, config: DataFrame, split: datetime) -> Backtest:
@@ -31,14 +32,17 @@ def backtest_volume_forecast(candles: DataFrame, config: DataFrame, split: datet
     history = materialize(_with_history(candles, config))
     features = _features()
     examples = history.withColumns(features)
-    correction = _fit_correction(examples.where(F.col("time_open") < split), list(features))
+    training = examples.where(F.col("time_open") < split)
+    size = training.count()
+    correction = _fit_correction(training, size, list(features)) if size else F.lit(0.0)
     forecast = F.col("level") + correction
     predictions = examples.where(F.col("time_open") >= split).select(
         "market_id", "time_open", "actual", "baseline", forecast.alias("forecast")
     )
     errors = [F.expr(f"sqrt(avg(pow({p} - actual, 2))) AS {p}") for p in ("forecast", "baseline")]
     quality = predictions.agg(*errors).unpivot([], None, "predictor", "value")
-    return Backtest("volume_forecast", predictions, quality.withColumn("measure", F.lit("rmse")))
+    quality = quality.withColumn("measure", F.lit("rmse"))
+    return Backtest("volume_forecast", size, predictions, quality)
 
 
 def _with_history(candles: DataFrame, config: DataFrame) -> DataFrame:
@@ -75,12 +79,10 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _fit_correction(training: DataFrame, features: list[str]) -> Column:
-    """What to add to the level; nothing if there is too little to learn from."""
-    if training.count() < _MIN_TRAINING_ROWS:
-        return F.lit(0.0)
+def _fit_correction(training: DataFrame, size: int, features: list[str]) -> Column:
+    """What to add to the level."""
     labelled = training.withColumn("label", F.expr("actual - level"))
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(assembled)
+    model = LinearRegression(solver="normal", regParam=_RIDGE + _PRIOR_ROWS / size).fit(assembled)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
