@@ -1,6 +1,6 @@
 """Adding results to a caller's table, whatever its columns are called."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once per row.
+
+    Inside a lambda, Spark would compute it, or copy a binary column, anew for every element.
+    """
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def row_key(id_column: str, text: str) -> dict[str, Column]:
     """Two numbers, never null, that stand for a row's id and text.
 

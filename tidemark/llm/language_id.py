@@ -114,7 +114,7 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame,
     profiles: LanguageProfiles,
-    min_score: float = 0.4,
+    min_score: float = 0.5,
     text: str = "text",
     penalty: float = 12.0,
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.batches import once_per_worker, sliced_udf
 from tidemark.llm.chunks import ChunkMemo, word_ends
-from tidemark.llm.columns import text_of
+from tidemark.llm.columns import let, text_of
 
 ID_BYTES = 4
 
@@ -72,7 +72,7 @@ def decompose(
         F.floor(F.length(tokens) / ID_BYTES).alias("doc_tokens"),
     )
     # Cutting before the explosion keeps a long document from being copied for each of its pieces.
-    pieces = F.transform(_spans(F.col("doc_tokens"), max_length), _with_tokens)
+    pieces = let(F.col("tokens"), partial(_cut, _spans(F.col("doc_tokens"), max_length)))
     return documents.select("doc_id", "doc_tokens", F.inline(pieces)).withColumns(
         {"bucket": F.bit_count(F.col("length") - 1), "sequence_id": F.monotonically_increasing_id()}
     )
@@ -96,9 +96,12 @@ def _spans(size: Column, max_length: int) -> Column:
     return F.transform(starts, span)
 
 
-def _with_tokens(span: Column) -> Column:
-    first, count = span["start"] * ID_BYTES + 1, span["length"] * ID_BYTES
-    return span.withField("tokens", F.substring("tokens", first.cast("int"), count.cast("int")))
+def _cut(spans: Column, tokens: Column) -> Column:
+    def with_tokens(span: Column) -> Column:
+        first, count = span["start"] * ID_BYTES + 1, span["length"] * ID_BYTES
+        return span.withField("tokens", F.substring(tokens, first.cast("int"), count.cast("int")))
+
+    return F.transform(spans, with_tokens)
 
 
 def _load(definition: str) -> Tokenizer:

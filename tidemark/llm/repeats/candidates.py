@@ -11,10 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import sliced, to_buffer
+from tidemark.llm.columns import let
 from tidemark.llm.repeats.sampling import SLICE_BYTES, minimizers
 from tidemark.llm.repeats.spans import merge_spans
 from tidemark.operators.hot_keys import join_summary
@@ -30,29 +31,31 @@ def candidate_pieces(texts: DataFrame, min_length: int, part_bytes: int) -> Data
     Each has its document's ``id_key`` and ``text_key``, its ``offset`` there, its ``text`` and a
     ``digest`` of that. No window lies in two of them, and none has over ``part_bytes`` windows.
     """
-    parts = texts.where(F.length("text") >= min_length).selectExpr(
-        "id_key",
-        "text_key",
-        f"""inline(transform(
-            sequence(0, length(text) - {min_length}, {part_bytes}),
-            at -> struct(at AS offset, substr(text, at + 1, {part_bytes + min_length - 1}) AS text)
-        ))""",
-    )
+    overlapping = F.expr(f"""transform(
+        sequence(0, length(text) - {min_length}, {part_bytes}),
+        at -> struct(at AS start, at + {part_bytes + min_length - 1} AS end))""")
+    long_enough = texts.where(F.length("text") >= min_length).withColumn("offset", F.lit(0))
+    parts = _stretches(long_enough, overlapping)
     relay = Relay()
     marks = relay.save(parts.mapInArrow(partial(_marks, min_length=min_length), _MARKS))
     shared = marks.groupBy("mark").agg(F.sum("count").alias("count")).where("count > 1")
     suspect = join_summary(marks, shared.select("mark"), ["mark"], "left_semi")
-    pieces = parts.join(relay.save(merge_spans(suspect, _PART)), _PART).selectExpr(
-        "id_key",
-        "text_key",
-        """inline(transform(spans, span -> struct(
-            offset + span.start AS offset,
-            substr(text, span.start + 1, span.end - span.start) AS text
-        )))""",
-    )
+    spans = relay.save(merge_spans(suspect, _PART))
+    pieces = _stretches(parts.join(spans, _PART), F.col("spans"))
     return relay.save(pieces.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 
+def _stretches(rows: DataFrame, spans: Column) -> DataFrame:
+    """A row for each of a text's spans, with its own ``offset`` and ``text``."""
+
+    def cut(text: Column, span: Column) -> Column:
+        own = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.struct((F.col("offset") + span["start"]).alias("offset"), own.alias("text"))
+
+    stretches = let(F.col("text"), lambda text: F.transform(spans, lambda span: cut(text, span)))
+    return rows.select("id_key", "text_key", F.inline(stretches))
+
+
 def _marks(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """A row for each run of windows with one mark, which ``count`` different places gave them."""
     gram = (min_length + 1) // 2

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import look_up, row_key, text_of
+from tidemark.llm.columns import let, look_up, row_key, text_of
 from tidemark.llm.repeats.candidates import candidate_pieces
 from tidemark.llm.repeats.doubling import repeated_spans
 from tidemark.llm.repeats.spans import merge_spans
@@ -95,8 +95,7 @@ def _outside(data: Column, spans: Column, whole_characters: bool = False) -> Col
         ends = F.array_append(cuts["start"], F.length(data))
         return F.array_join(F.zip_with(starts, ends, gap), "")
 
-    # As the variable of a lambda, the text is checked and converted once rather than for each gap.
-    return F.transform(F.array(data), joined)[0]
+    return let(data, joined)
 
 
 def _whole_characters(data: Column, spans: Column) -> Column:

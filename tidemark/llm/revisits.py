@@ -8,6 +8,7 @@ a cache would do it (RFC 9111, sections 3.2 and 4.3.4).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import let
 from tidemark.llm.urls import canonical_url
 from tidemark.scratch import Relay
 
@@ -98,8 +99,7 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     response = F.when(F.col("full"), F.struct(*order))
     # This table has one row of fixed size per partition, so it may be sorted whole and broadcast.
     lasts = events.groupBy("range").agg(F.max(response).alias("last"))
-    before = Window.partitionBy(F.col("range") < 0).orderBy("range")
-    last = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.max("last").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
     carried = lasts.select("range", last["key"].alias("key"), last["serial"].alias("carried"))
 
     so_far = Window.partitionBy("range", "key").orderBy(*order[1:])
@@ -134,5 +134,4 @@ def _without(headers: Column, names: Column) -> Column:
     def others(names: Column) -> Column:
         return F.filter(headers, lambda header: ~F.array_contains(names, F.lower(header["name"])))
 
-    # As the variable of a lambda, the names are worked out once rather than for each header.
-    return F.transform(F.array(names), others)[0]
+    return let(names, others)
