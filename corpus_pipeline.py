@@ -2,36 +2,47 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
 the input tables. Its result is written as Parquet and read again, so a lost executor costs only
-work of the current stage. All but the last stage return the columns that they were given.
+work of the current stage. All but the last stage return the columns that they were given,
+whatever those are, and every stage makes an empty table of an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.jobs import pack_documents, read_table
 from tidemark.llm.language_id import keep_identified, learn_languages
+from tidemark.llm.packing import write_buckets
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash_dedup import drop_near_copies
 from tidemark.scratch import Relay
-from tidemark.session import apply_defaults
+from tidemark.session import apply_defaults, build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or aren't largely in one of the labelled languages.
+    """Drop texts that are null, have no letter, or aren't mostly in one of the labelled languages.
 
-    Those are learned from the rows that have a ``lang``; if none has, nothing is kept.
+    Those are learned from the rows that have a ``lang``; if none has, nothing is kept. Rows without
+    one, and repeated rows, are judged like any other.
     """
     return keep_identified(docs, learn_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, repeated rows included, keep the smallest id."""
+    """Of each group of exact and near copies keep one row: the smallest id, null coming last.
+
+    Repeated rows are copies, and so are all texts that are null or have no word.
+    """
     apply_defaults(spark)
     return drop_near_copies(docs, shingle_words=4, radius=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs again, and drop the texts that are left blank."""
+    """Cut every passage of 400 bytes that occurs again, and bring ``n_chars`` up to date.
+
+    Texts that are null or are left blank go, as repeated rows of that length are.
+    """
     apply_defaults(spark)
     cut = remove_repeats(docs, min_length=400).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
@@ -56,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = relay.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus, with a subfolder for each length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder")
+    options = parser.parse_args()
+    write_buckets(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
