@@ -7,4 +7,5 @@ from tests.support import rows_of
 @pytest.fixture(scope="session")
 def corpus(sample_dir):
     """The sample's texts by id."""
-    return dict(rows_of(pq.read_table(f"{sample_dir}/documents.parquet").select(["doc_id", "text"])))
+    table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    return dict(rows_of(table))

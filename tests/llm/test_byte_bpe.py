@@ -78,7 +78,10 @@ def test_the_job_encodes_every_document_once_without_a_shuffle(spark, sample_dir
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = zip(corpus.items(), library(ranks).encode_ordinary_batch(list(corpus.values())))
-    expected = [(i, len(ids), digest(",".join(map(str, ids))), digest(t)) for (i, t), ids in encoded]
+    expected = [
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))
+        for (doc_id, text), ids in encoded
+    ]
     result = jobs.bpe_round_trip(spark, sample_dir)
     assert_same_rows(result, expected)
     assert "Exchange" not in physical_plan(result) and physical_plan(result).count("apply(") == 1

@@ -32,7 +32,7 @@ def assert_exact(table, texts, size, **settings):
 
 
 def patchwork(random, size):
-    """Texts that share stretches just below, at and above ``size``, with all kinds of neighbours."""
+    """Texts that share stretches just below, at and above ``size``, with varying neighbours."""
 
     def fresh(length):
         return "".join(random.choices("abcé", k=length))

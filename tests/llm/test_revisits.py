@@ -50,12 +50,12 @@ def test_validators_decide_the_outcome(spark):
 
 
 def test_only_permitted_headers_are_replaced(spark):
-    stored = [("Content-Length", "5"), ("Set-Cookie", "a"), ("Set-Cookie", "b"), ("X-Hop", "1"), TAG]
-    fresh = [("content-length", "0"), ("SET-COOKIE", "c"), ("Connection", "close , X-HOP"), TAG]
-    fresh += [("X-Hop", "2"), ("Content-Encoding", "br"), ("Expires", "soon")]
+    stored = [("Content-Length", "5"), ("Set-Cookie", "a"), ("Set-Cookie", "b"), ("Hop", "1"), TAG]
+    fresh = [("content-length", "0"), ("SET-COOKIE", "c"), ("Connection", "close , HOP"), TAG]
+    fresh += [("Hop", "2"), ("Content-Encoding", "br"), ("Expires", "soon")]
     captures = [capture("old", "p", 0, 200, *stored), capture("new", "p", 1, 304, *fresh)]
     (row,) = records(resolve(spark, captures))
-    merged = [("Content-Length", "5"), ("X-Hop", "1"), ("SET-COOKIE", "c"), TAG, ("Expires", "soon")]
+    merged = [("Content-Length", "5"), ("Hop", "1"), ("SET-COOKIE", "c"), TAG, ("Expires", "soon")]
     assert [tuple(header.values()) for header in row.headers] == merged
     assert (row.status, row.date, row.original_date) == (200, NOON + HOUR, NOON)
 
@@ -66,7 +66,7 @@ def test_what_counts_as_a_revisit_and_as_its_original(spark):
         capture("part", "p", 1, 206, TAG),
         capture("undated", "p", None, 200, TAG),
         capture("nowhere", None, 0, 200, TAG),
-        capture("same digest", "p", 2, 200, TAG, kind="revisit", profile="identical-payload-digest"),
+        capture("same body", "p", 2, 200, TAG, kind="revisit", profile="identical-payload-digest"),
         capture("plain 304", "p", 3, 304, TAG, kind="response"),
         capture("empty block", "p", 3, None, kind="revisit", profile=NOT_MODIFIED),
         capture("no date", "p", None, 304, TAG),

@@ -19,7 +19,8 @@ def record(kind, block, date="2024-03-01T13:00:00+01:00"):
 
 
 def test_plain_and_gzipped_files_give_the_same_records(spark, tmp_path):
-    archive = [record("warcinfo", b"a: b"), record("Response", RESPONSE), record("revisit", b"", "?")]
+    archive = [record("warcinfo", b"a: b"), record("Response", RESPONSE)]
+    archive.append(record("revisit", b"", date="?"))
     (tmp_path / "a.warc").write_bytes(b"".join(archive))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, archive)))
     (tmp_path / "notes.txt").write_text("not an archive")

@@ -31,8 +31,8 @@ ODD_TEXTS = [
 
 
 def prose(random, words, language="en"):
-    syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    spellings = (random.choices(SYLLABLES[language], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def assorted_texts():

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's number of byte-level tokens, with digests of the ids and of their decoding."""
+    """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     ranks = read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     encoded = encode(read_table(spark, data_dir, "documents"), ranks)
     return decode(encoded, ranks).select(

@@ -2,8 +2,8 @@
 
 A word's script narrows its candidates to the languages that are written in it. Among those it is
 scored by its character n-grams, and the Viterbi algorithm then labels all words of a text at once,
-paying a penalty for each switch. Training counts the n-grams of all labelled rows in hashed buckets,
-so a model has a fixed size per language. Labelling shuffles nothing.
+paying a penalty for each switch. Training counts the n-grams of all labelled rows in hashed
+buckets, so a model has a fixed size per language. Labelling shuffles nothing.
 """
 
 from collections.abc import Iterable, Iterator

@@ -1,14 +1,14 @@
 """The log-probability of whole texts.
 
 A word's probability is that of its symbol in the context, times the word's share of the symbol's
-smoothed count. So the probabilities of all words, with one unseen word per spelling class, sum to 1.
+smoothed count. So those of all words, with one unseen word per spelling class, sum to 1.
 """
 
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import once_per_worker, run_sums, sliced_udf
@@ -53,7 +53,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     carried = {f"column_{place}": name for place, name in enumerate(others)}
     scored = Relay().save(
         documents.select(
-            *(F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in carried.items()),
+            *(_verbatim(name).alias(alias) for alias, name in carried.items()),
             F.monotonically_increasing_id().alias("serial"),
             *(sums[name].alias(name) for name in _SUMS),
         )
@@ -78,6 +78,10 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     return joined.select(*(value.alias(name) for name, value in (kept | results).items()))
 
 
+def _verbatim(name: str) -> Column:
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 class _Scorer:
     """Scores texts inside a task, as far as the common words allow."""
 

@@ -84,9 +84,9 @@ def _learn(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task's parameters, squared gradients and a 1, all times the number of its tokens."""
-    network, squares = Network(shared.shares, shared.width, shared.parameters.copy()), squares.copy()
+    network = Network(shared.shares, shared.width, shared.parameters.copy())
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    seen = 0
+    squares, seen = squares.copy(), 0
     for batch in sliced(batches):
         words, places, bounds = tokenize(batch["text"])
         symbols = symbols_of(words, find_words(words, own), len(own))[places]

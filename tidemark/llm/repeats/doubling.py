@@ -8,9 +8,9 @@ The sort is by ranges that may split equal pairs, so a passage in every document
 The suffix array is sparse: it holds the places that ``sampling`` chooses, at most ``spacing``
 apart. That changes two things. The partner is a sampled place shortly before the exact offset, so
 the few bytes that the two ranks leave out are sorted with them as the ``rest``. And doubling ends
-``spacing - 1`` bytes short of the threshold, with the *core* that starts at a window's first sample.
-A last step adds the bytes on both sides of it, and so decides every single window. With a spacing
-of 1 this is the textbook method.
+``spacing - 1`` bytes short of the threshold, with the *core* that starts at a window's first
+sample. A last step adds the bytes on both sides of it, and so decides every single window. With a
+spacing of 1 this is the textbook method.
 """
 
 from collections.abc import Iterable, Iterator
@@ -91,7 +91,7 @@ class _Pairing:
             yield _pairs(batch, bounds, at, hashes[at].view(np.int64), np.zeros_like(at), rest)
 
     def doubled(self, batches: Batches, known: int, wanted: int) -> Iterator[pa.RecordBatch]:
-        """Every suffix with a partner that isn't unique yet, and whose rank ends near ``wanted``."""
+        """Every suffix with the partner that takes it to ``wanted`` bytes, if that remains."""
         for batch, data, bounds, chosen, at, ends, ranks in self._suffixes(batches):
             own = np.flatnonzero(at + wanted <= ends)
             partner_at = chosen[at[own] + wanted - known - self._spacing + 1]

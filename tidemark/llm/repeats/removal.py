@@ -49,7 +49,7 @@ def remove_repeats(
 ) -> DataFrame:
     """The same rows and columns, with the spans of ``find_repeats`` cut out of each text.
 
-    A character stays if only some of its bytes are repeated, so texts remain valid. Null stays null.
+    A character stays if only some of its bytes are repeated, so texts stay valid. Null stays null.
     """
     name = private_name()
     rows = _with_spans(documents, name, min_length, id_column, text, spacing, part_bytes)

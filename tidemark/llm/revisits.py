@@ -115,7 +115,7 @@ def _values(headers: Column, name: str) -> Column:
 
 
 def _validators_agree(stored: Column, fresh: Column) -> Column:
-    """A strong tag must be the stored one exactly, while a weak one also matches its strong form."""
+    """A strong tag must be the stored one exactly; a weak one also matches its strong form."""
     stored_tag, fresh_tag = (F.get(_values(side, "etag"), 0) for side in (stored, fresh))
     stored_time, fresh_time = (F.get(_values(side, "last-modified"), 0) for side in (stored, fresh))
     same_tag = fresh_tag.isin(stored_tag, F.concat(F.lit("W/"), stored_tag))

@@ -89,7 +89,7 @@ def _is_usable(vector: Column) -> Column:
 def _deal(
     rows: DataFrame, id_column: str, vector: str, number: str, tile_rows: int
 ) -> tuple[DataFrame, int]:
-    """The usable rows, spread evenly over a ``part`` each whatever they hold; and how many parts."""
+    """The usable rows, each with a ``part`` drawn at random, and the number of parts."""
     usable = rows.where(F.col(id_column).isNotNull() & _is_usable(F.col(vector))).select(
         F.monotonically_increasing_id().alias("serial"),
         F.col(id_column).cast("bigint").alias("id"),

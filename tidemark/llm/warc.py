@@ -1,8 +1,8 @@
 """Web archive records (WARC, ISO 28500) as rows.
 
-A row has the record's ``record_id``, ``warc_type``, ``target_uri``, ``date`` and ``profile``. If its
-block is an HTTP response it has that ``status``, the ``headers`` in order, and the body as sent in
-``payload``. Any other block is the payload itself, with a null status and no headers.
+A row has the record's ``record_id``, ``warc_type``, ``target_uri``, ``date`` and ``profile``. If
+its block is an HTTP response it has that ``status``, the ``headers`` in order, and the body as sent
+in ``payload``. Any other block is the payload itself, with a null status and no headers.
 """
 
 import gzip
