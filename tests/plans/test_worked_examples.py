@@ -52,7 +52,8 @@ def test_point_in_time_volumes_use_the_factor_of_their_own_fetch(run):
 
     sent = [candles(1, 0, 3), listing(2, 1, 10), candles(3, 2, 2, 1), listing(4, 3, 1000)]
     found = run("point_in_time_volumes", payloads=[*sent, candles(5, 3, 1)])
-    expected = [(NOON - 3 * DAY, None, None), (NOON - 2 * DAY, 300.0, 0.7), (NOON - DAY, 5.0, 0.007)]
+    by_age = {3: (None, None), 2: (300.0, 0.7), 1: (5.0, 0.007)}
+    expected = [(NOON - age * DAY, *volumes) for age, volumes in by_age.items()]
     assert_same_rows(found.select("time_open", "base_vol", "quote_vol"), expected)
 
 
@@ -129,7 +130,7 @@ def test_top_markets_are_ranked_within_weeks_that_start_on_monday(run):
         markets=MARKETS,
         market_config=RULES,
         candles=[candle(1, sunday), candle(1, monday), candle(2, monday, 50), candle(3, monday)],
-        asset_metrics=[("a", sunday, 2.0, 0, 0), ("a", monday, 1.0, 0, 0), ("b", monday, 6.0, 0, 0)],
+        asset_metrics=[("a", sunday, 2, 0, 0), ("a", monday, 1, 0, 0), ("b", monday, 6, 0, 0)],
     )
     assert_same_rows(
         found,
@@ -190,7 +191,8 @@ def test_drift_shows_which_fields_came_and_went(run):
         "{} {}",
     ]
     payloads = [payload(n, "odd", body, NOON + n * HOUR) for n, body in enumerate(bodies)]
-    found = run("response_schema_drift", payloads=[*payloads * 2, payload(9, "odd", "1", status=500)])
+    payloads.append(payload(9, "odd", "1", status=500))
+    found = run("response_schema_drift", payloads=payloads * 2)
     assert_same_rows(
         found.select("path", "json_type", "value_count", "share", "appeared", "vanished"),
         [

@@ -38,7 +38,7 @@ def archive_old_books(store: Store, keep_days: int) -> None:
 
 
 def holdings_by_day(store: Store) -> DataFrame:
-    """What each market and day has in each ``place``: ``live`` in the books, or in the ``archive``."""
+    """What each market and day has in each ``place``: ``live`` or in the ``archive``."""
     live = store.read(BOOKS).withColumn("place", F.lit("live"))
     archived = store[ARCHIVED_BOOKS].read().withColumn("place", F.lit("archive"))
     return (

@@ -32,7 +32,7 @@ _JSON_TYPES = {
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Each ``path`` and ``json_type`` in the valid bodies of an exchange and kind.
 
-    A path reads like ``$.orders[].rate``, and an integer has 64 bits and neither point nor exponent.
+    A path reads like ``$.orders[].rate``, and an integer has 64 bits and no point or exponent.
     A row counts the values and the payloads that hold any, gives their ``share`` of all, and says
     whether the field ``appeared`` after the first payload or ``vanished`` before the last.
     """

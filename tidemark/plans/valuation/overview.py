@@ -32,8 +32,8 @@ MARKET_OVERVIEW = Table(
 def publish_overview(store: Store, metrics: DataFrame) -> None:
     """Replace ``MARKET_OVERVIEW`` by a row for every stored market.
 
-    It has the last positive close as a price and against that of a week before, the US dollar volume
-    of the days up to the store's latest candle, and the spread of the latest book.
+    It has the last positive close as a price and against that of a week before, the US dollar
+    volume of the days up to the store's latest candle, and the spread of the latest book.
     """
     exchanges, markets, config, books, candles = map(store.read, STORED_TABLES)
     spreads = best_quotes(books).groupBy("market_id").agg(
@@ -71,6 +71,7 @@ def _volumes(
     }
     recent = scaled_candles(candles.where(is_within["usd_30d"]), markets, config)
     valued = value_candles(recent, metrics, candle_calendar(candles, markets, metrics))
+    worth = F.col("base_vol_usd")
     return valued.groupBy("market_id").agg(
-        *(F.sum(F.when(test, F.col("base_vol_usd"))).alias(name) for name, test in is_within.items())
+        *(F.sum(F.when(test, worth)).alias(name) for name, test in is_within.items())
     )
