@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import magnitude_band
 from tidemark.functions.times import micros, time_slot
 from tidemark.operators.hot_keys import TASK_ROWS, oversized_groups
+from tidemark.operators.temporal import look_up_interval
 from tidemark.scratch import materialize
 
 
@@ -142,7 +143,8 @@ def _cut(
 ) -> tuple[DataFrame, bool]:
     """Each row and its copy with block, place and piece, and whether any block had to be split.
 
-    A block of more than ``task_rows`` rows is cut into as many ``_pieces`` as it needs.
+    A block of more than ``task_rows`` rows is cut into ``_pieces`` of that many on average. They
+    start at places drawn by hash, so a burst is split as well as an even flow.
     """
     blocks = rows.withColumn("_own", F.expr("explode(array(true, false))")).withColumns(
         {
@@ -150,13 +152,24 @@ def _cut(
             "_place": F.pmod(F.unix_micros(time), F.lit(micros(span))),
         }
     )
-    large = oversized_groups(blocks, [*keys, "_block"], task_rows)
+    block = [*keys, "_block"]
+    large = oversized_groups(blocks, block, task_rows)
     if large is None:
         return blocks.selectExpr("*", "0 AS _piece"), False
-    needed = f"ceil(count / {task_rows}) AS _pieces"
-    blocks = blocks.join(large.selectExpr(*keys, "_block", needed), [*keys, "_block"], "left")
-    piece = F.expr(f"_place div ({micros(span)} div nvl(_pieces, 1) + 1)")
-    return materialize(blocks.withColumn("_piece", piece)), True
+    drawn = blocks.where(f"pmod(xxhash64(_place), {task_rows}) = 0").join(large, block, "left_semi")
+    starts = drawn.select(*block, "_place").union(large.select(*block, F.lit(0))).distinct()
+    by_place = Window.partitionBy(*block).orderBy("_place")
+    extents = starts.select(
+        *block,
+        F.timestamp_micros("_place").alias("_from"),
+        F.timestamp_micros(F.lead("_place", 1, micros(span)).over(by_place)).alias("_to"),
+        (F.row_number().over(by_place) - 1).alias("_piece"),
+        F.count("*").over(Window.partitionBy(*block)).alias("_pieces"),
+    )
+    place = F.timestamp_micros("_place")
+    cut = look_up_interval(blocks, materialize(extents), block, place, "_from", "_to", "_in", span)
+    numbers = {"_piece": F.zeroifnull("_in._piece"), "_pieces": F.col("_in._pieces")}
+    return materialize(cut.withColumns(numbers).drop("_in")), True
 
 
 def _summarise(
