@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.texts import assorted_texts, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from tidemark.llm.fingerprints import fingerprint, likeness, with_near_counts
+from tidemark.llm.fingerprints import fingerprint, likeness, search, with_near_counts
 from tidemark.llm.votes import vote
 
 PRINTS = "doc_id bigint, fingerprint string"
@@ -66,9 +66,13 @@ def test_the_tables_find_exactly_what_lies_within_the_radius(
     assert found.columns == [*table.columns, "first_near_id"]
     assert_same_rows(found.select("doc_id", "n_near", "first_near_id"), expected)
 
+    pairs = {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in values[:20] for b in values}
+    matches = search(table.where("doc_id < 20 OR doc_id >= 1000"), table, radius)
+    assert_same_rows(matches, [pair for pair in pairs if pair[2] <= radius])
+
 
 def test_an_empty_table_and_a_radius_with_too_many_blocks(spark):
     prints = documents(spark, []).withColumn("fingerprint", fingerprint("text"))
-    assert rows_of(with_near_counts(prints)) == []
+    assert rows_of(with_near_counts(prints)) == rows_of(search(prints, prints)) == []
     with pytest.raises(ValueError, match="radius"):
         with_near_counts(prints, 31)

@@ -26,6 +26,7 @@ BITS = 128
 
 _DIGITS = BITS // 4
 _SLICE_BYTES = 1 << 19
+_SLOT = ["table", "key"]
 
 
 def fingerprint(text: str, term_words: int = 5) -> Column:
@@ -39,14 +40,42 @@ def fingerprint(text: str, term_words: int = 5) -> Column:
     return sliced_udf(fingerprints, "string", _SLICE_BYTES)(text_of(text))
 
 
-def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal bits: 1 for the same terms, about 0.5 for none in common; null if null."""
+def distance(first: Column | str, second: Column | str) -> Column:
+    """The number of bits in which two fingerprints differ; null if either is null."""
 
     def word(value: Column | str, start: int) -> Column:
         return F.conv(F.substring(value, start + 1, 8), 16, 10).cast("bigint")
 
     differing = (word(first, at).bitwiseXOR(word(second, at)) for at in range(0, _DIGITS, 8))
-    return 1 - sum(map(F.bit_count, differing)) / BITS
+    return sum(map(F.bit_count, differing))
+
+
+def likeness(first: Column | str, second: Column | str) -> Column:
+    """The share of equal bits: 1 for the same terms, and about 0.5 for none in common."""
+    return 1 - distance(first, second) / BITS
+
+
+def search(
+    queries: DataFrame,
+    known: DataFrame,
+    radius: int = 6,
+    column: str = "fingerprint",
+    leading_blocks: int = 2,
+) -> DataFrame:
+    """Each fingerprint of ``queries`` with every known one within ``radius`` bits.
+
+    Returns distinct rows of ``query``, ``match`` and ``distance``. Null and malformed fingerprints
+    match nothing, and other columns are ignored. To compare a corpus with itself use
+    ``with_near_counts``, which doesn't list the pairs of a large group.
+    """
+    tables = _tables(radius, leading_blocks)
+    asked, indexed = (
+        _listed(_well_formed(side, column).select(F.col(column).alias("digits")).distinct(), tables)
+        for side in (queries, known)
+    )
+    pairs = asked.toDF("query", *_SLOT).join(indexed.toDF("match", *_SLOT), _SLOT).drop(*_SLOT)
+    measured = pairs.withColumn("distance", distance("query", "match"))
+    return measured.where(F.col("distance") <= radius).distinct()
 
 
 def with_near_counts(
@@ -67,12 +96,9 @@ def with_near_counts(
     keys: 28 of 32 bits by default, which suits some billion fingerprints. Equal fingerprints are
     looked up once, and a crowded key is split into tiles of about ``tile_size``.
     """
-    if radius < 0 or leading_blocks < 1 or radius + leading_blocks > _DIGITS:
-        raise ValueError(f"radius and leading_blocks must add up to between 1 and {_DIGITS}")
-    blocks = np.array_split(np.arange(_DIGITS), radius + leading_blocks)
-    tables = list(combinations(blocks, leading_blocks))
+    tables = _tables(radius, leading_blocks)
     entries = materialize(
-        rows.where(F.col(column).rlike(rf"\A[0-9a-f]{{{_DIGITS}}}\z"))
+        _well_formed(rows, column)
         .groupBy(F.col(column).alias("digits"))
         .agg(F.count("*").alias("count"), F.min(id_column).cast("bigint").alias("id"))
     )
@@ -82,25 +108,41 @@ def with_near_counts(
     return look_up(rows, [F.col(column)], entries.union(found).groupBy("digits").agg(*totals))
 
 
-def _tile_pairs(entries: DataFrame, tables: list[tuple], tile_size: int) -> DataFrame:
-    """Each ``table`` with every two tiles, ``own`` and ``other``, that share a key in it."""
+def _tables(radius: int, leading_blocks: int) -> list[tuple]:
+    """For each table its leading blocks, as arrays of digit positions."""
+    if radius < 0 or leading_blocks < 1 or radius + leading_blocks > _DIGITS:
+        raise ValueError(f"radius and leading_blocks must add up to between 1 and {_DIGITS}")
+    blocks = np.array_split(np.arange(_DIGITS), radius + leading_blocks)
+    return list(combinations(blocks, leading_blocks))
+
+
+def _well_formed(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.col(column).rlike(rf"\A[0-9a-f]{{{_DIGITS}}}\z"))
+
+
+def _listed(entries: DataFrame, tables: list[tuple]) -> DataFrame:
+    """Each entry once per ``table``, with a hash of its leading blocks there as ``key``."""
 
     def key(blocks: tuple) -> Column:
         return F.xxhash64(*(F.substring("digits", int(at[0]) + 1, len(at)) for at in blocks))
 
-    slot = ["table", "key"]
-    listed = entries.select("*", F.posexplode(F.array(*map(key, tables))).alias(*slot))
+    return entries.select("*", F.posexplode(F.array(*map(key, tables))).alias(*_SLOT))
+
+
+def _tile_pairs(entries: DataFrame, tables: list[tuple], tile_size: int) -> DataFrame:
+    """Each ``table`` with every two tiles, ``own`` and ``other``, that share a key in it."""
+    listed = _listed(entries, tables)
     relay = Relay()
-    shared = relay.save(listed.groupBy(*slot).agg(F.count("*").alias("size")).where("size > 1"))
+    shared = relay.save(listed.groupBy(*_SLOT).agg(F.count("*").alias("size")).where("size > 1"))
     part = F.pmod(F.xxhash64("digits"), F.ceil(F.col("size") / tile_size)).alias("part")
     tiles = relay.save(
-        listed.join(shared, slot)
-        .groupBy(*slot, part)
+        listed.join(shared, _SLOT)
+        .groupBy(*_SLOT, part)
         .agg(F.collect_list(F.struct(*entries.columns)).alias("own"), F.max("size").alias("size"))
     )
     parts = F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / tile_size) - 1)).alias("part")
-    others = tiles.select(*slot, parts, F.col("own").alias("other"))
-    return join_summary(others, tiles, [*slot, "part"]).select("table", "own", "other")
+    others = tiles.select(*_SLOT, parts, F.col("own").alias("other"))
+    return join_summary(others, tiles, [*_SLOT, "part"]).select("table", "own", "other")
 
 
 def _compare_tiles(
