@@ -17,7 +17,7 @@ from tidemark.scratch import materialize
 from tidemark.session import run_together
 from tidemark.sources.bodies import CONFIG, ORDERBOOK
 from tidemark.sources.landing import parse_lines, read_lines, readable, set_aside_unreadable
-from tidemark.sources.responses import KINDS, accepted, decode
+from tidemark.sources.responses import KINDS, decode, sound_responses
 from tidemark.sources.store import Store
 
 
@@ -36,9 +36,9 @@ def collect(
     if settings is not None:
         first_steps.append(lambda: dimensions.register_exchanges(store, settings))
     payloads, *_ = run_together(store.spark, *first_steps)
-    apply_dimensions(store, payloads, register_senders=settings is None)
+    configs = register_listings(store, payloads, register_senders=settings is None)
 
-    routed = route_payloads(store, payloads)
+    routed = route_after_configs(store, payloads, configs)
     writers = [routing.quarantine, facts.merge_candles]
     if keep_books:
         writers.append(facts.append_books)
@@ -56,15 +56,22 @@ def unpack_lines(store: Store, lines: DataFrame) -> DataFrame:
     return readable(envelopes)
 
 
-def apply_dimensions(store: Store, payloads: DataFrame, register_senders: bool) -> None:
-    """Apply the configurations among the result of :func:`unpack_lines`."""
-    configs = accepted(decode(payloads.where("is_config"), [CONFIG]), CONFIG)
-    configs = materialize(configs.drop("body"))
-    if configs.isEmpty():
-        return
-    if register_senders:
-        dimensions.register_answering_exchanges(store, configs)
-    dimensions.refresh_markets(store, configs)
+def register_listings(store: Store, payloads: DataFrame, register_senders: bool) -> DataFrame:
+    """Register what the sound configurations among unpacked payloads list, and return those."""
+    configs = materialize(sound_responses(payloads.where("is_config"), CONFIG))
+    if not configs.isEmpty():
+        if register_senders:
+            dimensions.register_answering_exchanges(store, configs)
+        dimensions.register_markets(store, configs)
+    return configs
+
+
+def route_after_configs(store: Store, payloads: DataFrame, configs: DataFrame) -> DataFrame:
+    """:func:`route_payloads`, while the rules of the registered ``configs`` are being stored."""
+    steps = [partial(route_payloads, store, payloads)]
+    if not configs.isEmpty():
+        steps.append(partial(dimensions.update_rules, store, configs))
+    return run_together(store.spark, *steps)[0]
 
 
 def route_payloads(store: Store, payloads: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import upsert
 from tidemark.operators.numbering import with_consecutive_ids
-from tidemark.operators.picking import first_per_key, last_per_key
+from tidemark.operators.picking import first_per_key
 from tidemark.plans.ingest.routing import with_exchange_ids
 from tidemark.plans.responses.flatten import ARRIVAL, market_entries
 from tidemark.schemas import EXCHANGES, MARKET_CONFIG, MARKETS, TRADING_RULES
@@ -48,12 +48,21 @@ def listed_markets(configs: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 def refresh_markets(store: Store, configs: DataFrame) -> None:
     """Store the new markets of registered exchanges, and the newest rules of all listed ones."""
-    key = list(MARKETS.key)
+    register_markets(store, configs)
+    update_rules(store, configs)
+
+
+def register_markets(store: Store, configs: DataFrame) -> None:
+    """Store the markets of registered exchanges that the configurations list for the first time."""
+    _register(store[MARKETS], listed_markets(configs, store[EXCHANGES].read()), ARRIVAL)
+
+
+def update_rules(store: Store, configs: DataFrame) -> None:
+    """Store the newest trading rules of the registered markets that the configurations list."""
     entries = listed_markets(configs, store[EXCHANGES].read())
-    _register(store[MARKETS], entries, ARRIVAL)
     upsert(
         store[MARKET_CONFIG],
-        last_per_key(entries, key, ARRIVAL).join(store[MARKETS].read(), key),
+        entries.join(store[MARKETS].read(), list(MARKETS.key)),
         mapping=_CONFIG_FROM_ENTRY,
         version=["last_updated", *MARKET_CONFIG.lineage],
     )

@@ -60,12 +60,13 @@ def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) ->
 def apply_lines(store: Store, lines: DataFrame) -> None:
     """Apply one batch of landed lines, dimensions first."""
     payloads = collector.unpack_lines(store, lines)
-    collector.apply_dimensions(store, payloads, register_senders=True)
+    configs = collector.register_listings(store, payloads, register_senders=True)
 
     dimensions = store.read(EXCHANGES), store.read(MARKETS)
     waiting = routing.with_market_ids(waiting_responses(store), *dimensions)
     released = waiting.where("market_id IS NOT NULL").select(*PAYLOADS.columns)
-    routed = collector.route_payloads(store, released.union(payloads.select(*PAYLOADS.columns)))
+    due = released.union(payloads.select(*PAYLOADS.columns))
+    routed = collector.route_after_configs(store, due, configs)
     run_together(
         store.spark,
         lambda: facts.append_books(store, _claim(store, facts.placed_books(routed))),
