@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "a",
     "It's  THEY'LL we've 'tis\n\n\nend.  \n",
     "x\x00y \x1c\x1f z\x85 \xa0 a  　\n b ",
-    "İstanbul ΟΔΟΣ. Straße, é́ ́a ǅ ﬁ!",
+    "İstanbul İYİ. ΟΔΟΣ. Straße, é́ ́a ǅ ﬁ!",
     "日本語のテキスト。한국어, हिन्दी! 😀👩‍👩‍👧 \U0010fffd",
     "<|endoftext|> <s>a</s> <unk> <0x41> ▁ ▁▁a▁ <|startoftext|>.",
     "3.14, 1,000;²:½!? ... a.b,c",

@@ -28,7 +28,8 @@ from tidemark.llm.batches import bounds_of, once_per_worker, sliced_udf, to_buff
 from tidemark.llm.chunks import ChunkMemo, word_ends
 from tidemark.llm.columns import text_of
 
-# How texts are split before merging; each match is encoded on its own.
+# How texts are split before merging; each match is encoded on its own. What counts as a letter
+# follows the Unicode version of the installed ``regex``.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MEMOISED_PAIRS = 1 << 18

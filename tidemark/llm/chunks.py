@@ -82,8 +82,9 @@ def _endings() -> np.ndarray:
     endings = np.full((256, 256), _NO_SPACE, np.uint8)
     characters = "".join(map(chr, range(0xD800)))
     # Only up to U+07FF do two bytes identify a character; all white space lies below U+D800.
+    # A tokenizer may lower-case first, which makes a dotted capital I end in a mark.
     found = {
-        _LETTER_OR_NUMBER: regex.findall(r"[\p{L}\p{N}]", characters[:0x800]),
+        _LETTER_OR_NUMBER: [symbol for symbol in characters[:0x800] if symbol.lower().isalnum()],
         _UNCERTAIN: regex.findall(r"\s", characters),
     }
     for kind, members in found.items():
