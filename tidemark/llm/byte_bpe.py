@@ -47,8 +47,9 @@ def encode(
 ) -> DataFrame:
     """Add the token ids of each whole text, an ``array<int>`` that is empty for null or empty text.
 
-    There are no special tokens. Every row stays, and a column named ``into`` is replaced. ``ranks``
-    must hold all 256 single bytes.
+    There are no special tokens and no limit on length, and of equal pairs the leftmost merges
+    first. Every row stays, repeated or not, so an empty table stays empty. Other columns are kept,
+    but one named ``into`` is replaced. ``ranks`` must hold all 256 single bytes.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("the vocabulary must have a token for every single byte")
@@ -66,7 +67,8 @@ def decode(
 ) -> DataFrame:
     """Add the bytes that the ids stand for; null if the list is null or has a null or unknown id.
 
-    The result is binary, as a part of a text's ids may end in the middle of a character.
+    The result is binary, as a part of a text's ids may end in the middle of a character. Rows and
+    columns are kept as by ``encode``.
     """
     vocabulary = once_per_worker(rows.sparkSession, _tokens_by_id, dict(ranks))
 

@@ -34,7 +34,8 @@ def fingerprint(text: str, term_words: int = 5) -> Column:
 
     Terms are runs of ``term_words`` lower-cased words, or all words of a shorter text. A term votes
     with the weight ``1 + floor(log2(count))``, so a line that is repeated endlessly can't decide
-    alone. A fingerprint depends on nothing but its text, and can be compared across corpora.
+    alone. A tied bit is 0. A fingerprint depends on nothing but its text, however long, and can be
+    compared across corpora.
     """
     fingerprints = partial(_fingerprints, term_words=term_words)
     return sliced_udf(fingerprints, "string", _SLICE_BYTES)(text_of(text))
@@ -90,7 +91,8 @@ def with_near_counts(
 
     ``n_near`` counts the other rows there, repeated ones included. ``first_near_id`` is the
     smallest integer id among them and the row itself, null ids aside. A row with a null or
-    malformed fingerprint is near nothing and gets nulls. Columns of those names are replaced.
+    malformed fingerprint is near nothing and gets nulls. Columns of those names are replaced, all
+    others are kept, and an empty table stays empty.
 
     There are ``radius + leading_blocks`` blocks. More leading blocks mean more tables, with longer
     keys: 28 of 32 bits by default, which suits some billion fingerprints. Equal fingerprints are

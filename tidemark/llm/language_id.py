@@ -104,8 +104,8 @@ def identify_languages(
     training text. The score is its share of all letters, times its probability given those spans.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans; if nothing was
-    learned, every text is ``und``. Every row stays, and columns of those names are replaced.
-    ``penalty`` is the log-likelihood that a switch must gain.
+    learned, every text is ``und``. Every row stays, repeated or not, so an empty table stays empty.
+    Columns of those names are replaced. ``penalty`` is the log-likelihood that a switch must gain.
     """
     verdict = _verdict(documents.sparkSession, profiles, text, penalty)
     return documents.withColumns({name: verdict[name] for name in _FIELDS})

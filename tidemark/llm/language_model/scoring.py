@@ -36,7 +36,8 @@ def score_texts(documents: DataFrame, model: LanguageModel, text: str = "text")
     - ``base_score``: its log10 probability by smoothed word counts alone;
     - ``score``: its log10 probability by the model. Divide by ``n_tokens`` to compare texts.
 
-    Texts aren't shuffled, only their uncommon words.
+    Texts of any length count whole, repeated rows are scored alike, other columns may hold nulls,
+    and an empty table stays empty. Texts aren't shuffled, only their uncommon words.
     """
     vocabulary, network = model.vocabulary, model.network
     settings = {

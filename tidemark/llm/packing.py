@@ -56,8 +56,8 @@ def decompose(
     """One row per sequence; ``max_length`` must be a power of two.
 
     A document gives as many sequences of ``max_length`` as fit, then ever shorter ones. Null or no
-    tokens give none. Ids are only passed on, so they may be null or repeated. Other input columns
-    are left out. The result has:
+    tokens give none, nor does an empty table. Ids are only passed on, so they may be null, and a
+    repeated row gives its sequences again. Other input columns are left out. The result has:
 
     - ``doc_id`` and ``doc_tokens``: the document and its length;
     - ``start``, ``length`` and ``tokens``: the part of it;

@@ -28,10 +28,10 @@ def find_repeats(
     anywhere else, in any row or the same one; every occurrence counts, and so do overlapping ones.
     Spans are maximal, sorted, and run from ``start`` up to but not including ``end``.
 
-    Every row stays. A null text is empty, repeated rows repeat each other entirely, ids may be null
-    or repeated, and columns named like the added ones are replaced. Two settings only affect the
-    cost: suffixes are sampled at most ``spacing`` apart, by default a sixth of ``min_length``, and
-    long texts are searched in overlapping parts of ``part_bytes``.
+    Every row stays, so an empty table stays empty. A null text is empty, repeated rows repeat each
+    other, ids may be null or repeated, and columns named like the added ones are replaced. Two
+    settings only affect the cost: suffixes are sampled at most ``spacing`` apart, by default a
+    sixth of ``min_length``, and long texts are searched in overlapping parts of ``part_bytes``.
     """
     name = private_name()
     rows = _with_spans(documents, name, min_length, id_column, text, spacing, part_bytes)

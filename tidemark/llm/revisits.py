@@ -40,7 +40,8 @@ def resolve_revisits(records: DataFrame, require_validator: bool = True) -> Data
     A resolved row has the original's ``status`` and ``payload`` and the merged ``headers``, which
     are null otherwise. Of responses with one date, the highest record id wins, and then a digest of
     the content. Repeated revisits give repeated rows, while repeated responses change nothing.
-    Null headers are no headers, and other columns are ignored.
+    Null headers are no headers, a payload is passed on as it is, be it null, empty or huge, other
+    columns are ignored, and an empty table gives an empty one.
     """
     headers = F.coalesce(F.col("headers"), F.array())
     captures = Relay().save(

@@ -57,7 +57,8 @@ def group_near_copies(
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and a component
     is named by the smallest id that links lead to. Texts without words, null included, share the
-    fingerprint 0. A null id names no component, so one with only null ids is null.
+    fingerprint 0. A null id names no component, so one with only null ids is null. Texts of any
+    length count whole, repeated rows each get their row, and an empty table gives none.
     """
     signed = _signed(documents, id_column, text, shingle_words)
     names = _leaders(signed, radius).selectExpr("fingerprint", "leader.doc_id AS component_id")

@@ -26,8 +26,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add the number of tokens in each whole text, 0 for null or empty text. Nothing is shuffled.
 
-    No begin or end token is counted, and the names of special tokens are ordinary text. Every row
-    stays, and a column named ``into`` is replaced. The model must be BPE with byte fallback and
+    No begin or end token is counted, nothing is truncated, and the names of special tokens are
+    ordinary text. Every row stays, repeated or not, so an empty table stays empty. Other columns
+    are kept, but one named ``into`` is replaced. The model must be BPE with byte fallback and
     without user-defined symbols.
     """
     model = Path(model_path).read_bytes()

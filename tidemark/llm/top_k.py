@@ -44,7 +44,7 @@ def top_k(
     with its own id. Ids are integers. Rows take no part if the id or the vector is null, or a
     component is null or not finite; repeated rows count one by one, and other columns are ignored.
     A shorter vector is continued with zeros. If both sides hold integers the scores are exact, and
-    stop at the limits of 64 bits; otherwise they are doubles.
+    stop at the 64-bit limits; otherwise they are doubles. If a side is empty, so is the result.
 
     A task holds about ``tile_rows`` vectors of each side. The candidates are shuffled once per
     block of queries, so raise it as far as memory allows. A merge joins at most ``fan_in`` lists.
