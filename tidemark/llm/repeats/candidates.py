@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import sliced, to_buffer
 from tidemark.llm.columns import let
 from tidemark.llm.repeats.sampling import SLICE_BYTES, minimizers
-from tidemark.llm.repeats.spans import merge_spans
+from tidemark.llm.repeats.spans import for_joining_texts, merge_spans
 from tidemark.operators.hot_keys import join_summary
 from tidemark.scratch import Relay
 
@@ -40,7 +40,7 @@ def candidate_pieces(texts: DataFrame, min_length: int, part_bytes: int) -> Data
     marks = relay.save(parts.mapInArrow(partial(_marks, min_length=min_length), _MARKS))
     shared = marks.groupBy("mark").agg(F.sum("count").alias("count")).where("count > 1")
     suspect = join_summary(marks, shared.select("mark"), ["mark"], "left_semi")
-    spans = relay.save(merge_spans(suspect, _PART))
+    spans = for_joining_texts(relay.save(merge_spans(suspect, _PART)))
     pieces = _stretches(parts.join(spans, _PART), F.col("spans"))
     return relay.save(pieces.withColumn("digest", F.unhex(F.sha2("text", 256))))
 

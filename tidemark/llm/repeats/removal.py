@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import let, look_up, row_key, text_of
 from tidemark.llm.repeats.candidates import candidate_pieces
 from tidemark.llm.repeats.doubling import repeated_spans
-from tidemark.llm.repeats.spans import merge_spans
+from tidemark.llm.repeats.spans import for_joining_texts, merge_spans
 from tidemark.operators.columns import private_name
 from tidemark.operators.hot_keys import join_summary
 from tidemark.scratch import scratch_scope, temporary_path
@@ -79,7 +79,8 @@ def _with_spans(
         placed = placed.selectExpr(*key, "offset + start AS start", "offset + end AS end")
         spans = merge_spans(placed, list(key)).withColumnRenamed("spans", name)
         spans.write.parquet(path, mode="append")
-    rows = look_up(documents, list(key.values()), spark.read.schema(spans.schema).parquet(path))
+    spans = for_joining_texts(spark.read.schema(spans.schema).parquet(path))
+    rows = look_up(documents, list(key.values()), spans)
     return rows.withColumn(name, F.coalesce(name, F.expr(_NO_SPANS)))
 
 

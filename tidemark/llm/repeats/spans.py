@@ -20,3 +20,11 @@ def merge_spans(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             (first, last) -> named_struct('start', first.start, 'end', last.end)
         ) AS spans""",
     )
+
+
+def for_joining_texts(spans: DataFrame) -> DataFrame:
+    """Have a join hash the spans partition by partition.
+
+    They grow with the corpus, so they aren't broadcast, and a merge join would sort all the texts.
+    """
+    return spans.hint("shuffle_hash")
