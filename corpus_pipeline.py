@@ -19,6 +19,9 @@ from tidemark.llm.simhash_dedup import drop_near_copies
 from tidemark.scratch import Relay
 from tidemark.session import apply_defaults, build_session
 
+# Fifty short words, so that a repeated passage of more words than that doesn't slip through.
+PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or aren't mostly in one of the labelled languages.
@@ -26,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Those are learned from the rows that have a ``lang``; if none has, nothing is kept. Rows without
     one, and repeated rows, are judged like any other.
     """
+    apply_defaults(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -39,17 +43,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs again, and bring ``n_chars`` up to date.
+    """Cut every passage of ``PASSAGE_BYTES`` that occurs again, and bring ``n_chars`` up to date.
 
     Texts that are null or are left blank go, as repeated rows of that length are.
     """
     apply_defaults(spark)
-    cut = remove_repeats(docs, min_length=400).where(F.col("text").rlike(r"\S"))
+    cut = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and split into sequences of powers of two; a null text is an end token alone."""
+    apply_defaults(spark)
     return pack_documents(docs)
 
 
