@@ -14,7 +14,7 @@ from tidemark.scratch import materialize
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 RANDOM = Random(7)
-LONG, NOTICE = prose(RANDOM, 20_000), prose(RANDOM, 100)
+LONG, NOTICE = prose(RANDOM, 20_000), prose(RANDOM, 51)
 FRENCH, GERMAN, NAMELESS = (prose(RANDOM, 300, name) for name in ("fr", "de", "fr"))
 ROWS = [
     *[(1, LONG, "en")] * 2,

@@ -2,7 +2,7 @@
 
 Tokens are the words of a text, with A to Z lower-cased, and then an end, held as the empty word.
 Each frequent word is a symbol of its own, and every other word, seen or not, belongs to a symbol
-for its first bytes. The counts stay in a table; only a bounded part is brought to the driver.
+for its first bytes. The counts stay in a table; only a bounded part is collected.
 """
 
 from collections.abc import Iterable, Iterator
