@@ -52,8 +52,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, store):
 
 def test_an_upsert_writes_only_what_changes_and_a_replay_nothing(spark, store):
     def written():
-        files = Path(store.folder.path).rglob("*")
-        return {f: pq.read_metadata(f).num_rows if f.suffix == ".parquet" else 0 for f in files}
+        folder = Path(store.folder.path)
+        rows = {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+        return rows | dict.fromkeys(folder.rglob("_COMPLETE"), 0)
 
     month = [candle(market, at(f"2024-01-{day}")) for market in range(50) for day in (10, 20)]
     store[CANDLES].append(frame(spark, CANDLES, month))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.columns import map_columns
 from tidemark.operators.picking import first_per_key, last_per_key
-from tidemark.scratch import materialize
 from tidemark.sources.store import StoredTable
 
 
@@ -78,21 +77,21 @@ def find_changes(
     version: Sequence[str] = (),
     order: Sequence[str] = (),
 ) -> tuple[DataFrame, list[str]]:
-    """The rows that :func:`upsert` would write, and the periods concerned: none if no row is."""
+    """The rows that :func:`upsert` would write, and the periods that they can fall into."""
     key = list(key)
     stored, periods = _stored_near(target, rows, key)
     if not periods:
         return target.read(periods, lineage=True), periods
     ranking = [name for name in (*version, *order) if name in rows.columns]
     incoming = target.conform(last_per_key(rows, key, ranking or key))
+    if not target.store.has(target.table):
+        return incoming, periods
     whole = F.struct(*(f"`{name}`" for name in incoming.columns))
-    # This way round, a small batch is broadcast and the stored rows needn't be shuffled.
+    # The keys of a small batch are broadcast here, so that the stored rows needn't be shuffled.
     rivals = stored.join(rows, key, "left_semi").select(*key, whole.alias("_stored"))
     verdicts = [f"if(_stored.{name} = {name}, NULL, _stored.{name} < {name})" for name in version]
     wins = F.coalesce(*map(F.expr, verdicts), F.lit(True)) & ~whole.eqNullSafe(F.col("_stored"))
-    changes = incoming.join(rivals, key, "left").where(wins).select(*incoming.columns)
-    changes = materialize(changes, target.store.spark)
-    return changes, [] if changes.isEmpty() else periods
+    return incoming.join(rivals, key, "left").where(wins).select(*incoming.columns), periods
 
 
 def remove_rows(target: StoredTable, rows: DataFrame) -> None:

@@ -11,6 +11,7 @@ from tidemark.plans.access.views import scaled_candles
 from tidemark.plans.ingest.staging import candle_versions
 from tidemark.plans.valuation.volume import candle_calendar, daily_usd_volume, value_candles
 from tidemark.schemas import CANDLE_VERSION, CANDLES, MARKET_CONFIG, MARKETS, Table
+from tidemark.scratch import materialize
 from tidemark.sources.store import Store
 
 DAILY_VOLUME = Table(
@@ -42,7 +43,8 @@ def refresh_report(store: Store, staged: DataFrame, metrics: DataFrame) -> None:
     candles = store[CANDLES]
     key = list(CANDLES.key)
     changes, changed_periods = find_changes(candles, candle_versions(staged), key, CANDLE_VERSION)
-    if not changed_periods:
+    changes = materialize(changes)
+    if changes.isEmpty():
         return
 
     every_version = candles.read(lineage=True).unionByName(changes)

@@ -240,6 +240,8 @@ class StoredTable:
         for period in periods if mode == "replace" else ():
             folder.make(f"{child}/{_PERIOD}={period}")
         written = self._parts_in(write)
+        if not written:
+            return []
         superseded = {part.period for part in written if mode == "replace"}
         parts = [part for part in self._parts() if part.period not in superseded] + written
         note = {"table": asdict(self.table), "parts": parts}
