@@ -34,7 +34,7 @@ class Network:
         self.positions[:] = np.eye(self.width)
 
     def trigrams(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows: for each symbol of the texts between ``bounds``, the two before, and itself."""
+        """Three rows: for each symbol of the texts between ``bounds``, two before and itself."""
         rows = np.tile(symbols.astype(np.int32), (3, 1))
         for row in (1, 0):
             rows[row, 1:] = rows[row + 1, :-1]
@@ -72,8 +72,8 @@ class Network:
         result = Network(self.shares, self.width)
         _add_rows(result.outputs, target, pull * predicted)
         _add_rows(result.outputs, noise.ravel(), push.mT @ grouped)
-        np.add.at(result.bias, target, pull.ravel())
-        np.add.at(result.bias, noise.ravel(), push.sum(1).ravel())
+        _add_rows(result.bias[:, None], target, pull)
+        _add_rows(result.bias[:, None], noise.ravel(), push.sum(1))
         for position, context in enumerate(contexts):
             result.positions[position] = given[position].T @ wanted
             _add_rows(result.inputs, context, wanted @ self.positions[position].T)
@@ -114,7 +114,6 @@ def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at`` for rows, by way of its much faster form for one dimension."""
-    cells = np.repeat(rows.astype(np.intp) * matrix.shape[1], matrix.shape[1])
-    cells += np.tile(np.arange(matrix.shape[1]), len(rows))
-    np.add.at(matrix.ravel(), cells, values.ravel())
+    """Like ``np.add.at``, which is many times slower on rows, and on arrays that were pickled."""
+    cells = np.arange(matrix.size).reshape(matrix.shape).take(rows, 0)
+    matrix += np.bincount(cells.ravel(), values.ravel(), matrix.size).reshape(matrix.shape)
