@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows an object to repeat a key.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Python workers need several times a batch's size, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 # The same for streams with state: keep it on disk rather than on the executors' heaps.
