@@ -97,6 +97,13 @@ def test_word_order_is_learned_and_scores_are_those_of_a_plain_softmax(spark):
         assert row.score == pytest.approx(expected, abs=1e-3)
 
 
+def test_many_small_partitions_still_learn(spark, corpus):
+    texts = list(corpus.values())
+    model = train_model(documents(spark, texts[100:]).repartition(8))
+    found = records(score_texts(documents(spark, texts[:100]), model))
+    assert np.mean([(row.score - row.base_score) / row.n_tokens for row in found]) > 0.1
+
+
 def test_empty_tables(spark):
     model = train_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), model)) == []

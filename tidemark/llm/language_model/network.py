@@ -7,7 +7,8 @@ its bias plus the inner product of its own output vector with the predicted one.
 
 import numpy as np
 
-_BATCH = 4096
+# A pass takes at least so many steps, of at most so many examples each.
+_STEPS, _BATCH = 64, 4096
 # So many examples share one draw of so many noise symbols, which makes scoring those a product.
 _GROUP, _NOISE = 32, 8
 _ROWS_AT_ONCE = 512
@@ -48,9 +49,10 @@ class Network:
         count = trigrams.shape[1]
         order = np.resize(random.permutation(count), count + -count % _GROUP)
         noise = random.choice(len(self.shares), (len(order) // _GROUP, _NOISE), p=self.shares)
-        for first in range(0, len(order), _BATCH):
-            examples = trigrams.take(order[first : first + _BATCH], 1)
-            step = self.gradient(examples, noise[first // _GROUP : (first + _BATCH) // _GROUP])
+        size = min(_GROUP * (len(noise) // _STEPS or 1), _BATCH)
+        for first in range(0, len(order), size):
+            examples = trigrams.take(order[first : first + size], 1)
+            step = self.gradient(examples, noise[first // _GROUP : (first + size) // _GROUP])
             squares += step * step
             self.parameters += rate * step / np.sqrt(squares)
 
