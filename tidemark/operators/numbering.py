@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.scratch import materialize
+from tidemark.session import run_together
 
 
 def with_consecutive_ids(
@@ -14,13 +15,16 @@ def with_consecutive_ids(
     """Number ``rows`` by ``order``, continuing after the highest ``id_column`` in ``taken``."""
     # A sort splits the rows into ranges by a sample, so they are written before being used twice.
     place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranges = materialize(rows.orderBy(*order).withColumns(place))
+    ranges, (last_id,) = run_together(
+        taken.sparkSession,
+        lambda: materialize(rows.orderBy(*order).withColumns(place)),
+        taken.agg(F.coalesce(F.max(id_column), F.lit(0))).first,
+    )
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
     if not sizes:
         return ranges.selectExpr(*rows.columns, f"_serial AS {id_column}")
 
     # Serials are consecutive within a range, so one offset per range turns them into ids.
-    (last_id,) = taken.agg(F.coalesce(F.max(id_column), F.lit(0))).first()
     offsets = []
     for number, size, last_serial in sizes:
         last_id += size

@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows an object to repeat a key.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Responses compress very well, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Python workers need several times a batch's size, outside the memory that Spark manages.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }

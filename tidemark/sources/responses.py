@@ -1,10 +1,12 @@
 """Decoding landed payloads, and finding out what is wrong with those that can't be used.
 
 A *response* is a payload with its parsed body in a column named after its kind. A sound body is
-parsed exactly once; only a faulty one is read again to explain the fault.
+parsed exactly once; only a faulty one is read again to explain the fault. The expressions for this
+are large, so each is built only once.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ def request_failed() -> Column:
     return F.expr("status IS NULL OR status >= 400")
 
 
+@cache
 def outcome() -> Column:
     """Whether a payload holds any JSON data at all, whatever its kind and shape."""
     verdicts = F.create_map(F.lit(True), F.lit(OK), F.lit(False), F.lit(NO_DATA))
@@ -97,10 +100,13 @@ def with_missing_key(
 
 
 def _with_body(payloads: DataFrame, kind: str) -> DataFrame:
+    return with_column_once(payloads, kind, _parsed_body(kind))
+
+
+@cache
+def _parsed_body(kind: str) -> Column:
     wanted = (F.col("kind") == kind) & ~request_failed()
-    return with_column_once(
-        payloads, kind, F.when(wanted, parse_strictly("body", LAYOUTS[kind].schema))
-    )
+    return F.when(wanted, parse_strictly("body", LAYOUTS[kind].schema))
 
 
 def _as_checked(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
@@ -108,6 +114,7 @@ def _as_checked(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return responses.withColumns(plain)
 
 
+@cache
 def _first_missing_key(kind: str) -> Column:
     layout, missing = LAYOUTS[kind], {}
     for path in layout.required_keys:
@@ -118,6 +125,7 @@ def _first_missing_key(kind: str) -> Column:
     return first_that_applies(missing)
 
 
+@cache
 def _fault(kind: str) -> Column:
     faults = {"a value has the wrong type": f"{kind} IS NULL", **LAYOUTS[kind].faults}
     return first_that_applies({reason: F.expr(test) for reason, test in faults.items()})

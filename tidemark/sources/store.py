@@ -29,7 +29,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import midnight, utc_day
+from tidemark.functions.times import DAY, utc_day
 from tidemark.operators.picking import last_per_key
 from tidemark.schemas import Table, ddl
 from tidemark.scratch import scratch_path
@@ -306,22 +306,22 @@ class StoredTable:
         spark, columns = self.store.spark, self.table.stored_columns
         if paths := list(paths):
             return spark.read.schema(ddl(columns)).parquet(*paths)
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def _falls_in(self, starts: Collection[str], length: str | None = None) -> Column:
         """Whether a row lies in one of the periods, or stretches of ``length``, that start so."""
         if not starts:
             return F.lit(False)
         column, length = self.table.partition[0], length or self.table.partition[1]
-        first, stop = F.expr(f"DATE '{min(starts)}'"), F.expr(f"DATE '{max(starts)}'")
-        stop = F.date_add(stop, 1) if length == "day" else F.add_months(stop, 1)
-        if self.table.columns[column] == "timestamp":
-            first, stop = midnight(first), midnight(stop)
-        start = self._day if length == "day" else F.trunc(self._day, length)
-        listed = F.expr("array({})".format(", ".join(f"DATE '{day}'" for day in starts)))
+        last = date.fromisoformat(max(starts))
+        stop = last + DAY if length == "day" else (last + 31 * DAY).replace(day=1)
+        bound = "DATE '{}'" if self.table.columns[column] == "date" else "TIMESTAMP '{} 00:00:00Z'"
         # The plain bounds reach the Parquet reader, which the exact test can't.
-        return (F.col(column) >= first) & (F.col(column) < stop) & F.array_contains(listed, start)
+        bounds = f"{column} >= {bound.format(min(starts))} AND {column} < {bound.format(stop)}"
+        start = self._day if length == "day" else self._period
+        listed = "array({})".format(", ".join(f"DATE '{day}'" for day in starts))
+        return F.expr(bounds) & F.array_contains(F.expr(listed), start)
 
     @cached_property
     def _day(self) -> Column:
