@@ -59,9 +59,8 @@ def write_tables(folder, **tables):
 def duck(data_dir, query):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            if Path(data_dir, f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(query).to_arrow_table()
 
 
