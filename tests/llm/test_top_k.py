@@ -1,13 +1,11 @@
 import math
 from random import Random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import with_clashes
-from tests.support import assert_same_rows, rows_of
-from tidemark.catalog import restated_in_sql
+from tests.support import assert_same_rows, rows_of, sql_result
 from tidemark.llm import jobs
 from tidemark.llm.top_k import quantize, top_k
 
@@ -62,7 +60,5 @@ def test_an_empty_side_finds_nothing(spark):
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-        expected = connection.sql(restated_in_sql("nearest_embeddings")).fetchall()
+    expected = sql_result(sample_dir, "nearest_embeddings")
     assert_same_rows(jobs.nearest_embeddings(spark, sample_dir), expected)
