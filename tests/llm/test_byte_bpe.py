@@ -1,7 +1,9 @@
 import hashlib
+import sys
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.texts import assorted_texts, documents, with_clashes
@@ -43,6 +45,16 @@ def test_any_order_of_ranks_is_reproduced(seed):
         assert encoder.encode(text) == reference.encode_ordinary(text)
 
 
+def test_every_letter_and_number_is_split_as_by_the_library():
+    # These tokens join "a" or "1" to the next character only if both are in one match.
+    pairs = (bytes([first, second]) for first in b"a1" for second in range(256))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    encoder, reference = BacktrackingEncoder(ranks), library(ranks)
+    known = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = (f"a{character}\n1{character}" for character in known)
+    assert [text for text in texts if encoder.encode(text) != reference.encode_ordinary(text)] == []
+
+
 def test_the_work_on_one_long_word_is_linear():
     ranks = SINGLE_BYTES | {b"a" * size: 254 + size for size in range(2, 8)}
 

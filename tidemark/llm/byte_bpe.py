@@ -10,7 +10,7 @@ Encoding and decoding shuffle nothing.
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
@@ -28,10 +28,27 @@ from tidemark.llm.batches import bounds_of, once_per_worker, sliced_udf, to_buff
 from tidemark.llm.chunks import ChunkMemo, word_ends
 from tidemark.llm.columns import text_of
 
-# How texts are split before merging; each match is encoded on its own. What counts as a letter
-# follows the Unicode version of the installed ``regex``.
+# How texts are split before merging; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were assigned after Unicode 16.0, first and last code point. To
+# tiktoken they are symbols, and so they are here, even if the installed ``regex`` knows better.
+LATER_LETTERS_AND_NUMBERS = [
+    (0x0558, 0x0558), (0x058B, 0x058C), (0x088F, 0x088F), (0x0C5C, 0x0C5C), (0x0CDC, 0x0CDC),
+    (0x208F, 0x208F), (0x209D, 0x209F), (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4),
+    (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2), (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D),
+    (0x107BB, 0x107BF), (0x10940, 0x10959), (0x10EC5, 0x10EC7), (0x10ED9, 0x10EEE),
+    (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB), (0x11DE0, 0x11DE9), (0x11DF1, 0x11DF1),
+    (0x1246F, 0x1246F), (0x12475, 0x1247F), (0x12550, 0x12686), (0x16EA0, 0x16EB8),
+    (0x16EBB, 0x16ED3), (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA),
+    (0x18D09, 0x18D20), (0x18D80, 0x18DF2), (0x18E00, 0x19191), (0x191A0, 0x191D2),
+    (0x1B123, 0x1B128), (0x1B168, 0x1B168), (0x1D6A6, 0x1D6A6), (0x1DF1F, 0x1DF24),
+    (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96), (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE),
+    (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED), (0x1E6F0, 0x1E6F4),
+    (0x1E6FE, 0x1E6FF), (0x2B73A, 0x2B73F), (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD),
+    (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+]
+
 _MEMOISED_PAIRS = 1 << 18
 _ROWS_PER_DECODE = 500
 
@@ -89,7 +106,7 @@ class BacktrackingEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _splitter()
         self._compatible = lru_cache(_MEMOISED_PAIRS)(self._stay_apart)
         self._automaton = ahocorasick.Automaton()
         self._shorter: dict[str, str | None] = {}
@@ -141,6 +158,14 @@ class BacktrackingEncoder:
             parts[place] += parts.pop(place + 1)
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    later = "".join(f"{chr(first)}-{chr(last)}" for first, last in LATER_LETTERS_AND_NUMBERS)
+    # Most characters lie below all the ranges, and the first test spares them the others.
+    later = f"[[{later[0]}-{later[-1]}]&&[{later}]]"
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{later}]", SPLIT_PATTERN)
+    return regex.compile(narrowed, regex.VERSION1).findall
+
+
 def _chunk_encoder(ranks: Mapping[bytes, int]) -> ChunkMemo:
     encoder = BacktrackingEncoder(ranks)
 
