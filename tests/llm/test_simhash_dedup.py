@@ -7,7 +7,8 @@ from xxhash import xxh64_intdigest
 from tests.llm.texts import assorted_texts, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 from tidemark.llm import jobs
-from tidemark.llm.simhash_dedup import drop_near_copies, group_near_copies, hamming_links, simhash
+from tidemark.llm.hamming_tiles import hamming_links, section_count
+from tidemark.llm.simhash_dedup import drop_near_copies, group_near_copies, simhash
 
 
 def plain_simhash(text):
@@ -51,6 +52,22 @@ def test_links_connect_what_all_pairs_connect_with_far_fewer_edges(spark, radius
     assert len(links) < len(pairs) / 2
 
 
+@pytest.mark.parametrize(("tile_size", "sections"), [(512, 1), (64, 2), (16, 3), (4, 4), (1, 5)])
+def test_no_link_is_missed_with_any_number_of_sections(spark, tile_size, sections):
+    random, values = Random(tile_size), []
+    for size in [1, 2, 3, 4, 4, 4, 5] * 200:
+        value = random.getrandbits(64)
+        values += [value, value ^ sum(1 << bit for bit in random.sample(range(64), size))]
+    values = np.array(values, np.uint64)
+    close = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    signed = values.view(np.int64)
+    table = frame(spark, "fingerprint bigint", [(value,) for value in signed.tolist()])
+
+    assert section_count(len(values), tile_size) == sections
+    links = rows_of(hamming_links(table, 4, tile_size))
+    assert set(map(frozenset, links)) == set(map(frozenset, signed[close].tolist()))
+
+
 def test_one_row_stays_of_each_group_whatever_its_id(spark):
     random = Random(2)
     long, other, nameless = prose(random, 3000), prose(random, 50), prose(random, 50)

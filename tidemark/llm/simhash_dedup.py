@@ -1,17 +1,14 @@
 """Groups of near copies, by exact comparison of 64-bit SimHash fingerprints.
 
-Exact copies are collapsed first. The distinct fingerprints are dealt into tiles of one population
-count each, and two tiles are compared only if their counts differ by no more than the radius. A
-task reduces the links that it finds to a forest, so a large group never yields all its pairs.
+Exact copies are collapsed first, ``hamming_tiles`` links the distinct fingerprints, and the groups
+are the connected components of those links. Only fingerprints and ids are shuffled to find them.
 
-No link is missed, and the price is a number of comparisons that grows with the square of the
-distinct fingerprints. Beyond some hundred million of them, see ``fingerprints`` for an index.
+No link is missed, and the price is a number of comparisons that grows faster than the distinct
+fingerprints. Beyond some hundred million of them, see ``fingerprints`` for an index.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tidemark.llm.batches import bounds_of, sliced_udf, split_words, to_buffer, unroll
 from tidemark.llm.columns import look_up, row_key, text_of
+from tidemark.llm.hamming_tiles import hamming_links
 from tidemark.llm.votes import vote
 from tidemark.operators.columns import private_name
 from tidemark.operators.graphs.components import connected_components
@@ -31,8 +29,6 @@ from tidemark.scratch import materialize
 
 _SEED = 42
 _SLICE_BYTES = 1 << 19
-_COMPARISONS_AT_ONCE = 1 << 16
-_COMPARISONS_PER_TASK = 1 << 30
 
 
 def simhash(text: str, shingle_words: int = 4) -> Column:
@@ -84,32 +80,6 @@ def drop_near_copies(
     return once.join(kept, list(key), "left_semi").drop(*key, place)
 
 
-def hamming_links(fingerprints: DataFrame, radius: int, tile_size: int = 16_384) -> DataFrame:
-    """Edges ``source``, ``target`` that connect just what steps of up to ``radius`` bits connect.
-
-    ``fingerprints`` has distinct values in a column ``fingerprint``, and is read twice.
-    """
-    counted = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("ones"))
-    sizes = dict(counted.groupBy("ones").count().collect())
-    tile_counts = F.lit([ceil(sizes.get(ones, 1) / tile_size) for ones in range(65)])
-    part = F.pmod(F.xxhash64("fingerprint"), tile_counts[F.col("ones")]).alias("part")
-    tiles = materialize(counted.groupBy("ones", part).agg(F.collect_list("fingerprint").alias("b")))
-
-    # Each tile names the later tiles that are close enough, and meets them one by one.
-    partners = (
-        tiles.selectExpr("ones AS own_ones", "part AS own_part")
-        .selectExpr("*", f"explode(sequence(own_ones, least(own_ones + {radius}, 64))) AS ones")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), tile_counts[F.col("ones")] - 1)))
-        .where("ones > own_ones OR part >= own_part")
-    )
-    pairs = partners.join(tiles.toDF("own_ones", "own_part", "a"), ["own_ones", "own_part"])
-    pairs = pairs.join(tiles, ["ones", "part"])
-    work = sum(a * b for x, a in sizes.items() for y, b in sizes.items() if x <= y <= x + radius)
-    pairs = pairs.repartition(work // _COMPARISONS_PER_TASK + 1, *partners.columns)
-    link = partial(_link_tiles, radius=radius)
-    return pairs.select("a", "b").mapInArrow(link, "source bigint, target bigint")
-
-
 def _signed(documents: DataFrame, id_column: str, text: str, shingle_words: int) -> DataFrame:
     columns = {"doc_id": F.col(id_column), "fingerprint": simhash(text, shingle_words)}
     columns |= row_key(id_column, text)
@@ -141,47 +111,3 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes = map(xxh64_intdigest, map(spaced.tobytes().__getitem__, spans), repeat(_SEED))
     fingerprints = vote(np.fromiter(hashes, np.uint64, len(first)), bounds_of(shingles))
     return pa.array(fingerprints.view(np.int64))
-
-
-def _link_tiles(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tiles in zip(batch["a"], batch["b"]):
-            a, b = (tile.values.to_numpy().view(np.uint64) for tile in tiles)
-            nodes, places = np.unique(np.concatenate([a, b]).view(np.int64), return_inverse=True)
-            root = np.arange(len(nodes))
-            for in_a, in_b in _close_pairs(a, b, radius):
-                root = _unite(root, places[in_a], places[len(a) + in_b])
-            moved = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"source": nodes[moved], "target": nodes[root[moved]]})
-
-
-def _close_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The places of the pairs within ``radius``, a bounded number at a time.
-
-    The population counts of the two halves bound the distance too, which skips more of a tile.
-    """
-    (a_low, a_high), (b_low, b_high) = (
-        np.bitwise_count(tile.view(np.uint32)).astype(int).reshape(-1, 2).T for tile in (a, b)
-    )
-    room = np.empty(max(_COMPARISONS_AT_ONCE, len(b)), np.uint64)
-    for low in np.unique(a_low):
-        rows = np.flatnonzero(a_low == low)
-        columns = np.flatnonzero(abs(b_low - low) + abs(b_high - a_high[rows[0]]) <= radius)
-        others, step = b[columns], len(room) // max(len(columns), 1)
-        for first in range(0, len(rows), step):
-            some = rows[first : first + step]
-            differing = room[: len(some) * len(others)].reshape(len(some), len(others))
-            close = np.bitwise_count(np.bitwise_xor(a[some, None], others, differing)) <= radius
-            if close.any():
-                row, column = np.divmod(np.flatnonzero(close), len(others))
-                yield some[row], columns[column]
-
-
-def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the trees of each left and right node; every node points straight at its root."""
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while ((higher := root[root]) != root).any():
-            root = higher
-    return root
