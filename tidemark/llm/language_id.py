@@ -93,6 +93,27 @@ def learn_languages(
     return LanguageProfiles([names[at] for at in learned], weights, letters >= _SCRIPT_SHARE)
 
 
+def save_profiles(spark: SparkSession, profiles: LanguageProfiles, path: str) -> None:
+    """Write profiles to a new Parquet folder, a row per language, to label other corpora later."""
+    columns = {
+        "place": np.arange(len(profiles.languages)),
+        "lang": pa.array(profiles.languages, pa.string()),
+        "weights": pa.array(list(profiles.weights.T), pa.list_(pa.float32())),
+        "written_in": pa.array(profiles.written_in.T.tolist(), pa.list_(pa.bool_())),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def load_profiles(spark: SparkSession, path: str) -> LanguageProfiles:
+    """The profiles that ``save_profiles`` wrote."""
+    saved = spark.read.parquet(path).toArrow().sort_by("place")
+    weights, written_in = (
+        np.asarray(saved[name].combine_chunks().flatten()).reshape(-1, size).T.copy()
+        for name, size in (("weights", _BUCKETS), ("written_in", SCRIPT_COUNT))
+    )
+    return LanguageProfiles(saved["lang"].to_pylist(), weights, written_in)
+
+
 def identify_languages(
     documents: DataFrame, profiles: LanguageProfiles, text: str = "text", penalty: float = 12.0
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 ``vocabulary`` counts all words, ``network`` is the model and its noise-contrastive estimation,
 ``training`` runs that over the cluster, and ``scoring`` gives each text its log-probability.
+``storage`` keeps a model for later sessions.
 """
 
 from tidemark.llm.language_model.scoring import score_texts
+from tidemark.llm.language_model.storage import load_model, save_model
 from tidemark.llm.language_model.training import LanguageModel, train_model
 
-__all__ = ["LanguageModel", "score_texts", "train_model"]
+__all__ = ["LanguageModel", "load_model", "save_model", "score_texts", "train_model"]

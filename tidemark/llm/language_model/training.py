@@ -33,7 +33,7 @@ _INITIAL_SQUARES = 3.0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts and network of a corpus. The counts are in scratch space, and last for the session."""
+    """Counts and network of a corpus. Unless saved, the counts last only for the session."""
 
     vocabulary: Vocabulary
     network: Network

@@ -20,6 +20,7 @@ from tidemark.scratch import Relay
 
 SMOOTHING = 0.1
 SPELLING_CLASSES = 1024
+BY_FREQUENCY = [("count", "descending"), ("word", "ascending")]
 
 _CLASS_BYTES = 3
 _LONGEST_COMMON_WORD = 64
@@ -66,7 +67,7 @@ def count_vocabulary(texts: DataFrame, own_symbols: int, common_words: int) -> V
     spelling, levels, words, tokens = (column.to_numpy() for column in cells)
     too_low = np.count_nonzero(np.cumsum(np.bincount(levels, words)[::-1]) > common_words)
     common = counts.where((level >= int(too_low)) & (F.length("word") <= _LONGEST_COMMON_WORD))
-    common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = common.toArrow().sort_by(BY_FREQUENCY)
 
     own = common[:own_symbols]
     own_mass = own["count"].to_numpy() + SMOOTHING
