@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, grouped, rows_of
 from tidemark.operators.hot_keys import by_group_size, join_summary
 from tidemark.operators.medians import lower_median
-from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
+from tidemark.operators.series import (
+    Series,
+    collapse_runs,
+    in_even_pieces,
+    with_neighbours,
+    with_running,
+)
 from tidemark.operators.smoothing import with_smoothed
 
 COLUMNS = "key string, step bigint, value bigint"
@@ -73,6 +79,23 @@ def test_a_single_key_is_spread_over_all_tasks(spark):
         assert max(count for _, count in per_task) < 40_000 / 4
 
 
+def test_even_pieces_split_a_burst_within_one_second(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = "CASE WHEN id < 100 THEN NULL WHEN id < 39900 THEN 'hot' ELSE 'late' END AS key"
+    rows = session.range(40_000).selectExpr("id", key, "timestamp_micros(id) AS at")
+    rows, series = in_even_pieces(rows, ["key"], ["at"])
+    assert max(count for _, count in rows_of(rows.groupBy(series.piece).count())) < 40_000 / 4
+
+    sequences = [range(100), range(100, 39_900), range(39_900, 40_000)]
+    lagged = with_neighbours(rows, series, previous={"before": "id"})
+    expected = [(at, at - 1 if at > ids[0] else None) for ids in sequences for at in ids]
+    assert_same_rows(lagged.drop("key", "at"), expected)
+    counted = with_running(rows, series, sums={"place": F.lit(1)})
+    expected = [(at, place) for ids in sequences for place, at in enumerate(ids, 1)]
+    assert_same_rows(counted.drop("key", "at"), expected)
+
+
 def test_smoothing_over_many_blocks(spark):
     values = [1e18] * 3 + [0.0] * 2500 + [RANDOM.random() for _ in range(1500)]
     averages = {"slow": (F.col("value"), 0.01), "fast": (F.col("value"), 0.6)}

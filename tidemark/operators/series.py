@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions import ColumnOrName, as_column
-from tidemark.functions.amounts import magnitude_band
 from tidemark.functions.times import HOUR, time_slot
+from tidemark.scratch import materialize
 
 _PIECE = "_piece"
 _FIRST = "_first_in_piece"
@@ -49,10 +49,18 @@ class Series:
         """Sequences in time order, cut into slots of ``width``."""
         return cls(keys, [time, *tie_breakers], time_slot(time, width))
 
-    @classmethod
-    def by_amount(cls, keys: Sequence[str], amount: str, *tie_breakers: str) -> Series:
-        """Sequences in order of a whole number, cut into narrow bands."""
-        return cls(keys, [amount, *tie_breakers], magnitude_band(amount))
+
+def in_even_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Series]:
+    """The rows and their series, cut so that no piece is much more than a shuffle partition.
+
+    Time slots cost nothing, but leave a burst within one of them to a single task. This sorts
+    the rows into ranges instead, and writes them down, as each run would draw other bounds. The
+    column that it adds is dropped by the operator that is given the series.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn(_PIECE, F.spark_partition_id())
+    return materialize(ranges), Series(keys, order, F.col(_PIECE))
 
 
 def with_neighbours(

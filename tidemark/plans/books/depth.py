@@ -7,7 +7,7 @@ from tidemark.functions.amounts import RATE_SCALE, exact, exact_sum, positive
 from tidemark.functions.labels import BUY, SELL
 from tidemark.functions.times import utc_day
 from tidemark.operators.hot_keys import TASK_ROWS, by_group_size, join_summary
-from tidemark.operators.series import Series, with_running
+from tidemark.operators.series import Series, in_even_pieces, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
     IS_LIVE,
@@ -29,11 +29,8 @@ def depth_curve(books: DataFrame) -> DataFrame:
     latest = books.groupBy("market_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
     levels = price_levels(books.join(materialize(latest), SNAPSHOT, "left_semi"))
     worth = F.col("qty").cast("double") * F.col("rate") / RATE_SCALE
-    curve = with_running(
-        levels.withColumn("outwards", outwards()),
-        Series.by_amount(["market_id", "side"], "outwards"),
-        sums={"place": F.lit(1), "cum_qty": "qty", "cum_quote": worth},
-    )
+    sums = {"place": F.lit(1), "cum_qty": "qty", "cum_quote": worth}
+    curve = with_running(*_from_best_rate(levels, ["market_id", "side"]), sums=sums)
     return curve.selectExpr(
         "market_id", "side", "rate", "snapshot_ts", "CAST(place AS int) AS place",
         "qty", "cum_qty", "cum_quote",
@@ -46,17 +43,13 @@ def consolidated_book(books: DataFrame, markets: DataFrame) -> DataFrame:
         F.max("snapshot_ts").alias("snapshot_ts")
     )
     side = ["day", "base", "quote", "side"]
-    levels = materialize(
+    levels = (
         live_rows(books.join(materialize(closing), SNAPSHOT))
         .join(markets, "market_id")
         .groupBy(*side, "rate")
         .agg(exact_sum("qty").alias("qty"), F.count_distinct("exchange_id").alias("exchange_count"))
     )
-    placed = with_running(
-        levels.withColumn("outwards", outwards()),
-        Series.by_amount(side, "outwards"),
-        sums={"place": F.lit(1)},
-    )
+    placed = with_running(*_from_best_rate(levels, side), sums={"place": F.lit(1)})
     return placed.selectExpr(*levels.columns, "CAST(place AS int) AS place")
 
 
@@ -108,8 +101,7 @@ def slippage(
         return queue.withColumn("ahead", ahead)
 
     def in_pieces(rows: DataFrame) -> DataFrame:
-        queue = live_rows(rows).withColumn("outwards", outwards())
-        series = Series.by_amount(side, "outwards", "qty")
+        queue, series = _from_best_rate(live_rows(rows), side, "qty")
         return with_running(queue, series, sums={"ahead": exact("qty")}, inclusive=False)
 
     size = (exact("lot_size") * lots).alias("size")
@@ -128,3 +120,11 @@ def slippage(
         )
         .withColumn("cost_ratio", F.col("avg_rate") / F.col("best_rate"))
     )
+
+
+def _from_best_rate(
+    levels: DataFrame, side: list[str], *tie_breakers: str
+) -> tuple[DataFrame, Series]:
+    """Each side's levels from its best rate outwards, evenly split however close the rates lie."""
+    ordered = levels.withColumn("outwards", outwards())
+    return in_even_pieces(ordered, side, ["outwards", *tie_breakers])

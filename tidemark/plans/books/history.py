@@ -76,7 +76,7 @@ def compact_books(books: DataFrame, store: Store) -> None:
     """Write the levels of each run of equal snapshots once, and the times of all its snapshots."""
     starts = materialize(_run_starts(books))
     times = with_running(
-        starts, snapshot_series(), maxima={"first_ts": F.expr("if(starts_run, snapshot_ts, NULL)")}
+        *snapshot_series(starts), maxima={"first_ts": F.expr("if(starts_run, snapshot_ts, NULL)")}
     )
     levels = books.join(starts.where("starts_run"), SNAPSHOT, "left_semi").distinct()
     run_together(
@@ -109,7 +109,7 @@ def _run_starts(books: DataFrame) -> DataFrame:
     prints = books.groupBy(*SNAPSHOT).agg(F.array(F.min(row_hash), F.max(row_hash)).alias("print"))
     neighbours = {"earlier": "print"}, {"later": "print", "next_ts": "snapshot_ts"}
     snapshots = materialize(
-        with_neighbours(prints, snapshot_series(), *neighbours).selectExpr(
+        with_neighbours(*snapshot_series(prints), *neighbours).selectExpr(
             *SNAPSHOT,
             "if(print = earlier, snapshot_ts, NULL) AS own_ts",
             "if(print = later, next_ts, NULL) AS next_ts",

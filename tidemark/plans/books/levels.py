@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.operators.series import Series, with_neighbours
+from tidemark.operators.series import Series, in_even_pieces, with_neighbours
 from tidemark.schemas import SNAPSHOT
 
 LEVEL = [*SNAPSHOT, "side", "rate"]
@@ -17,9 +17,9 @@ IS_LIVE = "side IN ('buy', 'sell') AND rate > 0 AND qty > 0"
 IS_QUOTED = "bid < ask"
 
 
-def snapshot_series() -> Series:
-    """Each market's snapshots in time order."""
-    return Series.by_time(["market_id"], "snapshot_ts")
+def snapshot_series(snapshots: DataFrame) -> tuple[DataFrame, Series]:
+    """A row per snapshot, as each market's series in time order; a burst is split like the rest."""
+    return in_even_pieces(snapshots, ["market_id"], ["snapshot_ts"])
 
 
 def outwards() -> Column:
@@ -46,7 +46,7 @@ def price_levels(books: DataFrame) -> DataFrame:
 def timeline(books: DataFrame) -> DataFrame:
     """Every snapshot, live rows or not, with the time of its market's next one as ``next_ts``."""
     snapshots = books.select(*SNAPSHOT).distinct()
-    return with_neighbours(snapshots, snapshot_series(), following={"next_ts": "snapshot_ts"})
+    return with_neighbours(*snapshot_series(snapshots), following={"next_ts": "snapshot_ts"})
 
 
 def side_rates(books: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def mid_price_bars(books: DataFrame) -> DataFrame:
 def time_weighted_spread(books: DataFrame) -> DataFrame:
     """Each market's daily spread and quoting time, a snapshot standing until the next one."""
     standing = with_neighbours(
-        best_quotes(books), snapshot_series(), following={"next_ts": "snapshot_ts"}
+        *snapshot_series(best_quotes(books)), following={"next_ts": "snapshot_ts"}
     )
     days = F.sequence(utc_day("snapshot_ts"), utc_day(shifted("next_ts", -TICK)))
     time_that_day = micros_between(

@@ -43,7 +43,7 @@ def _examples(books: DataFrame) -> DataFrame:
     following = {"next_ts": "snapshot_ts", "next_bid": "bid", "next_ask": "ask"}
     # Comparing the two sides' moves avoids adding rates, which could overflow.
     moves = (
-        with_neighbours(quoted_snapshots(books), snapshot_series(), following=following)
+        with_neighbours(*snapshot_series(quoted_snapshots(books)), following=following)
         .where("next_bid - bid != ask - next_ask")
         .withColumn("went_up", F.expr("next_bid - bid > ask - next_ask"))
     )

@@ -10,7 +10,7 @@ from tidemark.functions.times import micros_between, shifted
 from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.medians import lower_median
 from tidemark.operators.picking import last_per_key
-from tidemark.operators.series import Series, collapse_runs, with_neighbours
+from tidemark.operators.series import collapse_runs, in_even_pieces, with_neighbours
 from tidemark.operators.temporal import interval_join
 from tidemark.plans.books.levels import timeline
 from tidemark.plans.responses.flatten import ARRIVAL, PAIR, candle_entries
@@ -22,7 +22,7 @@ from tidemark.sources.responses import request_failed, sound_responses
 
 def exchange_outages(payloads: DataFrame, min_failures: int) -> DataFrame:
     """Each run of at least ``min_failures`` failed requests in a row to one exchange."""
-    series = Series.by_time(["exchange"], "started_at", "first_payload_id")
+    order = ["started_at", "first_payload_id"]
     requests = payloads.select(
         "exchange",
         F.col("payload_id").alias("first_payload_id"),
@@ -31,14 +31,13 @@ def exchange_outages(payloads: DataFrame, min_failures: int) -> DataFrame:
     ).distinct()
     following = {"next_id": "first_payload_id", "recovered_at": "started_at"}
     failures = (
-        with_neighbours(requests, series, following=following)
+        with_neighbours(*in_even_pieces(requests, ["exchange"], order), following=following)
         .where("failed")
         .withColumn("failures", F.lit(1))
         .withColumn("last", F.struct("started_at", "first_payload_id", *following))
     )
     outages = collapse_runs(
-        failures,
-        series,
+        *in_even_pieces(failures, ["exchange"], order),
         continues=lambda previous: previous("last.next_id") == F.col("first_payload_id"),
         merges={"failures": F.sum, "last": F.max},
     )
@@ -52,9 +51,9 @@ def exchange_outages(payloads: DataFrame, min_failures: int) -> DataFrame:
 
 def run_completeness(payloads: DataFrame) -> DataFrame:
     """For each pass, from one configuration to the next, how many listed pairs were fetched."""
+    listings = market_listings(sound_responses(payloads, CONFIG))
     passes = with_neighbours(
-        market_listings(sound_responses(payloads, CONFIG)),
-        Series.by_time(["exchange"], "fetched_at"),
+        *in_even_pieces(listings, ["exchange"], ["fetched_at"]),
         following={"ended_at": "fetched_at"},
     )
     due = (
@@ -69,9 +68,9 @@ def run_completeness(payloads: DataFrame) -> DataFrame:
     candles = sound_responses(payloads.where(F.col("period") == DAILY), CANDLE_LISTS).select(*fetch)
 
     # On one line of time, a due fetch happened if the very next event is a fetch within the pass.
+    events = due.unionByName(books.union(candles).distinct(), allowMissingColumns=True)
     events = with_neighbours(
-        due.unionByName(books.union(candles).distinct(), allowMissingColumns=True),
-        Series.by_time([*PAIR, "kind"], "fetched_at", "is_fetch"),
+        *in_even_pieces(events, [*PAIR, "kind"], ["fetched_at", "is_fetch"]),
         following={"next_fetch": F.expr("if(is_fetch, fetched_at, NULL)")},
     )
     done = F.expr("next_fetch IS NOT NULL AND (ended_at IS NULL OR next_fetch < ended_at)")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import atoms_to_units
-from tidemark.functions.times import DAY
 from tidemark.operators.picking import last_per_key
-from tidemark.operators.series import Series, with_neighbours, with_running
+from tidemark.operators.series import in_even_pieces, with_neighbours, with_running
 from tidemark.plans.responses.flatten import (
     ARRIVAL,
     PAIR,
@@ -38,10 +37,11 @@ def config_versions(configs: DataFrame) -> DataFrame:
     sightings = entries.select(
         *_MARKET, F.col("fetched_at").alias("valid_from"), F.struct(*TRADING_RULES).alias("rules")
     )
-    series = Series.by_time(_MARKET, "valid_from", width=DAY)
+    sightings, series = in_even_pieces(sightings, _MARKET, ["valid_from"])
     changes = with_neighbours(sightings, series, previous={"old_rules": "rules"}).where(
         "NOT rules <=> old_rules"
     )
+    changes, series = in_even_pieces(changes, _MARKET, ["valid_from"])
     versions = with_neighbours(changes, series, following={"valid_to": "valid_from"})
     return versions.select(*_MARKET, "valid_from", "valid_to", "rules.*")
 
@@ -59,8 +59,8 @@ def market_listings(configs: DataFrame) -> DataFrame:
 
 def listing_events(configs: DataFrame) -> DataFrame:
     """The markets that appear in or vanish from each exchange's consecutive configurations."""
-    series = Series.by_time(["exchange"], "fetched_at")
-    compared = with_neighbours(market_listings(configs), series, previous={"earlier": "markets"})
+    listings, series = in_even_pieces(market_listings(configs), ["exchange"], ["fetched_at"])
+    compared = with_neighbours(listings, series, previous={"earlier": "markets"})
     return (
         compared.where("markets != earlier")
         .selectExpr(
@@ -85,8 +85,7 @@ def candle_restatements(responses: DataFrame) -> DataFrame:
         F.expr("fetched_at >= time_close AS closed"),
     )
     compared = with_neighbours(
-        versions,
-        Series.by_time(candle, "fetched_at", "payload_id", width=DAY),
+        *in_even_pieces(versions, candle, ["fetched_at", "payload_id"]),
         previous={"old_content": "content", "was_closed": "closed"},
         following={"next_id": "payload_id"},
     )
@@ -117,11 +116,9 @@ def point_in_time_volumes(responses: DataFrame, configs: DataFrame) -> DataFrame
         *fetch, F.struct("fetched_at", "base_factor", "quote_factor").alias("listed")
     )
     instants = listings.unionByName(candles.select(*fetch), allowMissingColumns=True)
-    in_force = with_running(
-        materialize(instants.groupBy(*fetch).agg(F.max("listed").alias("listed"))),
-        Series.by_time(PAIR, "fetched_at"),
-        maxima={"rules": "listed"},
-    )
+    instants = instants.groupBy(*fetch).agg(F.max("listed").alias("listed"))
+    instants, series = in_even_pieces(instants, PAIR, ["fetched_at"])
+    in_force = with_running(instants, series, maxima={"rules": "listed"})
     return candles.join(in_force, fetch).select(
         *PAIR, "time_open", "fetched_at", "rules.base_factor", "rules.quote_factor",
         atoms_to_units("base_volume", "rules.base_factor").alias("base_vol"),

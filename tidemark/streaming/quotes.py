@@ -107,8 +107,7 @@ class PriceJumpAlerts:
 
     def _write_alerts(self, quoted: DataFrame) -> None:
         compared = with_neighbours(
-            with_mid(quoted).withColumn("both", exact("bid") + exact("ask")),
-            snapshot_series(),
+            *snapshot_series(with_mid(quoted).withColumn("both", exact("bid") + exact("ask"))),
             previous={"previous_ts": "snapshot_ts", "previous_mid": "mid", "both_before": "both"},
         )
         move = F.abs(F.col("both") - F.col("both_before"))

@@ -3,13 +3,13 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import shifted, time_slot, utc_day
 from tidemark.operators.merge import insert_if_absent, upsert
-from tidemark.operators.series import Series, collapse_runs
+from tidemark.operators.series import Series, collapse_runs, in_even_pieces, with_running
 from tidemark.plans.responses.flatten import PAIR
 from tidemark.schemas import Table
 from tidemark.scratch import materialize
@@ -158,14 +158,15 @@ def update_pairs(store: Store, fetches: DataFrame) -> None:
     periods = known.periods_of(fetches.select(F.explode(F.array(*around)).alias("fetched_at")))
     slot = [*PAIR, "slot"]
     touched = _in_slots(fetches).select(*slot).distinct()
-    so_far = Window.partitionBy(*slot).orderBy("fetched_at")
-    book = F.max(F.when(F.col("is_book"), F.struct("fetched_at", "payload_id"))).over(so_far)
+    nearby = _in_slots(known.read(periods)).join(touched, slot, "left_semi")
+    # A book serves the candles of its own instant, so it comes before them.
+    nearby = nearby.withColumn("is_candle", ~F.col("is_book"))
+    nearby, series = in_even_pieces(nearby, slot, ["fetched_at", "is_candle", "payload_id"])
+    book = F.when(F.col("is_book"), F.struct("fetched_at", "payload_id"))
     is_recent = F.col("book.fetched_at") >= shifted("fetched_at", -BOOK_MAX_AGE)
     pairs = (
-        _in_slots(known.read(periods))
-        .join(touched, slot, "left_semi")
-        .withColumn("book", book)
-        .where("NOT is_book")
+        with_running(nearby, series, maxima={"book": book})
+        .where("is_candle")
         .withColumn("book", F.when(is_recent, F.col("book")))
         .selectExpr(
             *_FETCH, "book.payload_id AS book_payload_id", "book.fetched_at AS book_fetched_at"
