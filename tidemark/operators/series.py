@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import ColumnOrName, as_column
 from tidemark.functions.times import HOUR, time_slot
+from tidemark.operators.hot_keys import task_count
 from tidemark.scratch import materialize
 
 _PIECE = "_piece"
@@ -36,11 +37,13 @@ class Series:
         keys: The columns that name a sequence.
         order: Columns without nulls that order a sequence, ascending and without ties.
         piece: An expression that never falls along ``order``; rows that share it form a piece.
+        tasks: How many tasks share the pieces; by default Spark decides.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     piece: Column
+    tasks: int | None = None
 
     @classmethod
     def by_time(
@@ -60,7 +63,8 @@ def in_even_pieces(
     column that it adds is dropped by the operator that is given the series.
     """
     ranges = rows.repartitionByRange(*keys, *order).withColumn(_PIECE, F.spark_partition_id())
-    return materialize(ranges), Series(keys, order, F.col(_PIECE))
+    pieces = materialize(ranges)
+    return pieces, Series(keys, order, F.col(_PIECE), task_count(pieces))
 
 
 def with_neighbours(
@@ -80,7 +84,7 @@ def with_neighbours(
         name: F.when(F.col(edge), local[name]).otherwise(F.col(name))
         for name, (_, edge) in looks.items()
     }
-    pieces = rows.withColumn(_PIECE, series.piece).withColumns(local)
+    pieces = _dealt(rows.withColumn(_PIECE, series.piece), series).withColumns(local)
     return _gather_edges(pieces, series).withColumns(mended).drop(_PIECE, _FIRST, _LAST)
 
 
@@ -111,7 +115,7 @@ def with_running(
         .withColumns(running(Window.partitionBy(*series.keys).orderBy(_PIECE), -1))
     )
     return (
-        pieces.unionByName(carried, allowMissingColumns=True)
+        _dealt(pieces.unionByName(carried, allowMissingColumns=True), series)
         .withColumns(running(_in_piece(series), 0 if inclusive else -1))
         .where(F.isnotnull(series.order[0]))
         .drop(_PIECE)
@@ -154,6 +158,10 @@ def _in_piece(series: Series) -> WindowSpec:
     return Window.partitionBy(*series.keys, _PIECE).orderBy(*series.order)
 
 
+def _dealt(pieces: DataFrame, series: Series) -> DataFrame:
+    return pieces.repartition(series.tasks, *series.keys, _PIECE) if series.tasks else pieces
+
+
 def _gather_edges(pieces: DataFrame, series: Series) -> DataFrame:
     """Mark the first and last row of every piece, and move them to one more piece of their own.
 
@@ -161,6 +169,7 @@ def _gather_edges(pieces: DataFrame, series: Series) -> DataFrame:
     """
     in_piece, order = _in_piece(series), series.order[0]
     edges = {_FIRST: F.lag(order), _LAST: F.lead(order)}
-    return pieces.withColumns(
+    marked = pieces.withColumns(
         {edge: F.isnull(neighbour.over(in_piece)) for edge, neighbour in edges.items()}
     ).withColumn(_PIECE, F.expr(f"if({_FIRST} OR {_LAST}, NULL, {_PIECE})"))
+    return _dealt(marked, series)

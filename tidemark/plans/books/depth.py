@@ -27,7 +27,7 @@ _LARGEST_RATE = 2**63 - 1
 def depth_curve(books: DataFrame) -> DataFrame:
     """Each market's latest book with sizes added up from the best rate outwards, by rate."""
     latest = books.groupBy("market_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    levels = price_levels(books.join(materialize(latest), SNAPSHOT, "left_semi"))
+    levels = price_levels(materialize(books.join(materialize(latest), SNAPSHOT, "left_semi")))
     worth = F.col("qty").cast("double") * F.col("rate") / RATE_SCALE
     sums = {"place": F.lit(1), "cum_qty": "qty", "cum_quote": worth}
     curve = with_running(*_from_best_rate(levels, ["market_id", "side"]), sums=sums)

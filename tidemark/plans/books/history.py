@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
 from tidemark.functions.times import utc_day
+from tidemark.operators.hot_keys import task_count
 from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
-from tidemark.plans.books.levels import LEVEL, live_rows, snapshot_series, timeline
+from tidemark.plans.books.levels import LEVEL, join_snapshots, live_rows, snapshot_series, timeline
 from tidemark.schemas import BOOKS, SNAPSHOT, Table
 from tidemark.scratch import materialize
 from tidemark.session import run_together
@@ -26,7 +27,8 @@ RUN_TIMES = Table("book_run_times", {**_RUN, "snapshot_ts": "timestamp"}, key=tu
 def level_changes(books: DataFrame) -> DataFrame:
     """The levels that each snapshot adds, resizes or removes; a market's first adds them all."""
     return (
-        _beside_successor(live_rows(_with_next_ts(books)))
+        _beside_successor(_live_with_next_ts(books))
+        .repartition(task_count(books), *LEVEL)
         .groupBy(*LEVEL)
         .agg(
             exact_sum(F.expr("if(carried, qty, 0)")).alias("qty_before"),
@@ -45,7 +47,7 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
     """Each unbroken stay of a side and rate in a market's consecutive snapshots."""
     level = ["market_id", "side", "rate"]
     sightings = (
-        live_rows(_with_next_ts(books))
+        _live_with_next_ts(books)
         .withColumn("day", utc_day("snapshot_ts"))
         # This one shuffle serves both the level totals and the runs within a day.
         .repartition(*level, "day")
@@ -128,8 +130,8 @@ def _run_starts(books: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_ts(books: DataFrame) -> DataFrame:
-    return books.join(timeline(books), SNAPSHOT)
+def _live_with_next_ts(books: DataFrame) -> DataFrame:
+    return join_snapshots(live_rows(books), timeline(books))
 
 
 def _beside_successor(rows: DataFrame) -> DataFrame:

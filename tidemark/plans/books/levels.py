@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
+from tidemark.operators.hot_keys import distinct_rows
 from tidemark.operators.series import Series, in_even_pieces, with_neighbours
 from tidemark.schemas import SNAPSHOT
 
@@ -34,8 +35,13 @@ def blanked_unless(condition: str) -> list[str]:
 
 
 def live_rows(books: DataFrame) -> DataFrame:
-    """The rows that can be traded against, each once."""
-    return books.where(IS_LIVE).distinct()
+    """The rows that can be traded against, each once. ``books`` should be cheap to read again."""
+    return distinct_rows(books.where(IS_LIVE), SNAPSHOT)
+
+
+def join_snapshots(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Join rows to a table with one row per snapshot, of which alone a task holds its share."""
+    return rows.join(snapshots.hint("shuffle_hash"), SNAPSHOT)
 
 
 def price_levels(books: DataFrame) -> DataFrame:
