@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, frame, sql_result, write_tables
 from tidemark.functions.times import DAY
 from tidemark.operators import hot_keys
-from tidemark.plans.books import jobs
+from tidemark.plans.books import history, jobs
 
 SHARE = 200
 
@@ -51,3 +51,9 @@ def test_an_oversized_group_loses_its_copies_in_many_tasks(spark, monkeypatch):
 
 def test_level_changes_are_found_in_small_tasks(spark, books_dir):
     assert_right_in_small_tasks(spark, books_dir, jobs.level_changes)
+
+
+def test_books_are_compacted_in_small_tasks(spark, books_dir, store):
+    runs = jobs.compact_books(spark, books_dir, store.folder.path)
+    assert_same_rows(runs, sql_result(books_dir, "compact_books"))
+    assert largest_part(store.read(history.RUN_LEVELS), F.input_file_name()) <= 2 * SHARE

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
 from tidemark.functions.times import utc_day
-from tidemark.operators.hot_keys import task_count
+from tidemark.operators.hot_keys import distinct_rows, task_count
 from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
 from tidemark.plans.books.levels import LEVEL, join_snapshots, live_rows, snapshot_series, timeline
 from tidemark.schemas import BOOKS, SNAPSHOT, Table
@@ -80,7 +80,7 @@ def compact_books(books: DataFrame, store: Store) -> None:
     times = with_running(
         *snapshot_series(starts), maxima={"first_ts": F.expr("if(starts_run, snapshot_ts, NULL)")}
     )
-    levels = books.join(starts.where("starts_run"), SNAPSHOT, "left_semi").distinct()
+    levels = join_snapshots(distinct_rows(books, SNAPSHOT), starts.where("starts_run"))
     run_together(
         store.spark,
         lambda: store[RUN_TIMES].replace(times),
@@ -117,9 +117,10 @@ def _run_starts(books: DataFrame) -> DataFrame:
             "if(print = later, next_ts, NULL) AS next_ts",
         )
     )
-    alike = books.join(snapshots.where("coalesce(own_ts, next_ts) IS NOT NULL"), SNAPSHOT)
+    alike = join_snapshots(books, snapshots.where("coalesce(own_ts, next_ts) IS NOT NULL"))
     verdicts = (
         _beside_successor(alike.withColumn("snapshot_ts", F.col("own_ts")))
+        .repartition(task_count(books), *BOOKS.columns)
         .groupBy(*BOOKS.columns)
         .agg(F.expr("min(carried) = max(carried) AS on_one_side"))
         .groupBy(*SNAPSHOT)
