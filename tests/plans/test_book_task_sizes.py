@@ -57,3 +57,7 @@ def test_books_are_compacted_in_small_tasks(spark, books_dir, store):
     runs = jobs.compact_books(spark, books_dir, store.folder.path)
     assert_same_rows(runs, sql_result(books_dir, "compact_books"))
     assert largest_part(store.read(history.RUN_LEVELS), F.input_file_name()) <= 2 * SHARE
+
+
+def test_slippage_is_worked_out_in_small_tasks(spark, books_dir):
+    assert_right_in_small_tasks(spark, books_dir, jobs.slippage)

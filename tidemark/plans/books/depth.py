@@ -97,8 +97,7 @@ def slippage(
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         in_line = Window.partitionBy(*side).orderBy("outwards", "qty")
         ahead = F.sum(exact("qty")).over(in_line.rowsBetween(Window.unboundedPreceding, -1))
-        queue = live_rows(rows.repartition(*SNAPSHOT)).withColumn("outwards", outwards())
-        return queue.withColumn("ahead", ahead)
+        return live_rows(rows).withColumn("outwards", outwards()).withColumn("ahead", ahead)
 
     def in_pieces(rows: DataFrame) -> DataFrame:
         queue, series = _from_best_rate(live_rows(rows), side, "qty")
