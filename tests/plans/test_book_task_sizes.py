@@ -61,3 +61,7 @@ def test_books_are_compacted_in_small_tasks(spark, books_dir, store):
 
 def test_slippage_is_worked_out_in_small_tasks(spark, books_dir):
     assert_right_in_small_tasks(spark, books_dir, jobs.slippage)
+
+
+def test_books_are_consolidated_in_small_tasks(spark, books_dir):
+    assert_right_in_small_tasks(spark, books_dir, jobs.consolidated_book)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.amounts import RATE_SCALE, exact, exact_sum, positive
 from tidemark.functions.labels import BUY, SELL
 from tidemark.functions.times import utc_day
-from tidemark.operators.hot_keys import TASK_ROWS, by_group_size, join_summary
+from tidemark.operators.hot_keys import TASK_ROWS, by_group_size, join_summary, task_count
 from tidemark.operators.series import Series, in_even_pieces, with_running
 from tidemark.plans.access.views import with_market
 from tidemark.plans.books.levels import (
     IS_LIVE,
     blanked_unless,
+    join_snapshots,
     live_rows,
     outwards,
     price_levels,
@@ -43,9 +44,11 @@ def consolidated_book(books: DataFrame, markets: DataFrame) -> DataFrame:
         F.max("snapshot_ts").alias("snapshot_ts")
     )
     side = ["day", "base", "quote", "side"]
-    levels = (
-        live_rows(books.join(materialize(closing), SNAPSHOT))
+    closing_rows = materialize(join_snapshots(books, materialize(closing)))
+    levels = materialize(
+        live_rows(closing_rows)
         .join(markets, "market_id")
+        .repartition(task_count(closing_rows), *side, "rate")
         .groupBy(*side, "rate")
         .agg(exact_sum("qty").alias("qty"), F.count_distinct("exchange_id").alias("exchange_count"))
     )
