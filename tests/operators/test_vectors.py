@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.brute_force import neighbour_recall
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_metrics, rows_of
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.neighbours import nearest_neighbours, search_extent
 
@@ -55,3 +55,13 @@ def test_recall_holds_whatever_the_shape_of_the_data(spark, shape):
 def test_the_share_of_cells_searched_falls_as_the_data_grows():
     extents = [search_extent(10**digits) for digits in (3, 6, 9)]
     assert extents == [(32, 20), (1000, 111), (31623, 623)]
+
+
+def test_a_vector_is_not_shuffled_once_for_each_cell_that_it_searches(spark):
+    vectors = np.random.default_rng(5).normal(size=(900, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"id": range(900), "vector": list(vectors)}))
+    found = nearest_neighbours(table, 5, width=100, tile_vectors=20)
+    found = found.select("id", "place", "neighbour", "similarity")
+    assert neighbour_recall(list(range(900)), vectors, rows_of(found), 5) == 1
+    assert sum(plan_metrics(found, "shuffleBytesWritten")) < 20 * vectors.nbytes

@@ -93,6 +93,19 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(result, name):
+    """The values of one metric in all operators of a DataFrame that has been collected."""
+    nodes, values = [result._jdf.queryExecution().executedPlan().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.metrics().contains(name):
+            values.append(node.metrics().apply(name).value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return values
+
+
 def records(result):
     """A DataFrame or Arrow table as a list of named tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -2,27 +2,38 @@
 
 The ``n`` vectors are clustered into about ``sqrt(n)`` cells, and each searches only the cells whose
 centres are nearest to it. The centres go to every task: 10,000 of them for 100 million vectors.
+Cells are kept together on *shelves*, and a vector travels once to a shelf for all its cells there.
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.hot_keys import join_summary
 from tidemark.operators.matrices import from_dense, to_lists
 from tidemark.operators.picking import top_per_key
 from tidemark.scratch import materialize
 
 SEARCH_WIDTH = 3.5
 
-# The vectors that a task compares on each side.
+# The vectors that are compared at once on each side.
 TILE_VECTORS = 2000
 
+# The components that a task holds on each side: 64 MB.
+_TASK_VALUES = 8_000_000
+
+# Vectors that would fit into fewer tasks are still cut into this many shares on each side.
+_LEAST_SHARES = 4
+
+# Shelves are planned this full, so that uneven cells seldom make one overflow into a second task.
+_SHELF_FILL = 0.8
+
 _FOUND = "id bigint, neighbour bigint, similarity double"
 
 
@@ -50,12 +61,15 @@ def nearest_neighbours(
     centres = _centres(distinct, cells)
     members = _in_cells(copies.drop("place"), centres, 1).withColumn("seeks", F.lit(False))
     seekers = _in_cells(vectors, centres, probes).withColumn("seeks", F.lit(True))
-    tiles = _split_cells(materialize(members.union(seekers)), tile_vectors)
+    share = max(math.ceil(vectors.count() / _LEAST_SHARES), tile_vectors)
+    limit = min(share, math.ceil(_TASK_VALUES / max(centres.shape[-1], 1)))
+    shelves = max(math.ceil(copies.count() / (limit * _SHELF_FILL)), 1)
+    parts = _split_shelves(materialize(members.union(seekers)), shelves, limit)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, count)
+    def search(part: pa.Table) -> pa.Table:
+        return _search_part(part, count, tile_vectors)
 
-    found = tiles.groupBy("tile").applyInArrow(search, _FOUND)
+    found = parts.groupBy("part").applyInArrow(search, _FOUND)
     return top_per_key(found, ["id"], [F.desc("similarity"), F.asc("neighbour")], count)
 
 
@@ -83,15 +97,16 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     return vectors.withColumn("cells", nearest_cells("vector"))
 
 
-def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
-    """Give rows a ``tile`` of at most about ``limit`` members and seekers, however full a cell."""
-    placed = roles.withColumn("cell", F.explode("cells"))
-    shards = placed.groupBy("cell").agg(
+def _split_shelves(roles: DataFrame, shelves: int, limit: int) -> DataFrame:
+    """Give rows a ``part`` of at most about ``limit`` members and seekers, however full a shelf."""
+    visited = F.array_distinct(F.transform("cells", lambda cell: cell % shelves))
+    placed = roles.withColumn("shelf", F.explode(visited))
+    shards = placed.groupBy("shelf").agg(
         F.ceil(F.count_if("seeks") / limit).alias("seeker_shards"),
         F.ceil(F.count_if(~F.col("seeks")) / limit).alias("member_shards"),
     )
     return (
-        join_summary(placed, shards.where("seeker_shards > 0 AND member_shards > 0"), ["cell"])
+        placed.join(F.broadcast(shards.where("seeker_shards > 0 AND member_shards > 0")), "shelf")
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(seeks, seeker_shards, member_shards)) AS own",
@@ -99,19 +114,36 @@ def _split_cells(roles: DataFrame, limit: int) -> DataFrame:
         )
         .selectExpr(
             "id", "vector", "seeks",
-            "if(seeks, array(cell, own, other), array(cell, other, own)) AS tile",
+            f"filter(cells, cell -> cell % {shelves} = shelf) AS cells",
+            "if(seeks, array(shelf, own, other), array(shelf, other, own)) AS part",
         )
     )
 
 
-def _search_tile(tile: pa.Table, count: int) -> pa.Table:
-    tile = tile.sort_by("id")
-    ids, matrix, seeks = tile["id"].to_numpy(), from_dense(tile["vector"]), tile["seeks"].to_numpy()
-    seekers, members = ids[seeks], ids[~seeks]
-    seeker, member, similarity = _most_similar(
-        seekers, matrix[seeks], members, matrix[~seeks], count
+def _search_part(part: pa.Table, count: int, tile_vectors: int) -> pa.Table:
+    """Each seeker's ``count`` best among the members here that lie in one of its cells."""
+    ids, matrix, seeks = part["id"].to_numpy(), from_dense(part["vector"]), part["seeks"].to_numpy()
+    cells = pc.list_flatten(part["cells"]).to_numpy()
+    rows = np.repeat(np.arange(len(ids)), pc.list_value_length(part["cells"]).to_numpy())
+    by_cell = np.lexsort((ids[rows], cells))
+
+    def tiles(side: np.ndarray) -> list[np.ndarray]:
+        return [side[start : start + tile_vectors] for start in range(0, len(side), tile_vectors)]
+
+    found = [(rows[:0], ids[:0], np.empty(0))]
+    for cell in np.split(rows[by_cell], np.flatnonzero(np.diff(cells[by_cell])) + 1):
+        for seekers, members in product(tiles(cell[seeks[cell]]), tiles(cell[~seeks[cell]])):
+            seeker, member, similarity = _most_similar(
+                ids[seekers], matrix[seekers], ids[members], matrix[members], count
+            )
+            found.append((seekers[seeker], ids[members[member]], similarity))
+
+    seeker, neighbour, similarity = map(np.concatenate, zip(*found))
+    ranked = np.lexsort((neighbour, -similarity, seeker))
+    best = ranked[np.arange(len(ranked)) - np.searchsorted(seeker[ranked], seeker[ranked]) < count]
+    return pa.table(
+        {"id": ids[seeker[best]], "neighbour": neighbour[best], "similarity": similarity[best]}
     )
-    return pa.table({"id": seekers[seeker], "neighbour": members[member], "similarity": similarity})
 
 
 def _most_similar(
