@@ -65,3 +65,7 @@ def test_slippage_is_worked_out_in_small_tasks(spark, books_dir):
 
 def test_books_are_consolidated_in_small_tasks(spark, books_dir):
     assert_right_in_small_tasks(spark, books_dir, jobs.consolidated_book)
+
+
+def test_level_lifetimes_are_joined_up_in_small_tasks(spark, books_dir):
+    assert_right_in_small_tasks(spark, books_dir, jobs.level_lifetimes)

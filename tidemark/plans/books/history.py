@@ -45,12 +45,12 @@ def level_changes(books: DataFrame) -> DataFrame:
 
 def level_lifetimes(books: DataFrame) -> DataFrame:
     """Each unbroken stay of a side and rate in a market's consecutive snapshots."""
-    level = ["market_id", "side", "rate"]
+    level, tasks = ["market_id", "side", "rate"], task_count(books)
     sightings = (
         _live_with_next_ts(books)
         .withColumn("day", utc_day("snapshot_ts"))
         # This one shuffle serves both the level totals and the runs within a day.
-        .repartition(*level, "day")
+        .repartition(tasks, *level, "day")
         .groupBy(*level, "day", "snapshot_ts", "next_ts")
         .agg(exact_sum("qty").alias("max_qty"))
         .selectExpr(
@@ -63,7 +63,7 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
     )
     return collapse_runs(
         sightings,
-        Series(level, ["first_seen"], F.col("day")),
+        Series(level, ["first_seen"], F.col("day"), tasks),
         continues=lambda previous: previous("gone_at") == F.col("first_seen"),
         merges={
             "last_seen": F.max,
