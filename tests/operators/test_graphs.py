@@ -3,12 +3,13 @@ from itertools import pairwise, permutations
 from random import Random
 
 from tests.brute_force import pagerank_scores
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 from tidemark.operators.graphs.components import connected_components
 from tidemark.operators.graphs.pagerank import pagerank
 from tidemark.operators.graphs.spreading import spread_values
 from tidemark.operators.graphs.triangles import triangle_products
 from tidemark.operators.graphs.walks import best_routes, gainful_cycles
+from tidemark.scratch import Relay
 
 EDGE = "graph int, source string, target string, multiplier double, label int"
 
@@ -48,6 +49,22 @@ def test_pagerank_solves_its_equations(spark):
     assert_same_rows(found, expected)
 
 
+def test_pagerank_sends_no_part_of_the_graph_through_a_broadcast(spark, monkeypatch):
+    plans, save = [], Relay.save
+
+    def save_and_note(relay, rows):
+        plans.append(physical_plan(rows))
+        return save(relay, rows)
+
+    monkeypatch.setattr(Relay, "save", save_and_note)
+    rows = [(1, "a", "b", 2), (1, "b", "a", 2)]
+    edges = frame(spark, "graph int, source string, target string, weight bigint", rows)
+    found = pagerank(edges, ["graph"])
+    assert_same_rows(found, [(1, "a", 1, 0.5), (1, "b", 1, 0.5)])
+    assert plans
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(found)])
+
+
 def test_every_triangle_is_found_once_in_each_direction(spark):
     random = Random(7)
     nodes = ["hub", "é", "Z", *"abcdefg"]

@@ -29,10 +29,11 @@ def pagerank(
     nodes = edges.groupBy(*node).agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("total")
     )
-    nodes = materialize(join_summary(nodes, nodes.groupBy(*keys).count(), keys))
+    nodes = materialize(join_summary(nodes, _shuffled(nodes.groupBy(*keys).count()), keys))
     # A node's link to itself brings it its fixed part and its old score, so a step reads the
     # scores only once and several steps fit into one plan.
-    shares = edges.join(nodes, node).selectExpr(*node, "target", "weight / total AS share")
+    shares = edges.join(_shuffled(nodes), node)
+    shares = shares.selectExpr(*node, "target", "weight / total AS share")
     loops = nodes.selectExpr(*node, "node AS target", f"{1 - damping}D / count AS fixed")
     links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
@@ -44,7 +45,16 @@ def pagerank(
         scores = relay.save(scores)
         if scores.where(f"abs(score - previous) > {tolerance}D * score").isEmpty():
             break
-    return nodes.join(scores, node).select(*node, "neighbours", "score")
+    return nodes.join(_shuffled(scores), node).select(*node, "neighbours", "score")
+
+
+def _shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join with ``side`` on the executors.
+
+    Links compress so well that Spark would take them for a small table, and fetch them all to the
+    driver for a broadcast, again for every plan.
+    """
+    return side.hint("shuffle_hash")
 
 
 def _boosts(damping: float) -> Iterator[float]:
@@ -63,7 +73,7 @@ def _step(
     plain = f"sum(fixed) + {damping}D * sum(share * score)"
     own = "FILTER (WHERE fixed IS NOT NULL)"
     return (
-        join_summary(links, scores, [*keys, "node"])
+        join_summary(links, _shuffled(scores), [*keys, "node"])
         .groupBy(*keys, F.col("target").alias("node"))
         .agg(
             F.expr(f"{boost}D * ({plain}) + {1 - boost}D * sum(previous) {own} AS score"),
