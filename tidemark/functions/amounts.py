@@ -22,6 +22,16 @@ def exact_sum(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
 
+def fitting_sum(name: str) -> Column:
+    """Like :func:`exact_sum` but much quicker, for a total that is known to fit into 64 bits.
+
+    The upper and lower 32 bits are added up apart, so no partial sum overflows on the way.
+    """
+    upper, lower = f"sum(shiftright(`{name}`, 32))", f"sum(`{name}` & 4294967295)"
+    total = f"shiftleft({upper} + shiftright({lower}, 32), 32) | ({lower} & 4294967295)"
+    return F.expr(f"coalesce({total}, 0)")
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: the total of floating-point values, 0 if all are null."""
     return F.coalesce(F.sum(value), F.lit(0.0))

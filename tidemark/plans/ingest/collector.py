@@ -15,11 +15,14 @@ from tidemark.plans.ingest import dimensions, facts, routing
 from tidemark.schemas import CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS, STORED_TABLES
 from tidemark.scratch import materialize
 from tidemark.session import run_together
-from tidemark.sources.bodies import CONFIG, ORDERBOOK
+from tidemark.sources.bodies import CANDLE_LISTS, CONFIG, ORDERBOOK
 from tidemark.sources.landing import parse_lines, read_lines, readable, set_aside_unreadable
-from tidemark.sources.responses import KINDS, decode, sound_responses
+from tidemark.sources.responses import KINDS, accepted, decode
 from tidemark.sources.store import Store
 
+# Decoding is the costliest step. With a few large files, most cores would wait for the last one.
+_PAYLOADS_PER_FILE = 5_000
+
 
 def collect(
     settings: DataFrame | None, landing: str, store: Store, keep_books: bool = True
@@ -38,7 +41,7 @@ def collect(
     payloads, *_ = run_together(store.spark, *first_steps)
     configs = register_listings(store, payloads, register_senders=settings is None)
 
-    routed = route_after_configs(store, payloads, configs)
+    routed = route_after_configs(store, payloads.where("NOT is_config"), configs)
     writers = [routing.quarantine, facts.merge_candles]
     if keep_books:
         writers.append(facts.append_books)
@@ -51,26 +54,33 @@ def unpack_lines(store: Store, lines: DataFrame) -> DataFrame:
     Configurations are staged apart, so that applying them first reads nothing else.
     """
     envelopes = parse_lines(lines).withColumn("is_config", F.col("kind").eqNullSafe(CONFIG))
-    envelopes = materialize(envelopes, store.spark, split_by=["is_config"])
+    envelopes = materialize(envelopes, store.spark, ["is_config"], _PAYLOADS_PER_FILE)
     set_aside_unreadable(store, envelopes)
     return readable(envelopes)
 
 
 def register_listings(store: Store, payloads: DataFrame, register_senders: bool) -> DataFrame:
-    """Register what the sound configurations among unpacked payloads list, and return those."""
-    configs = materialize(sound_responses(payloads.where("is_config"), CONFIG))
-    if not configs.isEmpty():
+    """Register what the sound configurations among unpacked payloads list.
+
+    Returns all configurations decoded, sound or not, so that none has to be parsed again.
+    """
+    configs = materialize(decode(payloads.where("is_config"), [CONFIG]))
+    sound = accepted(configs, CONFIG)
+    if not sound.isEmpty():
         if register_senders:
-            dimensions.register_answering_exchanges(store, configs)
-        dimensions.register_markets(store, configs)
+            dimensions.register_answering_exchanges(store, sound)
+        dimensions.register_markets(store, sound)
     return configs
 
 
-def route_after_configs(store: Store, payloads: DataFrame, configs: DataFrame) -> DataFrame:
-    """:func:`route_payloads`, while the rules of the registered ``configs`` are being stored."""
-    steps = [partial(route_payloads, store, payloads)]
-    if not configs.isEmpty():
-        steps.append(partial(dimensions.update_rules, store, configs))
+def route_after_configs(store: Store, others: DataFrame, configs: DataFrame) -> DataFrame:
+    """Route the decoded ``configs`` and the payloads of other kinds, while the rules are stored."""
+    responses = decode(others, [ORDERBOOK, CANDLE_LISTS])
+    responses = responses.unionByName(configs.drop(CONFIG), allowMissingColumns=True)
+    steps = [partial(_route_responses, store, responses.drop("is_config"))]
+    sound = accepted(configs, CONFIG)
+    if not sound.isEmpty():
+        steps.append(partial(dimensions.update_rules, store, sound))
     return run_together(store.spark, *steps)[0]
 
 
@@ -79,10 +89,7 @@ def route_payloads(store: Store, payloads: DataFrame, kinds: Sequence[str] = KIN
 
     Only a refused payload keeps its raw body.
     """
-    routed = routing.route(decode(payloads, kinds), store.read(EXCHANGES), store.read(MARKETS))
-    if ORDERBOOK in kinds:
-        routed = facts.refuse_oversized_books(routed)
-    return materialize(routing.without_sound_bodies(routed).drop(CONFIG), store.spark)
+    return _route_responses(store, decode(payloads, kinds))
 
 
 def holdings_by_exchange(store: Store) -> DataFrame:
@@ -109,3 +116,10 @@ def holdings_by_exchange(store: Store) -> DataFrame:
             exact_sum("vol").alias("total_base_volume"),
         )
     )
+
+
+def _route_responses(store: Store, responses: DataFrame) -> DataFrame:
+    routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
+    if ORDERBOOK in responses.columns:
+        routed = facts.refuse_oversized_books(routed)
+    return materialize(routing.without_sound_bodies(routed).drop(CONFIG), store.spark)

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.amounts import exact
+from tidemark.functions.amounts import exact, fitting_sum
 from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.operators.picking import first_per_key
 from tidemark.plans.ingest.archive import ARCHIVED_BOOKS
 from tidemark.plans.ingest.routing import refuse
 from tidemark.plans.responses.flatten import book_levels, candle_entries
 from tidemark.schemas import BOOKS, CANDLE_VERSION, CANDLES, SNAPSHOT, Table
+from tidemark.scratch import materialize
 from tidemark.sources.bodies import CANDLE_LISTS, DAILY, ORDERBOOK
 from tidemark.sources.responses import accepted
 from tidemark.sources.store import Store
@@ -46,7 +47,7 @@ def append_books(store: Store, responses: DataFrame) -> DataFrame:
     is_oversized = F.col("stage") == OVERSIZED_LEVEL
     if not books.where(is_oversized).isEmpty():
         insert_if_absent(store[OVERSIZED_BOOKS], book_levels(new.where(is_oversized), SNAPSHOT))
-    return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT), periods)
+    return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT, fitting_sum), periods)
 
 
 def exact_levels(store: Store) -> DataFrame:
@@ -64,13 +65,17 @@ def merge_candles(store: Store, responses: DataFrame, period: str = DAILY) -> No
     """Keep the newest version of each candle. The table has room for one ``period`` only."""
     entries = candle_entries(accepted(responses, CANDLE_LISTS).where(F.col("period") == period))
     versions = entries.selectExpr(*CANDLES.columns, "payload_id AS source_payload", "pos")
-    upsert(store[CANDLES], versions, version=CANDLE_VERSION, order=["pos"])
+    upsert(store[CANDLES], materialize(versions), version=CANDLE_VERSION, order=["pos"])
 
 
 def _has_oversized_level() -> Column:
     # The level-by-level test runs only for a book whose amounts add up to nearly 2^63.
+    # For most books the largest amount rules that out, which is far quicker than adding up.
     return F.expr("""
-        CASE WHEN aggregate(orderbook.orders.qty, 0D, (total, q) -> total + abs(nvl(q, 0D))) > 9e18
+        CASE WHEN array_size(orderbook.orders) * greatest(
+            double(array_max(orderbook.orders.qty)), -double(array_min(orderbook.orders.qty))
+        ) > 9e18
+        AND aggregate(orderbook.orders.qty, 0D, (total, q) -> total + abs(nvl(q, 0D))) > 9e18
         THEN exists(array_distinct(orderbook.orders.rate), level -> try_cast(aggregate(
             filter(orderbook.orders, o -> o.rate = level).qty,
             CAST(0 AS decimal(38, 0)),

@@ -1,6 +1,6 @@
 """Sound responses as flat rows. Each row keeps the other columns of its response."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,17 +71,19 @@ def order_entries(books: DataFrame) -> DataFrame:
     )
 
 
-def book_levels(books: DataFrame, keys: Sequence[str]) -> DataFrame:
+def book_levels(
+    books: DataFrame, keys: Sequence[str], add_up: Callable[[str], Column] = exact_sum
+) -> DataFrame:
     """Collapse the orders of each book, named by ``keys``, to one level per rate.
 
     A level has the exact total ``qty`` and the ``side`` of its first order. Orders without a rate
-    are dropped.
+    are dropped. If all totals are known to fit into 64 bits, ``add_up`` can be ``fitting_sum``.
     """
     return (
         order_entries(books)
         .where("rate IS NOT NULL")
         .groupBy(*keys, "rate")
-        .agg(side_label(F.min_by("side_code", "pos")).alias("side"), exact_sum("qty").alias("qty"))
+        .agg(side_label(F.min_by("side_code", "pos")).alias("side"), add_up("qty").alias("qty"))
     )
 
 

@@ -65,7 +65,7 @@ def apply_lines(store: Store, lines: DataFrame) -> None:
     dimensions = store.read(EXCHANGES), store.read(MARKETS)
     waiting = routing.with_market_ids(waiting_responses(store), *dimensions)
     released = waiting.where("market_id IS NOT NULL").select(*PAYLOADS.columns)
-    due = released.union(payloads.select(*PAYLOADS.columns))
+    due = released.union(payloads.where("NOT is_config").select(*PAYLOADS.columns))
     routed = collector.route_after_configs(store, due, configs)
     run_together(
         store.spark,
