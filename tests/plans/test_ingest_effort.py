@@ -1,21 +1,55 @@
 """Ingest does costly work once, and in even shares. The responses are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, book_body, config_body, frame, payload, physical_plan
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    book_body,
+    candle_body,
+    config_body,
+    frame,
+    payload,
+    physical_plan,
+    plan_metrics,
+)
 from tidemark.functions.amounts import fitting_sum
+from tidemark.functions.times import HOUR
 from tidemark.plans.ingest import collector
 from tidemark.plans.ingest.routing import REJECTS
-from tidemark.schemas import BOOKS, PAYLOADS
+from tidemark.schemas import BOOKS, CANDLES, PAYLOADS, STORED_TABLES
 from tidemark.scratch import materialize
 from tidemark.sources.landing import land_payloads, read_lines
-from tidemark.streaming.ingest import apply_lines
+from tidemark.sources.store import StoredTable
+from tidemark.streaming.ingest import BOOK_CLAIMS, WAITING, apply_lines, holdings_by_pair
+
+LISTING = payload(1, "config", config_body(("a_b", "a", "b", 10)))
 
 
 def landed(spark, responses):
     return read_lines(spark, land_payloads(frame(spark, PAYLOADS, responses).coalesce(1)))
 
 
+@pytest.fixture
+def last_writes(monkeypatch):
+    """The DataFrame that was last written to each table, by its name."""
+    writes, write = {}, StoredTable._write
+
+    def recording(target, rows, *args):
+        writes[target.table.name] = rows
+        return write(target, rows, *args)
+
+    monkeypatch.setattr(StoredTable, "_write", recording)
+    return writes
+
+
+def most_rows_handled(result):
+    """The most rows that a scan, or any other step, puts out on the way to ``result``."""
+    result.collect()
+    return max(plan_metrics(result, "numOutputRows"))
+
+
 def test_a_batch_parses_its_configurations_once(spark, store, monkeypatch):
     plans = []
 
@@ -37,6 +71,41 @@ def test_a_batch_parses_its_configurations_once(spark, store, monkeypatch):
     assert_same_rows(rejects, [(2, "body", "{}"), (4, "level", responses[3][-1])])
 
 
+def test_each_writer_of_a_batch_reads_only_its_own_responses(spark, store, last_writes):
+    responses = [
+        LISTING,
+        payload(2, "orderbook", book_body((5, 1, 1))),
+        payload(3, "candles", candle_body((NOON, 50))),
+        payload(4, "orderbook", "{"),
+        payload(5, "orderbook", book_body(), quote="unlisted"),
+    ]
+    apply_lines(store, landed(spark, responses))
+    for table in (BOOK_CLAIMS, BOOKS, CANDLES, REJECTS, WAITING):
+        assert most_rows_handled(last_writes[table.name]) == 1, table.name
+
+
+def test_a_batch_skips_the_levels_stored_earlier_that_day(spark, store, last_writes):
+    deep = book_body(*((rate, 1, 1) for rate in range(50)))
+    later = payload(3, "orderbook", book_body((5, 1, 1)), NOON + HOUR)
+    apply_lines(store, landed(spark, [LISTING, payload(2, "orderbook", deep)]))
+    apply_lines(store, landed(spark, [later]))
+    assert most_rows_handled(last_writes[BOOKS.name]) < 50
+    apply_lines(store, landed(spark, [later]))
+    assert store.read(BOOKS).count() == 51
+
+
+def test_odd_responses_keep_their_text_and_empty_batches_change_nothing(spark, store):
+    kinds = ["", "a/b=c", "__HIVE_DEFAULT_PARTITION__"]
+    refused = [payload(10 + place, kind, "{}") for place, kind in enumerate(kinds)]
+    refused += [payload(2, "orderbook", None), payload(3, "orderbook", book_body(), base=None)]
+    empty = [payload(4, "orderbook", book_body()), payload(5, "candles", candle_body())]
+    store.create(*STORED_TABLES)
+    for batch in ([], [LISTING, *refused, *empty] * 2, []):
+        apply_lines(store, landed(spark, batch))
+    assert_same_rows(store.read(REJECTS).select(*PAYLOADS.columns), refused)
+    assert_same_rows(holdings_by_pair(store), [("x.example", "a", "b", 1, 10, 0, 0, 0, 0)])
+
+
 def test_payloads_are_staged_in_small_files(spark, store, monkeypatch):
     monkeypatch.setattr(collector, "_PAYLOADS_PER_FILE", 10)
     lines = landed(spark, [payload(number, "orderbook", book_body()) for number in range(25)])

@@ -14,7 +14,7 @@ from tidemark.functions.amounts import exact_sum
 from tidemark.plans.ingest import dimensions, facts, routing
 from tidemark.schemas import CANDLES, EXCHANGES, MARKET_CONFIG, MARKETS, STORED_TABLES
 from tidemark.scratch import materialize
-from tidemark.session import run_together
+from tidemark.session import ROUTING_DEFAULTS, apply_defaults, run_together
 from tidemark.sources.bodies import CANDLE_LISTS, CONFIG, ORDERBOOK
 from tidemark.sources.landing import parse_lines, read_lines, readable, set_aside_unreadable
 from tidemark.sources.responses import KINDS, accepted, decode
@@ -39,9 +39,9 @@ def collect(
     if settings is not None:
         first_steps.append(lambda: dimensions.register_exchanges(store, settings))
     payloads, *_ = run_together(store.spark, *first_steps)
-    configs = register_listings(store, payloads, register_senders=settings is None)
+    configs, sound = register_listings(store, payloads, register_senders=settings is None)
 
-    routed = route_after_configs(store, payloads.where("NOT is_config"), configs)
+    routed = route_after_configs(store, payloads.where("NOT is_config"), configs, sound)
     writers = [routing.quarantine, facts.merge_candles]
     if keep_books:
         writers.append(facts.append_books)
@@ -59,27 +59,32 @@ def unpack_lines(store: Store, lines: DataFrame) -> DataFrame:
     return readable(envelopes)
 
 
-def register_listings(store: Store, payloads: DataFrame, register_senders: bool) -> DataFrame:
+def register_listings(
+    store: Store, payloads: DataFrame, register_senders: bool
+) -> tuple[DataFrame, DataFrame | None]:
     """Register what the sound configurations among unpacked payloads list.
 
-    Returns all configurations decoded, sound or not, so that none has to be parsed again.
+    Returns all configurations decoded, so that none has to be parsed again, and the sound ones
+    among them if there are any.
     """
     configs = materialize(decode(payloads.where("is_config"), [CONFIG]))
     sound = accepted(configs, CONFIG)
-    if not sound.isEmpty():
-        if register_senders:
-            dimensions.register_answering_exchanges(store, sound)
-        dimensions.register_markets(store, sound)
-    return configs
-
-
-def route_after_configs(store: Store, others: DataFrame, configs: DataFrame) -> DataFrame:
-    """Route the decoded ``configs`` and the payloads of other kinds, while the rules are stored."""
+    if sound.isEmpty():
+        return configs, None
+    if register_senders:
+        dimensions.register_answering_exchanges(store, sound)
+    dimensions.register_markets(store, sound)
+    return configs, sound
+
+
+def route_after_configs(
+    store: Store, others: DataFrame, configs: DataFrame, sound: DataFrame | None
+) -> DataFrame:
+    """Route the decoded ``configs`` and all other payloads, while ``sound`` rules are stored."""
     responses = decode(others, [ORDERBOOK, CANDLE_LISTS])
     responses = responses.unionByName(configs.drop(CONFIG), allowMissingColumns=True)
     steps = [partial(_route_responses, store, responses.drop("is_config"))]
-    sound = accepted(configs, CONFIG)
-    if not sound.isEmpty():
+    if sound is not None:
         steps.append(partial(dimensions.update_rules, store, sound))
     return run_together(store.spark, *steps)[0]
 
@@ -92,6 +97,11 @@ def route_payloads(store: Store, payloads: DataFrame, kinds: Sequence[str] = KIN
     return _route_responses(store, decode(payloads, kinds))
 
 
+def placed(routed: DataFrame, kind: str) -> DataFrame:
+    """The routed responses of one kind that found their place, read without any of the others."""
+    return routed.where(F.col("placed_kind") == kind)
+
+
 def holdings_by_exchange(store: Store) -> DataFrame:
     """How many rows, and how much quantity and volume, the store holds for each exchange."""
     configured = store.read(MARKET_CONFIG).selectExpr("market_id", "1 AS config_rows")
@@ -122,4 +132,8 @@ def _route_responses(store: Store, responses: DataFrame) -> DataFrame:
     routed = routing.route(responses, store.read(EXCHANGES), store.read(MARKETS))
     if ORDERBOOK in responses.columns:
         routed = facts.refuse_oversized_books(routed)
-    return materialize(routing.without_sound_bodies(routed).drop(CONFIG), store.spark)
+    routed = routing.without_sound_bodies(routed).drop(CONFIG)
+    # Each writer reads only its own folders. A refused kind can be any text, so it names none.
+    routed = routed.withColumn("placed_kind", F.when(facts.is_placed(), F.col("kind")))
+    apply_defaults(routed.sparkSession, ROUTING_DEFAULTS)
+    return materialize(routed, store.spark, ["stage", "placed_kind"])

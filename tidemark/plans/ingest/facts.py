@@ -1,9 +1,13 @@
 """Order books and candles: from routed responses to the store."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact, fitting_sum
+from tidemark.functions.times import utc_day
 from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.operators.picking import first_per_key
 from tidemark.plans.ingest.archive import ARCHIVED_BOOKS
@@ -23,30 +27,63 @@ OVERSIZED_BOOKS = Table(
 )
 
 
+class BookOutline(NamedTuple):
+    """When some placed books were fetched, and whether any of them doesn't fit."""
+
+    days: list[date]
+    first_micros: int
+    last_micros: int
+    any_oversized: bool
+
+
+def is_placed() -> Column:
+    """Whether a routed response is sound, and the store knows what it is about."""
+    return F.isnull("stage") | (F.col("stage") == OVERSIZED_LEVEL)
+
+
 def placed_books(responses: DataFrame) -> DataFrame:
     """The sound books that have a market. Even one that doesn't fit takes up its instant."""
-    is_placed = F.isnull("stage") | (F.col("stage") == OVERSIZED_LEVEL)
-    return responses.where(is_placed & (F.col("kind") == ORDERBOOK))
+    return responses.where(is_placed() & (F.col("kind") == ORDERBOOK))
+
 
+def outline_books(responses: DataFrame) -> BookOutline | None:
+    """Find out in one pass what must be known to store the placed books, if there are any."""
+    fetched = F.unix_micros("fetched_at")
+    found = placed_books(responses).agg(
+        F.collect_set(utc_day("fetched_at")),
+        F.min(fetched),
+        F.max(fetched),
+        F.bool_or(F.col("stage").eqNullSafe(OVERSIZED_LEVEL)),
+    )
+    outline = BookOutline(*found.first())
+    return outline if outline.days else None
 
-def append_books(store: Store, responses: DataFrame) -> DataFrame:
+
+def append_books(
+    store: Store, responses: DataFrame, outline: BookOutline | None = None
+) -> DataFrame:
     """Append each book as a snapshot at its fetch time, and return the new levels.
 
     Of several books for one market and instant the first request counts, and only if that
     snapshot isn't stored yet. That makes a replay harmless. A book that doesn't fit goes to
     ``OVERSIZED_BOOKS`` instead.
+
+    Args:
+        outline: That of the responses or of any that include them, if it is known already.
     """
-    target = store[BOOKS]
+    target, outline = store[BOOKS], outline or outline_books(responses)
+    if outline is None:
+        return target.read([])
     books = placed_books(responses).withColumnRenamed("fetched_at", "snapshot_ts")
-    periods = target.periods_of(books)
-    if not periods:
-        return target.read(periods)
+    periods = target.periods_of_days(outline.days)
     stored = target.read(periods).union(store[ARCHIVED_BOOKS].read(periods))
-    stored = stored.select(*SNAPSHOT).distinct()
+    # The bounds reach the Parquet reader, so a batch skips the day's earlier files.
+    bounds = (F.timestamp_micros(F.lit(at)) for at in (outline.first_micros, outline.last_micros))
+    stored = stored.where(F.col("snapshot_ts").between(*bounds)).select(*SNAPSHOT).distinct()
     new = first_per_key(books, SNAPSHOT, ["payload_id"]).join(stored, SNAPSHOT, "left_anti")
-    is_oversized = F.col("stage") == OVERSIZED_LEVEL
-    if not books.where(is_oversized).isEmpty():
-        insert_if_absent(store[OVERSIZED_BOOKS], book_levels(new.where(is_oversized), SNAPSHOT))
+    if outline.any_oversized:
+        oversized = new.where(F.col("stage") == OVERSIZED_LEVEL)
+        insert_if_absent(store[OVERSIZED_BOOKS], book_levels(oversized, SNAPSHOT))
     return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT, fitting_sum), periods)
 
 

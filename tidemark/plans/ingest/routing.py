@@ -79,6 +79,7 @@ def quarantine(store: Store, responses: DataFrame) -> None:
     rejects = store[REJECTS]
     if store.has(REJECTS):
         earlier = rejects.read(rejects.periods_of(responses)).where(lacks_place())
-        placed = earlier.join(responses.where("stage IS NULL"), "payload_id", "left_semi")
-        remove_rows(rejects, placed)
+        if not earlier.isEmpty():
+            placed = earlier.join(responses.where("stage IS NULL"), "payload_id", "left_semi")
+            remove_rows(rejects, placed)
     upsert(rejects, responses.where("stage IS NOT NULL").select(*REJECTS.columns))

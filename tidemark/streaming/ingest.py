@@ -1,6 +1,7 @@
 """Keeping the five stored tables current as response files land."""
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,9 @@ from tidemark.schemas import (
     STORED_TABLES,
     Table,
 )
+from tidemark.scratch import materialize
 from tidemark.session import run_together
+from tidemark.sources.bodies import CANDLE_LISTS, ORDERBOOK
 from tidemark.sources.store import Store
 from tidemark.streaming.runner import start_on_rows
 
@@ -60,17 +63,19 @@ def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) ->
 def apply_lines(store: Store, lines: DataFrame) -> None:
     """Apply one batch of landed lines, dimensions first."""
     payloads = collector.unpack_lines(store, lines)
-    configs = collector.register_listings(store, payloads, register_senders=True)
+    configs, sound = collector.register_listings(store, payloads, register_senders=True)
 
     dimensions = store.read(EXCHANGES), store.read(MARKETS)
     waiting = routing.with_market_ids(waiting_responses(store), *dimensions)
     released = waiting.where("market_id IS NOT NULL").select(*PAYLOADS.columns)
+    if store.has(WAITING):
+        released = materialize(released)
     due = released.union(payloads.where("NOT is_config").select(*PAYLOADS.columns))
-    routed = collector.route_after_configs(store, due, configs)
+    routed = collector.route_after_configs(store, due, configs, sound)
     run_together(
         store.spark,
-        lambda: facts.append_books(store, _claim(store, facts.placed_books(routed))),
-        lambda: facts.merge_candles(store, routed),
+        lambda: _append_claimed_books(store, collector.placed(routed, ORDERBOOK)),
+        lambda: facts.merge_candles(store, collector.placed(routed, CANDLE_LISTS)),
         lambda: routing.quarantine(store, routed.where(~routing.lacks_place())),
         lambda: upsert(store[WAITING], routed.where(routing.lacks_place())),
     )
@@ -121,9 +126,16 @@ def holdings_by_pair(store: Store) -> DataFrame:
     )
 
 
-def _claim(store: Store, books: DataFrame) -> DataFrame:
+def _append_claimed_books(store: Store, responses: DataFrame) -> None:
+    # Outlined before the claims are joined in, so that only the write has to run that join.
+    if outline := facts.outline_books(responses):
+        claimed = _claim(store, facts.placed_books(responses), outline.days)
+        facts.append_books(store, claimed, outline)
+
+
+def _claim(store: Store, books: DataFrame, days: list[date]) -> DataFrame:
     """The books that came first for their pair and instant, with the market they first got."""
     claims = store[BOOK_CLAIMS]
     insert_if_absent(claims, books.select(*BOOK_CLAIMS.columns), order=["payload_id"])
-    holders = claims.read(claims.periods_of(books)).select("payload_id", "market_id")
+    holders = claims.read(claims.periods_of_days(days)).select("payload_id", "market_id")
     return books.drop("market_id").join(holders, "payload_id")
