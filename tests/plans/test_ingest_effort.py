@@ -13,15 +13,16 @@ from tests.support import (
     payload,
     physical_plan,
     plan_metrics,
+    write_tables,
 )
 from tidemark.functions.amounts import fitting_sum
-from tidemark.functions.times import HOUR
-from tidemark.plans.ingest import collector
+from tidemark.functions.times import DAY, HOUR
+from tidemark.plans.ingest import collector, jobs
 from tidemark.plans.ingest.routing import REJECTS
 from tidemark.schemas import BOOKS, CANDLES, PAYLOADS, STORED_TABLES
 from tidemark.scratch import materialize
 from tidemark.sources.landing import land_payloads, read_lines
-from tidemark.sources.store import StoredTable
+from tidemark.sources.store import Store, StoredTable
 from tidemark.streaming.ingest import BOOK_CLAIMS, WAITING, apply_lines, holdings_by_pair
 
 LISTING = payload(1, "config", config_body(("a_b", "a", "b", 10)))
@@ -106,6 +107,41 @@ def test_odd_responses_keep_their_text_and_empty_batches_change_nothing(spark, s
     assert_same_rows(holdings_by_pair(store), [("x.example", "a", "b", 1, 10, 0, 0, 0, 0)])
 
 
+def stored_books(folder, books, responses):
+    return write_tables(
+        folder,
+        collector_runs=[(1, NOON, "x.example")],
+        exchanges=[(1, "x.example")],
+        markets=[(1, 1, "a_b", "a", "b")],
+        market_config=[],
+        candles=[],
+        books=books,
+        payloads=responses,
+    )
+
+
+def test_a_collection_and_its_summary_share_one_pass_over_the_books(spark, tmp_path, last_writes):
+    today = [(1, NOON, "buy", rate, 1) for rate in range(50)]
+    history = [(1, NOON - days * DAY, "buy", 5, 1) for days in range(1, 51)]
+    sent = [payload(n, "orderbook", book_body((5, 7, 1)), NOON + n * HOUR) for n in (0, 1)]
+    summary = jobs.ingest_all(spark, stored_books(tmp_path, today + history, sent))
+    assert most_rows_handled(summary) < 50
+    assert most_rows_handled(last_writes[BOOKS.name]) < 50
+    assert_same_rows(summary, [("x.example", 1, 0, 101, 0, 107, 0)])
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_the_summary_of_odd_books_equals_that_of_the_written_tables(spark, tmp_path, count):
+    books = [(1, NOON, "buy", 5, 2**62)] * 2 + [(1, None, None, None, None), (None, NOON, "", 5, 1)]
+    bodies = [book_body((5, 7, 1)), book_body((5, 2**62, 1), (5, 2**62, 1)), book_body()]
+    sent = [payload(n, "orderbook", bodies[n], NOON + n * HOUR) for n in range(count)]
+    folder = stored_books(tmp_path, books, sent * 2)
+    summary = jobs.ingest_all(spark, folder, folder)
+    levels, qty = (4, 2**64) if sent else (3, 2**63)
+    for found in (summary, collector.holdings_by_exchange(Store(spark, folder))):
+        assert_same_rows(found, [("x.example", 1, 0, levels, 0, qty, 0)])
+
+
 def test_payloads_are_staged_in_small_files(spark, store, monkeypatch):
     monkeypatch.setattr(collector, "_PAYLOADS_PER_FILE", 10)
     lines = landed(spark, [payload(number, "orderbook", book_body()) for number in range(25)])

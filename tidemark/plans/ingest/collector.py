@@ -25,14 +25,20 @@ _PAYLOADS_PER_FILE = 5_000
 
 
 def collect(
-    settings: DataFrame | None, landing: str, store: Store, keep_books: bool = True
-) -> None:
+    settings: DataFrame | None,
+    landing: str,
+    store: Store,
+    keep_books: bool = True,
+    total_books: bool = False,
+) -> DataFrame | None:
     """Apply the responses in the folder ``landing`` to ``store``.
 
     Args:
         settings: Collector runs, whose lists name the exchanges to register. Without settings,
             every exchange that sent a sound configuration is registered.
         keep_books: Whether to store the order books. Faulty ones are reported either way.
+        total_books: Whether a run that stores books also returns their totals by market, old and
+            new. That spares :func:`holdings_by_exchange` a second pass over the stored levels.
     """
     store.create(*STORED_TABLES)
     first_steps = [lambda: unpack_lines(store, read_lines(store.spark, landing))]
@@ -42,10 +48,14 @@ def collect(
     configs, sound = register_listings(store, payloads, register_senders=settings is None)
 
     routed = route_after_configs(store, payloads.where("NOT is_config"), configs, sound)
-    writers = [routing.quarantine, facts.merge_candles]
-    if keep_books:
-        writers.append(facts.append_books)
-    run_together(store.spark, *(partial(write, store, routed) for write in writers))
+    append_books = facts.append_and_total_books if total_books else facts.append_books
+    books, *_ = run_together(
+        store.spark,
+        lambda: append_books(store, placed(routed, ORDERBOOK)) if keep_books else None,
+        lambda: facts.merge_candles(store, placed(routed, CANDLE_LISTS)),
+        lambda: routing.quarantine(store, routed),
+    )
+    return books if total_books else None
 
 
 def unpack_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -102,11 +112,15 @@ def placed(routed: DataFrame, kind: str) -> DataFrame:
     return routed.where(F.col("placed_kind") == kind)
 
 
-def holdings_by_exchange(store: Store) -> DataFrame:
-    """How many rows, and how much quantity and volume, the store holds for each exchange."""
+def holdings_by_exchange(store: Store, books: DataFrame | None = None) -> DataFrame:
+    """How many rows, and how much quantity and volume, the store holds for each exchange.
+
+    Args:
+        books: The totals that :func:`collect` has just returned; by default they are read anew.
+    """
     configured = store.read(MARKET_CONFIG).selectExpr("market_id", "1 AS config_rows")
-    books = facts.exact_levels(store).groupBy("market_id")
-    books = books.agg(F.count("*").alias("book_rows"), exact_sum("qty").alias("qty"))
+    if books is None:
+        books = facts.level_totals(facts.exact_levels(store), "market_id")
     candles = store.read(CANDLES).groupBy("market_id")
     candles = candles.agg(F.count("*").alias("candle_rows"), exact_sum("base_volume").alias("vol"))
     markets = (

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.amounts import exact, fitting_sum
+from tidemark.functions.amounts import exact, exact_sum, fitting_sum
 from tidemark.functions.times import utc_day
 from tidemark.operators.merge import insert_if_absent, upsert
 from tidemark.operators.picking import first_per_key
@@ -60,7 +60,10 @@ def outline_books(responses: DataFrame) -> BookOutline | None:
 
 
 def append_books(
-    store: Store, responses: DataFrame, outline: BookOutline | None = None
+    store: Store,
+    responses: DataFrame,
+    outline: BookOutline | None = None,
+    snapshots: DataFrame | None = None,
 ) -> DataFrame:
     """Append each book as a snapshot at its fetch time, and return the new levels.
 
@@ -70,16 +73,18 @@ def append_books(
 
     Args:
         outline: That of the responses or of any that include them, if it is known already.
+        snapshots: Those in the books table on the outline's days, if they have been read already.
     """
     target, outline = store[BOOKS], outline or outline_books(responses)
     if outline is None:
         return target.read([])
     books = placed_books(responses).withColumnRenamed("fetched_at", "snapshot_ts")
     periods = target.periods_of_days(outline.days)
-    stored = target.read(periods).union(store[ARCHIVED_BOOKS].read(periods))
+    current = target.read(periods) if snapshots is None else snapshots
+    stored = current.select(*SNAPSHOT).union(store[ARCHIVED_BOOKS].read(periods).select(*SNAPSHOT))
     # The bounds reach the Parquet reader, so a batch skips the day's earlier files.
     bounds = (F.timestamp_micros(F.lit(at)) for at in (outline.first_micros, outline.last_micros))
-    stored = stored.where(F.col("snapshot_ts").between(*bounds)).select(*SNAPSHOT).distinct()
+    stored = stored.where(F.col("snapshot_ts").between(*bounds)).distinct()
     new = first_per_key(books, SNAPSHOT, ["payload_id"]).join(stored, SNAPSHOT, "left_anti")
     if outline.any_oversized:
         oversized = new.where(F.col("stage") == OVERSIZED_LEVEL)
@@ -87,9 +92,37 @@ def append_books(
     return target.append(book_levels(accepted(new, ORDERBOOK), SNAPSHOT, fitting_sum), periods)
 
 
-def exact_levels(store: Store) -> DataFrame:
-    """The levels of the stored books and of the oversized ones."""
-    return store.read(BOOKS).withColumn("qty", exact("qty")).union(store[OVERSIZED_BOOKS].read())
+def append_and_total_books(store: Store, responses: DataFrame) -> DataFrame:
+    """Like :func:`append_books`, but return each market's :func:`level_totals` afterwards.
+
+    One pass over the stored levels gives both their totals and the snapshots that are taken. It
+    keeps a row per snapshot only for the days of the new books, and one per market for the rest.
+    """
+    outline = outline_books(responses)
+    if outline is None:
+        return level_totals(exact_levels(store), "market_id")
+    near = F.when(utc_day("snapshot_ts").isin(outline.days), F.col("snapshot_ts"))
+    earlier = store.read(BOOKS).withColumn("snapshot_ts", near)
+    earlier = materialize(level_totals(earlier, *SNAPSHOT))
+    added = append_books(store, responses, outline, earlier.where("snapshot_ts IS NOT NULL"))
+    later = exact_levels(store, added).selectExpr("market_id", "1L AS book_rows", "qty")
+    return (
+        earlier.drop("snapshot_ts")
+        .unionByName(later)
+        .groupBy("market_id")
+        .agg(F.sum("book_rows").alias("book_rows"), exact_sum("qty").alias("qty"))
+    )
+
+
+def level_totals(levels: DataFrame, *keys: str) -> DataFrame:
+    """The number of levels as ``book_rows``, and their exact ``qty``, by ``keys``."""
+    return levels.groupBy(*keys).agg(F.count("*").alias("book_rows"), exact_sum("qty").alias("qty"))
+
+
+def exact_levels(store: Store, levels: DataFrame | None = None) -> DataFrame:
+    """The ``levels`` of the stored books, by default all, and those of the oversized ones."""
+    levels = store.read(BOOKS) if levels is None else levels
+    return levels.withColumn("qty", exact("qty")).union(store[OVERSIZED_BOOKS].read())
 
 
 def refuse_oversized_books(responses: DataFrame) -> DataFrame:

@@ -39,8 +39,10 @@ from tidemark.sources.store import Store
 def ingest_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the payloads, run a whole collection on them, and sum up the store by exchange."""
     store = Store(spark, data_dir).branch(out_dir)
-    collector.collect(store.read(COLLECTOR_RUNS), land_payloads(store.read(PAYLOADS)), store)
-    return collector.holdings_by_exchange(store)
+    books = collector.collect(
+        store.read(COLLECTOR_RUNS), land_payloads(store.read(PAYLOADS)), store, total_books=True
+    )
+    return collector.holdings_by_exchange(store, books)
 
 
 def collect_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
