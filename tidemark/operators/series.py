level_lifetimes: shuffle only the lifetimes that are unfinished

Symptom: level_lifetimes shuffled 394 MB for 0.03 GB of books.
Evidence: Dealing rows out by level and day scattered each snapshot, so its times didn't compress (158 MB), and all 2,703,730 daily runs were shuffled again to be joined up (118 MB).
Fix: Rows are dealt out by market and stretch of days, in lanes of about 4,000 rows that split a busy market. Runs within a stretch are final and go to scratch Parquet; only those at a border are shuffled again. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 936 s, shuffle 4.38 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 373 -> 365 MB; at 6 GB of input CPU 4847 -> 4176 s, shuffle 28.12 -> 14.11 GB, spill 5.13 -> 5.13 GB, read 5.47 -> 7.52 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1160 -> 1105 s, shuffle 4.98 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 445 -> 403 MB.

@@ -8,7 +8,7 @@ per piece meet in one task to join the pieces up. The results equal those of the
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -127,6 +127,8 @@ def collapse_runs(
     series: Series,
     continues: Continues,
     merges: Mapping[str, Callable[[str], Column]],
+    dealt_by: Sequence[str] = (),
+    at_border: str | None = None,
 ) -> DataFrame:
     """Merge each maximal run of consecutive rows into one row.
 
@@ -136,22 +138,39 @@ def collapse_runs(
         continues: Given a function that fetches a column of the previous row, says whether the
             current row continues its run. It must hold for merged rows just as for single ones.
         merges: An aggregate that can be applied in stages, such as ``F.sum``, by column.
+        dealt_by: Further columns that the rows are already partitioned by. They must be constant
+            within each piece of a sequence, and naming them saves a shuffle.
+        at_border: A column without nulls that is true for every row whose run could go on, before
+            or after it, in another piece. Only the runs with such a row are then shuffled to be
+            joined up; the others are written down as they are.
     """
-    in_piece = _in_piece(series)
-    joins = continues(lambda name: F.lag(name).over(in_piece))
-    run = F.sum(_STARTS).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
     merged = [
         *(F.max_by(name, _STARTS).alias(name) for name in series.order),
         *(merge(name).alias(name) for name, merge in merges.items()),
     ]
 
-    def collapse(parts: DataFrame, is_joined: Column) -> DataFrame:
-        marked = parts.withColumn(_STARTS, F.when(is_joined, 0).otherwise(1))
-        numbered = marked.withColumn(_RUN, run)
-        return numbered.groupBy(*series.keys, _PIECE, _RUN).agg(*merged).drop(_RUN)
-
-    local_runs = collapse(rows.withColumn(_PIECE, series.piece), joins)
-    return collapse(_gather_edges(local_runs, series), F.col(_FIRST) & joins).drop(_PIECE)
+    def collapse(parts: DataFrame, cut: Series, may_join: Column, *further: Column) -> DataFrame:
+        in_piece = _in_piece(cut)
+        joins = may_join & continues(lambda name: F.lag(name).over(in_piece))
+        run = F.sum(_STARTS).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+        numbered = parts.withColumn(_STARTS, F.when(joins, 0).otherwise(1)).withColumn(_RUN, run)
+        return numbered.groupBy(*cut.keys, _PIECE, _RUN).agg(*merged, *further).drop(_RUN)
+
+    def local_runs(*further: Column) -> DataFrame:
+        as_dealt = replace(series, keys=[*series.keys, *dealt_by])
+        pieces = rows.withColumn(_PIECE, series.piece)
+        return collapse(pieces, as_dealt, F.lit(True), *further).drop(*dealt_by)
+
+    def join_up(runs: DataFrame, cut: Series) -> DataFrame:
+        return collapse(_gather_edges(runs, cut), cut, F.col(_FIRST)).drop(_PIECE)
+
+    if at_border is None:
+        return join_up(local_runs(), series)
+    runs = materialize(local_runs(F.bool_or(at_border).alias(at_border)), split_by=[at_border])
+    finished, unfinished = runs.where(~F.col(at_border)), runs.where(F.col(at_border))
+    resized = replace(series, tasks=task_count(unfinished))
+    joined = join_up(_dealt(unfinished, resized), resized)
+    return joined.unionByName(finished.drop(_PIECE, at_border))
 
 
 def _in_piece(series: Series) -> WindowSpec:

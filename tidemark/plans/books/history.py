@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.functions.times import utc_day
 from tidemark.operators.hot_keys import distinct_rows, task_count
 from tidemark.operators.series import Series, collapse_runs, with_neighbours, with_running
 from tidemark.plans.books.levels import LEVEL, join_snapshots, live_rows, snapshot_series, timeline
@@ -45,16 +44,19 @@ def level_changes(books: DataFrame) -> DataFrame:
 
 def level_lifetimes(books: DataFrame) -> DataFrame:
     """Each unbroken stay of a side and rate in a market's consecutive snapshots."""
-    level, tasks = ["market_id", "side", "rate"], task_count(books)
+    level, place = ["market_id", "side", "rate"], ["stretch", "lane", "at_border"]
+    # Sightings are wider than stored rows and come in whole lanes, so a task gets fewer of them.
+    tasks = task_count(books) * 3 // 2
     sightings = (
-        _live_with_next_ts(books)
-        .withColumn("day", utc_day("snapshot_ts"))
-        # This one shuffle serves both the level totals and the runs within a day.
-        .repartition(tasks, *level, "day")
-        .groupBy(*level, "day", "snapshot_ts", "next_ts")
+        _live_with_next_ts(books, in_stretches=True)
+        .withColumn("lane", F.pmod(F.xxhash64("side", "rate"), "lanes"))
+        # This one shuffle serves both the level totals and the runs within a stretch. A snapshot's
+        # rows in one lane stay next to each other, so their repeated times compress away.
+        .repartition(tasks, "market_id", "stretch", "lane")
+        .groupBy(*level, *place, "snapshot_ts", "next_ts")
         .agg(exact_sum("qty").alias("max_qty"))
         .selectExpr(
-            *level, "day", "max_qty",
+            *level, *place, "max_qty",
             "snapshot_ts AS first_seen",
             "snapshot_ts AS last_seen",
             "next_ts AS gone_at",
@@ -63,7 +65,7 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
     )
     return collapse_runs(
         sightings,
-        Series(level, ["first_seen"], F.col("day"), tasks),
+        Series(level, ["first_seen"], F.col("stretch"), tasks),
         continues=lambda previous: previous("gone_at") == F.col("first_seen"),
         merges={
             "last_seen": F.max,
@@ -71,6 +73,8 @@ def level_lifetimes(books: DataFrame) -> DataFrame:
             "snapshots": F.sum,
             "max_qty": F.max,
         },
+        dealt_by=["lane"],
+        at_border="at_border",
     )
 
 
@@ -131,8 +135,8 @@ def _run_starts(books: DataFrame) -> DataFrame:
     )
 
 
-def _live_with_next_ts(books: DataFrame) -> DataFrame:
-    return join_snapshots(live_rows(books), timeline(books))
+def _live_with_next_ts(books: DataFrame, in_stretches: bool = False) -> DataFrame:
+    return join_snapshots(live_rows(books), timeline(books, in_stretches))
 
 
 def _beside_successor(rows: DataFrame) -> DataFrame:

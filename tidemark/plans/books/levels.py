@@ -4,11 +4,12 @@ Stored books have no key. A row that is there twice was stored twice and counts
 different rows at one rate are parts of one level.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.amounts import exact_sum
-from tidemark.operators.hot_keys import distinct_rows
+from tidemark.functions.times import utc_day
+from tidemark.operators.hot_keys import PARTITION_ROWS, distinct_rows
 from tidemark.operators.series import Series, in_even_pieces, with_neighbours
 from tidemark.schemas import SNAPSHOT
 
@@ -17,6 +18,12 @@ LEVEL = [*SNAPSHOT, "side", "rate"]
 IS_LIVE = "side IN ('buy', 'sell') AND rate > 0 AND qty > 0"
 IS_QUOTED = "bid < ask"
 
+# Quiet days are taken together in stretches of about this many snapshots, so few lie at a border.
+STRETCH_SNAPSHOTS = 200
+
+# A lane is so small a share of a task's rows that lanes dealt out at random load all tasks alike.
+LANE_ROWS = PARTITION_ROWS // 100
+
 
 def snapshot_series(snapshots: DataFrame) -> tuple[DataFrame, Series]:
     """A row per snapshot, as each market's series in time order; a burst is split like the rest."""
@@ -49,10 +56,23 @@ def price_levels(books: DataFrame) -> DataFrame:
     return live_rows(books).groupBy(*LEVEL).agg(exact_sum("qty").alias("qty"))
 
 
-def timeline(books: DataFrame) -> DataFrame:
-    """Every snapshot, live rows or not, with the time of its market's next one as ``next_ts``."""
-    snapshots = books.select(*SNAPSHOT).distinct()
-    return with_neighbours(*snapshot_series(snapshots), following={"next_ts": "snapshot_ts"})
+def timeline(books: DataFrame, in_stretches: bool = False) -> DataFrame:
+    """Every snapshot, live rows or not, with the time of its market's next one as ``next_ts``.
+
+    Args:
+        in_stretches: Whether to cut each market's history into stretches of one busy day or several
+            quiet ones. A snapshot then has the start of its ``stretch``, the number of ``lanes``
+            that the stretch's rows fill, and as ``at_border`` whether a neighbour lies outside it.
+    """
+    following = {"next_ts": "snapshot_ts"}
+    if not in_stretches:
+        snapshots = books.select(*SNAPSHOT).distinct()
+        return with_neighbours(*snapshot_series(snapshots), following=following)
+    neighbours = {"earlier": "stretch"}, {"later": "stretch", **following}
+    return with_neighbours(*_stretches(books), *neighbours).selectExpr(
+        *SNAPSHOT, "next_ts", "stretch", "lanes",
+        "coalesce(earlier != stretch OR later != stretch, false) AS at_border",
+    )
 
 
 def side_rates(books: DataFrame) -> DataFrame:
@@ -83,3 +103,21 @@ def best_quotes(books: DataFrame) -> DataFrame:
 def quoted_snapshots(books: DataFrame) -> DataFrame:
     """The best quotes of the snapshots that have both sides and aren't crossed."""
     return best_quotes(books).where(IS_QUOTED)
+
+
+def _stretches(books: DataFrame) -> tuple[DataFrame, Series]:
+    sizes, series = snapshot_series(books.groupBy(*SNAPSHOT).count())
+    piece = ["market_id", series.piece]
+    number = F.rank().over(Window.partitionBy(*piece).orderBy(utc_day("snapshot_ts")))
+    stretch = Window.partitionBy(*piece, "nth")
+    extent = {
+        "stretch": F.min("snapshot_ts").over(stretch),
+        "lanes": F.ceil(F.sum("count").over(stretch) / LANE_ROWS),
+    }
+    snapshots = (
+        sizes.repartition(series.tasks, *piece)
+        .withColumn("nth", F.ceil(number / STRETCH_SNAPSHOTS))
+        .withColumns(extent)
+        .drop("nth", "count")
+    )
+    return snapshots, series
